@@ -101,10 +101,12 @@ def regroup(records: DataFrame, placements: DataFrame, scoring: Scoring = Scorin
         .where(F.col("is_alt") | sam.tag("XA").isNotNull())
         .withColumn("has_alt", F.bool_or("is_alt").over(record))
         .where("has_alt")
-        .withColumns(stands | {"score": _hit_score(scoring)})
+        .withColumns(stands | {"implied": _hit_score(scoring)})
     )
     own_locus = F.min_by(F.struct(*locus), "hit_no").over(record)
-    lead = F.max(F.expr("if(is_here, score, NULL)")).over(record) - F.max(F.expr("if(is_here, NULL, score)")).over(record)
+    best_here = F.expr("max(if(is_here, implied, NULL))").over(record)
+    best_elsewhere = F.expr("max(if(is_here, NULL, implied))").over(record)
+    lead = best_here - best_elsewhere
     rated = (
         with_islands(hits, ["rec_id", "locus_contig"], ("locus_ref_start", "locus_ref_end"))
         .withColumn("is_here", F.struct(*locus) == own_locus)

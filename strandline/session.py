@@ -10,12 +10,21 @@ SETTINGS = {
     # Split hot join partitions even when the next step would have reused the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A mapping job generates several hundred classes; the default cache of 100 compiles them again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Adaptive execution renders the plan anew after every stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column operation costs seconds on wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+# A local session is one JVM doing batch work, where throughput matters and pauses do not.
+LOCAL_SETTINGS = {"spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g"}
+
+
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("strandline").config(map=SETTINGS | (settings or {}))
+    defaults = SETTINGS | LOCAL_SETTINGS if (master or "").startswith("local") else SETTINGS
+    builder = SparkSession.builder.appName("strandline").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

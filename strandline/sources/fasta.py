@@ -45,12 +45,15 @@ class Fasta:
     def records(self) -> DataFrame:
         """Each record's `name`, `remark`, `seq_len` and `base_offset`, the summed length of earlier ones."""
         header = F.max(F.when(F.col("is_header"), F.col("line")))
-        return self.lines.groupBy(*self.key).agg(
+        records = self.lines.groupBy(*self.key).agg(
             header_name(header).alias("name"),
             header_remark(header).alias("remark"),
-            F.expr("sum(if(is_header, 0, length(line)))").alias("seq_len"),
-            F.min("before").alias("base_offset"),
+            F.expr("sum(if(is_header, 0, length(line))) AS seq_len"),
+            F.min("before").alias("before"),
         )
+        preambles = self.lines.where("is_header AND record_no = 0").selectExpr(*self.file_key, "before AS preamble")
+        located = records.join(preambles, list(self.file_key))
+        return located.selectExpr(*self.key, "name", "remark", "seq_len", "before - preamble AS base_offset")
 
     def tiles(self) -> DataFrame:
         """The sequences as (record key, tile_start, bases), whatever the width of their lines."""
