@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strandline.functions.bases import count_ambiguous
 from strandline.operators.reference import ambiguity_runs, normalised_tiles, with_alt_flag
 from strandline.operators.seeds import SEED_LEN, searchable_seeds, tile_seeds
+from strandline.options import MAX_SEED_LEN, MIN_SEED_LEN
 from strandline.plans.workspace import concurrently
 from strandline.sources.files import Folder
 
@@ -38,7 +39,9 @@ class Index:
         """Index tiles keyed by `contig_id`, replacing an index at `path`. It only loads once it is whole."""
         spark, contig = contigs.sparkSession, [*scope, "contig_id"]
         tables = {"contigs": contigs, "tiles": normalised_tiles(tiles), "holes": ambiguity_runs(tiles, contig)}
-        if seed_len:
+        if seed_len is not None:
+            if not MIN_SEED_LEN <= seed_len <= MAX_SEED_LEN:
+                raise ValueError(f"seed_len must be {MIN_SEED_LEN} to {MAX_SEED_LEN}")
             tables["seeds"] = searchable_seeds(tile_seeds(tiles, seed_len, contig), ["contig_id"], scope)
         folder = Folder(spark, path)
         folder.write_text(_MANIFEST, "")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strandline.functions.common import ColumnOrName
+from strandline.functions.common import ColumnOrName, column
 
 # IUPAC letters and their complements; S, W and N are their own.
 IUPAC_LETTERS = "ACGTRYKMBVDH"
@@ -12,7 +12,8 @@ IUPAC_COMPLEMENTS = "TGCAYRMKVBHD"
 
 def normalise(seq: ColumnOrName) -> Column:
     """Upper case, with N for every ambiguous character."""
-    return F.upper(F.regexp_replace(seq, "[^ACGTacgt]", "N"))
+    cleaned = F.regexp_replace(F.translate(seq, "acgt", "ACGT"), "[^ACGT]", "N")
+    return F.when(column(seq).rlike(r"^[ACGTN]*+\z"), column(seq)).otherwise(cleaned)
 
 
 def reverse_complement(seq: ColumnOrName) -> Column:

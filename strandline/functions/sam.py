@@ -56,7 +56,12 @@ def mate_number() -> Column:
 def placement() -> dict[str, Column]:
     """A mapped record's `contig`, `is_rev` and 0-based half-open span `ref_start`..`ref_end`."""
     start = F.col("pos") - 1
-    return {"contig": F.col("rname"), "is_rev": is_reverse(), "ref_start": start, "ref_end": start + cigar.span("cigar")}
+    return {
+        "contig": F.col("rname"),
+        "is_rev": is_reverse(),
+        "ref_start": start,
+        "ref_end": start + cigar.span("cigar"),
+    }
 
 
 def tag(name: str) -> Column:

@@ -1,5 +1,6 @@
 """Jobs that load, check, repair and export alignments."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,32 +80,36 @@ def build_headers(runs: DataFrame, contigs: DataFrame, placements: DataFrame, ou
     return lines.unionByName(errors, allowMissingColumns=True)
 
 
-def export_sorted(records: DataFrame, contigs: DataFrame, output: str) -> DataFrame:
-    """Write one coordinate-sorted SAM per run. Returns the records with `sort_no`."""
-    header = sam_files.header_lines(with_alt_flag(contigs, None), coordinate_sorted=True)
+def export_sorted(records: DataFrame, contigs: DataFrame, output: str, by_name: bool = False) -> DataFrame:
+    """Write one SAM per run, sorted by coordinate or by name. Returns the records with `sort_no`."""
+    order = record_ops.name_order() if by_name else record_ops.coordinate_order()
+    header = sam_files.header_lines(with_alt_flag(contigs, None), sorted_by="queryname" if by_name else "coordinate")
     headers = sam_files.for_each(header, records, "run_id")
     located = record_ops.with_contig(records, contigs, "contig_id")
     numbered, _ = concurrently(
         records.sparkSession,
-        partial(record_ops.sort_by_coordinate, records, contigs),
-        partial(sam_files.write_sam, located, headers, f"{output}/sam", record_ops.coordinate_order(), ["run_id"]),
+        partial(number_rows, located, ["run_id"], order, "sort_no"),
+        partial(sam_files.write_sam, located, headers, f"{output}/sam", order, ["run_id"]),
     )
     return numbered
 
 
-def export_reads(records: DataFrame, output: str) -> DataFrame:
-    """Write the recovered reads per run and `bucket`: read1 and read2 in matching order, and unpaired."""
-    bucket = F.expr("if(paired, 'read' || mate, 'unpaired')")
-    reads = materialize(record_ops.recover_reads(records).withColumn("bucket", bucket))
+def export_reads(records: DataFrame, output: str, mates: Sequence[int] = (0, 1, 2)) -> DataFrame:
+    """Write the recovered reads per run and `bucket`: read1 and read2 in matching order, and unpaired.
+
+    `mates` selects first mates (1), second mates (2) and reads that are neither (0).
+    """
+    recovered = record_ops.recover_reads(records.where(sam.mate_number().isin(*mates)))
+    reads = materialize(recovered.withColumn("bucket", F.expr("if(paired, 'read' || mate, 'unpaired')")))
     text = record_text("qname", "seq", "qual", F.expr("'RG:Z:' || read_group"))
     write_parts(reads, f"{output}/fastq", ["run_id", "bucket"], ["qname", "mate"], text)
     return reads
 
 
-def expand_alternatives(records: DataFrame, output: str) -> DataFrame:
+def expand_alternatives(records: DataFrame, output: str, header: DataFrame | None = None) -> DataFrame:
     """Write SAM in which each record is followed by its XA entries as secondary records."""
     expanded = materialize(record_ops.expand_alternatives(records))
-    write_parts(expanded, f"{output}/sam", [], ["rec_id", "hit_no"], sam.line())
+    sam_files.write_sam(expanded, header, f"{output}/sam", ["rec_id", "hit_no"])
     return expanded
 
 
@@ -136,7 +141,9 @@ def repair_mate_fields(records: DataFrame, output: str) -> DataFrame:
     return repairs
 
 
-def postprocess_alt(records: DataFrame, placements: DataFrame, output: str) -> DataFrame:
+def postprocess_alt(
+    records: DataFrame, placements: DataFrame, output: str, header: DataFrame | None = None
+) -> DataFrame:
     """Write all records as SAM with ALT-aware qualities, and the reads of each typed gene as FASTQ.
 
     Returns the records that have an ALT hit and those added for them.
@@ -145,7 +152,7 @@ def postprocess_alt(records: DataFrame, placements: DataFrame, output: str) -> D
     def write_records() -> DataFrame:
         regrouped = materialize(alt.regroup(records, placements))
         merged = alt.merge_regrouped(records, regrouped, placements)
-        write_parts(merged, f"{output}/sam", [], ["rec_id", "hit_no"], sam.line())
+        sam_files.write_sam(merged, header, f"{output}/sam", ["rec_id", "hit_no"])
         return regrouped
 
     def write_genes() -> None:

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.quality import usable_qual
-from strandline.operators import batching, merging
+from strandline.operators import batching, merging, seeding
 from strandline.operators import reads as read_ops
+from strandline.operators.matches import ExactMatches
 from strandline.operators.reads import READ
 from strandline.plans.ordering import scan_earlier
-from strandline.plans.workspace import concurrently, materialize
+from strandline.plans.workspace import concurrently, materialize, parallelism
 from strandline.sources import fastq
 from strandline.sources.fasta import Fasta, join_qualities
 from strandline.sources.text import write_parts
@@ -38,8 +39,8 @@ def ingest(records: DataFrame, output: str) -> DataFrame:
     records = materialize(records)
 
     def load(rows: DataFrame, name: str) -> None:
-        writer = rows.hint("rebalance", *fastq.FILE).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{output}/{name}", "overwrite", fastq.FILE)
+        balanced = rows.hint("rebalance", parallelism(rows.sparkSession), *fastq.FILE)
+        balanced.write.option("partitionOverwriteMode", "dynamic").parquet(f"{output}/{name}", "overwrite", fastq.FILE)
 
     tables = {"reads": fastq.valid_records(records), "quarantine": fastq.invalid_records(records)}
     concurrently(records.sparkSession, *[partial(load, rows, name) for name, rows in tables.items()])
@@ -133,6 +134,13 @@ def merge_pairs(reads: DataFrame, runs: DataFrame, output: str, write: str = "bo
     return pairs
 
 
+def report_matches(reads: DataFrame, contigs: DataFrame, tiles: DataFrame, output: str, min_len: int = 17) -> DataFrame:
+    """Write every read's name, length and super-maximal exact matches as text, and return the matches."""
+    report = materialize(seeding.match_report(ExactMatches.search(reads, tiles, min_len), contigs))
+    write_parts(seeding.match_report_text(report, reads), f"{output}/report", [], READ)
+    return report
+
+
 def fasta_to_fastq(sequences: Fasta, qualities: Fasta, on: list[str], output: str) -> DataFrame:
     """Write FASTA records with their decimal qualities as FASTQ, and quarantine those that do not fit."""
     joined = materialize(join_qualities(sequences, qualities, on))

@@ -37,8 +37,9 @@ def _counts(stage: str, rows: DataFrame, **conditions: str) -> DataFrame:
 
 
 def _write_samples(records: DataFrame, contigs: DataFrame, runs: DataFrame, output: str, sort: bool) -> None:
-    shared = sam_files.for_each(sam_files.header_lines(contigs, coordinate_sorted=sort), runs, "sample_name")
-    header = shared.unionByName(sam_files.read_group_lines(sam_files.with_read_group(runs), "sample_name"))
+    shared = sam_files.header_lines(contigs, sorted_by="coordinate" if sort else None)
+    read_groups = sam_files.read_group_lines(sam_files.with_read_group(runs), "sample_name")
+    header = sam_files.for_each(shared, runs, "sample_name").unionByName(read_groups)
     order = coordinate_order(["rec_id", "hit_no"]) if sort else ["rec_id", "hit_no"]
     sam_files.write_sam(records, header, f"{output}/sam", order, ["sample_name"], "aligned.sam")
 
@@ -92,7 +93,9 @@ def map_samples(
             _counts("duplicates", primary, duplicates=f"flag & {sam.DUPLICATE} > 0"),
             _counts("alt", regrouped, rerated="hit_no = 0", added="hit_no > 0"),
         ]
-        write_log = partial(reduce(DataFrame.union, stages).write.partitionBy("stage").json, f"{output}/log", "overwrite")
+        write_log = partial(
+            reduce(DataFrame.union, stages).write.partitionBy("stage").json, f"{output}/log", "overwrite"
+        )
         concurrently(spark, partial(_write_samples, final, index.contigs, runs, output, recipe.sort), write_log)
         return final
 

@@ -19,9 +19,10 @@ class Texts(NamedTuple):
 
     def matrix(self, rows: np.ndarray, height: int, fill: int, first: np.ndarray | int = 0) -> np.ndarray:
         """Characters first..first+height of the chosen strings, one string per column."""
-        position = np.arange(height)[:, None] + first
-        inside = (position >= 0) & (position < self.lengths[rows])
-        return np.where(inside, self.codes.take(self.starts[rows] + position, mode="clip"), np.uint8(fill))
+        offset = np.arange(height)[:, None]
+        codes = self.codes.take(offset + (self.starts[rows] + first), mode="clip")
+        codes[(offset < -first) | (offset >= self.lengths[rows] - first)] = fill
+        return codes
 
 
 def texts(column: pa.Array) -> Texts:

@@ -18,9 +18,11 @@ PINNED = -1
 _OUTSIDE = 0
 _QUERY_N = 1
 _M, _I, _D = range(3)
-_CELLS_PER_STEP = 1 << 16
-_CELLS_PER_MATRIX = 1 << 25
-_LOOK_BACK = 48
+# One step's arrays should fit the processor's cache.
+_CELLS_PER_STEP = 32_000
+_CELLS_PER_MATRIX = 1 << 26
+_LOOK_BACK = 52
+_SHORT_GAP = 16
 
 
 class _Band:
@@ -38,54 +40,63 @@ class _Band:
         self.kind, self.never = (np.int16, -10_000) if narrow else (np.int32, -(1 << 29))
         self.pinned = left_clip == PINNED
         self.restart = np.where(self.pinned, self.never, -left_clip).astype(self.kind)
-        self.scores = np.empty((height + 1, width, len(rows)), self.kind)
+        self.scores = np.full((height + 1, width, len(rows)), self.never, self.kind)
         self._fill()
 
     def _column_scores(self, query: np.ndarray, target: np.ndarray) -> np.ndarray:
-        conditions = [target == _OUTSIDE, query == target, (query == _QUERY_N) | (target == N)]
-        return np.select(conditions, [self.never, self.scoring.match, -1], -self.scoring.mismatch).astype(self.kind)
+        scores = (query == target) * self.kind(self.scoring.match + self.scoring.mismatch) - self.scoring.mismatch
+        scores[(query == _QUERY_N) | (target == N)] = -1
+        scores[target == _OUTSIDE] = self.never
+        return scores
 
     def _fill(self) -> None:
         scoring, width, scores = self.scoring, self.width, self.scores
-        shape = scores.shape[1:]
         offset = np.arange(width)[:, None]
         skipped = offset + self.low
         deleted = -scoring.deletion_open - scoring.deletion_extend * skipped
         scores[0] = np.where(self.pinned & (skipped != 0), np.where(skipped > 0, deleted, self.never), 0)
 
+        def filled(height: int, value) -> np.ndarray:
+            return np.full((height, len(self.low)), value, self.kind)
+
         unmatched = self._column_scores(np.uint8(ord("?")), self.target)
         reward = self.kind(scoring.match + scoring.mismatch)
         has_n = (self.query == _QUERY_N).any(axis=1)
-        restart = np.broadcast_to(self.restart, shape).copy()
-        ramp = np.broadcast_to(offset * scoring.deletion_extend, shape).astype(self.kind, order="C")
+        restart, ramp = filled(width, self.restart), filled(width, offset * scoring.deletion_extend)
         opened_ramp = ramp[1:] + scoring.deletion_open
-        inserting = np.full(self.target.shape, self.never, self.kind)
-        reach, spare = np.full((2, 2 * width, shape[1]), self.never, self.kind)
-        shifts = [1 << power for power in range((width - 1).bit_length())]
+        inserting, reach, spare = (filled(size, self.never) for size in (len(self.target), 2 * width, 2 * width))
+        target_start, target_end = -int(self.low.max()), int((self.target_len - self.low).max())
 
         for i in range(len(scores) - 1):
-            above, row, target = scores[i], scores[i + 1], self.target[i : i + width]
-            row[:] = target == self.query[i]
+            first, last = max(target_start - i - 1, 0), min(target_end - i, width)
+            if (size := last - first) <= 0:
+                continue
+            row, target = scores[i + 1, first:last], self.target[i + first : i + last]
+            row[:] = (target == self.query[i]).view(np.int8)
             row *= reward
-            row += unmatched[i : i + width]
+            row += unmatched[i + first : i + last]
             if has_n[i]:
-                ambiguous = self.query[i] == _QUERY_N
+                ambiguous = np.flatnonzero(self.query[i] == _QUERY_N)
                 row[:, ambiguous] = np.where(target[:, ambiguous] == _OUTSIDE, self.never, -1)
-            row += above
-            insertion = inserting[i + 1 : i + width]
-            np.maximum(insertion, above[1:] - scoring.insertion_open, out=insertion)
+            row += scores[i, first:last]
+            opened = scores[i, first + 1 : last + 1] - scoring.insertion_open
+            insertion = inserting[i + first + 1 : i + last + 1]
+            np.maximum(insertion[: len(opened)], opened, out=insertion[: len(opened)])
             insertion -= scoring.insertion_extend
-            np.maximum(row[:-1], insertion, out=row[:-1])
-            np.maximum(row, restart, out=row)
+            np.maximum(row, insertion, out=row)
+            np.maximum(row, restart[:size], out=row)
             # The best cell to start a deletion from is a running maximum, found by doubling.
-            np.add(row, ramp, out=reach[width:])
-            for shift in shifts:
-                np.maximum(reach[width:], reach[width - shift : -shift], out=spare[width:])
+            end = width + size
+            np.add(row, ramp[:size], out=reach[width:end])
+            for shift in (1 << power for power in range((size - 1).bit_length())):
+                np.maximum(reach[width:end], reach[width - shift : end - shift], out=spare[width:end])
                 reach, spare = spare, reach
-            np.maximum(row[1:], reach[width:-1] - opened_ramp, out=row[1:])
+            np.maximum(row[1:], reach[width : end - 1] - opened_ramp[: size - 1], out=row[1:])
 
     def best_by_query_length(self) -> np.ndarray:
-        best = self.scores.max(axis=1).astype(np.int64)
+        height, _, n_rows = self.scores.shape
+        folded = self.scores.reshape(height, 8, -1).max(axis=1)
+        best = folded.reshape(height, -1, n_rows).max(axis=1).astype(np.int64)
         return np.where(np.arange(len(best))[:, None] <= self.query_len, best, 2 * self.never)
 
     def best_ending_away_from(self, target_end: np.ndarray, distance: np.ndarray) -> np.ndarray:
@@ -126,7 +137,7 @@ class _Band:
             restarted = (i[rows] == 0) | (scores[i[rows], w[rows], rows] == self.restart[rows])
             done = np.where(self.pinned[rows], (i[rows] == 0) & (w[rows] + self.low[rows] == 0), restarted)
             gapped = rows[~done & (run < _LOOK_BACK)]
-            op, size = self._gap_ending_at(gapped, i[gapped], w[gapped])
+            op, size = self._gap_ending_at(gapped, i[gapped], w[gapped], _SHORT_GAP)
             i[gapped] -= size * (op == _I)
             w[gapped] += np.where(op == _I, size, -size)
             nm[gapped] += size
@@ -134,8 +145,8 @@ class _Band:
             rows = rows[~done]
         return nm, np.hstack(moves)
 
-    def _gap_ending_at(self, rows: np.ndarray, i: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        scoring, scores, size = self.scoring, self.scores, np.arange(1, self.width)[:, None]
+    def _gap_ending_at(self, rows, i, w, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        scoring, scores, size = self.scoring, self.scores, np.arange(1, longest + 1)[:, None]
         here = scores[i, w, rows]
         left = scores[i, np.maximum(w - size, 0), rows] - scoring.deletion_open - scoring.deletion_extend * size
         up = scores[np.maximum(i - size, 0), np.minimum(w + size, self.width - 1), rows]
@@ -143,6 +154,8 @@ class _Band:
         deletion = (left == here) & (size <= w)
         insertion = (up == here) & (size <= i) & (w + size < self.width)
         deleted = deletion.any(axis=0)
+        if longest < self.width and not (deleted | insertion.any(axis=0)).all():
+            return self._gap_ending_at(rows, i, w, self.width)
         return np.where(deleted, _D, _I), np.where(deleted, deletion.argmax(axis=0), insertion.argmax(axis=0)) + 1
 
 
@@ -152,7 +165,7 @@ def _bands(query: pa.Array, target: pa.Array, low, high, left_clip, scoring) ->
     widths, heights = round_up(high - low + 1, 4), round_up(queries.lengths, 2)
     for alike in equal_rows(widths << 32 | heights):
         width, height = int(widths[alike[0]]), int(heights[alike[0]])
-        count = max(1, min(_CELLS_PER_STEP // width, _CELLS_PER_MATRIX // (width * height)))
+        count = max(1, min(_CELLS_PER_STEP, _CELLS_PER_MATRIX // height) // width)
         for rows in np.array_split(alike, -(-len(alike) // count)):
             yield rows, _Band(queries, targets, rows, low[rows], width, left_clip[rows], scoring)
 

@@ -20,7 +20,9 @@ QUALITY_PER_POINT = 6
 
 def placed_rows(placements: DataFrame) -> DataFrame:
     """The distinct usable placements, each under its lowest `placement_id`."""
-    alike = placements.where(sam.is_mapped()).groupBy("alt_contig", sam.is_reverse().alias("is_rev"), "rname", "pos", "cigar")
+    alike = placements.where(sam.is_mapped()).groupBy(
+        "alt_contig", sam.is_reverse().alias("is_rev"), "rname", "pos", "cigar"
+    )
     return alike.agg(F.min("placement_id").alias("placement_id"))
 
 
@@ -33,7 +35,14 @@ def with_lift(hits: DataFrame, placements: DataFrame) -> DataFrame:
     """
     status = placements.groupBy(F.col("alt_contig").alias("contig")).agg(F.bool_or(sam.is_mapped()).alias("is_placed"))
     near_clip = F.when(F.col("is_rev"), cigar.right_clip("cigar")).otherwise(cigar.left_clip("cigar"))
-    route = F.struct("placement_id", "rname", "pos", "is_rev", cigar.total("cigar", "MISH").alias("alt_len"), cigar.steps("cigar").alias("steps"))
+    route = F.struct(
+        "placement_id",
+        "rname",
+        "pos",
+        "is_rev",
+        cigar.total("cigar", "MISH").alias("alt_len"),
+        cigar.steps("cigar").alias("steps"),
+    )
     aligned = placed_rows(placements).select(
         F.col("alt_contig").alias("contig"), route.alias("route"), near_clip.alias("start"), (near_clip + cigar.total("cigar", "MI")).alias("end")
     )
@@ -41,12 +50,27 @@ def with_lift(hits: DataFrame, placements: DataFrame) -> DataFrame:
 
     def image(route: Column, position: Column) -> Column:
         along = F.when(route.is_rev, route.alt_len - 1 - position).otherwise(position)
-        holding = F.filter(route.steps, lambda step: step.op.isin("M", "I") & (step.query <= along) & (along < step.query + step["size"]))
-        return F.get(F.transform(holding, lambda step: route.pos - 1 + step.ref + F.when(step.op == "M", along - step.query).otherwise(0)), 0)
+        holding = F.filter(
+            route.steps,
+            lambda step: step.op.isin("M", "I") & (step.query <= along) & (along < step.query + step["size"]),
+        )
+        return F.get(
+            F.transform(
+                holding, lambda step: route.pos - 1 + step.ref + F.when(step.op == "M", along - step.query).otherwise(0)
+            ),
+            0,
+        )
 
     def lift(route: Column) -> Column:
-        ends = F.sort_array(F.transform(F.expr("array(ref_start, ref_end - 1)"), lambda position: image(route, position)))
-        return F.struct(route.placement_id.alias("placement_id"), route.rname.alias("contig"), ends.alias("ends"), (route.is_rev != F.col("is_rev")).alias("is_rev"))
+        ends = F.sort_array(
+            F.transform(F.expr("array(ref_start, ref_end - 1)"), lambda position: image(route, position))
+        )
+        return F.struct(
+            route.placement_id.alias("placement_id"),
+            route.rname.alias("contig"),
+            ends.alias("ends"),
+            (route.is_rev != F.col("is_rev")).alias("is_rev"),
+        )
 
     carried = F.array_min(F.filter(F.transform("routes", lift), lambda lifted: lifted.ends[0].isNotNull()))
     lifted = """if(lift IS NULL, NULL, named_struct('placement_id', lift.placement_id, 'contig', lift.contig,
@@ -56,14 +80,21 @@ def with_lift(hits: DataFrame, placements: DataFrame) -> DataFrame:
         .join(status, "contig", "left")
         .join(routes, ["contig", "bin"], "left")
         .withColumn("lift", carried)
-        .selectExpr(*hits.columns, "is_placed IS NOT NULL AS is_alt", "nvl(is_placed, false) AS is_placed", f"{lifted} AS lift")
+        .selectExpr(
+            *hits.columns, "is_placed IS NOT NULL AS is_alt", "nvl(is_placed, false) AS is_placed", f"{lifted} AS lift"
+        )
     )
 
 
 def lifted_hits(records: DataFrame, placements: DataFrame) -> DataFrame:
     """The mapped records' own and XA hits, each with its span and what `with_lift` adds."""
     start = F.col("hit.pos") - 1
-    span = {"contig": F.col("hit.rname"), "is_rev": F.col("hit.is_rev"), "ref_start": start, "ref_end": start + cigar.span("hit.cigar")}
+    span = {
+        "contig": F.col("hit.rname"),
+        "is_rev": F.col("hit.is_rev"),
+        "ref_start": start,
+        "ref_end": start + cigar.span("hit.cigar"),
+    }
     return with_lift(with_hits(records.where(sam.is_mapped())).withColumns(span), placements)
 
 
@@ -123,7 +154,9 @@ def regroup(records: DataFrame, placements: DataFrame, scoring: Scoring = Scorin
     own_tags = sam.with_tags({"om:i": F.expr("if(is_alone, NULL, mapq)"), "lt:Z": lifted})
     added_tags = sam.make_tags({"NM:i": "hit.nm", "lt:Z": lifted, "RG:Z": sam.tag("RG")})
     changes = {
-        "flag": F.expr(f"if(hit_no = 0, flag, flag & ~{sam.REVERSE} | {sam.SUPPLEMENTARY} | if(hit.is_rev, {sam.REVERSE}, 0))"),
+        "flag": F.expr(
+            f"if(hit_no = 0, flag, flag & ~{sam.REVERSE} | {sam.SUPPLEMENTARY} | if(hit.is_rev, {sam.REVERSE}, 0))"
+        ),
         "mapq": F.expr("CASE WHEN is_alone THEN mapq WHEN own_is_placed THEN greatest(between_loci, mapq) ELSE least(between_loci, mapq) END"),
         "rnext": F.expr("if(rnext = '=' AND hit.rname != rname, rname, rnext)"),
         "tags": F.when(F.col("hit_no") == 0, own_tags).otherwise(added_tags),
@@ -137,7 +170,9 @@ def adjust_primary_quality(records: DataFrame, placements: DataFrame) -> DataFra
     At the same locus it takes the lower quality of the two. Elsewhere it drops to 0 if its `pa` tag
     says that the ALT hit is better.
     """
-    mapped = mapped_records(records).select(*READ, "rec_id", *sam.placement(), "mapq", "cigar", sam.float_tag("pa").alias("pa"))
+    mapped = mapped_records(records).select(
+        *READ, "rec_id", *sam.placement(), "mapq", "cigar", sam.float_tag("pa").alias("pa")
+    )
     backwards = Window.partitionBy(*READ).orderBy(F.desc("rec_id")).rowsBetween(Window.unboundedPreceding, -1)
     usable = F.expr("if(is_alt AND NOT contains(cigar, 'H'), struct(rec_id, mapq, lift), NULL)")
     same_locus = """nvl(alt.lift.contig = contig AND alt.lift.is_rev = is_rev
@@ -161,7 +196,12 @@ def merge_regrouped(records: DataFrame, regrouped: DataFrame, placements: DataFr
     """All records with `hit_no`: regrouped ones in place of their originals, contradicted ones lowered."""
     untouched = records.join(regrouped, "rec_id", "anti").withColumn("hit_no", F.lit(0))
     merged = materialize(untouched.unionByName(regrouped))
-    adjusted = adjust_primary_quality(merged.where("hit_no = 0"), placements).selectExpr("rec_id", "0 AS hit_no", "new_mapq", "old_mapq")
+    adjusted = adjust_primary_quality(merged.where("hit_no = 0"), placements).selectExpr(
+        "rec_id", "0 AS hit_no", "new_mapq", "old_mapq"
+    )
     needs_tag = F.col("old_mapq").isNotNull() & sam.tag("om").isNull()
-    changes = {"mapq": F.coalesce("new_mapq", "mapq"), "tags": F.when(needs_tag, sam.with_tags({"om:i": "old_mapq"})).otherwise(F.col("tags"))}
+    changes = {
+        "mapq": F.coalesce("new_mapq", "mapq"),
+        "tags": F.when(needs_tag, sam.with_tags({"om:i": "old_mapq"})).otherwise(F.col("tags")),
+    }
     return merged.join(adjusted, ["rec_id", "hit_no"], "left").withColumns(changes).select(*merged.columns)

@@ -110,7 +110,9 @@ def align_exons(exons: DataFrame, unitigs: DataFrame, options: SeededOptions = S
     query, clip_penalties = on_strand("bases", F.col("is_rev")), (options.clip_5prime, options.clip_3prime)
     best_fit = F.max(F.expr("struct(found.score, exon_gene = gene AS own)")).over(Window.partitionBy(*unitig))
     hits = materialize(
-        bands.withColumn("found", compare.best_alignment(query, "ref", options.scoring, ("low", "high"), clip_penalties))
+        bands.withColumn(
+            "found", compare.best_alignment(query, "ref", options.scoring, ("low", "high"), clip_penalties)
+        )
         .where(F.col("found.score") >= options.min_score)
         .withColumn("belongs", best_fit["own"])
         .where("belongs AND exon_gene = gene")

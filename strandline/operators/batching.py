@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.plans.ordering import number_rows, scan_earlier
@@ -40,9 +40,25 @@ def shard(reads: DataFrame, n_shards: int) -> DataFrame:
     return scan_earlier(dealt, ["shard_no"], ["frag_no", "mate"], {"shard_pos": F.lit(1)}, dense=True).drop("frag_no")
 
 
-def batches_by_count(reads: DataFrame, n_fragments: int = DEFAULT_BATCH_FRAGMENTS) -> DataFrame:
-    """Add `batch_no`: each run's fragments by `frag_id`, `n_fragments` to a batch."""
-    return _numbered_fragments(reads, ["run_id"]).withColumn("batch_no", F.expr(f"frag_no DIV {n_fragments}")).drop("frag_no")
+def batches_by_count(reads: DataFrame, limits: Sequence[int] = (DEFAULT_BATCH_FRAGMENTS,)) -> DataFrame:
+    """Cut each run, by `frag_id`, into batches of a limit's number of fragments."""
+    return (
+        _numbered_fragments(reads.select("run_id", "frag_id", F.length("seq").alias("size")), ["run_id"])
+        .withColumn("fragment_limit", _each_limit(limits))
+        .groupBy("fragment_limit", "run_id", F.expr("frag_no DIV fragment_limit AS batch_no"))
+        .agg(
+            F.min("frag_id").alias("first_frag_id"),
+            F.max("frag_id").alias("last_frag_id"),
+            F.count("*").alias("n_reads"),
+            F.sum("size").alias("n_bases"),
+        )
+    )
+
+
+def _each_limit(limits: Sequence[int]) -> Column:
+    if min(limits) < 1:
+        raise ValueError("limits must be positive")
+    return F.explode(F.lit(sorted(set(limits))).cast("array<long>"))
 
 
 class _Stretch:
@@ -122,14 +138,12 @@ def batches_by_bases(
     into stretches that each work out where every possible first batch would lead. Pointer doubling
     over these hops then finds each stretch's true first batch.
     """
-    if min(limits) < 1:
-        raise ValueError("limits must be positive")
     sizes = reads.groupBy("run_id", "frag_id").agg(F.count("*").alias("n_reads"), F.sum(F.length("seq")).alias("size"))
     fragments = materialize(scan_earlier(sizes, ["run_id"], ["frag_id"], {"before": F.col("size")}))
     concerned = f"sequence(greatest(before - base_limit + 1, 0) DIV {stretch_bases}, after DIV {stretch_bases})"
     stretches = (
         fragments.withColumn("after", F.expr("before + size"))
-        .withColumn("base_limit", F.explode(F.lit(sorted(set(limits))).cast("array<long>")))
+        .withColumn("base_limit", _each_limit(limits))
         .withColumn("stretch_start", F.explode(F.expr(f"transform({concerned}, nth -> nth * {stretch_bases})")))
         .withColumn("stretch_end", F.col("stretch_start") + stretch_bases)
     )

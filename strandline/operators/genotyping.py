@@ -33,7 +33,12 @@ ALLELES_PER_BLOCK = 256
 def measure_hits(exon_hits: DataFrame) -> DataFrame:
     """The distinct rows with `is_primary`, `n_primary` and, for hits, `errors`, `span` and the exon interval."""
     is_hit = F.expr("unitig IS NOT NULL AND unitig_len IS NOT NULL AND pos IS NOT NULL") & cigar.is_well_formed("cigar")
-    clips = {"lead": cigar.left_clip("cigar"), "tail": cigar.right_clip("cigar"), "span": cigar.span("cigar"), "aligned": cigar.total("cigar", "MI")}
+    clips = {
+        "lead": cigar.left_clip("cigar"),
+        "tail": cigar.right_clip("cigar"),
+        "span": cigar.span("cigar"),
+        "aligned": cigar.total("cigar", "MI"),
+    }
     dangling = "least(lead, greatest(pos - 1, 0)) + least(tail, greatest(unitig_len - (pos - 1) - span, 0))"
     rows = (
         exon_hits.distinct()
@@ -88,7 +93,10 @@ def _weighed_unitigs(hits: DataFrame) -> DataFrame:
     return (
         hits.where("is_primary")
         .groupBy(*TYPING, "unitig", "exon_no")
-        .agg(F.expr("max(greatest(span - errors, 1)) AS weight"), F.expr("bool_or(is_perfect AND errors = 0) AS consistent"))
+        .agg(
+            F.expr("max(greatest(span - errors, 1)) AS weight"),
+            F.expr("bool_or(is_perfect AND errors = 0) AS consistent"),
+        )
         .groupBy(*TYPING, "unitig")
         .agg(F.sum("weight").alias("weight"), F.bool_or("consistent").alias("consistent"))
     )
@@ -139,7 +147,10 @@ def _cheapest_in_tile(rows: list[dict], columns: list[dict]) -> list[dict]:
     ordered = np.array([member["first"] for member in rows])[:, None] < np.array([member["last"] for member in columns])
     total = np.minimum(total, MAX_COST)
     lowest = total.min(where=ordered, initial=MAX_COST)
-    return [{"class1": rows[i]["first"], "class2": columns[j]["first"], "cost": lowest} for i, j in np.argwhere(ordered & (total == lowest))]
+    return [
+        {"class1": rows[i]["first"], "class2": columns[j]["first"], "cost": lowest}
+        for i, j in np.argwhere(ordered & (total == lowest))
+    ]
 
 
 def cheapest_class_pairs(rows: pa.Array, columns: pa.Array) -> pa.Array:
@@ -160,28 +171,39 @@ def _best_on_primary(vectors: DataFrame, typing: Sequence[str], block_size: int)
         .agg(F.expr("sort_array(collect_list(struct(exon_no, costs))).costs AS costs"))
         .where("size(costs) = n_primary")
     )
-    classes = materialize(alleles.groupBy(*typing, "costs").agg(F.min("allele").alias("first"), F.max("allele").alias("last")))
+    classes = materialize(
+        alleles.groupBy(*typing, "costs").agg(F.min("allele").alias("first"), F.max("allele").alias("last"))
+    )
     blocks = in_blocks(classes, typing, F.struct("first", "last", "costs"), F.lit(1), block_size)
     tiles = blocks.toDF(*typing, "row_block", "rows").join(blocks.toDF(*typing, "column_block", "columns"), typing)
     cheapest = arrow_function(cheapest_class_pairs, "array<struct<class1: string, class2: string, cost: int>>")
-    mixed = spread(tiles, *typing, "row_block", "column_block").select(*typing, cheapest("rows", "columns").alias("pairs"))
+    mixed = spread(tiles, *typing, "row_block", "column_block").select(
+        *typing, cheapest("rows", "columns").alias("pairs")
+    )
     alone = f"least(aggregate(flatten(costs), 0, (so_far, cost) -> so_far + cost), {MAX_COST})"
     scored = mixed.selectExpr(*typing, "false AS homozygous", "inline(pairs)").union(
         classes.selectExpr(*typing, "true", "first", "first", alone)
     )
-    winners = materialize(scored.withColumn("place", F.rank().over(Window.partitionBy(*typing).orderBy("cost"))).where("place = 1"))
+    winners = materialize(
+        scored.withColumn("place", F.rank().over(Window.partitionBy(*typing).orderBy("cost"))).where("place = 1")
+    )
 
     members = alleles.join(classes, [*typing, "costs"]).select(*typing, "first", "allele")
     with_first = winners.join(members.toDF(*typing, "class1", "allele1"), [*typing, "class1"])
     different = with_first.where("NOT homozygous").join(members.toDF(*typing, "class2", "allele2"), [*typing, "class2"])
-    genotypes = different.where("allele1 < allele2").unionByName(with_first.where("homozygous").withColumn("allele2", F.col("allele1")))
+    genotypes = different.where("allele1 < allele2").unionByName(
+        with_first.where("homozygous").withColumn("allele2", F.col("allele1"))
+    )
     return materialize(genotypes.selectExpr(*typing, "allele1", "allele2", "cost AS primary_cost"))
 
 
 def _preference() -> list[Column]:
     """Among equal genotypes prefer names without a suffix letter, then low protein numbers: the common alleles."""
     suffixed = [rf"int({allele} RLIKE r'[A-Z]\z')" for allele in ("allele1", "allele2")]
-    numbers = [f"nvl(try_cast(regexp_extract({allele}, '^[^:]*:([0-9]+)') AS decimal(30)), 0)" for allele in ("allele1", "allele2")]
+    numbers = [
+        f"nvl(try_cast(regexp_extract({allele}, '^[^:]*:([0-9]+)') AS decimal(30)), 0)"
+        for allele in ("allele1", "allele2")
+    ]
     return [F.expr(" + ".join(suffixed)), F.expr(" + ".join(numbers)), F.col("allele2"), F.col("allele1")]
 
 
@@ -211,7 +233,9 @@ def _with_other_exons(genotypes: DataFrame, vectors: DataFrame, typing: list[str
         .selectExpr(*genotype, "exon_no", f"if(allele1 = allele2 OR {both_used}, {summed}, {MAX_COST}) AS cost")
     )
     explained = costs.where(F.col("cost") < MAX_COST).select(*exon).distinct()
-    totals = costs.join(explained, exon).groupBy(*genotype).agg(F.sum("cost").alias("other_cost"), F.count("*").alias("n_other"))
+    totals = costs.join(explained, exon).groupBy(*genotype).agg(
+        F.sum("cost").alias("other_cost"), F.count("*").alias("n_other")
+    )
     return (
         genotypes.join(totals, genotype, "left")
         .join(vectors.select(*typing, "n_primary").distinct(), typing)

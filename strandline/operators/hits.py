@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions import bounded, cigar, sam
-from strandline.functions.common import in_order
+from strandline.functions.common import in_order, let
 from strandline.functions.hits import (
     alternative_text,
     compete,
@@ -91,7 +91,9 @@ def mark_primary(hits: DataFrame) -> DataFrame:
 
 def alternative_tags(hits: DataFrame, options: SeededOptions = SeededOptions()) -> DataFrame:
     """For each reportable leader: its close alternatives, counted, and as an XA tag unless too many."""
-    close = with_leaders(hits).where(f"leader_all.score >= {options.min_score} AND score >= {options.alternative_ratio} * leader_all.score")
+    close = with_leaders(hits).where(
+        f"leader_all.score >= {options.min_score} AND score >= {options.alternative_ratio} * leader_all.score"
+    )
     members = materialize(
         close.select(
             F.col("leader_all.hit_id").alias("leader_id"),
@@ -104,7 +106,9 @@ def alternative_tags(hits: DataFrame, options: SeededOptions = SeededOptions())
     counts = members.groupBy("leader_id").agg(
         F.expr("int(count(*) - 1) AS n_alternatives"), F.expr("bool_or(is_alt AND hit_id != leader_id) AS has_alt")
     )
-    listable = counts.where(f"n_alternatives <= if(has_alt, {options.max_alt_alternatives}, {options.max_alternatives})")
+    listable = counts.where(
+        f"n_alternatives <= if(has_alt, {options.max_alt_alternatives}, {options.max_alternatives})"
+    )
     tags = (
         members.where("hit_id != leader_id")
         .join(listable, "leader_id", "semi")
@@ -147,29 +151,37 @@ def mapping_quality(hits: DataFrame, options: SeededOptions = SeededOptions()) -
     return (
         hits.join(best, READ)
         .groupBy(*READ, "first")
-        .agg(F.max(F.when(is_rival, F.col("score"))).alias("rival_score"), F.count_if(is_close).cast("int").alias("n_close"))
+        .agg(
+            F.max(F.when(is_rival, F.col("score"))).alias("rival_score"),
+            F.count_if(is_close).cast("int").alias("n_close"),
+        )
         .select(*READ, "first.hit.*", "rival_score", "n_close")
-        .withColumn("sub_score", F.expr(f"greatest(nvl(rival_score, {options.seed_len * options.scoring.match}), tandem_score)"))
+        .withColumn(
+            "sub_score", F.expr(f"greatest(nvl(rival_score, {options.seed_len * options.scoring.match}), tandem_score)")
+        )
         .select(*READ, "hit_id", "sub_score", "n_close", seeded_quality(options.scoring).alias("mapq"))
     )
 
 
 def _redundant(a: Column, b: Column) -> Column:
     on_read, on_contig = (shared(a, b, axis) / shorter(a, b, axis) > REDUNDANT_PERCENT / 100 for axis in ("q", "ref"))
-    return on_read & on_contig
+    return on_contig & on_read
 
 
 def _sweep_step(state: Column, hit: Column) -> Column:
     """Let a hit meet the standing ones, latest first, until it falls to a better redundant one."""
-    met = F.filter(state.standing, lambda other: _redundant(other, hit))
-    winner = F.try_element_at(F.filter(met, lambda other: other.score > hit.score), F.lit(-1))
-    beaten = F.filter(met, lambda other: winner.isNull() | (other > winner))
-    falls = F.transform(beaten, lambda other: F.array(other.hit_id, hit.hit_id))
-    survivors = F.array_except(state.standing, beaten)
-    return F.struct(
-        F.when(winner.isNull(), F.concat(survivors, F.array(hit))).otherwise(survivors).alias("standing"),
-        F.concat(state.falls, falls, F.array(F.array(hit.hit_id, winner.hit_id))).alias("falls"),
-    )
+
+    def settle(met: Column) -> Column:
+        winner = F.try_element_at(F.filter(met, lambda other: other.score > hit.score), F.lit(-1))
+        beaten = F.filter(met, lambda other: winner.isNull() | (other > winner)).hit_id
+        losers = F.when(winner.isNull(), beaten).otherwise(F.array_append(beaten, hit.hit_id))
+        contenders = F.concat(state.standing, F.array(hit))
+        standing = let(losers, lambda lost: F.filter(contenders, lambda other: ~F.array_contains(lost, other.hit_id)))
+        falls = F.transform(beaten, lambda other: F.array(other, hit.hit_id))
+        own_fall = F.array(F.array(hit.hit_id, winner.hit_id))
+        return F.struct(standing.alias("standing"), F.concat(state.falls, falls, own_fall).alias("falls"))
+
+    return let(F.filter(state.standing, lambda other: _redundant(other, hit)), settle)
 
 
 def deduplicate(hits: DataFrame) -> DataFrame:
@@ -178,7 +190,9 @@ def deduplicate(hits: DataFrame) -> DataFrame:
     Redundant hits overlap on the contig, so the sweep runs per island of overlapping hits.
     """
     strand = [*READ, "contig", "is_rev"]
-    hit = F.struct(F.expr("if(is_rev, -ref_start, ref_end) AS at"), "hit_id", "score", "q_start", "q_end", "ref_start", "ref_end")
+    hit = F.struct(
+        F.expr("if(is_rev, -ref_start, ref_end) AS at"), "hit_id", "score", "q_start", "q_end", "ref_start", "ref_end"
+    )
     start = F.struct(F.slice("swept", 1, 0).alias("standing"), F.array().cast("array<array<long>>").alias("falls"))
     islands = (
         with_islands(hits, strand, ("ref_start", "ref_end"))
@@ -203,7 +217,9 @@ def prune_shadowed(hits: DataFrame, options: SeededOptions = SeededOptions()) ->
         return compete(stronger, hit) & within_reach & (hit.is_alt | ~stronger.is_alt)
 
     def shadows(stronger: Column, hit: Column) -> Column:
-        far_below = (hit.score < stronger.score * options.chain_drop_ratio) & (stronger.score - hit.score >= 2 * options.seed_len)
+        far_below = (hit.score < stronger.score * options.chain_drop_ratio) & (
+            stronger.score - hit.score >= 2 * options.seed_len
+        )
         return far_below & clash(stronger, hit)
 
     def judge(hit: Column) -> Column:
@@ -255,25 +271,31 @@ def end_to_end(hits: DataFrame, options: BoundedOptions) -> DataFrame:
     return whole.withColumn("penalty", bounded.penalty(options))
 
 
+def with_max_differences(rows: DataFrame, options: BoundedOptions) -> DataFrame:
+    """Add the limit for the row's `read_len`, worked out once per distinct length."""
+    lengths = rows.select("read_len").distinct()
+    return rows.join(lengths.withColumn("max_differences", bounded.max_differences("read_len", options)), "read_len")
+
+
 def bounded_quality(hits: DataFrame, options: BoundedOptions = BoundedOptions()) -> DataFrame:
     """One placement per very short read, with its hit counts, quality and number of alternatives to list.
 
     A hash picks among equally good hits, so that no copy of a repeat is favoured.
     """
-    allowed = (
-        end_to_end(hits, options)
-        .withColumn("max_differences", bounded.max_differences("read_len", options))
-        .where("nm <= max_differences")
-    )
+    allowed = with_max_differences(end_to_end(hits, options), options).where("nm <= max_differences")
     pick = F.min(F.struct(F.xxhash64("hit_id"), "hit_id", "cigar", "nm", "max_differences"))
     levels = allowed.groupBy(*READ, "penalty").agg(F.count("*").cast("int").alias("n"), pick.alias("pick"))
     slightly_worse = f"filter(levels, level -> level.penalty - levels[0].penalty BETWEEN 1 AND {options.mismatch})"
     return (
         levels.groupBy(*READ)
         .agg(F.sort_array(F.collect_list(F.struct("penalty", "n", "pick"))).alias("levels"))
-        .selectExpr(*READ, "levels[0] AS best", f"aggregate({slightly_worse}.n, 0, (so_far, n) -> so_far + n) AS n_other")
+        .selectExpr(
+            *READ, "levels[0] AS best", f"aggregate({slightly_worse}.n, 0, (so_far, n) -> so_far + n) AS n_other"
+        )
         .selectExpr(*READ, "best.pick.*", "best.penalty", "best.n AS n_best", "n_other")
         .withColumn("mapq", bounded.quality())
-        .withColumn("n_listed", F.expr(f"if(n_best + n_other - 1 <= {options.max_alternatives}, n_best + n_other - 1, 0)"))
+        .withColumn(
+            "n_listed", F.expr(f"if(n_best + n_other - 1 <= {options.max_alternatives}, n_best + n_other - 1, 0)")
+        )
         .select(*READ, "hit_id", "penalty", "n_best", "n_other", "mapq", "n_listed")
     )

@@ -13,7 +13,7 @@ from strandline.operators.records import CONFIDENT_QUALITY, TEMPLATE, lead_pairs
 from strandline.operators.seeds import SEED_LEN
 from strandline.options import MappingOptions
 from strandline.plans.quartiles import QUARTILES, central_moment, with_mean, with_quartiles
-from strandline.plans.workspace import materialize
+from strandline.plans.workspace import lookup_table, materialize
 
 MODEL = ["run_id", "orientation"]
 # An orientation counts if it has at least one in this many of the commonest one's pairs.
@@ -76,7 +76,9 @@ def learn_model(distances: DataFrame, min_pairs: int = MappingOptions.min_model_
     )
 
 
-def stated_model(runs: DataFrame, mean: Column, std: float | None = None, low: int | None = None, high: int | None = None) -> DataFrame:
+def stated_model(
+    runs: DataFrame, mean: Column, std: float | None = None, low: int | None = None, high: int | None = None
+) -> DataFrame:
     """A model of facing mates from a stated mean. The spread defaults to a tenth of it."""
     spread = mean / 10 if std is None else F.lit(float(std))
     return runs.where(mean.isNotNull()).select(
@@ -113,8 +115,7 @@ def classify_pairs(records: DataFrame, options: MappingOptions = MappingOptions(
         .when(F.col("distance") > high, "too_far")
         .otherwise("proper")
     )
-    # At most four rows per run.
-    usual = F.broadcast(model.withColumn("is_rare", _is_rare(options.min_model_pairs)))
+    usual = lookup_table(model.withColumn("is_rare", _is_rare(options.min_model_pairs)))
     return measured.join(usual, MODEL, "left").select(*TEMPLATE, "orientation", "distance", verdict.alias("pair_class"))
 
 
@@ -123,7 +124,9 @@ def outer_size_moments(records: DataFrame, max_size: int = 100_000, min_pairs: i
     confident = lead_pairs(records, "mapq", F.length("seq").alias("seq_len")).where(
         f"first.mapped AND second.mapped AND first.contig = second.contig AND least(first.mapq, second.mapq) >= {CONFIDENT_QUALITY}"
     )
-    sized = confident.withColumn("size", F.expr("greatest(first.ref_end, second.ref_end) - least(first.ref_start, second.ref_start)"))
+    sized = confident.withColumn(
+        "size", F.expr("greatest(first.ref_end, second.ref_end) - least(first.ref_start, second.ref_start)")
+    )
     histogram = (
         sized.where(F.col("size") < max_size)
         .groupBy("run_id", "size")
@@ -131,7 +134,9 @@ def outer_size_moments(records: DataFrame, max_size: int = 100_000, min_pairs: i
     )
     low, high = _fences(OUTLIER_RANGES)
     longest_read = F.max("seq_len").over(Window.partitionBy("run_id"))
-    fenced = with_quartiles(histogram, ["run_id"], "size", 0.5).withColumns({"low": F.greatest(low, longest_read), "high": high})
+    fenced = with_quartiles(histogram, ["run_id"], "size", 0.5).withColumns(
+        {"low": F.greatest(low, longest_read), "high": high}
+    )
     variance = central_moment("size", 2)
     bounds = [*QUARTILES, "low", "high"]
     moments = (
@@ -145,10 +150,14 @@ def outer_size_moments(records: DataFrame, max_size: int = 100_000, min_pairs: i
             (F.try_divide(central_moment("size", 4), variance * variance) - 3).alias("kurtosis"),
         )
     )
-    return moments.withColumns({name: F.when(F.col("n_pairs") >= min_pairs, F.col(name)) for name in moments.columns[2:]})
+    return moments.withColumns(
+        {name: F.when(F.col("n_pairs") >= min_pairs, F.col(name)) for name in moments.columns[2:]}
+    )
 
 
-def approximate_quantiles(records: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 2000) -> DataFrame:
+def approximate_quantiles(
+    records: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 2000
+) -> DataFrame:
     """Per run: sketched quantiles of the stored positive template lengths, within 1 / `accuracy` in rank."""
     usable = records.where("rnext = '=' AND tlen > 0").where(sam.is_primary() & sam.is_mapped())
     quantiles = F.percentile_approx("tlen", [percent / 100 for percent in percents], accuracy)

@@ -148,10 +148,19 @@ def fit_error_rates(counts: DataFrame) -> DataFrame:
     So a cell with few or no observations keeps what the coarser groups have learned.
     """
     fitted = counts.withColumn("p_error", F.expr("least(0.75D, pow(10, -quality / 10))"))
-    for group in [["quality"], ["run_id"], ["cycle_bin"], ["run_id", "quality"], ["run_id", "cycle_bin"], ["run_id", "quality", "cycle_bin"]]:
+    for group in [
+        ["quality"],
+        ["run_id"],
+        ["cycle_bin"],
+        ["run_id", "quality"],
+        ["run_id", "cycle_bin"],
+        ["run_id", "quality", "cycle_bin"],
+    ]:
         within = Window.partitionBy(*group)
         observed, expected = F.sum("train_errors").over(within), F.sum(F.expr("n_train * p_error")).over(within)
-        fitted = fitted.withColumn("p_error", F.least(F.col("p_error") * (observed + _PRIOR_ERRORS) / (expected + _PRIOR_ERRORS), F.lit(0.9)))
+        fitted = fitted.withColumn(
+            "p_error", F.least(F.col("p_error") * (observed + _PRIOR_ERRORS) / (expected + _PRIOR_ERRORS), F.lit(0.9))
+        )
     return fitted.withColumn("p_error", F.greatest(F.round("p_error", 9), F.lit(_SUREST)))
 
 

@@ -77,13 +77,17 @@ def _merge(pairs: DataFrame, min_overlap: int, max_errors: int) -> DataFrame:
     )
 
 
-def merge_pairs(reads: DataFrame, runs: DataFrame, min_overlap: int = MIN_OVERLAP, max_errors: int = MAX_ERRORS) -> DataFrame:
+def merge_pairs(
+    reads: DataFrame, runs: DataFrame, min_overlap: int = MIN_OVERLAP, max_errors: int = MAX_ERRORS
+) -> DataFrame:
     """Per complete pair: the `outcome` and, if 'merged', the `overlap` and the consensus `seq` and `qual`."""
     merged = _merge(_facing_mates(reads, runs), min_overlap, max_errors)
     return merged.select("run_id", "frag_id", "outcome", "overlap", "seq", "qual")
 
 
-def diagnose_pairs(reads: DataFrame, runs: DataFrame, min_overlap: int = MIN_OVERLAP, max_errors: int = MAX_ERRORS) -> DataFrame:
+def diagnose_pairs(
+    reads: DataFrame, runs: DataFrame, min_overlap: int = MIN_OVERLAP, max_errors: int = MAX_ERRORS
+) -> DataFrame:
     """Per complete pair: 'merged', or the first of eight reasons against it.
 
     Beyond the gap-free test of `merge_pairs`, the mates' best local alignment must be a clear,

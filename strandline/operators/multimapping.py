@@ -22,7 +22,9 @@ def repeat_families(hits: DataFrame, bin_size: int = 1000, options: SeededOption
     bins = connected_components(links.where("a != b")).selectExpr(
         "split(node, ' ', 2)[1] AS contig", "bigint(split(node, ' ', 2)[0]) AS bin_no", "component"
     )
-    families = bins.groupBy("component").agg(F.min(F.struct("contig", "bin_no")).alias("least"), F.count("*").alias("family_size"))
+    families = bins.groupBy("component").agg(
+        F.min(F.struct("contig", "bin_no")).alias("least"), F.count("*").alias("family_size")
+    )
     return bins.join(families, "component").selectExpr(
         "contig", "bin_no", "least.contig AS family_contig", "least.bin_no AS family_bin", "family_size"
     )
@@ -74,13 +76,17 @@ def share_reads(
         .agg(F.count("*").alias("n_reads"))
         .withColumn("choice", F.monotonically_increasing_id())
     )
-    options = choices.selectExpr("choice", "n_reads", "size(contigs) > 1 AS is_shared", "contigs[0] AS node", "explode(contigs) AS contig")
+    options = choices.selectExpr(
+        "choice", "n_reads", "size(contigs) > 1 AS is_shared", "contigs[0] AS node", "explode(contigs) AS contig"
+    )
     components = connected_components(options.selectExpr("node AS a", "contig AS b"))
     options = options.join(components, "node").join(lengths, "contig")
     options = materialize(options.join(options.groupBy("component").count(), "component"))
 
     small, large = options.where(F.col("count") <= max_options_per_task), options.where(F.col("count") > max_options_per_task)
-    expected = small.groupBy("component").applyInArrow(lambda rows: _share_in_task(rows, iterations), "contig string, expected_reads double")
+    expected = small.groupBy("component").applyInArrow(
+        lambda rows: _share_in_task(rows, iterations), "contig string, expected_reads double"
+    )
     if not large.isEmpty():
         expected = expected.unionByName(_share_by_joins(large, iterations))
     counts = options.groupBy("contig").agg(

@@ -18,8 +18,8 @@ MAX_PAIR_BONUS = 40
 
 
 def with_model(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """One row per usable orientation of the row's run. A model has at most four rows per run."""
-    return rows.join(F.broadcast(model.select("run_id", "orientation", "mean", "std", "low", "high")), "run_id")
+    """One row per usable orientation of the row's run."""
+    return rows.join(model.select("run_id", "orientation", "mean", "std", "low", "high"), "run_id")
 
 
 def expected_mate() -> dict[str, Column]:
@@ -45,11 +45,20 @@ def combine(hits: DataFrame, model: DataFrame, *fields: str) -> DataFrame:
     place = [*FRAGMENT, "contig", "orientation"]
     firsts = with_model(hits.where("mate = 1"), model).withColumns(expected_mate())
     firsts = firsts.select(*place, F.explode(bins).alias("bin"), hit.alias("first"), *expected_mate(), "mean", "std")
-    seconds = with_model(hits.where("mate = 2"), model).select(*place, F.expr("five_prime DIV (high + 1) AS bin"), hit.alias("second"))
+    seconds = with_model(hits.where("mate = 2"), model).select(
+        *place, F.expr("five_prime DIV (high + 1) AS bin"), hit.alias("second")
+    )
     return (
         firsts.join(seconds, [*place, "bin"])
         .where("second.is_rev = mate_is_rev AND second.five_prime BETWEEN mate_from AND mate_to")
-        .select(*FRAGMENT, "first", "second", pairs.distance(F.col("first"), F.col("second")).alias("distance"), "mean", "std")
+        .select(
+            *FRAGMENT,
+            "first",
+            "second",
+            pairs.distance(F.col("first"), F.col("second")).alias("distance"),
+            "mean",
+            "std",
+        )
     )
 
 
@@ -106,16 +115,26 @@ def pair_hits(hits: DataFrame, model: DataFrame, options: SeededOptions = Seeded
     """Each fragment's best combination, whether it beats leaving the mates unpaired, and its quality."""
     combinations = with_deviation(combine(hits.withColumn("five_prime", five_prime()), model, "score"))
     scored = combinations.withColumn("pair_score", pair_score(F.expr("first.score + second.score"), options.scoring))
-    top = [f"min(if(mate = {mate}, struct(-score, hit_id, score, nvl(frac_rep, 0) AS frac_rep), NULL))" for mate in (1, 2)]
+    top = [
+        f"min(if(mate = {mate}, struct(-score, hit_id, score, nvl(frac_rep, 0) AS frac_rep), NULL))" for mate in (1, 2)
+    ]
     alone = hits.groupBy(*FRAGMENT).agg(
         F.expr(f"{top[0]}.score + {top[1]}.score - {options.unpaired_penalty} AS unpaired_score"),
         F.expr(f"({top[0]}.frac_rep + {top[1]}.frac_rep) / 2 AS frac_rep"),
     )
-    quality = pair_quality(F.struct("pair_score", "sub_score", "n_close"), F.col("unpaired_score"), F.col("frac_rep"), options.scoring)
+    quality = pair_quality(
+        F.struct("pair_score", "sub_score", "n_close"), F.col("unpaired_score"), F.col("frac_rep"), options.scoring
+    )
     return (
         best_combination(scored, options.scoring.one_difference)
         .join(alone, FRAGMENT)
-        .withColumns({"proper": F.expr("pair_score > unpaired_score"), "pair_mapq": quality, "sub_score": F.zeroifnull("sub_score")})
+        .withColumns(
+            {
+                "proper": F.expr("pair_score > unpaired_score"),
+                "pair_mapq": quality,
+                "sub_score": F.zeroifnull("sub_score"),
+            }
+        )
         .select(*FRAGMENT, "hit_id1", "hit_id2", "pair_score", "sub_score", "n_close", "proper", "pair_mapq")
     )
 
@@ -135,8 +154,22 @@ def place_mates(hits: DataFrame, model: DataFrame, options: SeededOptions = Seed
             "proper", F.expr("nvl(hit_id IN (hit_id1, hit_id2), false)")
         )
     )
-    fields = ["contig", "is_rev", "ref_start", "ref_end", "q_start", "q_end", "score", "tandem_score", "frac_rep", "proper", "pair_mapq"]
-    final = marked.groupBy(*READ).agg(F.min(F.struct(~F.col("proper"), "is_alt", -F.col("score"), "hit_id", *fields)).alias("final"))
+    fields = [
+        "contig",
+        "is_rev",
+        "ref_start",
+        "ref_end",
+        "q_start",
+        "q_end",
+        "score",
+        "tandem_score",
+        "frac_rep",
+        "proper",
+        "pair_mapq",
+    ]
+    final = marked.groupBy(*READ).agg(
+        F.min(F.struct(~F.col("proper"), "is_alt", -F.col("score"), "hit_id", *fields)).alias("final")
+    )
     is_rival = F.expr("is_alt = final.is_alt AND hit_id != final.hit_id") & compete(F.struct("q_start", "q_end"), F.col("final"))
     is_close = is_rival & (F.col("score") >= F.col("final.score") - options.scoring.one_difference)
     over_tandem = F.greatest(quality_of_lead(F.expr("score - nvl(tandem_score, 0)"), options.scoring), F.lit(0))
@@ -146,10 +179,14 @@ def place_mates(hits: DataFrame, model: DataFrame, options: SeededOptions = Seed
         .groupBy(*READ, "final")
         .agg(F.max(F.when(is_rival, F.col("score"))).alias("rival_score"), F.count_if(is_close).alias("n_close"))
         .select(*READ, "final.*", "rival_score", "n_close")
-        .withColumn("sub_score", F.expr(f"greatest(nvl(rival_score, {options.seed_len * options.scoring.match}), tandem_score)"))
+        .withColumn(
+            "sub_score", F.expr(f"greatest(nvl(rival_score, {options.seed_len * options.scoring.match}), tandem_score)")
+        )
         .withColumn("single_mapq", seeded_quality(options.scoring))
         .withColumn("mapq", F.when(F.col("proper"), blended).otherwise(F.col("single_mapq")))
-        .select(*READ, "hit_id", "contig", "is_rev", "ref_start", "ref_end", "proper", "single_mapq", "pair_mapq", "mapq")
+        .select(
+            *READ, "hit_id", "contig", "is_rev", "ref_start", "ref_end", "proper", "single_mapq", "pair_mapq", "mapq"
+        )
     )
 
 

@@ -55,7 +55,11 @@ def cut_barcodes(reads: DataFrame) -> DataFrame:
         array_join(transform(split(left(seq, barcode_len), ''), (base, i) ->
             if(ascii(substr(qual, i + 1, 1)) < {LOW_BARCODE_QUALITY + STANDARD_OFFSET}, lower(base), upper(base))), '')""")
     return reads.withColumns(
-        {"barcode": barcode, "seq": F.expr("substr(seq, barcode_len + 1)"), "qual": F.expr("substr(qual, barcode_len + 1)")}
+        {
+            "barcode": barcode,
+            "seq": F.expr("substr(seq, barcode_len + 1)"),
+            "qual": F.expr("substr(qual, barcode_len + 1)"),
+        }
     )
 
 
@@ -119,7 +123,9 @@ def barcode_counts(reads: DataFrame, runs: DataFrame) -> DataFrame:
 def trim_adapters(reads: DataFrame, runs: DataFrame) -> DataFrame:
     """Cut `seq` and `qual` at `adapter_start`. An unusable `qual` becomes null."""
     kept = F.coalesce("adapter_start", F.length("seq"))
-    return with_adapter_start(reads, runs).withColumns({"seq": F.left("seq", kept), "qual": F.left(usable_qual(), kept)})
+    return with_adapter_start(reads, runs).withColumns(
+        {"seq": F.left("seq", kept), "qual": F.left(usable_qual(), kept)}
+    )
 
 
 def with_adapter_start(reads: DataFrame, runs: DataFrame, min_overlap: int = 8, bases_per_error: int = 10) -> DataFrame:
@@ -180,7 +186,9 @@ def pair_adjacent(records: DataFrame) -> DataFrame:
     previous = {"previous": F.struct("record_no", "read_name")}
     linked = materialize(scan_earlier(records, FILE, ["record_no"], {"nth": F.lit(1)}, previous, dense=True))
     continues = F.expr("previous.read_name <=> read_name")
-    stretches = scan_earlier(linked, FILE, ["record_no"], maxima={"opened": F.when(~continues, F.col("nth"))}, dense=True)
+    stretches = scan_earlier(
+        linked, FILE, ["record_no"], maxima={"opened": F.when(~continues, F.col("nth"))}, dense=True
+    )
     closes_pair = continues & F.expr("(nth - opened) % 2 = 1")
     last_no = F.max("record_no").over(Window.partitionBy(*FILE, "first_no"))
     return (

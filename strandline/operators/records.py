@@ -12,7 +12,7 @@ from strandline.functions.bases import normalise, on_strand
 from strandline.functions.hits import five_prime
 from strandline.functions.quality import qual_on_strand, usable_qual
 from strandline.operators.reference import with_alt_flag
-from strandline.plans.ordering import first_rows, number_rows
+from strandline.plans.ordering import first_rows
 from strandline.plans.workspace import materialize
 from strandline.sources.sam import header_field
 from strandline.sources.tables import with_run
@@ -69,14 +69,9 @@ def coordinate_order(tie: str = "rec_id") -> list[Column]:
     return [F.expr(key) for key in keys]
 
 
-def sort_by_coordinate(records: DataFrame, contigs: DataFrame, group: str = "run_id") -> DataFrame:
-    """Add `sort_no`, each record's place in its group's coordinate order."""
-    return number_rows(with_contig(records, contigs, "contig_id"), [group], coordinate_order(), "sort_no").drop("contig_id")
-
-
-def group_by_name(records: DataFrame) -> DataFrame:
-    """Bring the records of each template together, without the cost of a total order."""
-    return records.repartition(*TEMPLATE).sortWithinPartitions(*TEMPLATE, sam.mate_number(), "rec_id")
+def name_order() -> list[Column]:
+    """Sort keys that bring a template's records together, read by read, primary records first."""
+    return [F.col("qname"), sam.mate_number(), ~sam.is_primary(), F.col("rec_id")]
 
 
 def summarise(records: DataFrame, placements: DataFrame) -> DataFrame:
@@ -144,7 +139,9 @@ def mark_duplicates(records: DataFrame, runs: DataFrame, age: str = "rec_id") ->
     end = F.when(sam.is_mapped(), F.struct("rname", "is_rev", (five_prime() + outward).alias("at")))
     ends = placed.select(*READ, age, F.when(sam.is_primary(), F.struct("rec_id", end.alias("end"))).alias("primary"))
     leads = [F.min(F.when(F.col("mate") == mate, F.col("primary")))["end"] for mate in range(3)]
-    templates = ends.groupBy(*TEMPLATE).agg(F.min(age).alias("age"), F.sort_array(F.array_compact(F.array(*leads))).alias("ends"))
+    templates = ends.groupBy(*TEMPLATE).agg(
+        F.min(age).alias("age"), F.sort_array(F.array_compact(F.array(*leads))).alias("ends")
+    )
     signed = with_run(templates.where("size(ends) > 0"), runs, "library_name")
     signature = "struct(library_name, if(library_name IS NULL, run_id, NULL) AS own_library, ends) AS signature"
     signed = materialize(signed.selectExpr(*TEMPLATE, "age", signature))
@@ -199,7 +196,9 @@ def mate_repairs(records: DataFrame) -> DataFrame:
     """The paired lead records whose mate fields are wrong, with the right values and `mate_cigar`."""
     sides = both_ways(lead_pairs(records, "cigar", *MATE_FIELDS)).withColumns(mate_fields())
     differs = " OR ".join(f"{name} != own.{name}" for name in MATE_FIELDS)
-    return sides.where(differs).selectExpr("own.rec_id", *MATE_FIELDS, "if(other.mapped, other.cigar, NULL) AS mate_cigar")
+    return sides.where(differs).selectExpr(
+        "own.rec_id", *MATE_FIELDS, "if(other.mapped, other.cigar, NULL) AS mate_cigar"
+    )
 
 
 def apply_repairs(records: DataFrame, repairs: DataFrame) -> DataFrame:
@@ -275,7 +274,9 @@ def recover_reads(records: DataFrame) -> DataFrame:
         qual_on_strand("qual", sam.is_reverse()).alias("qual"),
         sam.tag("RG").alias("read_group"),
     )
-    templates = cleaned.groupBy(*TEMPLATE).agg(F.collect_list(read).alias("reads"), F.expr("count_if(mate > 0) = 2 AS whole"))
+    templates = cleaned.groupBy(*TEMPLATE).agg(
+        F.collect_list(read).alias("reads"), F.expr("count_if(mate > 0) = 2 AS whole")
+    )
     return templates.select(*TEMPLATE, "whole", F.inline("reads")).withColumn("paired", F.expr("whole AND mate > 0")).drop("whole")
 
 
@@ -324,5 +325,7 @@ def check_headers(lines: DataFrame, shard: list[str], contigs: DataFrame) -> Dat
         .groupBy(*shard, "contig")
         .agg(F.min("declaration").alias("declaration"), F.expr("count_if(declaration IS NULL) AS n_records"))
         .join(contigs, "contig", "left")
-        .selectExpr(*shard, "contig", "declaration.length AS declared_len", "contig_len AS reference_len", "n_records", status)
+        .selectExpr(
+            *shard, "contig", "declaration.length AS declared_len", "contig_len AS reference_len", "n_records", status
+        )
     )

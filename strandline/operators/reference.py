@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from strandline.functions.bases import count_ambiguous, normalise, reverse_complement_iupac
 from strandline.functions.common import in_order
-from strandline.plans.intervals import Bounds
+from strandline.plans.intervals import Bounds, overlap_join
 from strandline.plans.ordering import scan_earlier
-from strandline.plans.workspace import spread
+from strandline.plans.workspace import materialize, spread
 from strandline.sources.fasta import TILE
 
 # The analysis sets of a reference and the kinds of contig in each.
@@ -83,7 +83,9 @@ def overlapping_tiles(tiles: DataFrame, contig: Sequence[str], after: int, befor
     if before:
         parts.append(f"tile_start + {TILE}, 'before', right(bases, {before})")
     stacked = f"stack({len(parts)}, {', '.join(parts)}) AS (tile_start, role, text)"
-    gathered = [F.expr(f"nvl(max(if(role = '{role}', text, NULL)), '') AS {role}") for role in ["before", "bases", "after"]]
+    gathered = [
+        F.expr(f"nvl(max(if(role = '{role}', text, NULL)), '') AS {role}") for role in ["before", "bases", "after"]
+    ]
     return (
         spread(tiles.selectExpr(*contig, stacked), *contig, "tile_start")
         .groupBy(*contig, "tile_start")
@@ -134,7 +136,9 @@ def interval_sequences(intervals: DataFrame, bounds: Bounds, contigs: DataFrame,
     wanted = checked.selectExpr(
         *key, "status", f"if({found}, {start}, 0) AS first", f"if({found}, least({end}, contig_len), 0) AS last"
     )
-    fetched = with_bases(wanted, tiles, key, ("first", "last")).withColumn("seq", F.expr(f"if({found}, upper(ref), NULL)"))
+    fetched = with_bases(wanted, tiles, key, ("first", "last")).withColumn(
+        "seq", F.expr(f"if({found}, upper(ref), NULL)")
+    )
     return fetched.select(
         *key,
         "status",
@@ -158,27 +162,37 @@ def compose_sets(contigs: DataFrame, tiles: DataFrame, placements: DataFrame, na
     return with_offsets(members.withColumn("set_name", F.explode(sets)), ["set_name"])
 
 
-def locate_intervals(rows: DataFrame, bounds: Bounds, contigs: DataFrame) -> DataFrame:
-    """Resolve intervals of the two-strand axis: all contigs end to end, then their reverse complement.
+def with_contig_at(rows: DataFrame, position: str, axis: DataFrame, name: str) -> DataFrame:
+    """Name the contig at a position of the concatenated reference, or null beyond it. `axis` is `with_offsets`."""
+    pages = axis.selectExpr(
+        f"contig AS {name}",
+        "base_offset AS _from",
+        "base_offset + contig_len AS _to",
+        f"explode(sequence(base_offset DIV {_PAGE}, (base_offset + contig_len - 1) DIV {_PAGE})) AS _page",
+    )
+    holds = F.expr(f"{position} DIV {_PAGE} = _page AND {position} >= _from AND {position} < _to")
+    return rows.join(pages, holds, "left").drop("_from", "_to", "_page")
+
 
-    Adds `contig`, `is_rev`, `ref_start` and `ref_end` for the contig holding the interval's leftmost
-    forward base, and `crosses`: 'strand' or 'contig' if it runs over such a border, else null.
+def check_boundaries(hits: DataFrame, contigs: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Place hits on the two-strand axis (all contigs end to end, then their reverse complement) and check them.
+
+    A hit that passes its contig's end `crosses` into the next 'contig', named by `last_contig`, or
+    into the other 'strand'. `n_ambiguous` counts the hit's positions in holes of its own contig.
     """
-    start, end = bounds
-    axis = with_offsets(contigs).selectExpr("contig", "base_offset", "base_offset + contig_len AS _contig_end")
-    forward = (
-        rows.withColumn("_total", contigs.agg(F.sum("contig_len")).scalar())
-        .withColumn("is_rev", F.expr(f"{start} >= _total"))
-        .withColumn("_left", F.expr(f"if(is_rev, 2 * _total - {end}, {start})"))
+    axis = materialize(with_offsets(contigs))
+    holes = ambiguity_runs(tiles).withColumn("run_end", F.expr("run_start + run_len"))
+    in_holes = overlap_join(hits, ("ref_start", "ref_end"), holes, ("run_start", "run_end"), ["contig"])
+    placed = (
+        hits.join(axis, "contig")
+        .join(in_holes.groupBy("hit_id").agg(F.sum("overlap").alias("n_ambiguous")), "hit_id", "left")
+        .withColumns({"total": contigs.agg(F.sum("contig_len")).scalar(), "last": F.expr("base_offset + ref_end - 1")})
     )
-    pages = axis.withColumn("_page", F.explode(F.expr(f"sequence(base_offset DIV {_PAGE}, (_contig_end - 1) DIV {_PAGE})")))
-    located = forward.withColumn("_page", F.expr(f"_left DIV {_PAGE}")).join(pages, "_page")
-    return located.where("_left >= base_offset AND _left < _contig_end").selectExpr(
-        *rows.columns,
-        "contig",
-        "is_rev",
-        "_left - base_offset AS ref_start",
-        f"_left - base_offset + {end} - {start} AS ref_end",
-        f"""CASE WHEN NOT is_rev AND {end} > _total THEN 'strand'
-                 WHEN _left + {end} - {start} > _contig_end THEN 'contig' END AS crosses""",
+    return with_contig_at(placed, "last", axis, "last_contig").selectExpr(
+        "hit_id",
+        "if(is_rev, 2 * total - base_offset - ref_end, base_offset + ref_start) AS axis_start",
+        "if(is_rev, 2 * total - base_offset - ref_start, base_offset + ref_end) AS axis_end",
+        "CASE WHEN last >= total THEN 'strand' WHEN last_contig != contig THEN 'contig' END AS crosses",
+        "last_contig",
+        "nvl(n_ambiguous, 0) AS n_ambiguous",
     )

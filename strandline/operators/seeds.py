@@ -52,15 +52,28 @@ def _cut(pieces: DataFrame, keep: Sequence[str], lengths: Sequence[int]) -> Data
     return (
         words.withColumn("seed_len", seed_len)
         .where(f"at + shift < {TILE} AND shiftright(unclear, {rest}) & (shiftleft(1L, seed_len) - 1) = 0")
-        .selectExpr("*", f"shiftright(forward, 2 * {rest}) & {mask} AS own", f"shiftright(backward, 2 * shift) & {mask} AS other")
-        .selectExpr(*keep, "start + at + shift AS pos", "least(own, other) AS seed", "other < own AS flipped", "seed_len", "other = own AS palindrome")
+        .selectExpr(
+            "*",
+            f"shiftright(forward, 2 * {rest}) & {mask} AS own",
+            f"shiftright(backward, 2 * shift) & {mask} AS other",
+        )
+        .selectExpr(
+            *keep,
+            "start + at + shift AS pos",
+            "least(own, other) AS seed",
+            "other < own AS flipped",
+            "seed_len",
+            "other = own AS palindrome",
+        )
     )
 
 
 def short_tile_seeds(tiles: DataFrame, lengths: Sequence[int], contig: Sequence[str] = ("contig",)) -> DataFrame:
     """Like `tile_seeds` for several lengths in one pass, with `seed_len` and `palindrome` added."""
     extended = overlapping_tiles(tiles, contig, max(lengths) - 1)
-    pieces = extended.select(*contig, F.col("tile_start").alias("start"), normalise(F.concat("bases", "after")).alias("text"))
+    pieces = extended.select(
+        *contig, F.col("tile_start").alias("start"), normalise(F.concat("bases", "after")).alias("text")
+    )
     return _cut(pieces, contig, lengths)
 
 
@@ -90,7 +103,9 @@ def seed_code(bases: Column) -> Column:
     return F.conv(F.translate(bases, "ACGT", "0123"), 4, 10).cast("long")
 
 
-def searchable_seeds(seeds: DataFrame, contig: Sequence[str], scope: Sequence[str] = (), limit: int = MAX_OCCURRENCES) -> DataFrame:
+def searchable_seeds(
+    seeds: DataFrame, contig: Sequence[str], scope: Sequence[str] = (), limit: int = MAX_OCCURRENCES
+) -> DataFrame:
     """All positions of seeds with at most `limit` occurrences, and the first one of the others.
 
     `occurrences` is exact up to the limit and limit + 1 beyond. Each map task passes on at most
@@ -123,7 +138,9 @@ def seed_hits(from_reads: DataFrame, from_reference: DataFrame, k: int) -> DataF
 
 def count_distinct_seeds(seeds: DataFrame, group: str, precision: int = 14) -> DataFrame:
     """Per group and over 'all': the number of seeds, and a HyperLogLog estimate of the different ones."""
-    sketches = seeds.groupBy(group).agg(F.count("*").alias("n_seeds"), F.hll_sketch_agg("seed", precision).alias("sketch"))
+    sketches = seeds.groupBy(group).agg(
+        F.count("*").alias("n_seeds"), F.hll_sketch_agg("seed", precision).alias("sketch")
+    )
     groups = materialize(sketches.select(F.col(group).cast("string").alias("scope"), "n_seeds", "sketch"))
     overall = groups.agg(F.lit("all"), F.zeroifnull(F.sum("n_seeds")), F.hll_union_agg("sketch"))
     return groups.union(overall).select("scope", "n_seeds", F.hll_sketch_estimate("sketch").alias("distinct_seeds"))

@@ -42,7 +42,10 @@ def _strands(tiles: DataFrame, sequence: Sequence[str], both: bool) -> DataFrame
     sides = [(False, F.concat("bases", "after"), F.col("tile_start"))]
     if both:
         sides.append((True, reverse_complement(F.concat("before", "bases")), F.expr("-tile_start - length(bases)")))
-    rows = [F.struct(F.lit(is_rev).alias("is_rev"), F.concat(text, F.lit("N")).alias("text"), start.alias("start")) for is_rev, text, start in sides]
+    rows = [
+        F.struct(F.lit(is_rev).alias("is_rev"), F.concat(text, F.lit("N")).alias("text"), start.alias("start"))
+        for is_rev, text, start in sides
+    ]
     return extended.select(*sequence, F.length("bases").alias("size"), F.inline(F.array(*rows)))
 
 
@@ -84,7 +87,9 @@ def _match_borders(batches: Iterator[pa.RecordBatch], borders) -> Iterator[pa.Re
 def _longest_matches(strands: DataFrame, per_task: int) -> DataFrame:
     """For the suffixes of probe strands: candidates for the longest match with another target suffix."""
     ordered = _sorted_suffixes(strands, per_task)
-    matched = materialize_table(ordered.mapInArrow(_match_neighbours, f"{ordered.schema.toDDL()}, length int"), "matches")
+    matched = materialize_table(
+        ordered.mapInArrow(_match_neighbours, f"{ordered.schema.toDDL()}, length int"), "matches"
+    )
     at_border = matched.where("key IS NOT NULL")
     # The first and last target of each partition: as few rows as the range bounds themselves.
     border_keys = at_border.where("is_target").select("key").toArrow().sort_by("key")["key"]
@@ -97,7 +102,12 @@ def _cover_histogram(matches: DataFrame, sequence: Sequence[str], sizes: DataFra
     """Count bases by the longest match over them. `sizes` has the grouping columns and their `total` bases."""
     group = [name for name in sizes.columns if name != "total"]
     count = arrow_function(cover_histograms, "array<long>", size=_COVER_BLOCK)
-    blocks = matches.selectExpr(*sequence, "at", "length", f"explode(sequence(at DIV {_COVER_BLOCK}, (at + length - 1) DIV {_COVER_BLOCK})) AS block")
+    blocks = matches.selectExpr(
+        *sequence,
+        "at",
+        "length",
+        f"explode(sequence(at DIV {_COVER_BLOCK}, (at + length - 1) DIV {_COVER_BLOCK})) AS block",
+    )
     covered = (
         spread(blocks, *sequence, "block")
         .groupBy(*sequence, "block")
@@ -115,14 +125,18 @@ def _cover_histogram(matches: DataFrame, sequence: Sequence[str], sizes: DataFra
 def repeat_histogram(tiles: DataFrame, per_task: int = SUFFIXES_PER_TASK) -> DataFrame:
     """(length, n_bases): reference bases by the longest stretch over them that occurs twice, up to 255."""
     strands = _strands(tiles, ["contig"], both=True).selectExpr("*", "true AS is_target", "NOT is_rev AS is_probe").drop("is_rev")
-    return _cover_histogram(_longest_matches(strands, per_task), ["contig"], tiles.agg(F.sum(F.length("bases")).alias("total")))
+    return _cover_histogram(
+        _longest_matches(strands, per_task), ["contig"], tiles.agg(F.sum(F.length("bases")).alias("total"))
+    )
 
 
 def match_histogram(
     query_tiles: DataFrame, sequence: Sequence[str], sizes: DataFrame, tiles: DataFrame, per_task: int = SUFFIXES_PER_TASK
 ) -> DataFrame:
     """Bases of tiled sequences by the longest exact match with the reference over them, up to 255."""
-    targets = _strands(tiles, ["contig"], both=True).selectExpr("text", "size", "start", "true AS is_target", "false AS is_probe")
+    targets = _strands(tiles, ["contig"], both=True).selectExpr(
+        "text", "size", "start", "true AS is_target", "false AS is_probe"
+    )
     probes = _strands(query_tiles, sequence, both=False).selectExpr("*", "false AS is_target", "true AS is_probe").drop("is_rev")
     matches = _longest_matches(probes.unionByName(targets, allowMissingColumns=True), per_task)
     return _cover_histogram(matches, sequence, sizes)
@@ -149,18 +163,30 @@ def _rank_by_key(contigs: DataFrame, tiles: DataFrame, per_task: int) -> DataFra
     strands = _strands(tiles, ["contig"], both=True).join(contigs, "contig")
     strands = strands.selectExpr(*_STRAND, "text", "size", "if(is_rev, contig_len + start, start) AS start")
     ordered = _sorted_suffixes(strands, per_task).withColumn("part", F.spark_partition_id())
-    local = materialize_table(ordered.mapInArrow(_rank_partition, f"{ordered.schema.toNullable().toDDL()}, nth long, rank long, tied boolean"), "ranks")
+    local = materialize_table(
+        ordered.mapInArrow(
+            _rank_partition, f"{ordered.schema.toNullable().toDDL()}, nth long, rank long, tied boolean"
+        ),
+        "ranks",
+    )
 
     ends = local.where("key IS NOT NULL")
     sizes = ends.groupBy("part").agg((F.max("nth") + 1).alias("size"))
-    offsets = F.broadcast(sizes.select("part", F.zeroifnull(F.sum("size").over(earlier(Window.orderBy("part")))).alias("offset")))
+    offsets = F.broadcast(
+        sizes.select("part", F.zeroifnull(F.sum("size").over(earlier(Window.orderBy("part")))).alias("offset"))
+    )
     same_key = Window.partitionBy("key")
     straddling = (
         ends.where(f"substr(key, -1) = X'{DEPTH:02X}'")
         .select("part", "rank", "key")
         .distinct()
         .join(offsets, "part")
-        .select("part", "rank", F.min(F.expr("offset + rank")).over(same_key).alias("shared_rank"), F.count("*").over(same_key).alias("parts"))
+        .select(
+            "part",
+            "rank",
+            F.min(F.expr("offset + rank")).over(same_key).alias("shared_rank"),
+            F.count("*").over(same_key).alias("parts"),
+        )
         .where("parts > 1")
     )
     # Both small sides have at most two rows per partition.
@@ -168,7 +194,12 @@ def _rank_by_key(contigs: DataFrame, tiles: DataFrame, per_task: int) -> DataFra
         local.drop("key")
         .join(F.broadcast(materialize(offsets)), "part")
         .join(F.broadcast(materialize(straddling)), ["part", "rank"], "left")
-        .selectExpr(*_STRAND, "at AS strand_offset", "nvl(shared_rank, offset + rank) AS rank", "tied OR shared_rank IS NOT NULL AS tied")
+        .selectExpr(
+            *_STRAND,
+            "at AS strand_offset",
+            "nvl(shared_rank, offset + rank) AS rank",
+            "tied OR shared_rank IS NOT NULL AS tied",
+        )
     )
 
 
@@ -181,7 +212,10 @@ def _refine(known: DataFrame, depth: int) -> DataFrame:
     tied = materialize(
         known.withColumn("following", following)
         .where("tied")
-        .withColumn("ranks", F.expr(f"filter(following, (next, i) -> next.strand_offset = strand_offset + (i + 1L) * {depth}).rank"))
+        .withColumn(
+            "ranks",
+            F.expr(f"filter(following, (next, i) -> next.strand_offset = strand_offset + (i + 1L) * {depth}).rank"),
+        )
         .selectExpr(*_SUFFIX, "rank", f"{ahead} AS ahead")
     )
     groups = scan_earlier(tied.groupBy("rank", "ahead").count(), ["rank"], ["ahead"], {"smaller": F.col("count")})
@@ -197,7 +231,9 @@ def suffix_ranks(contigs: DataFrame, tiles: DataFrame, per_task: int = SUFFIXES_
     untied rank, so those passes need only the tied suffixes and the ones right after them.
     """
     ranked = _rank_by_key(contigs, tiles, per_task)
-    needed = ranked.where("tied").selectExpr(*_STRAND, f"explode(array(strand_offset, strand_offset + {DEPTH})) AS strand_offset")
+    needed = ranked.where("tied").selectExpr(
+        *_STRAND, f"explode(array(strand_offset, strand_offset + {DEPTH})) AS strand_offset"
+    )
     known = first_known = materialize_table(ranked.join(shuffled(needed), _SUFFIX, "semi"), "ranks")
     depth = DEPTH
     while not known.where("tied").isEmpty():

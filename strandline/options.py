@@ -18,6 +18,12 @@ def _require_no_negatives(options) -> None:
         _require(not isinstance(value, int | float) or value >= 0, f"{field.name} must not be negative")
 
 
+def _changed(options, changes: dict):
+    unknown = set(changes) - {field.name for field in fields(options)}
+    _require(not unknown, f"{type(options).__name__} has no option {', '.join(sorted(unknown))}")
+    return replace(options, **changes)
+
+
 @dataclass(frozen=True)
 class Scoring:
     """A gap of k bases costs open + k * extend; a column with an ambiguous base scores -1."""
@@ -38,6 +44,9 @@ class Scoring:
         """A scoring that treats insertions and deletions alike."""
         return cls(match, mismatch, gap_open, gap_extend, gap_open, gap_extend)
 
+    def changed(self, **changes) -> "Scoring":
+        return _changed(self, changes)
+
     @property
     def one_difference(self) -> int:
         """The most that a single difference costs. Rivals within this of a hit are close."""
@@ -204,6 +213,4 @@ PRESETS = {
 def preset(name: str, **changes) -> MappingOptions:
     """The algorithm and options for a kind of read, with any changes applied."""
     _require(name in PRESETS, f"unknown preset {name!r}; choose from {', '.join(PRESETS)}")
-    unknown = set(changes) - {field.name for field in fields(PRESETS[name])}
-    _require(not unknown, f"preset {name!r} has no option {', '.join(sorted(unknown))}")
-    return replace(PRESETS[name], **changes)
+    return _changed(PRESETS[name], changes)

@@ -55,9 +55,9 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def at_least_parallel(scan: DataFrame) -> DataFrame:
-    """Spread a scan of few splits over all cores. A large one is not shuffled."""
+    """Spread a scan of few files over all cores. One of many files is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if len(scan.inputFiles()) >= cores else scan.repartition(cores)
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -65,6 +65,12 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else shuffled(rows)
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once for use in several joins, which broadcast them if they turn out to be few."""
+    stored = materialize(rows)
+    return broadcast_if_few(stored, stored.count())
+
+
 def shuffled(rows: DataFrame) -> DataFrame:
     """Keep exploded rows out of a broadcast join: Spark sizes them like the rows they came from."""
     return rows.hint("merge")

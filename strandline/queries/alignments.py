@@ -53,6 +53,13 @@ def sam_sorted_export(spark: SparkSession, data_dir: str, output: str | None = N
     return ordered.select("rec_id", "run_id", "sort_no", sam.line().alias("line"))
 
 
+def sam_name_sorted_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each run's records as SAM text sorted by name, so that mates and split pieces are adjacent."""
+    inputs = tables(spark, data_dir, "alignments", "ref_contigs")
+    ordered = jobs.export_sorted(*inputs, output or new_folder(spark, "sam"), by_name=True)
+    return ordered.select("rec_id", "run_id", "sort_no")
+
+
 def sam_to_fastq(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recover the original reads and write them as first mates, second mates and unpaired reads."""
     reads = jobs.export_reads(table(spark, data_dir, "alignments"), output or new_folder(spark, "fastq"))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from strandline.jobs import learning
 from strandline.operators import hits, inserts, multimapping, pairing
-from strandline.operators.reference import with_alt_flag
+from strandline.operators.reference import check_boundaries, with_alt_flag
 from strandline.options import MappingOptions
-from strandline.plans.workspace import materialize, new_folder
+from strandline.plans.workspace import lookup_table, new_folder
 from strandline.sources.tables import table, tables
 
 
@@ -27,6 +27,11 @@ def _learned_model(candidates: DataFrame) -> DataFrame:
     return inserts.learn_model(inserts.pair_distances(inserts.unique_hits(candidates), MappingOptions.max_insert))
 
 
+def check_hit_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hit on the concatenated two-strand reference: whether it bridges contigs or lies in holes."""
+    return check_boundaries(*tables(spark, data_dir, "candidate_hits", "ref_contigs", "ref_tiles"))
+
+
 def dedup_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hits merely repeat another hit of their read."""
     return hits.deduplicate(table(spark, data_dir, "candidate_hits"))
@@ -81,7 +86,7 @@ def pair_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def paired_mapping_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each read's final hit and quality, weighing its own evidence and its pair's under learned insert sizes."""
     candidates = _flagged_hits(spark, data_dir)
-    model = materialize(_learned_model(candidates.where("NOT is_alt")).where("NOT failed"))
+    model = lookup_table(_learned_model(candidates.where("NOT is_alt")).where("NOT failed"))
     return pairing.place_mates(candidates, model)
 
 

@@ -68,6 +68,11 @@ def assign_read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batching.batches_by_bases(table(spark, data_dir, "seq_reads"), [batching.DEFAULT_BATCH_BASES, 10_000])
 
 
+def batch_reads_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's reproducible batches of 262,144, and of 256, fragments."""
+    return batching.batches_by_count(table(spark, data_dir, "seq_reads"), [batching.DEFAULT_BATCH_FRAGMENTS, 256])
+
+
 def prepare_reads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drop instrument-filtered reads, convert old qualities, cut barcodes and trim poor tails."""
     return jobs.prepare(*_reads_and_runs(spark, data_dir), output or new_folder(spark, "prepared")).drop("run_id")

@@ -11,20 +11,12 @@ from strandline.jobs.seed_store import SeedStore
 from strandline.operators import reference, suffixes
 from strandline.operators.seeds import seed_text
 from strandline.plans.workspace import materialize, new_folder
+from strandline.queries.shared import assembly_files, assembly_lines
 from strandline.sources.fasta import Fasta
 from strandline.sources.tables import table, tables
 from strandline.sources.text import through_files, without_carriage_return
 
 
-def _assembly_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "fasta_lines").where("file_kind = 'fasta'").drop("file_kind")
-
-
-def assembly_files(spark: SparkSession, data_dir: str) -> Fasta:
-    """The assemblies, read from their FASTA files."""
-    return Fasta.parse(through_files(_assembly_lines(spark, data_dir), ["assembly_id"]), ["assembly_id"])
-
-
 def build_reference_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a searchable index of each assembly, and describe its contigs from the stored tables."""
     index = jobs.index_assemblies(assembly_files(spark, data_dir), output or new_folder(spark, "index"))
@@ -96,7 +88,7 @@ def reference_repeat_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each assembly's bases by the longest exact match with the reference over them."""
-    lines = _assembly_lines(spark, data_dir).withColumn("line", without_carriage_return("line"))
+    lines = assembly_lines(spark, data_dir).withColumn("line", without_carriage_return("line"))
     fasta = Fasta.parse(lines, ["assembly_id"])
     sizes = fasta.records().groupBy("assembly_id").agg(F.sum("seq_len").alias("total"))
     histogram = suffixes.match_histogram(fasta.tiles(), fasta.key, sizes, table(spark, data_dir, "ref_tiles"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandline.options import preset
 from strandline.plans.workspace import new_folder
-from strandline.queries.mapping import as_table, reference_index
+from strandline.queries.shared import as_table, reference_index
 from strandline.sources.tables import table
 from strandline.streaming.arrivals import replay
 from strandline.streaming.tables import CurrentAlignments, FastqPairs, MappedReads, RunYield

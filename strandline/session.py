@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split hot join partitions even when the next step would have reused the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sequence work is heavy per byte, so even small shuffles should keep all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A mapping job generates several hundred classes; the default cache of 100 compiles them again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -17,10 +19,12 @@ SETTINGS = {
     # Recording a Python call site for every column operation costs seconds on wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-
-
-# A local session is one JVM doing batch work, where throughput matters and pauses do not.
-LOCAL_SETTINGS = {"spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g"}
+LOCAL_SETTINGS = {
+    # One JVM doing batch work: throughput matters and pauses do not.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    # No checksum file beside every local file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
 
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from strandline.functions.bases import chunks
 from strandline.functions.common import in_order
-from strandline.functions.quality import STANDARD_OFFSET, header_name, header_remark
+from strandline.functions.quality import STANDARD_OFFSET, header_name, header_remark, without_mate_suffix
 from strandline.plans.ordering import scan_earlier
 from strandline.plans.workspace import materialize
-from strandline.sources.text import read_lines
+from strandline.sources.text import read_lines, with_chunk_numbers
 
 TILE = 1000
 MAX_QUALITY = 93
@@ -98,6 +98,22 @@ class Fasta:
         )
 
 
+def read_fasta_reads(spark: SparkSession, path: str, mate: int = 1, run_id: int = 0) -> DataFrame:
+    """The records of FASTA files in the shape of framed FASTQ records, without qualities."""
+    return with_chunk_numbers(Fasta.read(spark, path).sequences(), path).select(
+        F.lit(run_id).cast("long").alias("run_id"),
+        "chunk_no",
+        F.lit(mate).alias("mate"),
+        "record_no",
+        F.lit("ok").alias("status"),
+        without_mate_suffix(header_name("header")).alias("read_name"),
+        header_remark("header").alias("remark"),
+        "seq",
+        F.lit(None).cast("string").alias("qual"),
+        F.lit(None).cast("array<string>").alias("lines"),
+    )
+
+
 def join_qualities(sequences: Fasta, qualities: Fasta, on: Sequence[str]) -> DataFrame:
     """Match FASTA records with the quality records of equal number; `status` says whether they fit."""
     key = [*on, "record_no"]
@@ -108,7 +124,9 @@ def join_qualities(sequences: Fasta, qualities: Fasta, on: Sequence[str]) -> Dat
         sequences.sequences()
         .join(qualities.decimal_qualities().select(*key, "qual", "unfit"), key, "left")
         .withColumn("status", status)
-        .selectExpr(*key, "'@' || substr(header, 2) AS header", "seq", "if(status = 'ok', qual, NULL) AS qual", "status")
+        .selectExpr(
+            *key, "'@' || substr(header, 2) AS header", "seq", "if(status = 'ok', qual, NULL) AS qual", "status"
+        )
     )
 
 

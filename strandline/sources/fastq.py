@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions.common import ColumnOrName, column
 from strandline.functions.quality import header_name, header_remark, without_mate_suffix
-from strandline.sources.text import read_lines
+from strandline.sources.text import read_lines, with_chunk_numbers
 
 FILE = ["run_id", "chunk_no", "mate"]
 RECORD = [*FILE, "record_no"]
@@ -60,11 +60,8 @@ def frame_records(lines: DataFrame, file_key: Sequence[str] = tuple(FILE)) -> Da
 
 def read_fastq(spark: SparkSession, path: str, mate: int = 1, run_id: int = 0) -> DataFrame:
     """The records of a file, folder or pattern, plain or compressed. Files are chunks, in name order."""
-    lines = read_lines(spark, path)
-    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file"))
-    chunks = files.withColumn("chunk_no", F.row_number().over(Window.orderBy("file")).cast("long") - 1)
-    labelled = lines.join(F.broadcast(chunks), "file")
-    return frame_records(labelled.withColumns({"run_id": F.lit(run_id).cast("long"), "mate": F.lit(mate)}))
+    lines = with_chunk_numbers(read_lines(spark, path), path)
+    return frame_records(lines.withColumns({"run_id": F.lit(run_id).cast("long"), "mate": F.lit(mate)}))
 
 
 def invalid_records(records: DataFrame) -> DataFrame:

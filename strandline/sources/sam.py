@@ -9,6 +9,7 @@ from strandline import __version__
 from strandline.functions import sam
 from strandline.functions.common import ColumnOrName
 from strandline.plans.ordering import number_rows
+from strandline.plans.workspace import materialize
 from strandline.sources.text import read_lines, write_files, write_parts
 
 PROGRAM_LINE = f"@PG\tID:strandline\tPN:strandline\tVN:{__version__}"
@@ -45,7 +46,9 @@ def parse_records(lines: DataFrame) -> DataFrame:
         lines.where("line != '' AND NOT startswith(line, '@')")
         .withColumn("fields", F.split("line", "\t"))
         .withColumns({"status": F.expr(status), "tags": F.expr(well_formed)})
-        .selectExpr(*lines.columns, "status", *[f"if(status = 'ok', {sql}, NULL) AS {name}" for name, sql in values.items()])
+        .selectExpr(
+            *lines.columns, "status", *[f"if(status = 'ok', {sql}, NULL) AS {name}" for name, sql in values.items()]
+        )
     )
 
 
@@ -55,13 +58,20 @@ def tag_map() -> Column:
         tags, tag -> (left(tag, 2), named_struct('type', substr(tag, 4, 1), 'value', substr(tag, 6)))))""")
 
 
-def read_sam(spark: SparkSession, path: str, run_id: int = 0) -> DataFrame:
+def read_sam(spark: SparkSession, path: str | list[str], run_id: int = 0) -> DataFrame:
     """The well-formed records of SAM files as an alignment table; `rec_id` follows file and line order."""
     records = parse_records(read_lines(spark, path)).where("status = 'ok'").drop("line", "status")
     numbered = number_rows(records, [], ["file", "line_no"], "rec_id")
     return numbered.select("rec_id", F.lit(run_id).cast("long").alias("run_id"), *sam.FIELDS, "tags")
 
 
+def read_header(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The header of the first SAM file that has one, in the shape of `header_lines`."""
+    lines = materialize(read_lines(spark, path).where(F.col("line").startswith("@")))
+    first = lines.where(F.col("file") == lines.agg(F.min("file")).scalar())
+    return first.selectExpr(f"{FORMAT} AS section", "line_no AS header_no", "line")
+
+
 def read_placements(spark: SparkSession, path: str) -> DataFrame:
     """ALT placements from SAM text. A line with only a name marks that contig as ALT but unplaced."""
     lines = read_lines(spark, path).where("line != '' AND NOT startswith(line, '@')")
@@ -108,11 +118,11 @@ def contig_line() -> Column:
     return F.expr(r"concat_ws('\t', '@SQ', 'SN:' || contig, 'LN:' || contig_len, if(is_alt, 'AH:*', NULL))")
 
 
-def header_lines(contigs: DataFrame, extra: Sequence[str] = (), coordinate_sorted: bool = False) -> DataFrame:
+def header_lines(contigs: DataFrame, extra: Sequence[str] = (), sorted_by: str | None = None) -> DataFrame:
     """A header as (section, header_no, line). Contig lines among `extra` replace the dictionary's."""
     fixed = [(FORMAT if line.startswith("@HD") else EXTRA, line) for line in extra] + [(PROGRAM, PROGRAM_LINE)]
-    if coordinate_sorted and all(section != FORMAT for section, _ in fixed):
-        fixed.append((FORMAT, "@HD\tVN:1.6\tSO:coordinate"))
+    if sorted_by and all(section != FORMAT for section, _ in fixed):
+        fixed.append((FORMAT, f"@HD\tVN:1.6\tSO:{sorted_by}"))
     rows = [F.struct(F.lit(section), F.lit(number), F.lit(line)) for number, (section, line) in enumerate(fixed)]
     header = contigs.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
     if not any(line.startswith("@SQ") for line in extra):
@@ -132,8 +142,14 @@ def for_each(header: DataFrame, outputs: DataFrame, name: str) -> DataFrame:
     return header.withColumn(name, F.explode(outputs.agg(F.collect_set(name)).scalar()))
 
 
-def _file_rows(records: DataFrame, header: DataFrame, folders: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    body = records.select(*folders, F.lit(RECORDS).alias("section"), F.struct(*order).alias("place"), sam.line().alias("line"))
+def _file_rows(
+    records: DataFrame, header: DataFrame | None, folders: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    body = records.select(
+        *folders, F.lit(RECORDS).alias("section"), F.struct(*order).alias("place"), sam.line().alias("line")
+    )
+    if header is None:
+        return body.withColumn("header_no", F.lit(0))
     return header.unionByName(body, allowMissingColumns=True)
 
 
@@ -142,7 +158,7 @@ _FILE_ORDER = ["section", "header_no", "place"]
 
 def write_sam(
     records: DataFrame,
-    header: DataFrame,
+    header: DataFrame | None,
     path: str,
     order: Sequence[ColumnOrName],
     folders: Sequence[str] = (),
@@ -156,7 +172,9 @@ def write_sam(
         write_parts(rows, path, folders, _FILE_ORDER)
 
 
-def write_shards(records: DataFrame, header: DataFrame, path: str, n_shards: int, order: Sequence[ColumnOrName]) -> None:
+def write_shards(
+    records: DataFrame, header: DataFrame, path: str, n_shards: int, order: Sequence[ColumnOrName]
+) -> None:
     """Write `n_shards` SAM files that each have the header and keep the records of a template together."""
     shard = F.pmod(F.xxhash64("run_id", "frag_id"), F.lit(n_shards)).cast("int")
     headers = header.withColumn("shard_no", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandline.functions.common import ColumnOrName, column
-from strandline.plans.ordering import earlier
-from strandline.plans.workspace import new_folder, spread
+from strandline.plans.ordering import earlier, number_rows
+from strandline.plans.workspace import lookup_table, new_folder, parallelism, spread
 from strandline.sources.files import Folder
 
 PART_BITS = 20
@@ -51,6 +51,12 @@ def read_lines(spark: SparkSession, paths: str | list[str], folder_columns: str
     )
 
 
+def with_chunk_numbers(rows: DataFrame, path: str) -> DataFrame:
+    """Replace `file` by `chunk_no`: the file's place, by name, among those that `path` stands for."""
+    files = rows.sparkSession.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file")
+    return rows.join(lookup_table(number_rows(files, [], ["file"], "chunk_no")), "file").drop("file")
+
+
 def restore_files(lines: DataFrame, file_key: Sequence[str], path: str) -> None:
     """Unpack a table of (file key, line_no, line) into text files, one folder per original file.
 
@@ -93,7 +99,8 @@ def write_parts(
 
     Parts are cut by range, so a large folder is written by many tasks.
     """
-    ordered = rows.repartitionByRange(*folders, *order).sortWithinPartitions(*folders, *order)
+    ranged = rows.repartitionByRange(parallelism(rows.sparkSession), *folders, *order)
+    ordered = ranged.sortWithinPartitions(*folders, *order)
     ordered.select(*folders, column(text).alias("value")).write.partitionBy(*folders).mode("overwrite").text(path)
 
 

@@ -1,16 +1,24 @@
 import os
+from collections import namedtuple
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
+from strandline.align.index import Index
+from strandline.queries import catalog
 from strandline.session import create_session
-from tests.models.common import Data
+from strandline.sources.tables import table
+from tests.models.common import Data, rows_of
 from tests.sample_data import Sample
 
+Result = namedtuple("Result", "rows output")
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.log.level": "ERROR"}
-    return create_session("local[*]", settings)
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.default.parallelism": "4", "spark.driver.memory": "8g"}
+    return create_session("local[*]", settings | {"spark.log.level": "ERROR"})
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +33,41 @@ def sample(tmp_path_factory):
 def service():
     """The service's own tables."""
     return Data(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def load(spark, sample):
+    return lambda name: table(spark, sample.path, name)
+
+
+@pytest.fixture(scope="session")
+def index_path(load, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("index"))
+    Index.of_reference(load("ref_contigs"), load("ref_tiles"), load("alt_placements"), path)
+    return path
+
+
+@pytest.fixture(scope="session")
+def index(spark, index_path):
+    return Index.load(spark, index_path)
+
+
+@pytest.fixture(scope="session")
+def run(request, spark, sample, tmp_path_factory):
+    """Runs a query, by default on the sample tables, at most once per session.
+
+    Planning dominates on small data, so the queries that selected tests name are started ahead in threads.
+    """
+    with ThreadPoolExecutor(5) as pool:
+
+        @cache
+        def start(name, data):
+            query, output = catalog.all_queries()[name], tmp_path_factory.mktemp(name)
+            arguments = [spark, data.path, *([str(output)] if catalog.writes_files(query) else [])]
+            return pool.submit(lambda: Result(rows_of(query(*arguments).toArrow()), output))
+
+        for item in request.session.items:
+            if hasattr(item, "callspec") and "query" in item.callspec.params:
+                start(item.callspec.params["query"], sample)
+        yield lambda name, data=sample: start(name, data).result()
+        pool.shutdown(cancel_futures=True)

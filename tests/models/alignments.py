@@ -170,6 +170,12 @@ def sam_sorted_export(data):
             yield record.rec_id, run_id, number, "\t".join([*map(str, record[2:13]), *filter(None, record.tags or [])])
 
 
+def sam_name_sorted_export(data):
+    ordered = sorted(data.alignments, key=lambda record: (read_key(record), bool(record.flag & 2304), record.rec_id))
+    for run_id, records in group(ordered, lambda record: record.run_id).items():
+        yield from ((record.rec_id, run_id, number) for number, record in enumerate(records))
+
+
 def sam_to_fastq(data):
     whole = {key: record for key, record in leads(data).items() if record.seq != "*" and "H" not in record.cigar}
     for (run_id, qname, mate), record in whole.items():
@@ -330,7 +336,9 @@ def insert_size_moments(data):
         low, high = max(p25 - 2 * (p75 - p25), *(pair[2] for pair in pairs)), p75 + 2 * (p75 - p25)
         used = [size for size in sizes if low <= size <= high]
         mean, std = (fmean(used), float(pstdev(used))) if used else (None, None)
-        shape = [fmean(((x - mean) / std) ** power for x in used) - 3 * (power == 4) if std else None for power in (3, 4)]
+        shape = [
+            fmean(((x - mean) / std) ** power for x in used) - 3 * (power == 4) if std else None for power in (3, 4)
+        ]
         yield run_id, len(sizes), p25, p50, p75, low, high, len(used), mean, std, *shape
 
 
@@ -496,9 +504,13 @@ def check_learn_base_error_rates(data, rows):
     assert all(0 < row.p_error < 1 for row in rows)
 
     def loss(predict):
-        return -sum(r.test_errors * math.log(predict(r)) + (r.n_test - r.test_errors) * math.log1p(-predict(r)) for r in rows)
+        return -sum(
+            r.test_errors * math.log(predict(r)) + (r.n_test - r.test_errors) * math.log1p(-predict(r)) for r in rows
+        )
 
     if sum(row.n_test for row in rows) >= 20_000:
         overall = sum(n[0, 1] for n in counts.values()) / sum(row.n_train for row in rows)
-        learned, flat, reported = map(loss, [lambda r: r.p_error, lambda r: overall, lambda r: min(0.75, 10 ** (-r.quality / 10))])
+        learned, flat, reported = map(
+            loss, [lambda r: r.p_error, lambda r: overall, lambda r: min(0.75, 10 ** (-r.quality / 10))]
+        )
         assert learned <= 0.85 * flat and learned < reported, (learned, flat, reported)

@@ -213,7 +213,12 @@ class Data:
                 status = "length_mismatch"
             else:
                 name, remark = split_header(lines[0])
-                status, parsed = "ok", [name[:-2] if re.fullmatch(".+/[0-9]", name) else name, remark, lines[1], lines[3]]
+                status, parsed = "ok", [
+                    name[:-2] if re.fullmatch(".+/[0-9]", name) else name,
+                    remark,
+                    lines[1],
+                    lines[3],
+                ]
             found.append(Record(*key, status, *parsed, max(row.written_at for row in rows)))
         return found
 

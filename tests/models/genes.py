@@ -74,7 +74,9 @@ def _errors(hit):
 class _Typing:
     def __init__(self, rows):
         self.rows = rows
-        self.hits = [row for row in rows if None not in (row.unitig, row.unitig_len, row.pos) and well_formed(row.cigar)]
+        self.hits = [
+            row for row in rows if None not in (row.unitig, row.unitig_len, row.pos) and well_formed(row.cigar)
+        ]
         listed = Counter(exon for exon, _ in {(row.exon_no, row.allele) for row in rows})
         self.primary = {exon for exon, count in listed.items() if count == max(listed.values())}
         self.perfect_exons = defaultdict(set)
@@ -119,7 +121,10 @@ class _Typing:
             known = {pair: cost(exon, *pair) for pair in others if set(pair) <= set(costs[exon])}
             for pair in known if min(known.values(), default=255) < 255 else []:
                 others[pair].append(known[pair])
-        return [(lowest, min(255, lowest + sum(more)), len(self.primary) + len(more), *pair) for pair, more in others.items()]
+        return [
+            (lowest, min(255, lowest + sum(more)), len(self.primary) + len(more), *pair)
+            for pair, more in others.items()
+        ]
 
 
 def _typings(data):

@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from itertools import accumulate
 from statistics import fmean, pstdev
 
 from tests.models.common import (
@@ -49,6 +50,17 @@ def _rankings(data, hits):
     return _parents(data, hits), _parents(data, [hit for hit in hits if hit.contig not in data.alt])
 
 
+def check_hit_boundaries(data):
+    names, ends = list(data.genome), list(accumulate(map(len, data.genome.values())))
+    offsets = dict(zip(names, [0, *ends]))
+    for hit in (hit for hit in data.candidate_hits if hit.contig in offsets):
+        start, end = offsets[hit.contig] + hit.ref_start, offsets[hit.contig] + hit.ref_end
+        last = next((name for name, contig_end in zip(names, ends) if end <= contig_end), None)
+        crosses = None if last == hit.contig else "contig" if last else "strand"
+        axis = (2 * ends[-1] - end, 2 * ends[-1] - start) if hit.is_rev else (start, end)
+        yield hit.hit_id, *axis, crosses, last, data.genome[hit.contig].count("N", hit.ref_start, hit.ref_end)
+
+
 def dedup_hits(data):
     for hits in group(data.candidate_hits, lambda hit: (*hit[1:4], hit.contig, hit.is_rev)).values():
         standing, beaten = [], {}

@@ -57,12 +57,18 @@ def _windows(data, seq, with_alt, limit=500, k=19):
         elif with_alt or name not in data.alt:
             windows.append([name, is_rev, start, start + len(seq)])
     margin = 60 + len(seq) // 10
-    return [(revcomp(seq) if rev else seq, data.genome[name][max(a - margin, 0) : b + margin]) for name, rev, a, b in windows]
+    return [
+        (revcomp(seq) if rev else seq, data.genome[name][max(a - margin, 0) : b + margin])
+        for name, rev, a, b in windows
+    ]
 
 
 def candidate_merits(data, seq, with_alt=False):
     windows = _windows(data, seq, with_alt)
-    merits = [(len(query) if "N" not in query and query in target else best_local(query, target, clip=5), query, target) for query, target in windows]
+    merits = [
+        (len(query) if "N" not in query and query in target else best_local(query, target, clip=5), query, target)
+        for query, target in windows
+    ]
     return sorted((value for value, *texts in merits if value >= 30 or best_local(*texts) >= 30), reverse=True)
 
 
@@ -127,7 +133,9 @@ def check_align_paired_end(data, rows):
     for run in group(pairs, lambda mates: mates[0][0].run_id).values():
         together = [(a, b) for (_, a), (_, b) in run if a.rname and a.rname == b.rname]
         if len(run) >= 100:
-            kinds = group(together, lambda p: orientation(_is_rev(p[0]), five_prime(p[0]), _is_rev(p[1]), five_prime(p[1])))
+            kinds = group(
+                together, lambda p: orientation(_is_rev(p[0]), five_prime(p[0]), _is_rev(p[1]), five_prime(p[1]))
+            )
             usual = [(abs(five_prime(a) - five_prime(b)), a) for a, b in max(kinds.values(), key=len)]
             p25, p75 = _quartiles([size for size, _ in usual])
             near = [row for size, row in usual if 3 * p25 - 2 * p75 <= size <= 3 * p75 - 2 * p25]
@@ -174,7 +182,12 @@ def _placement_costs(seq, window, limit):
     """{reference length: lowest penalty} of the allowed placements that start with the window."""
 
     def wrong(shift):
-        return [0, *accumulate(not 0 <= i - shift < len(window) or b != window[i - shift] or b == "N" for i, b in enumerate(seq))]
+        return [
+            0,
+            *accumulate(
+                not 0 <= i - shift < len(window) or b != window[i - shift] or b == "N" for i, b in enumerate(seq)
+            ),
+        ]
 
     size, head, straight = len(seq), min(32, len(seq)), wrong(0)
     costs = {size: 3 * straight[size]} if straight[size] <= limit and straight[head] <= 2 else {}
@@ -284,7 +297,9 @@ def check_align_long_single_end(data, rows):
         assert scores == sorted(scores, reverse=True) and all(score >= threshold for score in scores)
         for score, (start, end) in _local_candidates(data, record.seq):
             good = [_read_interval(row) for row in pieces if row.score >= 0.95 * score]
-            if score >= threshold and not any(2 * overlap(start, end, a, b) >= min(end - start, b - a) for a, b in good):
+            if score >= threshold and not any(
+                2 * overlap(start, end, a, b) >= min(end - start, b - a) for a, b in good
+            ):
                 missed.append((record[:4], score, start, end, pieces))
     assert_rare(missed, len(records), 0.01)
 
@@ -322,7 +337,9 @@ def check_align_assembly_contigs(data, rows):
         for start, end, ((name, at, is_rev), *more) in super_maximal(data, normalise(record.seq), 100):
             if more or name in data.alt:
                 continue
-            shared = {r: overlap(start, end, *_read_interval(r)) for r in pieces if (r.rname, r.is_rev) == (name, is_rev)}
+            shared = {
+                r: overlap(start, end, *_read_interval(r)) for r in pieces if (r.rname, r.is_rev) == (name, is_rev)
+            }
             holders = {row for row, size in shared.items() if size > 0}
             anchored, covered = anchored + end - start, covered + min(sum(shared[row] for row in holders), end - start)
             along = -(at + end - start) if is_rev else at

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import batched
 
 from tests.models.common import canonical_kmers, group, normalise, revcomp
 
@@ -63,6 +64,14 @@ def assign_read_batches(data, limits=(10_000_000, 10_000)):
                 yield limit, run_id, number, batch[0].frag_id, batch[-1].frag_id, len(batch), n_bases
 
 
+def batch_reads_by_count(data):
+    for limit in (262_144, 256):
+        for run_id, reads in group(sorted(data.seq_reads), lambda read: read.run_id).items():
+            for number, fragments in enumerate(batched(group(reads, lambda read: read.frag_id).values(), limit)):
+                sizes = [len(read.seq) for mates in fragments for read in mates]
+                yield limit, run_id, number, fragments[0][0].frag_id, fragments[-1][0].frag_id, len(sizes), sum(sizes)
+
+
 def prepare_reads(data):
     for read in data.seq_reads:
         name, size, values = read.read_name, data.runs[read.run_id].barcode_len, qualities(data, read)

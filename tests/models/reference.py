@@ -87,7 +87,9 @@ def _cover(bases, ordered, skip):
     for start, text in enumerate(_capped_suffixes(bases)):
         slot = bisect_left(ordered, text)
         neighbours = ordered[max(slot - 1, 0) : slot] + ordered[slot + skip : slot + skip + 1]
-        size = bisect_left(range(len(text)), True, key=lambda n: not any(x.startswith(text[: n + 1]) for x in neighbours))
+        size = bisect_left(
+            range(len(text)), True, key=lambda n: not any(x.startswith(text[: n + 1]) for x in neighbours)
+        )
         cover[start : start + size] = np.maximum(cover[start : start + size], size)
     return cover.tolist()
 

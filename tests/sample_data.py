@@ -52,7 +52,9 @@ _TYPES = {
 
 def write_table(path, name, rows):
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(","))])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), f"{path}/{name}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), f"{path}/{name}.parquet"
+    )
 
 
 class Sample(random.Random):
@@ -97,7 +99,9 @@ class Sample(random.Random):
 
     def fragment(self, size):
         names = [name for name, bases in self.genome.items() if len(bases) >= size]
-        [name] = self.choices(names, [min(len(self.genome[name]), 1200 if name == "satellite" else 9000) for name in names])
+        [name] = self.choices(
+            names, [min(len(self.genome[name]), 1200 if name == "satellite" else 9000) for name in names]
+        )
         room = len(self.genome[name]) - size
         start = self.rarely(self.randint(0, room), 0, room)
         return name, start, self.genome[name][start : start + size]
@@ -164,7 +168,9 @@ class Sample(random.Random):
                     contig = self.choice(["chr1", "chr1", "chr2", "chr1_a_alt", "lost_alt", "no such"]) if nth else "chr1"
                     ref_start = at + q_start + (self.choice([0, 0, 0, 1, 2, 30, 3000]) if nth else 0)
                     score = max(q_end - q_start - self.choice([0, 0, 5, 7, 20, 60]), 1)
-                    cigar = self.choice([f"{size}M"] * 4 + [f"9M2D{size - 9}M", f"2S{size - 2}M", f"5M1I5M1D{size - 11}M"])
+                    cigar = self.choice(
+                        [f"{size}M"] * 4 + [f"9M2D{size - 9}M", f"2S{size - 2}M", f"5M1I5M1D{size - 11}M"]
+                    )
                     place = contig, is_rev, ref_start, ref_start + q_end - q_start, q_start, q_end
                     extras = self.randint(0, 3), self.rarely(None, 40, 99, share=0.1), self.choice([None, 0.0, 0.0, 0.37])
                     nm, label = total(cigar, "ID") + self.randint(0, 2), self.choice([None, nth == 0])
@@ -209,7 +215,9 @@ class Sample(random.Random):
             template = [self.record(self.rarely(65, 0, share=0.1), contig, start)]
             template += [self.record(145, contig, start + self.rarely(self.randint(200, 280), 0, 900))] * (number % 9 > 0)
             for _ in range(self.choice([0, 0, 1, 2])):
-                other = self.choice([("chr1_a_alt", self.choice([10, 80, 300, 350])), ("chr2_b_alt", 380), ("chr2", 3965)])
+                other = self.choice(
+                    [("chr1_a_alt", self.choice([10, 80, 300, 350])), ("chr2_b_alt", 380), ("chr2", 3965)]
+                )
                 template.append(self.record(self.choice([2113, 2129, 321, 2048]), *other))
             records += [(run_id, f"t{number}", *record) for record in template * self.rarely(1, 2, share=0.1)]
         ids = self.sample(range(10**4), len(records))
@@ -224,8 +232,12 @@ class Sample(random.Random):
                 *fields, tags = self.record(0, "chr2", 5)
                 fields = ["q", *map(str, fields), *(tags or []), *self.rarely([], ["1A:i:1", "AB:q:1", ""], share=0.3)]
                 if self.random() < 0.3:
-                    fields[self.choice([1, 3, 4, 7, 8])] = self.choice(["-5", "+5", "007", "256", "2147483648", "9" * 30, ""])
-                lines.append("\t".join(self.rarely(fields, fields[:10], [], share=0.1)) + self.rarely("", "\r", share=0.2))
+                    fields[self.choice([1, 3, 4, 7, 8])] = self.choice(
+                        ["-5", "+5", "007", "256", "2147483648", "9" * 30, ""]
+                    )
+                lines.append(
+                    "\t".join(self.rarely(fields, fields[:10], [], share=0.1)) + self.rarely("", "\r", share=0.2)
+                )
             yield from ((*shard, number, line) for number, line in enumerate(lines))
 
     def fasta_lines(self):
@@ -270,7 +282,9 @@ class Sample(random.Random):
         tables = {
             "seq_runs": RUNS,
             "ref_contigs": [(7 * i - 3, name, None, len(bases)) for i, (name, bases) in enumerate(self.genome.items())],
-            "ref_tiles": [(name, i, seq[i : i + 1000]) for name, seq in self.genome.items() for i in range(0, len(seq), 1000)],
+            "ref_tiles": [
+                (name, i, seq[i : i + 1000]) for name, seq in self.genome.items() for i in range(0, len(seq), 1000)
+            ],
             "alt_placements": [(number, *row) for number, row in enumerate(PLACEMENTS)],
         }
         for name in SCHEMAS:
