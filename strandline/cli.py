@@ -16,7 +16,7 @@ from strandline.plans.workspace import materialize
 from strandline.queries import catalog
 from strandline.session import create_session
 from strandline.sources import fastq, sam
-from strandline.sources.tables import SCHEMAS
+from strandline.sources.tables import SCHEMAS, no_rows
 
 
 def _setting(text: str) -> tuple[str, object]:
@@ -57,7 +57,7 @@ def _recipe(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Trim, map, mark duplicates, process ALT hits and sort one sample."""
     index = Index.load(spark, arguments.index)
     records, layout = mapping.read_inputs(spark, arguments.inputs, arguments.interleaved)
-    none = spark.createDataFrame([], SCHEMAS["alt_placements"])
+    none = no_rows(spark, SCHEMAS["alt_placements"])
     placements = materialize(sam.read_placements(spark, arguments.alt) if arguments.alt else none)
     stages = recipe.Recipe(_options(arguments), layout, bool(arguments.adapter), arguments.duplicates, arguments.sort)
     recipe.map_samples(records, _run_sheet(spark, arguments), lambda: index, placements, arguments.output, stages)

@@ -73,4 +73,5 @@ def adapter_start(bases: ColumnOrName, adapter: ColumnOrName, min_overlap: int,
 def best_overlaps(first: ColumnOrName, second: ColumnOrName, scoring: Scoring) -> Column:
     """(score, size, second_score, second_size) of the first string's end laid over the second's start."""
     returns = "score int, size int, second_score int, second_size int"
-    return arrow_function(ungapped.best_overlaps, returns, match=scoring.match, mismatch=scoring.mismatch)(first, second)
+    function = arrow_function(ungapped.best_overlaps, returns, match=scoring.match, mismatch=scoring.mismatch)
+    return function(first, second)

@@ -21,9 +21,9 @@ def distance(first: Column, second: Column) -> Column:
 
 def orientation(first: Column, second: Column) -> Column:
     """FF or FR if mate 2 lies downstream along mate 1's strand, else RR or RF; FF and RR on one strand."""
-    downstream = F.when(first.is_rev, second.five_prime < first.five_prime).otherwise(second.five_prime > first.five_prime)
+    downstream = (second.five_prime - first.five_prime) * F.when(first.is_rev, -1).otherwise(1) > 0
     same_strand = first.is_rev == second.is_rev
-    return F.when(downstream, F.when(same_strand, "FF").otherwise("FR")).otherwise(F.when(same_strand, "RR").otherwise("RF"))
+    return F.when(downstream & same_strand, "FF").when(downstream, "FR").when(same_strand, "RR").otherwise("RF")
 
 
 def log_tail(deviation: str) -> Column:

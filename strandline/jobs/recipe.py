@@ -93,9 +93,8 @@ def map_samples(
             _counts("duplicates", primary, duplicates=f"flag & {sam.DUPLICATE} > 0"),
             _counts("alt", regrouped, rerated="hit_no = 0", added="hit_no > 0"),
         ]
-        write_log = partial(
-            reduce(DataFrame.union, stages).write.partitionBy("stage").json, f"{output}/log", "overwrite"
-        )
+        log = reduce(DataFrame.union, stages)
+        write_log = partial(log.write.partitionBy("stage").json, f"{output}/log", "overwrite")
         concurrently(spark, partial(_write_samples, final, index.contigs, runs, output, recipe.sort), write_log)
         return final
 

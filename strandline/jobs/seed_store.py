@@ -32,7 +32,10 @@ class SeedStore:
         With `version`, only the seeds which that version changed, as it left them.
         """
         rows = self._rows("total")
-        rows = first_rows(rows, ["seed"], [F.desc("version")]) if version is None else rows.where(f"version = {version}")
+        if version is None:
+            rows = first_rows(rows, ["seed"], [F.desc("version")])
+        else:
+            rows = rows.where(F.col("version") == version)
         return rows.select("seed", "n_before", "n_after", "contig_id", "pos")
 
     def merge(self, contigs: DataFrame, tiles: DataFrame, version: int | None = None) -> None:

@@ -13,6 +13,7 @@ from strandline.functions.hits import MAX_QUALITY
 from strandline.operators.records import READ, hit_fields, mapped_records, with_hits
 from strandline.options import Scoring
 from strandline.plans.intervals import BIN_BITS, with_bins, with_islands
+from strandline.plans.ordering import earlier
 from strandline.plans.workspace import materialize
 
 QUALITY_PER_POINT = 6
@@ -26,81 +27,70 @@ def placed_rows(placements: DataFrame) -> DataFrame:
     return alike.agg(F.min("placement_id").alias("placement_id"))
 
 
+def _routes(placements: DataFrame) -> DataFrame:
+    """Per ALT contig and bin: the placements whose aligned part touches it, with their cigars parsed."""
+    start = F.when(F.col("is_rev"), cigar.right_clip("cigar")).otherwise(cigar.left_clip("cigar"))
+    described = {
+        "start": start,
+        "end": start + cigar.total("cigar", "MI"),
+        "alt_len": cigar.total("cigar", "MISH"),
+        "steps": cigar.steps("cigar"),
+    }
+    return (
+        with_bins(placed_rows(placements).withColumns(described), ("start", "end"))
+        .groupBy(F.col("alt_contig").alias("contig"), "bin")
+        .agg(F.collect_list(F.struct("placement_id", "rname", "pos", "is_rev", "alt_len", "steps")).alias("routes"))
+    )
+
+
+def _image(position: str) -> str:
+    """SQL for where `route` carries an ALT position; null in a clip. An inserted base goes to the next one."""
+    along = f"if(route.is_rev, route.alt_len - 1 - ({position}), {position})"
+    holds = f"step.op IN ('M', 'I') AND {along} >= step.query AND {along} < step.query + step.size"
+    carried = f"route.pos - 1 + step.ref + if(step.op = 'M', {along} - step.query, 0)"
+    return f"get(transform(filter(route.steps, step -> {holds}), step -> {carried}), 0)"
+
+
 def with_lift(hits: DataFrame, placements: DataFrame) -> DataFrame:
     """For rows with `contig`, `is_rev`, `ref_start` and `ref_end`, add `is_alt`, `is_placed` and `lift`.
 
     `lift` is (placement_id, contig, ref_start, ref_end, is_rev) on the primary assembly, by the first
-    placement that carries both ends of the span, or null. A row only meets the placements whose
-    aligned part touches the bin of its first base.
+    placement that carries both ends of the span, or null.
     """
     status = placements.groupBy(F.col("alt_contig").alias("contig")).agg(F.bool_or(sam.is_mapped()).alias("is_placed"))
-    near_clip = F.when(F.col("is_rev"), cigar.right_clip("cigar")).otherwise(cigar.left_clip("cigar"))
-    route = F.struct(
-        "placement_id",
-        "rname",
-        "pos",
-        "is_rev",
-        cigar.total("cigar", "MISH").alias("alt_len"),
-        cigar.steps("cigar").alias("steps"),
-    )
-    aligned = placed_rows(placements).select(
-        F.col("alt_contig").alias("contig"), route.alias("route"), near_clip.alias("start"), (near_clip + cigar.total("cigar", "MI")).alias("end")
-    )
-    routes = with_bins(aligned, ("start", "end")).groupBy("contig", "bin").agg(F.collect_list("route").alias("routes"))
-
-    def image(route: Column, position: Column) -> Column:
-        along = F.when(route.is_rev, route.alt_len - 1 - position).otherwise(position)
-        holding = F.filter(
-            route.steps,
-            lambda step: step.op.isin("M", "I") & (step.query <= along) & (along < step.query + step["size"]),
-        )
-        return F.get(
-            F.transform(
-                holding, lambda step: route.pos - 1 + step.ref + F.when(step.op == "M", along - step.query).otherwise(0)
-            ),
-            0,
-        )
-
-    def lift(route: Column) -> Column:
-        ends = F.sort_array(
-            F.transform(F.expr("array(ref_start, ref_end - 1)"), lambda position: image(route, position))
-        )
-        return F.struct(
-            route.placement_id.alias("placement_id"),
-            route.rname.alias("contig"),
-            ends.alias("ends"),
-            (route.is_rev != F.col("is_rev")).alias("is_rev"),
-        )
-
-    carried = F.array_min(F.filter(F.transform("routes", lift), lambda lifted: lifted.ends[0].isNotNull()))
-    lifted = """if(lift IS NULL, NULL, named_struct('placement_id', lift.placement_id, 'contig', lift.contig,
-                'ref_start', lift.ends[0], 'ref_end', lift.ends[1] + 1, 'is_rev', lift.is_rev))"""
+    ends = f"""struct(route.placement_id AS id, route.rname AS contig, route.is_rev != is_rev AS is_rev,
+                      {_image("ref_start")} AS first, {_image("ref_end - 1")} AS last)"""
+    lifted = """if(ends.first + ends.last IS NULL, NULL, struct(
+        ends.id AS placement_id, ends.contig AS contig, least(ends.first, ends.last) AS ref_start,
+        greatest(ends.first, ends.last) + 1 AS ref_end, ends.is_rev AS is_rev))"""
     return (
         hits.withColumn("bin", F.shiftright("ref_start", BIN_BITS))
         .join(status, "contig", "left")
-        .join(routes, ["contig", "bin"], "left")
-        .withColumn("lift", carried)
+        .join(_routes(placements), ["contig", "bin"], "left")
         .selectExpr(
-            *hits.columns, "is_placed IS NOT NULL AS is_alt", "nvl(is_placed, false) AS is_placed", f"{lifted} AS lift"
+            *hits.columns,
+            "is_placed IS NOT NULL AS is_alt",
+            "nvl(is_placed, false) AS is_placed",
+            f"array_min(transform(transform(routes, route -> {ends}), ends -> {lifted})) AS lift",
         )
     )
 
 
 def lifted_hits(records: DataFrame, placements: DataFrame) -> DataFrame:
     """The mapped records' own and XA hits, each with its span and what `with_lift` adds."""
-    start = F.col("hit.pos") - 1
     span = {
         "contig": F.col("hit.rname"),
         "is_rev": F.col("hit.is_rev"),
-        "ref_start": start,
-        "ref_end": start + cigar.span("hit.cigar"),
+        "ref_start": F.expr("hit.pos - 1"),
+        "ref_end": F.expr("hit.pos - 1") + cigar.span("hit.cigar"),
     }
     return with_lift(with_hits(records.where(sam.is_mapped())).withColumns(span), placements)
 
 
 def lift_alt_hits(records: DataFrame, placements: DataFrame) -> DataFrame:
     """Every hit on an ALT contig with its `status` and, if 'lifted', its place on the primary assembly."""
-    return lifted_hits(records, placements).where("is_alt").selectExpr(
+    on_alt = lifted_hits(records, placements).where("is_alt")
+    return on_alt.selectExpr(
         "rec_id",
         "hit_no",
         "contig AS alt_contig",
@@ -119,13 +109,12 @@ def _hit_score(scoring: Scoring) -> Column:
     return cigar.total("hit.cigar", "M") * scoring.match - mismatches * (scoring.match + scoring.mismatch) - gaps
 
 
-def regroup(records: DataFrame, placements: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
-    """Re-rate the records that have an ALT hit, and add a supplementary one per ALT hit at their locus.
+def _rate_by_locus(records: DataFrame, placements: DataFrame, scoring: Scoring) -> DataFrame:
+    """The hits of records that have an ALT hit, with `new_mapq` and whether they are at the record's locus.
 
-    The rows are SAM records with `hit_no`, the old quality in an `om` tag and lifted spans in `lt`.
+    A hit stands where it lifts to, or else where it is. Overlapping hits are one locus.
     """
     record = Window.partitionBy("rec_id")
-    locus = ["locus_contig", "island"]
     stands = {f"locus_{name}": F.coalesce(f"lift.{name}", name) for name in ["contig", "ref_start", "ref_end"]}
     hits = (
         lifted_hits(records.where("NOT contains(cigar, 'H')"), placements)
@@ -134,34 +123,41 @@ def regroup(records: DataFrame, placements: DataFrame, scoring: Scoring = Scorin
         .where("has_alt")
         .withColumns(stands | {"implied": _hit_score(scoring)})
     )
-    own_locus = F.min_by(F.struct(*locus), "hit_no").over(record)
-    best_here = F.expr("max(if(is_here, implied, NULL))").over(record)
-    best_elsewhere = F.expr("max(if(is_here, NULL, implied))").over(record)
-    lead = best_here - best_elsewhere
-    rated = (
+    locus = F.struct("locus_contig", "island")
+    of_record = {
+        "best_here": "max(if(is_here, implied, NULL))",
+        "best_elsewhere": "max(if(is_here, NULL, implied))",
+        "n_here": "count_if(is_here)",
+        "own_is_placed": "min_by(is_placed, hit_no)",
+    }
+    lead = F.expr(f"nvl((best_here - best_elsewhere) * {QUALITY_PER_POINT}, {MAX_QUALITY})")
+    new_mapq = "if(n_here = 1, mapq, if(own_is_placed, greatest(between_loci, mapq), least(between_loci, mapq)))"
+    return (
         with_islands(hits, ["rec_id", "locus_contig"], ("locus_ref_start", "locus_ref_end"))
-        .withColumn("is_here", F.struct(*locus) == own_locus)
-        .withColumns(
-            {
-                "between_loci": limited(F.coalesce(lead * QUALITY_PER_POINT, F.lit(MAX_QUALITY)), 0, MAX_QUALITY).cast("int"),
-                "is_alone": F.count_if("is_here").over(record) == 1,
-                "own_is_placed": F.min_by("is_placed", "hit_no").over(record),
-            }
-        )
-        .where("hit_no = 0 OR (is_here AND is_placed)")
+        .withColumn("is_here", locus == F.min_by(locus, "hit_no").over(record))
+        .withColumns({name: F.expr(sql).over(record) for name, sql in of_record.items()})
+        .withColumn("between_loci", limited(lead, 0, MAX_QUALITY).cast("int"))
+        .withColumn("new_mapq", F.expr(new_mapq))
     )
+
+
+def regroup(records: DataFrame, placements: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
+    """Re-rate the records that have an ALT hit, and add a supplementary one per ALT hit at their locus.
+
+    The rows are SAM records with `hit_no`, the old quality in an `om` tag and lifted spans in `lt`.
+    """
     lifted = F.expr("lift.contig || ',' || lift.ref_start || ',' || lift.ref_end || if(lift.is_rev, ',-;', ',+;')")
-    own_tags = sam.with_tags({"om:i": F.expr("if(is_alone, NULL, mapq)"), "lt:Z": lifted})
+    own_tags = sam.with_tags({"om:i": F.expr("if(n_here > 1, mapq, NULL)"), "lt:Z": lifted})
     added_tags = sam.make_tags({"NM:i": "hit.nm", "lt:Z": lifted, "RG:Z": sam.tag("RG")})
+    added_flag = f"flag & ~{sam.REVERSE} | {sam.SUPPLEMENTARY} | if(hit.is_rev, {sam.REVERSE}, 0)"
     changes = {
-        "flag": F.expr(
-            f"if(hit_no = 0, flag, flag & ~{sam.REVERSE} | {sam.SUPPLEMENTARY} | if(hit.is_rev, {sam.REVERSE}, 0))"
-        ),
-        "mapq": F.expr("CASE WHEN is_alone THEN mapq WHEN own_is_placed THEN greatest(between_loci, mapq) ELSE least(between_loci, mapq) END"),
+        "flag": F.expr(f"if(hit_no = 0, flag, {added_flag})"),
+        "mapq": F.col("new_mapq"),
         "rnext": F.expr("if(rnext = '=' AND hit.rname != rname, rname, rnext)"),
         "tags": F.when(F.col("hit_no") == 0, own_tags).otherwise(added_tags),
     }
-    return rated.withColumns(hit_fields() | changes).select(*records.columns, "hit_no")
+    kept = _rate_by_locus(records, placements, scoring).where("hit_no = 0 OR (is_here AND is_placed)")
+    return kept.withColumns(hit_fields() | changes).select(*records.columns, "hit_no")
 
 
 def adjust_primary_quality(records: DataFrame, placements: DataFrame) -> DataFrame:
@@ -170,10 +166,8 @@ def adjust_primary_quality(records: DataFrame, placements: DataFrame) -> DataFra
     At the same locus it takes the lower quality of the two. Elsewhere it drops to 0 if its `pa` tag
     says that the ALT hit is better.
     """
-    mapped = mapped_records(records).select(
-        *READ, "rec_id", *sam.placement(), "mapq", "cigar", sam.float_tag("pa").alias("pa")
-    )
-    backwards = Window.partitionBy(*READ).orderBy(F.desc("rec_id")).rowsBetween(Window.unboundedPreceding, -1)
+    mapped = mapped_records(records).withColumn("pa", sam.float_tag("pa"))
+    backwards = earlier(Window.partitionBy(*READ).orderBy(F.desc("rec_id")))
     usable = F.expr("if(is_alt AND NOT contains(cigar, 'H'), struct(rec_id, mapq, lift), NULL)")
     same_locus = """nvl(alt.lift.contig = contig AND alt.lift.is_rev = is_rev
                         AND alt.lift.ref_start < ref_end AND ref_start < alt.lift.ref_end, false)"""
@@ -196,12 +190,7 @@ def merge_regrouped(records: DataFrame, regrouped: DataFrame, placements: DataFr
     """All records with `hit_no`: regrouped ones in place of their originals, contradicted ones lowered."""
     untouched = records.join(regrouped, "rec_id", "anti").withColumn("hit_no", F.lit(0))
     merged = materialize(untouched.unionByName(regrouped))
-    adjusted = adjust_primary_quality(merged.where("hit_no = 0"), placements).selectExpr(
-        "rec_id", "0 AS hit_no", "new_mapq", "old_mapq"
-    )
-    needs_tag = F.col("old_mapq").isNotNull() & sam.tag("om").isNull()
-    changes = {
-        "mapq": F.coalesce("new_mapq", "mapq"),
-        "tags": F.when(needs_tag, sam.with_tags({"om:i": "old_mapq"})).otherwise(F.col("tags")),
-    }
+    adjusted = adjust_primary_quality(merged.where("hit_no = 0"), placements).withColumn("hit_no", F.lit(0))
+    old_quality = F.when(sam.tag("om").isNull(), F.col("old_mapq"))
+    changes = {"mapq": F.coalesce("new_mapq", "mapq"), "tags": sam.with_tags({"om:i": old_quality})}
     return merged.join(adjusted, ["rec_id", "hit_no"], "left").withColumns(changes).select(*merged.columns)

@@ -16,15 +16,21 @@ from strandline.plans.workspace import materialize, spread
 GRAPH_K = 31
 # A k-mer is taken for a sequencing error if one that differs only in an end base is this much deeper.
 ERROR_DEPTH_RATIO = 3
+# So is a k-mer rarer than one in this many of its typing's; that also bounds the size of a graph.
+RAREST_KMER = 500_000
 _COMPLEMENT = str.maketrans("ACGT", "TGCA")
 
 
 def _graph(reads: DataFrame, k: int) -> DataFrame:
     """Both strands of each typing's distinct k-mers; one `is_weak` if it branches off a much deeper path."""
-    counted = read_seeds(reads.withColumn("bases", normalise("seq")), TYPING, k).groupBy(*TYPING, "seed").count()
+    seeds = read_seeds(reads.withColumn("bases", normalise("seq")), TYPING, k)
+    counted = materialize(seeds.groupBy(*TYPING, "seed").count())
+    totals = counted.groupBy(*TYPING).agg(F.sum("count").alias("total"))
     deepest = F.max("count").over(Window.partitionBy(*TYPING, F.left("kmer", F.lit(k - 1))))
     return (
-        counted.withColumn("kmer", seed_text(k=k))
+        counted.join(totals, TYPING)
+        .where(f"count * {RAREST_KMER} >= total")
+        .withColumn("kmer", seed_text(k=k))
         .withColumn("turned", F.explode(F.lit([False, True])))
         .withColumn("kmer", on_strand("kmer", F.col("turned")))
         .withColumn("is_weak", F.col("count") * ERROR_DEPTH_RATIO <= deepest)
@@ -70,7 +76,7 @@ def assemble(reads: DataFrame, k: int = GRAPH_K) -> DataFrame:
     """The de Bruijn unitigs (typing, unitig, bases) of reads with `donor_id`, `gene` and `seq`.
 
     Spark counts the k-mers and finds the errors. A task only walks the distinct k-mers of one gene
-    in one donor, whose number follows the gene's length far more than its depth.
+    in one donor, whose number is bounded however deep the reads are.
     """
     graph = _graph(reads, k)
     schema = graph.selectExpr(*TYPING, "kmer AS unitig", "kmer AS bases").schema.toNullable()
@@ -108,11 +114,10 @@ def align_exons(exons: DataFrame, unitigs: DataFrame, options: SeededOptions = S
         .join(unitigs.withColumnRenamed("bases", "ref"), unitig)
     )
     query, clip_penalties = on_strand("bases", F.col("is_rev")), (options.clip_5prime, options.clip_3prime)
+    found = compare.best_alignment(query, "ref", options.scoring, ("low", "high"), clip_penalties)
     best_fit = F.max(F.expr("struct(found.score, exon_gene = gene AS own)")).over(Window.partitionBy(*unitig))
     hits = materialize(
-        bands.withColumn(
-            "found", compare.best_alignment(query, "ref", options.scoring, ("low", "high"), clip_penalties)
-        )
+        bands.withColumn("found", found)
         .where(F.col("found.score") >= options.min_score)
         .withColumn("belongs", best_fit["own"])
         .where("belongs AND exon_gene = gene")

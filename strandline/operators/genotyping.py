@@ -177,9 +177,7 @@ def _best_on_primary(vectors: DataFrame, typing: Sequence[str], block_size: int)
     blocks = in_blocks(classes, typing, F.struct("first", "last", "costs"), F.lit(1), block_size)
     tiles = blocks.toDF(*typing, "row_block", "rows").join(blocks.toDF(*typing, "column_block", "columns"), typing)
     cheapest = arrow_function(cheapest_class_pairs, "array<struct<class1: string, class2: string, cost: int>>")
-    mixed = spread(tiles, *typing, "row_block", "column_block").select(
-        *typing, cheapest("rows", "columns").alias("pairs")
-    )
+    mixed = spread(tiles, *typing, "row_block", "column_block").withColumn("pairs", cheapest("rows", "columns"))
     alone = f"least(aggregate(flatten(costs), 0, (so_far, cost) -> so_far + cost), {MAX_COST})"
     scored = mixed.selectExpr(*typing, "false AS homozygous", "inline(pairs)").union(
         classes.selectExpr(*typing, "true", "first", "first", alone)
@@ -191,9 +189,8 @@ def _best_on_primary(vectors: DataFrame, typing: Sequence[str], block_size: int)
     members = alleles.join(classes, [*typing, "costs"]).select(*typing, "first", "allele")
     with_first = winners.join(members.toDF(*typing, "class1", "allele1"), [*typing, "class1"])
     different = with_first.where("NOT homozygous").join(members.toDF(*typing, "class2", "allele2"), [*typing, "class2"])
-    genotypes = different.where("allele1 < allele2").unionByName(
-        with_first.where("homozygous").withColumn("allele2", F.col("allele1"))
-    )
+    same = with_first.where("homozygous").withColumn("allele2", F.col("allele1"))
+    genotypes = different.where("allele1 < allele2").unionByName(same)
     return materialize(genotypes.selectExpr(*typing, "allele1", "allele2", "cost AS primary_cost"))
 
 
@@ -233,9 +230,8 @@ def _with_other_exons(genotypes: DataFrame, vectors: DataFrame, typing: list[str
         .selectExpr(*genotype, "exon_no", f"if(allele1 = allele2 OR {both_used}, {summed}, {MAX_COST}) AS cost")
     )
     explained = costs.where(F.col("cost") < MAX_COST).select(*exon).distinct()
-    totals = costs.join(explained, exon).groupBy(*genotype).agg(
-        F.sum("cost").alias("other_cost"), F.count("*").alias("n_other")
-    )
+    counted = costs.join(explained, exon)
+    totals = counted.groupBy(*genotype).agg(F.sum("cost").alias("other_cost"), F.count("*").alias("n_other"))
     return (
         genotypes.join(totals, genotype, "left")
         .join(vectors.select(*typing, "n_primary").distinct(), typing)
@@ -257,7 +253,8 @@ def call_genotypes(measured: DataFrame, block_size: int = ALLELES_PER_BLOCK) ->
     """
     hits = materialize(_hits_with_perfection(measured))
     unitigs = _weighed_unitigs(hits)
-    modes = "if(try_perfect AND is_perfect AND nvl(consistent, true), array('imperfect', 'perfect'), array('imperfect'))"
+    trusted = "try_perfect AND is_perfect AND nvl(consistent, true)"
+    modes = f"if({trusted}, array('imperfect', 'perfect'), array('imperfect'))"
     by_mode = (
         hits.join(unitigs.drop("weight"), [*TYPING, "unitig"], "left")
         .join(_consistency(unitigs).select(*TYPING, "try_perfect"), TYPING)

@@ -1,5 +1,7 @@
 """Ranking, pruning and rating the candidate hits of reads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,8 +127,9 @@ def select_reported(hits: DataFrame, options: SeededOptions = SeededOptions()) -
         .withColumn("leads", F.expr("leader.hit_id = hit_id"))
         .where("leads OR (NOT is_alt AND 2L * score >= leader.score)")
     )
-    lines = Window.partitionBy(*READ).orderBy("is_alt", F.desc("score"), "hit_id")
-    nearest_start = F.min(F.expr("if(leads AND NOT is_alt, struct(q_start, line_no), NULL)")).over(Window.partitionBy(*READ))
+    read = Window.partitionBy(*READ)
+    lines = read.orderBy("is_alt", F.desc("score"), "hit_id")
+    nearest_start = F.expr("min(if(leads AND NOT is_alt, struct(q_start, line_no), NULL))").over(read)
 
     def flag(primary_line: str) -> str:
         return f"""CASE WHEN hit_id IS NULL THEN {sam.UNMAPPED} WHEN line_no = {primary_line} THEN 0
@@ -142,24 +145,31 @@ def select_reported(hits: DataFrame, options: SeededOptions = SeededOptions()) -
     )
 
 
-def mapping_quality(hits: DataFrame, options: SeededOptions = SeededOptions()) -> DataFrame:
-    """Each read's main hit and its quality. ALT hits only count for reads that have no others."""
-    fields = ["ref_start", "ref_end", "tandem_score", "frac_rep"]
-    best = hits.groupBy(*READ).agg(F.min(F.struct("is_alt", _best_first(*fields).alias("hit"))).alias("first"))
-    is_rival = F.expr("is_alt = first.is_alt AND hit_id != first.hit.hit_id") & compete(_interval(), F.col("first.hit"))
-    is_close = is_rival & (F.col("score") >= F.col("first.hit.score") - options.scoring.one_difference)
+def mapping_quality(
+    hits: DataFrame,
+    options: SeededOptions = SeededOptions(),
+    preferred: str = "false",
+    fields: Sequence[str] = (),
+) -> DataFrame:
+    """Each read's main hit with `sub_score`, `n_close`, `mapq` and the further `fields` asked for.
+
+    The main hit is the best one, unless a hit meets the condition `preferred`. ALT hits only count
+    for reads that have no others.
+    """
+    hit = _best_first("ref_start", "ref_end", "tandem_score", "frac_rep", *fields).alias("hit")
+    main = hits.groupBy(*READ).agg(F.min(F.struct(~F.expr(preferred), "is_alt", hit)).alias("main"))
+    is_rival = F.expr("is_alt = main.is_alt AND hit_id != main.hit.hit_id") & compete(_interval(), F.col("main.hit"))
+    unrivalled_score = options.seed_len * options.scoring.match
     return (
-        hits.join(best, READ)
-        .groupBy(*READ, "first")
+        hits.join(main, READ)
+        .withColumn("rival_score", F.when(is_rival, F.col("score")))
+        .groupBy(*READ, "main")
         .agg(
-            F.max(F.when(is_rival, F.col("score"))).alias("rival_score"),
-            F.count_if(is_close).cast("int").alias("n_close"),
+            F.expr(f"greatest(nvl(max(rival_score), {unrivalled_score}), main.hit.tandem_score) AS sub_score"),
+            F.expr(f"int(count_if(rival_score >= main.hit.score - {options.scoring.one_difference})) AS n_close"),
         )
-        .select(*READ, "first.hit.*", "rival_score", "n_close")
-        .withColumn(
-            "sub_score", F.expr(f"greatest(nvl(rival_score, {options.seed_len * options.scoring.match}), tandem_score)")
-        )
-        .select(*READ, "hit_id", "sub_score", "n_close", seeded_quality(options.scoring).alias("mapq"))
+        .select(*READ, "main.hit.*", "sub_score", "n_close")
+        .withColumn("mapq", seeded_quality(options.scoring))
     )
 
 
@@ -217,22 +227,21 @@ def prune_shadowed(hits: DataFrame, options: SeededOptions = SeededOptions()) ->
         return compete(stronger, hit) & within_reach & (hit.is_alt | ~stronger.is_alt)
 
     def shadows(stronger: Column, hit: Column) -> Column:
-        far_below = (hit.score < stronger.score * options.chain_drop_ratio) & (
-            stronger.score - hit.score >= 2 * options.seed_len
-        )
-        return far_below & clash(stronger, hit)
+        is_weak = hit.score < stronger.score * options.chain_drop_ratio
+        return is_weak & (stronger.score - hit.score >= 2 * options.seed_len) & clash(stronger, hit)
 
     def judge(hit: Column) -> Column:
         shadow = F.get(F.filter("accepted", lambda stronger: shadows(stronger, hit)), 0)
         return F.struct(hit.alias("hit"), shadow.alias("shadow"))
 
     def first_to_clash(stronger: Column) -> Column:
-        def gets_that_far(judged: Column) -> Column:
-            return (judged.hit > stronger) & (judged.shadow.isNull() | (judged.shadow >= stronger))
+        def meets_it(judged: Column) -> Column:
+            gets_that_far = (judged.hit > stronger) & (judged.shadow.isNull() | (judged.shadow >= stronger))
+            return gets_that_far & clash(stronger, judged.hit)
 
-        return F.get(F.filter("judged", lambda judged: gets_that_far(judged) & clash(stronger, judged.hit)), 0).hit.hit_id
+        return F.get(F.filter("judged", meets_it), 0).hit.hit_id
 
-    status = "CASE WHEN shadow IS NULL THEN 'accepted' WHEN array_contains(rivals, hit.hit_id) THEN 'rival' ELSE 'dropped' END"
+    status = "if(shadow IS NULL, 'accepted', if(array_contains(rivals, hit.hit_id), 'rival', 'dropped'))"
     return (
         hits.groupBy(*READ)
         .agg(F.sort_array(F.collect_list(_best_first("is_alt"))).alias("ranked"))

@@ -22,6 +22,7 @@ RAREST_ORIENTATION = 20
 OUTLIER_RANGES = 2
 PROPER_RANGES = 3
 PROPER_SPREADS = 4
+_TOGETHER = "first.mapped AND second.mapped AND first.contig = second.contig"
 
 
 def _fences(ranges: int) -> tuple[Column, Column]:
@@ -93,7 +94,7 @@ def stated_model(
 
 def classify_pairs(records: DataFrame, options: MappingOptions = MappingOptions()) -> DataFrame:
     """Judge every pair against the orientations and distances of its run's confident pairs."""
-    together = F.expr("first.mapped AND second.mapped AND first.contig = second.contig")
+    together = F.expr(_TOGETHER)
     measured = materialize(
         lead_pairs(records, "mapq").select(
             *TEMPLATE,
@@ -121,27 +122,23 @@ def classify_pairs(records: DataFrame, options: MappingOptions = MappingOptions(
 
 def outer_size_moments(records: DataFrame, max_size: int = 100_000, min_pairs: int = 20) -> DataFrame:
     """Per run: quartiles of the confident pairs' outer sizes, and four moments of the sizes that are no outliers."""
-    confident = lead_pairs(records, "mapq", F.length("seq").alias("seq_len")).where(
-        f"first.mapped AND second.mapped AND first.contig = second.contig AND least(first.mapq, second.mapq) >= {CONFIDENT_QUALITY}"
-    )
-    sized = confident.withColumn(
-        "size", F.expr("greatest(first.ref_end, second.ref_end) - least(first.ref_start, second.ref_start)")
-    )
+    size = F.expr("greatest(first.ref_end, second.ref_end) - least(first.ref_start, second.ref_start)")
     histogram = (
-        sized.where(F.col("size") < max_size)
+        lead_pairs(records, "mapq", F.length("seq").alias("seq_len"))
+        .where(f"{_TOGETHER} AND least(first.mapq, second.mapq) >= {CONFIDENT_QUALITY}")
+        .withColumn("size", size)
+        .where(F.col("size") < max_size)
         .groupBy("run_id", "size")
         .agg(F.count("*").alias("count"), F.expr("max(greatest(first.seq_len, second.seq_len)) AS seq_len"))
     )
     low, high = _fences(OUTLIER_RANGES)
-    longest_read = F.max("seq_len").over(Window.partitionBy("run_id"))
-    fenced = with_quartiles(histogram, ["run_id"], "size", 0.5).withColumns(
-        {"low": F.greatest(low, longest_read), "high": high}
-    )
+    fences = {"low": F.greatest(low, F.max("seq_len").over(Window.partitionBy("run_id"))), "high": high}
+    fenced = with_quartiles(histogram, ["run_id"], "size", 0.5).withColumns(fences)
     variance = central_moment("size", 2)
-    bounds = [*QUARTILES, "low", "high"]
+    bounds = [F.col(name).cast("int") for name in [*QUARTILES, *fences]]
     moments = (
         with_mean(fenced, ["run_id"], "size", F.expr("size BETWEEN low AND high"))
-        .groupBy("run_id", F.col("total").alias("n_pairs"), *[F.col(name).cast("int") for name in bounds])
+        .groupBy("run_id", F.col("total").alias("n_pairs"), *bounds)
         .agg(
             F.sum("weight").alias("n_used"),
             F.first("mean").alias("mean"),
@@ -150,9 +147,8 @@ def outer_size_moments(records: DataFrame, max_size: int = 100_000, min_pairs: i
             (F.try_divide(central_moment("size", 4), variance * variance) - 3).alias("kurtosis"),
         )
     )
-    return moments.withColumns(
-        {name: F.when(F.col("n_pairs") >= min_pairs, F.col(name)) for name in moments.columns[2:]}
-    )
+    enough = F.col("n_pairs") >= min_pairs
+    return moments.withColumns({name: F.when(enough, F.col(name)) for name in moments.columns[2:]})
 
 
 def approximate_quantiles(

@@ -12,9 +12,9 @@ from strandline.functions.common import limited
 from strandline.functions.quality import STANDARD_OFFSET
 from strandline.kernels.columns import count_base_errors
 from strandline.operators.hits import FRAGMENT, READ, with_leaders
-from strandline.operators.realign import SPAN, comparable_records
+from strandline.operators.realign import comparable_records
 from strandline.operators.records import CONFIDENT_QUALITY, lead_records
-from strandline.operators.reference import normalised_tiles, with_bases
+from strandline.operators.reference import SPAN, normalised_tiles, with_bases
 from strandline.plans.workspace import materialize
 
 # One in this many fragments or records is held out for testing.
@@ -25,6 +25,15 @@ _MATE_BIN = 1000
 _SUREST = 1e-6
 # A coarser estimate weighs as much as the observations in which it expects this many errors.
 _PRIOR_ERRORS = 8
+_REPORTED_RATE = "least(0.75D, pow(10, -quality / 10))"
+_ERROR_GROUPS = [
+    ["quality"],
+    ["cycle_bin"],
+    ["run_id"],
+    ["run_id", "quality"],
+    ["run_id", "cycle_bin"],
+    ["run_id", "quality", "cycle_bin"],
+]
 
 HIT_FEATURES = [
     "ln(score)",
@@ -53,12 +62,12 @@ HIT_FEATURES = [
 def hit_features(hits: DataFrame) -> DataFrame:
     """(hit_id, split_name, label, features). A hit is described by itself, its rivals and its mate's hits."""
     near = [*READ, "contig", "is_rev", "bin"]
-    for_mate = hits.selectExpr(
-        *FRAGMENT, "3 - mate AS mate", "contig", "NOT is_rev AS is_rev", f"explode(sequence(ref_start DIV {_MATE_BIN} - 1, ref_start DIV {_MATE_BIN} + 1)) AS bin"
+    binned = hits.withColumn("bin", F.expr(f"ref_start DIV {_MATE_BIN}"))
+    for_mate = binned.selectExpr(
+        *FRAGMENT, "3 - mate AS mate", "contig", "NOT is_rev AS is_rev", "explode(sequence(bin - 1, bin + 1)) AS bin"
     )
     located = materialize(
-        with_leaders(hits)
-        .withColumn("bin", F.expr(f"ref_start DIV {_MATE_BIN}"))
+        with_leaders(binned)
         .join(for_mate.distinct().withColumn("mate_is_near", F.lit(True)), near, "left")
         .fillna(False, "mate_is_near")
     )
@@ -76,11 +85,10 @@ def hit_features(hits: DataFrame) -> DataFrame:
         .withColumn("mate_has_hits", F.count("*").over(Window.partitionBy(*FRAGMENT)) > 1)
     )
     copies = located.groupBy(*near).agg(F.count("*").alias("n_copies"))
-    split = f"CASE WHEN is_origin IS NULL THEN 'unlabelled' WHEN frag_id % {HELD_OUT_ONE_IN} = 0 THEN 'test' ELSE 'train' END"
+    split = f"if(is_origin IS NULL, 'unlabelled', if(frag_id % {HELD_OUT_ONE_IN} = 0, 'test', 'train')) AS split_name"
     features = ", ".join(f"double({feature})" for feature in HIT_FEATURES)
-    return located.join(reads, READ).join(copies, near).selectExpr(
-        "hit_id", f"{split} AS split_name", "double(is_origin) AS label", f"array({features}) AS features"
-    )
+    described = located.join(reads, READ).join(copies, near)
+    return described.selectExpr("hit_id", split, "double(is_origin) AS label", f"array({features}) AS features")
 
 
 def _vectors(examples: DataFrame) -> DataFrame:
@@ -100,7 +108,7 @@ def predict_origin(examples: DataFrame, model: LogisticRegressionModel | None) -
     if model is None:
         return examples.withColumn("p_origin", F.lit(0.5))
     probability = limited(F.round(vector_to_array(F.col("probability"))[1], 6), _SUREST, 1 - _SUREST)
-    return model.transform(_vectors(examples)).select(*examples.drop("features").columns, probability.alias("p_origin"))
+    return model.transform(_vectors(examples)).select("hit_id", "split_name", "label", probability.alias("p_origin"))
 
 
 def _log_loss(positives: str, total: str, p: str) -> Column:
@@ -110,7 +118,8 @@ def _log_loss(positives: str, total: str, p: str) -> Column:
 def hit_model_report(predicted: DataFrame) -> DataFrame:
     """The log loss on the test split, beside that of always predicting the training share."""
     share = predicted.where("split_name = 'train'").agg(F.avg("label")).scalar()
-    return predicted.where("split_name = 'test'").withColumn("share", share).agg(
+    held_out = predicted.where("split_name = 'test'").withColumn("share", share)
+    return held_out.agg(
         F.count("*").alias("n_test"),
         _log_loss("label", "1", "p_origin").alias("log_loss"),
         _log_loss("label", "1", "share").alias("baseline_log_loss"),
@@ -125,9 +134,8 @@ def _count_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def count_errors(records: DataFrame, contigs: DataFrame, tiles: DataFrame) -> DataFrame:
     """Aligned bases and mismatches of confident lead records, per run, quality and cycle bin, for both splits."""
     confident = lead_records(records).where(f"mapq >= {CONFIDENT_QUALITY} AND length(qual) = length(seq)")
-    wanted = comparable_records(confident, contigs).selectExpr(
-        "rec_id", "run_id", f"rec_id % {HELD_OUT_ONE_IN} = 0 AS is_test", "contig", *SPAN, "is_rev", "cigar", "bases", "qual"
-    )
+    split = comparable_records(confident, contigs).withColumn("is_test", F.col("rec_id") % HELD_OUT_ONE_IN == 0)
+    wanted = split.select("rec_id", "run_id", "is_test", "contig", *SPAN, "is_rev", "cigar", "bases", "qual")
     return (
         with_bases(wanted, normalised_tiles(tiles), ["rec_id"], SPAN)
         .mapInArrow(_count_errors, "run_id long, is_test boolean, quality int, cycle_bin int, n long, errors long")
@@ -147,20 +155,12 @@ def fit_error_rates(counts: DataFrame) -> DataFrame:
     Each step scales the estimate by the group's observed over expected errors, shrunk towards 1.
     So a cell with few or no observations keeps what the coarser groups have learned.
     """
-    fitted = counts.withColumn("p_error", F.expr("least(0.75D, pow(10, -quality / 10))"))
-    for group in [
-        ["quality"],
-        ["run_id"],
-        ["cycle_bin"],
-        ["run_id", "quality"],
-        ["run_id", "cycle_bin"],
-        ["run_id", "quality", "cycle_bin"],
-    ]:
+    fitted = counts.withColumn("p_error", F.expr(_REPORTED_RATE))
+    for group in _ERROR_GROUPS:
         within = Window.partitionBy(*group)
-        observed, expected = F.sum("train_errors").over(within), F.sum(F.expr("n_train * p_error")).over(within)
-        fitted = fitted.withColumn(
-            "p_error", F.least(F.col("p_error") * (observed + _PRIOR_ERRORS) / (expected + _PRIOR_ERRORS), F.lit(0.9))
-        )
+        observed, expected = F.sum("train_errors").over(within), F.expr("sum(n_train * p_error)").over(within)
+        scaled = F.col("p_error") * (observed + _PRIOR_ERRORS) / (expected + _PRIOR_ERRORS)
+        fitted = fitted.withColumn("p_error", F.least(scaled, F.lit(0.9)))
     return fitted.withColumn("p_error", F.greatest(F.round("p_error", 9), F.lit(_SUREST)))
 
 
@@ -171,5 +171,5 @@ def error_model_report(fitted: DataFrame) -> DataFrame:
         F.sum("n_test").alias("n_test"),
         _log_loss("test_errors", "n_test", "p_error").alias("log_loss"),
         _log_loss("test_errors", "n_test", "overall").alias("overall_rate_log_loss"),
-        _log_loss("test_errors", "n_test", "least(0.75D, pow(10, -quality / 10))").alias("reported_quality_log_loss"),
+        _log_loss("test_errors", "n_test", _REPORTED_RATE).alias("reported_quality_log_loss"),
     )

@@ -43,7 +43,8 @@ def _consensus() -> Column:
     """Per column of the overlap: the agreed base, its quality code, and what a disagreement costs."""
 
     def calls(seq: str, qual: str) -> str:
-        return f"zip_with(split({seq}, ''), split({qual}, ''), (base, code) -> named_struct('base', base, 'code', ascii(code)))"
+        call = "named_struct('base', base, 'code', ascii(code))"
+        return f"zip_with(split({seq}, ''), split({qual}, ''), (base, code) -> {call})"
 
     lower = f"(least(a.code, b.code) - {STANDARD_OFFSET})"
     return F.expr(f"""
@@ -61,7 +62,8 @@ def _merge(pairs: DataFrame, min_overlap: int, max_errors: int) -> DataFrame:
     errors = "aggregate(columns.cost, 0, (so_far, cost) -> so_far + cost) DIV 2"
 
     def joined(name: str, middle: str) -> str:
-        return f"left({name}1, length({name}1) - best.size) || array_join({middle}, '') || substr({name}2, best.size + 1)"
+        before, after = f"left({name}1, length({name}1) - best.size)", f"substr({name}2, best.size + 1)"
+        return f"{before} || array_join({middle}, '') || {after}"
 
     merged = {
         "overlap": "best.size",

@@ -15,18 +15,32 @@ MAX_OPTIONS_PER_TASK = 1_000_000
 
 def repeat_families(hits: DataFrame, bin_size: int = 1000, options: SeededOptions = SeededOptions()) -> DataFrame:
     """Group reference bins that reads cannot tell apart. A family is named after its least bin."""
-    rivals = with_best_hit(hits.where(F.col("score") >= options.min_score), "contig", "ref_start")
-    links = rivals.where(f"is_rival AND score >= {options.alternative_ratio} * best.score").selectExpr(
-        f"floor(best.ref_start / {bin_size}) || ' ' || best.contig AS a", f"floor(ref_start / {bin_size}) || ' ' || contig AS b"
+    nodes = [f"floor({hit}ref_start / {bin_size}) || ' ' || {hit}contig" for hit in ("best.", "")]
+    links = (
+        with_best_hit(hits.where(F.col("score") >= options.min_score), "contig", "ref_start")
+        .where(f"is_rival AND score >= {options.alternative_ratio} * best.score")
+        .selectExpr(*nodes)
+        .toDF("a", "b")
     )
     bins = connected_components(links.where("a != b")).selectExpr(
         "split(node, ' ', 2)[1] AS contig", "bigint(split(node, ' ', 2)[0]) AS bin_no", "component"
     )
-    families = bins.groupBy("component").agg(
-        F.min(F.struct("contig", "bin_no")).alias("least"), F.count("*").alias("family_size")
-    )
+    families = bins.groupBy("component").agg(F.expr("min((contig, bin_no)) AS least"), F.expr("count(*) AS size"))
     return bins.join(families, "component").selectExpr(
-        "contig", "bin_no", "least.contig AS family_contig", "least.bin_no AS family_bin", "family_size"
+        "contig", "bin_no", "least.contig AS family_contig", "least.bin_no AS family_bin", "size AS family_size"
+    )
+
+
+def _choices(hits: DataFrame, score_slack: int) -> DataFrame:
+    """The distinct sets of `contigs` that reads fit about equally well, each with `n_reads` and a `choice` number."""
+    return materialize(
+        hits.groupBy(*READ, "contig")
+        .agg(F.max("score").alias("score"))
+        .groupBy(*READ)
+        .agg(F.max("score").alias("best"), F.collect_list(F.struct("contig", "score")).alias("found"))
+        .groupBy(F.expr(f"sort_array(filter(found, hit -> hit.score >= best - {score_slack}).contig) AS contigs"))
+        .agg(F.count("*").alias("n_reads"))
+        .withColumn("choice", F.monotonically_increasing_id())
     )
 
 
@@ -68,25 +82,17 @@ def share_reads(
     if iterations < 1:
         raise ValueError("iterations must be positive")
     lengths = contigs.select("contig", "contig_len")
-    scores = hits.where(F.col("score") >= min_score).join(lengths, "contig", "semi").groupBy(*READ, "contig").agg(F.max("score").alias("score"))
-    choices = materialize(
-        scores.groupBy(*READ)
-        .agg(F.max("score").alias("best"), F.collect_list(F.struct("contig", "score")).alias("found"))
-        .groupBy(F.expr(f"sort_array(filter(found, hit -> hit.score >= best - {score_slack}).contig) AS contigs"))
-        .agg(F.count("*").alias("n_reads"))
-        .withColumn("choice", F.monotonically_increasing_id())
-    )
-    options = choices.selectExpr(
+    usable = hits.where(F.col("score") >= min_score).join(lengths, "contig", "semi")
+    options = _choices(usable, score_slack).selectExpr(
         "choice", "n_reads", "size(contigs) > 1 AS is_shared", "contigs[0] AS node", "explode(contigs) AS contig"
     )
     components = connected_components(options.selectExpr("node AS a", "contig AS b"))
     options = options.join(components, "node").join(lengths, "contig")
-    options = materialize(options.join(options.groupBy("component").count(), "component"))
+    sizes = options.groupBy("component").agg((F.count("*") <= max_options_per_task).alias("is_small"))
+    options = materialize(options.join(sizes, "component"))
 
-    small, large = options.where(F.col("count") <= max_options_per_task), options.where(F.col("count") > max_options_per_task)
-    expected = small.groupBy("component").applyInArrow(
-        lambda rows: _share_in_task(rows, iterations), "contig string, expected_reads double"
-    )
+    small, large = options.where("is_small").groupBy("component"), options.where("NOT is_small")
+    expected = small.applyInArrow(lambda rows: _share_in_task(rows, iterations), "contig string, expected_reads double")
     if not large.isEmpty():
         expected = expected.unionByName(_share_by_joins(large, iterations))
     counts = options.groupBy("contig").agg(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from strandline.functions import bounded, pairs
 from strandline.functions.common import limited, phred_of_count, rounded
-from strandline.functions.hits import MAX_QUALITY, compete, five_prime, quality_of_lead, seeded_quality
-from strandline.operators.hits import FRAGMENT, READ, end_to_end, with_leaders
+from strandline.functions.hits import MAX_QUALITY, five_prime, quality_of_lead
+from strandline.operators.hits import FRAGMENT, READ, end_to_end, mapping_quality, with_leaders
 from strandline.operators.inserts import stated_model
 from strandline.options import BoundedOptions, Scoring, SeededOptions
 from strandline.plans.workspace import materialize
@@ -149,44 +149,21 @@ def place_mates(hits: DataFrame, model: DataFrame, options: SeededOptions = Seed
     pieces = with_leaders(primary.where(F.col("score") >= options.min_score)).where("leader.hit_id = hit_id")
     split = pieces.groupBy(*READ).count().where("count > 1")
     chosen = pair_hits(primary, model, options).where("proper").join(split, FRAGMENT, "anti")
-    marked = materialize(
-        hits.join(chosen.select(*FRAGMENT, "hit_id1", "hit_id2", "pair_mapq"), FRAGMENT, "left").withColumn(
-            "proper", F.expr("nvl(hit_id IN (hit_id1, hit_id2), false)")
-        )
-    )
-    fields = [
+    marked = hits.join(chosen.select(*FRAGMENT, "hit_id1", "hit_id2", "pair_mapq"), FRAGMENT, "left")
+    marked = materialize(marked.withColumn("proper", F.expr("nvl(hit_id IN (hit_id1, hit_id2), false)")))
+    over_tandem = F.greatest(quality_of_lead(F.expr("score - nvl(tandem_score, 0)"), options.scoring), F.lit(0))
+    blended = F.least(blended_quality(F.col("mapq"), F.col("pair_mapq")), over_tandem)
+    return mapping_quality(marked, options, "proper", ["contig", "is_rev", "proper", "pair_mapq"]).select(
+        *READ,
+        "hit_id",
         "contig",
         "is_rev",
         "ref_start",
         "ref_end",
-        "q_start",
-        "q_end",
-        "score",
-        "tandem_score",
-        "frac_rep",
         "proper",
+        F.col("mapq").alias("single_mapq"),
         "pair_mapq",
-    ]
-    final = marked.groupBy(*READ).agg(
-        F.min(F.struct(~F.col("proper"), "is_alt", -F.col("score"), "hit_id", *fields)).alias("final")
-    )
-    is_rival = F.expr("is_alt = final.is_alt AND hit_id != final.hit_id") & compete(F.struct("q_start", "q_end"), F.col("final"))
-    is_close = is_rival & (F.col("score") >= F.col("final.score") - options.scoring.one_difference)
-    over_tandem = F.greatest(quality_of_lead(F.expr("score - nvl(tandem_score, 0)"), options.scoring), F.lit(0))
-    blended = F.least(blended_quality(F.col("single_mapq"), F.col("pair_mapq")), over_tandem)
-    return (
-        marked.join(final, READ)
-        .groupBy(*READ, "final")
-        .agg(F.max(F.when(is_rival, F.col("score"))).alias("rival_score"), F.count_if(is_close).alias("n_close"))
-        .select(*READ, "final.*", "rival_score", "n_close")
-        .withColumn(
-            "sub_score", F.expr(f"greatest(nvl(rival_score, {options.seed_len * options.scoring.match}), tandem_score)")
-        )
-        .withColumn("single_mapq", seeded_quality(options.scoring))
-        .withColumn("mapq", F.when(F.col("proper"), blended).otherwise(F.col("single_mapq")))
-        .select(
-            *READ, "hit_id", "contig", "is_rev", "ref_start", "ref_end", "proper", "single_mapq", "pair_mapq", "mapq"
-        )
+        F.when(F.col("proper"), blended).otherwise(F.col("mapq")).alias("mapq"),
     )
 
 
@@ -202,6 +179,8 @@ def pair_bounded_hits(hits: DataFrame, runs: DataFrame, options: BoundedOptions
         .withColumn("pair_score", F.expr(f"-{bounded.COST_PER_PENALTY} * (first.penalty + second.penalty)"))
     )
     quality = bounded.pair_quality(F.expr("pair_score - sub_score"), F.col("n_combinations"), options)
-    return best_combination(facing, 0, "insert_size").select(
-        *FRAGMENT, "hit_id1", "hit_id2", "insert_size", F.expr("-pair_score AS cost"), "n_combinations", quality.alias("pair_mapq")
+    return (
+        best_combination(facing, 0, "insert_size")
+        .withColumns({"cost": -F.col("pair_score"), "pair_mapq": quality})
+        .select(*FRAGMENT, "hit_id1", "hit_id2", "insert_size", "cost", "n_combinations", "pair_mapq")
     )

@@ -16,7 +16,7 @@ from strandline.functions.quality import (
 )
 from strandline.operators.seeds import SEED_LEN
 from strandline.plans.ordering import scan_earlier
-from strandline.plans.workspace import materialize
+from strandline.plans.workspace import materialize, spread
 from strandline.sources.fastq import FILE
 from strandline.sources.tables import with_run
 
@@ -31,6 +31,12 @@ def with_standard_qual(reads: DataFrame, runs: DataFrame, *run_columns: str) ->
     return joined.withColumn("qual", standard_qual(usable_qual(), "qual_offset")).drop("qual_offset")
 
 
+def search_bases(reads: DataFrame) -> DataFrame:
+    """The reads as (frag_id, mate, bases, read_len): normalised, and spread evenly for cutting into seeds."""
+    placed = spread(reads.select(*READ, "seq"), *READ)
+    return placed.select(*READ, normalise("seq").alias("bases"), F.length("seq").alias("read_len"))
+
+
 def poor_tail_length(threshold: int, min_len: int = MIN_TRIMMED_LEN) -> Column:
     """How many final bases to cut so that the summed shortfall of `qual` below `threshold` is greatest.
 
@@ -51,16 +57,10 @@ def poor_tail_length(threshold: int, min_len: int = MIN_TRIMMED_LEN) -> Column:
 
 def cut_barcodes(reads: DataFrame) -> DataFrame:
     """Move the first `barcode_len` bases into `barcode`, in lower case where their quality is low."""
-    barcode = F.expr(f"""
-        array_join(transform(split(left(seq, barcode_len), ''), (base, i) ->
-            if(ascii(substr(qual, i + 1, 1)) < {LOW_BARCODE_QUALITY + STANDARD_OFFSET}, lower(base), upper(base))), '')""")
-    return reads.withColumns(
-        {
-            "barcode": barcode,
-            "seq": F.expr("substr(seq, barcode_len + 1)"),
-            "qual": F.expr("substr(qual, barcode_len + 1)"),
-        }
-    )
+    is_poor = f"ascii(substr(qual, i + 1, 1)) < {LOW_BARCODE_QUALITY + STANDARD_OFFSET}"
+    letters = f"transform(split(left(seq, barcode_len), ''), (base, i) -> if({is_poor}, lower(base), upper(base)))"
+    remainders = {name: F.expr(f"substr({name}, barcode_len + 1)") for name in ["seq", "qual"]}
+    return reads.withColumns({"barcode": F.expr(f"array_join({letters}, '')")} | remainders)
 
 
 def prepare(reads: DataFrame, runs: DataFrame, trim_quality: int = 15) -> DataFrame:
@@ -123,9 +123,8 @@ def barcode_counts(reads: DataFrame, runs: DataFrame) -> DataFrame:
 def trim_adapters(reads: DataFrame, runs: DataFrame) -> DataFrame:
     """Cut `seq` and `qual` at `adapter_start`. An unusable `qual` becomes null."""
     kept = F.coalesce("adapter_start", F.length("seq"))
-    return with_adapter_start(reads, runs).withColumns(
-        {"seq": F.left("seq", kept), "qual": F.left(usable_qual(), kept)}
-    )
+    trimmed = {"seq": F.left("seq", kept), "qual": F.left(usable_qual(), kept)}
+    return with_adapter_start(reads, runs).withColumns(trimmed)
 
 
 def with_adapter_start(reads: DataFrame, runs: DataFrame, min_overlap: int = 8, bases_per_error: int = 10) -> DataFrame:

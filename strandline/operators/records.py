@@ -22,7 +22,9 @@ TEMPLATE = ["run_id", "qname"]
 READ = [*TEMPLATE, "mate"]
 CONFIDENT_QUALITY = 20
 # The flag bits that describe the read and its mate rather than one alignment.
-READ_BITS = sam.PAIRED | sam.MATE_UNMAPPED | sam.MATE_REVERSE | sam.FIRST_MATE | sam.SECOND_MATE | sam.FAILED | sam.DUPLICATE
+READ_BITS = (
+    sam.PAIRED | sam.MATE_UNMAPPED | sam.MATE_REVERSE | sam.FIRST_MATE | sam.SECOND_MATE | sam.FAILED | sam.DUPLICATE
+)
 
 
 def with_mate(records: DataFrame) -> DataFrame:
@@ -127,28 +129,35 @@ def with_problems(records: DataFrame, contigs: DataFrame) -> DataFrame:
     )
 
 
-def mark_duplicates(records: DataFrame, runs: DataFrame, age: str = "rec_id") -> DataFrame:
+def _signatures(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per template with a mapped lead record: its `first_id`, and its library and ends as `signature`."""
+    outward = F.when(F.col("is_rev"), cigar.right_clip("cigar")).otherwise(-cigar.left_clip("cigar"))
+    end = F.when(sam.is_mapped(), F.struct("rname", "is_rev", (five_prime() + outward).alias("at")))
+    leads = ", ".join(f"min(if(mate = {mate}, primary, NULL)).end" for mate in range(3))
+    templates = (
+        with_mate(records)
+        .withColumns(sam.placement())
+        .withColumn("primary", F.when(sam.is_primary(), F.struct("rec_id", end.alias("end"))))
+        .groupBy(*TEMPLATE)
+        .agg(F.min("rec_id").alias("first_id"), F.expr(f"sort_array(array_compact(array({leads}))) AS ends"))
+        .where("size(ends) > 0")
+    )
+    signature = "struct(library_name, if(library_name IS NULL, run_id, NULL) AS own_library, ends) AS signature"
+    return with_run(templates, runs, "library_name").selectExpr(*TEMPLATE, "first_id", signature)
+
+
+def mark_duplicates(records: DataFrame, runs: DataFrame) -> DataFrame:
     """Add `is_duplicate`, `new_flag` and `group_size`.
 
     Templates of a library are copies if their mapped lead records have the same unclipped 5' ends.
-    The one with the lowest `age` is the original. Each signature is reduced to one row before it
+    The one with the lowest `rec_id` is the original. Each signature is reduced to one row before it
     is joined back, so a heavily amplified molecule is no burden.
     """
-    placed = with_mate(records).withColumns(sam.placement())
-    outward = F.when(F.col("is_rev"), cigar.right_clip("cigar")).otherwise(-cigar.left_clip("cigar"))
-    end = F.when(sam.is_mapped(), F.struct("rname", "is_rev", (five_prime() + outward).alias("at")))
-    ends = placed.select(*READ, age, F.when(sam.is_primary(), F.struct("rec_id", end.alias("end"))).alias("primary"))
-    leads = [F.min(F.when(F.col("mate") == mate, F.col("primary")))["end"] for mate in range(3)]
-    templates = ends.groupBy(*TEMPLATE).agg(
-        F.min(age).alias("age"), F.sort_array(F.array_compact(F.array(*leads))).alias("ends")
-    )
-    signed = with_run(templates.where("size(ends) > 0"), runs, "library_name")
-    signature = "struct(library_name, if(library_name IS NULL, run_id, NULL) AS own_library, ends) AS signature"
-    signed = materialize(signed.selectExpr(*TEMPLATE, "age", signature))
-    groups = signed.groupBy("signature").agg(F.min("age").alias("oldest"), F.count("*").alias("group_size"))
-    verdicts = signed.join(groups, "signature").selectExpr(*TEMPLATE, "age != oldest AS is_duplicate", "group_size")
+    signed = materialize(_signatures(records, runs))
+    groups = signed.groupBy("signature").agg(F.min("first_id").alias("original"), F.count("*").alias("group_size"))
+    verdicts = signed.join(groups, "signature").withColumn("is_duplicate", F.expr("first_id != original"))
     return (
-        records.join(verdicts, TEMPLATE, "left")
+        records.join(verdicts.select(*TEMPLATE, "is_duplicate", "group_size"), TEMPLATE, "left")
         .fillna(False, "is_duplicate")
         .withColumn("new_flag", F.col("flag").bitwiseAND(~sam.DUPLICATE) + sam.flag_if("is_duplicate", sam.DUPLICATE))
     )
@@ -175,7 +184,7 @@ def mate_fields() -> dict[str, Column]:
     """
 
     def borrowed(field: str, side: str, fallback: str, nothing: str) -> str:
-        return f"CASE WHEN {side}.mapped THEN {side}.{field} WHEN {fallback}.mapped THEN {fallback}.{field} ELSE {nothing} END"
+        return f"if({side}.mapped, {side}.{field}, if({fallback}.mapped, {fallback}.{field}, {nothing}))"
 
     rname, mate_rname = borrowed("contig", "own", "other", "'*'"), borrowed("contig", "other", "own", "'*'")
     flag = f"""(own.flag & {~(sam.UNMAPPED | sam.MATE_UNMAPPED | sam.MATE_REVERSE)}) | {sam.PAIRED}
@@ -240,11 +249,12 @@ def normalise_clipping(records: DataFrame, contigs: DataFrame, placements: DataF
     cut_core = F.expr(f"array_join(transform({before_last}, step -> step.size || step.op), '') || {kept} || 'M'")
     is_cut, is_hard = F.col("overhang") > 0, F.col("hard")
     left_hard, right_hard = cigar.left_clip("cigar", "H"), cigar.right_clip("cigar", "H")
+    cut_tail = F.expr(f"length(seq) - last.query - {kept}") + left_hard
     clipped = affected.withColumns(
         {
             "core": F.when(is_cut, cut_core).otherwise(cigar.without_clips("cigar")),
             "lead": cigar.left_clip("cigar", "S"),
-            "tail": F.when(is_cut, F.expr(f"length(seq) - last.query - {kept}") + left_hard).otherwise(cigar.right_clip("cigar", "S")),
+            "tail": F.when(is_cut, cut_tail).otherwise(cigar.right_clip("cigar", "S")),
         }
     )
     hard_cigar = cigar.with_clips(left_hard + F.col("lead"), "core", right_hard + F.col("tail"), "H")
@@ -274,10 +284,12 @@ def recover_reads(records: DataFrame) -> DataFrame:
         qual_on_strand("qual", sam.is_reverse()).alias("qual"),
         sam.tag("RG").alias("read_group"),
     )
-    templates = cleaned.groupBy(*TEMPLATE).agg(
-        F.collect_list(read).alias("reads"), F.expr("count_if(mate > 0) = 2 AS whole")
+    return (
+        cleaned.groupBy(*TEMPLATE)
+        .agg(F.collect_list(read).alias("reads"), F.expr("count_if(mate > 0) = 2 AS paired"))
+        .select(*TEMPLATE, F.inline("reads"), "paired")
+        .withColumn("paired", F.expr("paired AND mate > 0"))
     )
-    return templates.select(*TEMPLATE, "whole", F.inline("reads")).withColumn("paired", F.expr("whole AND mate > 0")).drop("whole")
 
 
 def with_hits(records: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from strandline.plans.ordering import scan_earlier
 from strandline.plans.workspace import materialize, spread
 from strandline.sources.fasta import TILE
 
+# The usual names for the bounds of an alignment, and of the reference searched for one.
+SPAN = ("ref_start", "ref_end")
+WINDOW = ("window_start", "window_end")
 # The analysis sets of a reference and the kinds of contig in each.
 REFERENCE_SETS = {
     "primary": ["primary"],
@@ -136,9 +139,8 @@ def interval_sequences(intervals: DataFrame, bounds: Bounds, contigs: DataFrame,
     wanted = checked.selectExpr(
         *key, "status", f"if({found}, {start}, 0) AS first", f"if({found}, least({end}, contig_len), 0) AS last"
     )
-    fetched = with_bases(wanted, tiles, key, ("first", "last")).withColumn(
-        "seq", F.expr(f"if({found}, upper(ref), NULL)")
-    )
+    seq = F.expr(f"if({found}, upper(ref), NULL)")
+    fetched = with_bases(wanted, tiles, key, ("first", "last")).withColumn("seq", seq)
     return fetched.select(
         *key,
         "status",

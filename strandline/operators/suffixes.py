@@ -1,56 +1,61 @@
-"""Sorting all suffixes with Spark, and what that order tells about matches and repeats.
+"""Sorting all suffixes with Spark.
 
 Suffixes are range-partitioned by key and then by position, so even equal ones spread over many
 tasks. What a task cannot see beyond its borders is settled from two rows per partition.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions.bases import reverse_complement
-from strandline.functions.compare import arrow_function
-from strandline.kernels.suffixes import DEPTH, common_length, cover_histograms, insertion_points, key_matrix, longest_with, suffix_keys
+from strandline.kernels.suffixes import DEPTH, common_length, key_matrix, suffix_keys
 from strandline.operators.reference import normalised_tiles, overlapping_tiles
 from strandline.plans.ordering import earlier, scan_earlier
-from strandline.plans.workspace import materialize, materialize_table, parallelism, shuffled, spread
+from strandline.plans.workspace import lookup_table, materialize, materialize_table, parallelism, shuffled
 
-SUFFIXES_PER_TASK = 2_000_000
+SUFFIXES_PER_TASK = 1_000_000
 _TILES_PER_BATCH = 64
-_COVER_BLOCK = 8192
-_LOOK_AHEAD = 16
+_LOOK_AHEAD = 32
 _STRAND = ["contig_id", "is_rev"]
 _SUFFIX = [*_STRAND, "strand_offset"]
 
 
+def strand_tiles(tiles: DataFrame, sequence: Sequence[str], both: bool) -> DataFrame:
+    """Rows (sequence, size, is_rev, start, text): `size` suffixes, and enough further text for their keys.
+
+    Positions on the reverse strand count up to 0 at the start of the contig.
+    """
+
+    def strand(is_rev: bool, start: str, text: Column) -> Column:
+        closed = F.concat(text, F.lit("N"))
+        return F.struct(F.lit(is_rev).alias("is_rev"), F.expr(start).alias("start"), closed.alias("text"))
+
+    strands = [strand(False, "tile_start", F.concat("bases", "after"))]
+    if both:
+        strands.append(strand(True, "-tile_start - length(bases)", reverse_complement(F.concat("before", "bases"))))
+    extended = overlapping_tiles(normalised_tiles(tiles), sequence, DEPTH, DEPTH if both else 0)
+    return extended.select(*sequence, F.length("bases").alias("size"), F.inline(F.array(*strands)))
+
+
 def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), _TILES_PER_BATCH):
             strands = batch.slice(first, _TILES_PER_BATCH)
             row, position, key = suffix_keys(strands["text"], strands["size"].to_numpy())
+            at = pa.array(strands["start"].to_numpy()[row] + position)
             labels = strands.drop_columns(["text", "size", "start"]).take(row)
-            yield labels.append_column("at", pa.array(strands["start"].to_numpy()[row] + position)).append_column("key", key)
+            yield labels.append_column("at", at).append_column("key", key)
 
 
-def _strands(tiles: DataFrame, sequence: Sequence[str], both: bool) -> DataFrame:
-    """Each tile with enough following bases for its keys. Reverse positions count up to 0 at the contig's start."""
-    extended = overlapping_tiles(normalised_tiles(tiles), sequence, DEPTH, DEPTH if both else 0)
-    sides = [(False, F.concat("bases", "after"), F.col("tile_start"))]
-    if both:
-        sides.append((True, reverse_complement(F.concat("before", "bases")), F.expr("-tile_start - length(bases)")))
-    rows = [
-        F.struct(F.lit(is_rev).alias("is_rev"), F.concat(text, F.lit("N")).alias("text"), start.alias("start"))
-        for is_rev, text, start in sides
-    ]
-    return extended.select(*sequence, F.length("bases").alias("size"), F.inline(F.array(*rows)))
+def sorted_suffixes(strands: DataFrame, per_task: int) -> DataFrame:
+    """One row per suffix with its strand's other columns, its position `at` and its `key`, in total order.
 
-
-def _sorted_suffixes(strands: DataFrame, per_task: int) -> DataFrame:
-    """One row per suffix with the strand's labels, its position `at` and its `key`, in total order."""
+    A partition has about `per_task` rows, so a task may hold all of its own.
+    """
     strands = materialize(strands)
     n_suffixes = strands.agg(F.sum("size")).first()[0] or 0
     labels = strands.drop("text", "size", "start")
@@ -60,90 +65,11 @@ def _sorted_suffixes(strands: DataFrame, per_task: int) -> DataFrame:
     return suffixes.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
 
 
-def _match_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each probe's longest match with the targets next to it. Rows that matter at a border keep their key."""
-    if not (received := list(batches)):
-        return
-    rows = pa.Table.from_batches(received)
-    keys, is_target, is_probe = key_matrix(rows["key"]), rows["is_target"].to_numpy(), rows["is_probe"].to_numpy()
-    after = np.cumsum(is_target)
-    before = after - is_target - 1
-    at_border = (before < 0) | (after == after[-1])
-    kept = is_probe | at_border
-    length = longest_with(keys[kept], keys[is_target], before[kept], after[kept])
-    border_key = rows["key"].take(pa.array(np.flatnonzero(kept), mask=~at_border[kept]))
-    matched = rows.drop_columns("key").filter(kept).append_column("key", border_key)
-    yield from matched.append_column("length", pa.array(length)).to_batches()
-
-
-def _match_borders(batches: Iterator[pa.RecordBatch], borders) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = key_matrix(pa.chunked_array([batch["key"]]))
-        slot = insertion_points(keys, borders.value)
-        length = longest_with(keys, borders.value, slot - 1, slot + batch["is_target"].to_numpy(zero_copy_only=False))
-        yield batch.drop_columns("length").append_column("length", pa.array(length))
-
-
-def _longest_matches(strands: DataFrame, per_task: int) -> DataFrame:
-    """For the suffixes of probe strands: candidates for the longest match with another target suffix."""
-    ordered = _sorted_suffixes(strands, per_task)
-    matched = materialize_table(
-        ordered.mapInArrow(_match_neighbours, f"{ordered.schema.toDDL()}, length int"), "matches"
-    )
-    at_border = matched.where("key IS NOT NULL")
-    # The first and last target of each partition: as few rows as the range bounds themselves.
-    border_keys = at_border.where("is_target").select("key").toArrow().sort_by("key")["key"]
-    borders = strands.sparkSession.sparkContext.broadcast(key_matrix(border_keys))
-    across = at_border.where("is_probe").mapInArrow(partial(_match_borders, borders=borders), matched.schema)
-    return matched.where("is_probe").union(across).where("length > 0")
-
-
-def _cover_histogram(matches: DataFrame, sequence: Sequence[str], sizes: DataFrame) -> DataFrame:
-    """Count bases by the longest match over them. `sizes` has the grouping columns and their `total` bases."""
-    group = [name for name in sizes.columns if name != "total"]
-    count = arrow_function(cover_histograms, "array<long>", size=_COVER_BLOCK)
-    blocks = matches.selectExpr(
-        *sequence,
-        "at",
-        "length",
-        f"explode(sequence(at DIV {_COVER_BLOCK}, (at + length - 1) DIV {_COVER_BLOCK})) AS block",
-    )
-    covered = (
-        spread(blocks, *sequence, "block")
-        .groupBy(*sequence, "block")
-        .agg(F.expr(f"collect_list(struct(at - block * {_COVER_BLOCK} AS start, length)) AS matches"))
-        .select(*group, count("matches.start", "matches.length").alias("counts"))
-        .select(*group, F.posexplode("counts").alias("length", "n_bases"))
-        .where("length > 0 AND n_bases > 0")
-    )
-    moved_from_zero = covered.selectExpr(*group, "stack(2, length, n_bases, 0, -n_bases) AS (length, n_bases)")
-    every_length = sizes.selectExpr(*group, "total", f"explode(sequence(0, {DEPTH})) AS length")
-    unmatched = every_length.selectExpr(*group, "length", "if(length = 0, nvl(total, 0), 0) AS n_bases")
-    return moved_from_zero.union(unmatched).groupBy(*group, "length").agg(F.sum("n_bases").alias("n_bases"))
-
-
-def repeat_histogram(tiles: DataFrame, per_task: int = SUFFIXES_PER_TASK) -> DataFrame:
-    """(length, n_bases): reference bases by the longest stretch over them that occurs twice, up to 255."""
-    strands = _strands(tiles, ["contig"], both=True).selectExpr("*", "true AS is_target", "NOT is_rev AS is_probe").drop("is_rev")
-    return _cover_histogram(
-        _longest_matches(strands, per_task), ["contig"], tiles.agg(F.sum(F.length("bases")).alias("total"))
-    )
-
-
-def match_histogram(
-    query_tiles: DataFrame, sequence: Sequence[str], sizes: DataFrame, tiles: DataFrame, per_task: int = SUFFIXES_PER_TASK
-) -> DataFrame:
-    """Bases of tiled sequences by the longest exact match with the reference over them, up to 255."""
-    targets = _strands(tiles, ["contig"], both=True).selectExpr(
-        "text", "size", "start", "true AS is_target", "false AS is_probe"
-    )
-    probes = _strands(query_tiles, sequence, both=False).selectExpr("*", "false AS is_target", "true AS is_probe").drop("is_rev")
-    matches = _longest_matches(probes.unionByName(targets, allowMissingColumns=True), per_task)
-    return _cover_histogram(matches, sequence, sizes)
-
-
 def _rank_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rank a sorted partition. Suffixes that agree over a whole key are `tied` and share the first one's rank."""
+    """Rank a sorted partition. Suffixes that agree over a whole key are `tied` and share the first one's rank.
+
+    Only the first and the last row keep their key.
+    """
     if not (received := list(batches)):
         return
     rows = pa.Table.from_batches(received)
@@ -151,7 +77,7 @@ def _rank_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     follows = np.append(False, common_length(keys[:-1], keys[1:]) == DEPTH)
     columns = {
         "key": rows["key"].take(pa.array(nth, mask=(nth > 0) & (nth < len(rows) - 1))),
-        "nth": nth,
+        "size": np.full(len(rows), len(rows)),
         "rank": np.maximum.accumulate(np.where(follows, 0, nth)),
         "tied": follows | np.roll(follows, -1),
     }
@@ -160,84 +86,65 @@ def _rank_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _rank_by_key(contigs: DataFrame, tiles: DataFrame, per_task: int) -> DataFrame:
     """(suffix, rank, tied) by the first DEPTH bases."""
-    strands = _strands(tiles, ["contig"], both=True).join(contigs, "contig")
+    strands = strand_tiles(tiles, ["contig"], both=True).join(contigs, "contig")
     strands = strands.selectExpr(*_STRAND, "text", "size", "if(is_rev, contig_len + start, start) AS start")
-    ordered = _sorted_suffixes(strands, per_task).withColumn("part", F.spark_partition_id())
-    local = materialize_table(
-        ordered.mapInArrow(
-            _rank_partition, f"{ordered.schema.toNullable().toDDL()}, nth long, rank long, tied boolean"
-        ),
-        "ranks",
-    )
+    ordered = sorted_suffixes(strands, per_task).withColumn("part", F.spark_partition_id())
+    schema = f"{ordered.schema.toNullable().toDDL()}, size long, rank long, tied boolean"
+    local = materialize_table(ordered.mapInArrow(_rank_partition, schema), "ranks")
 
-    ends = local.where("key IS NOT NULL")
-    sizes = ends.groupBy("part").agg((F.max("nth") + 1).alias("size"))
-    offsets = F.broadcast(
-        sizes.select("part", F.zeroifnull(F.sum("size").over(earlier(Window.orderBy("part")))).alias("offset"))
-    )
     same_key = Window.partitionBy("key")
-    straddling = (
-        ends.where(f"substr(key, -1) = X'{DEPTH:02X}'")
-        .select("part", "rank", "key")
-        .distinct()
-        .join(offsets, "part")
-        .select(
-            "part",
-            "rank",
-            F.min(F.expr("offset + rank")).over(same_key).alias("shared_rank"),
-            F.count("*").over(same_key).alias("parts"),
-        )
-        .where("parts > 1")
+    straddles = (F.count("*").over(same_key) > 1) & F.expr(f"substr(key, -1) = X'{DEPTH:02X}'")
+    parts = (
+        local.where("key IS NOT NULL")
+        .groupBy("part", "size")
+        .agg(F.collect_set(F.struct("rank", "key")).alias("ends"))
+        .withColumn("offset", F.zeroifnull(F.sum("size").over(earlier(Window.orderBy("part")))))
+        .select("part", "offset", F.inline("ends"))
+        .withColumn("shared_rank", F.when(straddles, F.expr("min(offset + rank)").over(same_key)))
+        .groupBy("part", "offset")
+        .agg(F.expr("map_from_entries(collect_list(struct(rank, shared_rank))) AS shared"))
     )
-    # Both small sides have at most two rows per partition.
-    return (
-        local.drop("key")
-        .join(F.broadcast(materialize(offsets)), "part")
-        .join(F.broadcast(materialize(straddling)), ["part", "rank"], "left")
-        .selectExpr(
-            *_STRAND,
-            "at AS strand_offset",
-            "nvl(shared_rank, offset + rank) AS rank",
-            "tied OR shared_rank IS NOT NULL AS tied",
-        )
+    return local.join(lookup_table(parts), "part").selectExpr(
+        *_STRAND,
+        "at AS strand_offset",
+        "nvl(shared[rank], offset + rank) AS rank",
+        "tied OR shared[rank] IS NOT NULL AS tied",
     )
 
 
-def _refine(known: DataFrame, depth: int) -> DataFrame:
+def _refine(known: DataFrame, depth: int, look_ahead: int) -> DataFrame:
     """Order suffixes tied over `depth` bases by the ranks of those that start depth, 2 * depth, ... later."""
     stride = Window.partitionBy(*_STRAND, F.col("strand_offset") % depth).orderBy("strand_offset")
-    following = F.collect_list(F.struct("strand_offset", "rank")).over(stride.rowsBetween(1, _LOOK_AHEAD - 1))
+    following = F.collect_list(F.struct("strand_offset", "rank")).over(stride.rowsBetween(1, look_ahead - 1))
+    unbroken = f"filter(following, (next, i) -> next.strand_offset = strand_offset + (i + 1L) * {depth})"
     # A text that ends sorts before its extensions, and equal texts by their position.
-    ahead = f"""if(size(ranks) = {_LOOK_AHEAD - 1}, ranks, concat(ranks, array(-1L, contig_id, bigint(is_rev), strand_offset)))"""
+    ended = "concat(ranks, array(-1L, contig_id, bigint(is_rev), strand_offset))"
     tied = materialize(
         known.withColumn("following", following)
         .where("tied")
-        .withColumn(
-            "ranks",
-            F.expr(f"filter(following, (next, i) -> next.strand_offset = strand_offset + (i + 1L) * {depth}).rank"),
-        )
-        .selectExpr(*_SUFFIX, "rank", f"{ahead} AS ahead")
+        .withColumn("ranks", F.expr(f"{unbroken}.rank"))
+        .selectExpr(*_SUFFIX, "rank", "was_tied", f"if(size(ranks) = {look_ahead - 1}, ranks, {ended}) AS ahead")
     )
     groups = scan_earlier(tied.groupBy("rank", "ahead").count(), ["rank"], ["ahead"], {"smaller": F.col("count")})
-    refined = tied.join(groups, ["rank", "ahead"]).selectExpr(*_SUFFIX, "rank + smaller AS rank", "count > 1 AS tied")
+    refined = tied.join(groups, ["rank", "ahead"]).selectExpr(
+        *_SUFFIX, "rank + smaller AS rank", "count > 1 AS tied", "was_tied"
+    )
     return materialize_table(known.where("NOT tied").unionByName(refined), "ranks")
 
 
-def suffix_ranks(contigs: DataFrame, tiles: DataFrame, per_task: int = SUFFIXES_PER_TASK) -> DataFrame:
+def suffix_ranks(
+    contigs: DataFrame, tiles: DataFrame, per_task: int = SUFFIXES_PER_TASK, look_ahead: int = _LOOK_AHEAD
+) -> DataFrame:
     """The rank of every suffix of both strands as (contig_id, is_rev, strand_offset, rank).
 
-    One sort settles all suffixes that differ within 255 bases. The rest are refined by prefix
-    multiplication (Manber and Myers 1993), sixteenfold per pass. A comparison ends at the first
-    untied rank, so those passes need only the tied suffixes and the ones right after them.
+    One sort settles all suffixes that differ within 255 bases. The rest are refined as in prefix
+    doubling (Manber and Myers 1993), but by a factor of `look_ahead` per pass. A comparison ends at
+    the first untied rank, so those passes need only the tied suffixes and the ones right after them.
     """
     ranked = _rank_by_key(contigs, tiles, per_task)
-    needed = ranked.where("tied").selectExpr(
-        *_STRAND, f"explode(array(strand_offset, strand_offset + {DEPTH})) AS strand_offset"
-    )
-    known = first_known = materialize_table(ranked.join(shuffled(needed), _SUFFIX, "semi"), "ranks")
-    depth = DEPTH
+    with_next = f"explode(array(strand_offset, strand_offset + {DEPTH})) AS strand_offset"
+    needed = ranked.join(shuffled(ranked.where("tied").selectExpr(*_STRAND, with_next)), _SUFFIX, "semi")
+    known, depth = materialize_table(needed.withColumn("was_tied", F.col("tied")), "ranks"), DEPTH
     while not known.where("tied").isEmpty():
-        known = _refine(known, depth)
-        depth *= _LOOK_AHEAD
-    refined = known.join(shuffled(first_known.where("tied")), _SUFFIX, "semi")
-    return ranked.where("NOT tied").unionByName(refined).drop("tied")
+        known, depth = _refine(known, depth, look_ahead), depth * look_ahead
+    return ranked.where("NOT tied").select(*_SUFFIX, "rank").union(known.where("was_tied").select(*_SUFFIX, "rank"))

@@ -49,7 +49,8 @@ def mark_primary_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapping_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each read's main hit."""
-    return hits.mapping_quality(_flagged_hits(spark, data_dir))
+    rated = hits.mapping_quality(_flagged_hits(spark, data_dir))
+    return rated.select(*hits.READ, "hit_id", "sub_score", "n_close", "mapq")
 
 
 def select_reported_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strandline.jobs import reference as jobs
 from strandline.jobs.reads import fasta_to_fastq
 from strandline.jobs.seed_store import SeedStore
-from strandline.operators import reference, suffixes
+from strandline.operators import match_lengths, reference, suffixes
 from strandline.operators.seeds import seed_text
 from strandline.plans.workspace import materialize, new_folder
 from strandline.queries.shared import assembly_files, assembly_lines
@@ -83,7 +83,8 @@ def seed_index_upsert(spark: SparkSession, data_dir: str, output: str | None = N
 
 def reference_repeat_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reference bases by the longest repeated stretch over them: how long a read must be to be unique."""
-    return suffixes.repeat_histogram(table(spark, data_dir, "ref_tiles")).withColumnRenamed("length", "repeat_len")
+    histogram = match_lengths.repeat_histogram(table(spark, data_dir, "ref_tiles"))
+    return histogram.withColumnRenamed("length", "repeat_len")
 
 
 def match_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def match_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = assembly_lines(spark, data_dir).withColumn("line", without_carriage_return("line"))
     fasta = Fasta.parse(lines, ["assembly_id"])
     sizes = fasta.records().groupBy("assembly_id").agg(F.sum("seq_len").alias("total"))
-    histogram = suffixes.match_histogram(fasta.tiles(), fasta.key, sizes, table(spark, data_dir, "ref_tiles"))
+    histogram = match_lengths.match_histogram(fasta.tiles(), fasta.key, sizes, table(spark, data_dir, "ref_tiles"))
     return histogram.withColumnRenamed("length", "match_len")
 
 

@@ -38,6 +38,11 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [table(spark, data_dir, name) for name in names]
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def with_run(rows: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
     """Add columns of the run sheet. Unlisted runs have standard qualities and no barcode.
 

@@ -10,6 +10,7 @@ from strandline.functions.common import ColumnOrName, column
 from strandline.plans.ordering import earlier, number_rows
 from strandline.plans.workspace import lookup_table, new_folder, parallelism, spread
 from strandline.sources.files import Folder
+from strandline.sources.tables import no_rows
 
 PART_BITS = 20
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
@@ -80,6 +81,8 @@ def restore_files(lines: DataFrame, file_key: Sequence[str], path: str) -> None:
 
 def read_restored(spark: SparkSession, path: str, file_columns: str) -> DataFrame:
     """Read what `restore_files` wrote as (file key, line_no, line)."""
+    if not Folder(spark, path).glob("*=*"):
+        return no_rows(spark, f"{file_columns}, line_no long, line string")
     parts = read_lines(spark, path, f"{file_columns}, first_line long")
     return parts.withColumn("line_no", F.expr("first_line + line_no")).drop("file", "first_line")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strandline.plans.ordering import first_rows
 from strandline.sources.files import Folder
+from strandline.sources.tables import no_rows
 
 _COMMITS = "_commits"
 
@@ -37,7 +38,7 @@ class VersionedTable:
         """All committed rows, with their `version`."""
         paths = [f"{self._folder.path}/version={version}" for version in self.versions()]
         if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths)
 
     def latest(self, key: Sequence[str]) -> DataFrame:

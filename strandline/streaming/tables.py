@@ -5,7 +5,7 @@ and `current` reads the table. A batch is committed under its number, so a repla
 No watermark is set: late rows count, however late.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -115,6 +115,12 @@ class FastqPairs(_Streamed):
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start(lines, self._store, self.path, interval)
 
+    @staticmethod
+    def _near(batch: DataFrame) -> Column:
+        """The ranges of runs and chunks in a batch. Parquet statistics let the search skip what lies outside."""
+        bounds = batch.agg(F.min("run_id"), F.max("run_id"), F.min("chunk_no"), F.max("chunk_no")).first()
+        return F.col("run_id").between(*bounds[:2]) & F.col("chunk_no").between(*bounds[2:])
+
     def _store(self, batch: DataFrame, number: int) -> None:
         earlier = self.table.read().where(F.col("version") < number)
         arrived = batch.select(
@@ -131,7 +137,7 @@ class FastqPairs(_Streamed):
             arrived.union(waiting.select(*self._KEY, "completed_at", F.posexplode("lines")))
             .groupBy(*self._KEY)
             .agg(F.array(*slots).alias("lines"), F.max("written_at").alias("completed_at"))
-            .join(earlier.where("state != 'waiting'"), self._KEY, "anti")
+            .join(earlier.where("state != 'waiting'").where(self._near(batch)), self._KEY, "anti")
         )
         first, second = (fastq.valid_name(*[f"lines[{mate + slot}]" for slot in range(4)]) for mate in (0, 4))
         incomplete = F.exists("lines", lambda line: line.isNull())

@@ -466,16 +466,17 @@ def alt_adjust_primary_quality(data):
                 yield record.rec_id, later[0].rec_id, False, record.mapq, None
 
 
+def _implied_score(cigar, nm):
+    return total(cigar, "M") - 5 * max(0, nm - total(cigar, "ID")) - 6 * n_gaps(cigar) - total(cigar, "ID")
+
+
 def alt_postprocess(data):
     for record in (record for record in data.alignments if is_mapped(record) and "H" not in record.cigar):
         hits = _hits(record)
         if not any(hit.rname in data.alt for hit, _ in hits):
             continue
         stands = [(lift(data, span(hit)) or (None, span(hit)))[1] for hit, _ in hits]
-        scores = [
-            total(h.cigar, "M") - 5 * max(0, (nm or 0) - total(h.cigar, "ID")) - 6 * n_gaps(h.cigar) - total(h.cigar, "ID")
-            for h, nm in hits
-        ]
+        scores = [_implied_score(hit.cigar, nm or 0) for hit, nm in hits]
         here = [0]
         for member in here:
             near = (i for i, other in enumerate(stands) if other.contig == stands[member].contig)

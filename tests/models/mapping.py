@@ -197,8 +197,8 @@ def _placement_costs(seq, window, limit):
             mismatches = straight[at] + shifted[size] - shifted[at + inserted]
             if mismatches + abs(gap) <= limit:
                 of_gap = min(gap, head - at) if gap > 0 else -gap
-                early = straight[at] + of_gap + max(shifted[head] - shifted[at + inserted], 0) if at < head else straight[head]
-                if early <= 2:
+                early = straight[at] + of_gap + max(shifted[head] - shifted[at + inserted], 0)
+                if (early if at < head else straight[head]) <= 2:
                     costs[size - gap] = min(costs.get(size - gap, 999), 3 * mismatches + 7 + 4 * abs(gap))
     return {length: cost for length, cost in costs.items() if length <= len(window)}
 
@@ -230,7 +230,8 @@ def check_align_legacy_single_end(data, rows):
         if places:
             assert places[row.rname, _is_rev(row), row.pos] == row.penalty == legacy_penalty(row.cigar, row.nm)
             behind = Counter(cost - row.penalty for cost in places.values())
-            n_other, at_limit = behind[1] + behind[2] + behind[3], row.nm - total(row.cigar, "ID") == max_differences(len(record.seq))
+            n_other = behind[1] + behind[2] + behind[3]
+            at_limit = row.nm - total(row.cigar, "ID") == max_differences(len(record.seq))
             rivalled = max(0, 23 - round(4.343 * math.log(n_other))) if n_other else 37
             assert row.mapq == (0 if behind[0] > 1 else 25 if at_limit else rivalled), (row, places)
 
@@ -343,7 +344,8 @@ def check_align_assembly_contigs(data, rows):
             holders = {row for row, size in shared.items() if size > 0}
             anchored, covered = anchored + end - start, covered + min(sum(shared[row] for row in holders), end - start)
             along = -(at + end - start) if is_rev else at
-            if previous and previous[0] == (name, is_rev) and max(abs(start - previous[1]), abs(along - previous[2])) < 10:
+            follows = previous and previous[0] == (name, is_rev)
+            if follows and max(abs(start - previous[1]), abs(along - previous[2])) < 10:
                 neighbours.append(bool(holders & previous[3]))
             previous = (name, is_rev), end, along + end - start, holders
     assert covered >= 0.99 * anchored and sum(neighbours) >= 0.99 * len(neighbours), (covered, anchored)

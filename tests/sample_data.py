@@ -145,7 +145,8 @@ class Sample(random.Random):
         for number, reads in enumerate(molecules):
             name = f"m{self.rarely(number, number - 1, share=0.15)}"
             for mate, seq in enumerate(reads, 1):
-                header = f"@{self.rarely(name, 'M', '/1', share=0.02)}" + self.choice([f"/{mate}", " 1:N", "\tµ  ", " ", ""])
+                header = f"@{self.rarely(name, 'M', '/1', share=0.02)}"
+                header += self.choice([f"/{mate}", " 1:N", "\tµ  ", " ", ""])
                 lines = [header, seq, "+", self.quality(seq, run[5])]
                 broken = [lines[1:] + [""], [*lines[:2], "-", lines[3]], [*lines[:3], lines[3] + "@"]]
                 files[mate if run[4] == "paired" else 1] += self.rarely(lines, *broken, share=0.02)
@@ -156,6 +157,7 @@ class Sample(random.Random):
 
     def candidate_hits(self):
         ids = iter(self.sample(range(10**6), 10**4))
+        contigs = ["chr1", "chr1", "chr2", "chr1_a_alt", "lost_alt", "no such"]
         for frag_id in range(260):
             run_id, start = self.choice([1, 1, 1, 2, 7, 7, 8, 99]), self.randrange(5000)
             size = {7: 36, 8: 400}.get(run_id, 100)
@@ -165,14 +167,15 @@ class Sample(random.Random):
                 for nth in range(self.choice([1, 1, 1, 1, 2, 3, 12])):
                     q_start, q_end = sorted(self.sample([0, 1, size // 4, size // 2, size - 2, size], 2))
                     q_start, q_end = (q_start, q_end) if nth and self.random() < 0.5 else (0, size)
-                    contig = self.choice(["chr1", "chr1", "chr2", "chr1_a_alt", "lost_alt", "no such"]) if nth else "chr1"
+                    contig = self.choice(contigs) if nth else "chr1"
                     ref_start = at + q_start + (self.choice([0, 0, 0, 1, 2, 30, 3000]) if nth else 0)
                     score = max(q_end - q_start - self.choice([0, 0, 5, 7, 20, 60]), 1)
                     cigar = self.choice(
                         [f"{size}M"] * 4 + [f"9M2D{size - 9}M", f"2S{size - 2}M", f"5M1I5M1D{size - 11}M"]
                     )
                     place = contig, is_rev, ref_start, ref_start + q_end - q_start, q_start, q_end
-                    extras = self.randint(0, 3), self.rarely(None, 40, 99, share=0.1), self.choice([None, 0.0, 0.0, 0.37])
+                    anchors, tandem_score = self.randint(0, 3), self.rarely(None, 40, 99, share=0.1)
+                    extras = anchors, tandem_score, self.choice([None, 0.0, 0.0, 0.37])
                     nm, label = total(cigar, "ID") + self.randint(0, 2), self.choice([None, nth == 0])
                     yield next(ids), run_id, frag_id, mate, size, *place, score, cigar, nm, *extras, label
 
@@ -213,7 +216,8 @@ class Sample(random.Random):
             run_id = self.choice([1, 1, 1, 1, 1, 2, 3, 99])
             previous = contig, start, _ = self.rarely(self.fragment(400), previous, ("chr1", 330, ""), share=0.3)
             template = [self.record(self.rarely(65, 0, share=0.1), contig, start)]
-            template += [self.record(145, contig, start + self.rarely(self.randint(200, 280), 0, 900))] * (number % 9 > 0)
+            mate = self.record(145, contig, start + self.rarely(self.randint(200, 280), 0, 900))
+            template += [mate] * (number % 9 > 0)
             for _ in range(self.choice([0, 0, 1, 2])):
                 other = self.choice(
                     [("chr1_a_alt", self.choice([10, 80, 300, 350])), ("chr2_b_alt", 380), ("chr2", 3965)]
@@ -250,8 +254,10 @@ class Sample(random.Random):
             for number, seq in enumerate(self.sample(records, len(records))):
                 fasta += [self.choice([">same", f">c{number} remark  here", f">c{number}\t"])]
                 fasta += [seq[start : start + width] for start in range(0, len(seq), width)] + [""] * (number % 2)
-                values = [f"{self.randint(0, 93):0{number % 4}d}" for _ in seq] + {2: ["94"], 3: ["1"], 4: ["-1"]}.get(number, [])
-                qual += [">q", *(" \t"[number % 2].join(values[i : i + 25]) for i in range(0, len(values), 25))] * (number < 7)
+                values = [f"{self.randint(0, 93):0{number % 4}d}" for _ in seq]
+                values += {2: ["94"], 3: ["1"], 4: ["-1"]}.get(number, [])
+                wrapped = [" \t"[number % 2].join(values[i : i + 25]) for i in range(0, len(values), 25)]
+                qual += [">q", *wrapped] * (number < 7)
             for kind, lines in [("fasta", fasta), ("qual", qual * (assembly_id > 1))]:
                 yield from ((assembly_id, kind, number, line + ending) for number, line in enumerate(lines))
         yield 8, "fasta", 0, ">nothing"
@@ -262,7 +268,8 @@ class Sample(random.Random):
         for _ in range(60):
             contig, start, _ = self.fragment(300)
             end = start + self.rarely(self.randint(20, 400), 0, -min(start, 9), 20_000, 10**15, share=0.2)
-            yield from [(self.rarely(contig, "other"), start, end, self.choice(["g1", "g2", ".", None]))] * self.rarely(1, 2)
+            exon = self.rarely(contig, "other"), start, end, self.choice(["g1", "g2", ".", None])
+            yield from [exon] * self.rarely(1, 2)
 
     def exon_hits(self):
         names = ["HLA-XA*01:01", "HLA-XA*01:02N", "HLA-XA*02:10", "HLA-XA*02:9", "HLA-XA*03", "HLA-XA*04:01:02"]

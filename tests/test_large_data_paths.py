@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strandline.operators import batching, genotyping, multimapping, seeding, suffixes
+from strandline.operators import batching, genotyping, match_lengths, multimapping, seeding, suffixes
 from strandline.operators.matches import ExactMatches
 from strandline.queries.shared import assembly_files
 from tests.helpers import collect
@@ -25,17 +25,17 @@ def test_matches_do_not_depend_on_which_seeds_count_as_frequent(load, sample, fr
 
 
 def test_equal_suffixes_may_span_several_tasks(load, sample):
-    ranks = suffixes.suffix_ranks(load("ref_contigs"), load("ref_tiles"), per_task=1000)
+    ranks = suffixes.suffix_ranks(load("ref_contigs"), load("ref_tiles"), per_task=1000, look_ahead=4)
     named = ranks.join(load("ref_contigs"), "contig_id").select("rank", "contig", "is_rev", "strand_offset")
     assert_same_rows(collect(named), reference.reference_suffix_order(sample, interval=1))
 
 
 def test_longest_matches_are_found_across_task_borders(spark, load, sample):
-    repeats = suffixes.repeat_histogram(load("ref_tiles"), per_task=2000)
+    repeats = match_lengths.repeat_histogram(load("ref_tiles"), per_task=2000)
     assert_same_rows(collect(repeats), reference.reference_repeat_histogram(sample))
     fasta = assembly_files(spark, sample.path)
     sizes = fasta.records().groupBy("assembly_id").agg(F.sum("seq_len").alias("total"))
-    matches = suffixes.match_histogram(fasta.tiles(), fasta.key, sizes, load("ref_tiles"), per_task=2000)
+    matches = match_lengths.match_histogram(fasta.tiles(), fasta.key, sizes, load("ref_tiles"), per_task=2000)
     assert_same_rows(collect(matches), reference.match_length_histogram(sample))
 
 

@@ -66,7 +66,8 @@ def test_single_reads_land_where_they_came_from(usual):
 
 def test_a_chimera_gets_a_hard_clipped_supplementary_record(usual):
     primary, extra = usual["chimera"]
-    assert (primary.flag, extra.flag, extra.pos) == (16, 2048, 5001) and extra.cigar.endswith("H") and len(extra.seq) < 50
+    assert (primary.flag, extra.flag, extra.pos) == (16, 2048, 5001)
+    assert extra.cigar.endswith("H") and len(extra.seq) < 50
     assert tag(primary, "SA").startswith("chr3,5001,+,") and tag(extra, "SA").startswith("chr3,7001,-,")
 
 
@@ -95,7 +96,8 @@ def test_results_do_not_depend_on_the_partitioning(mapped, usual):
 def test_reporting_options(mapped):
     switches = ["all_hits", "five_prime_first", "soft_clip_splits", "splits_as_secondary", "keep_remarks"]
     records = mapped(preset("short", alt_aware=False, **dict.fromkeys(switches, True)), paired=False)
-    assert [(r.flag & 256, r.seq == "*", tag(r, "XA")) for r in records["repeat"]] == [(0, False, None), (256, True, None)]
+    tied = [(record.flag & 256, record.seq == "*", tag(record, "XA")) for record in records["repeat"]]
+    assert tied == [(0, False, None), (256, True, None)]
     assert [(record.flag, len(record.seq)) for record in records["chimera"]] == [(0, 100), (272, 100)]
     assert records["allele"][0].rname == "HLA-XA*02:01" and tag(records["exact"][0], "CO") == "note"
     assert [record.flag for record in records["seedless"]] == [73, 133]

@@ -44,7 +44,7 @@ def test_a_mate_settles_a_tie_between_hits(spark, load):
     ]
     hits = with_alt_flag(spark.createDataFrame(rows, SCHEMAS["candidate_hits"]), None)
     placed = sorted(collect(pairing.place_mates(hits, stated_model(load("seq_runs"), F.lit(300)))))
-    assert [(row.hit_id, row.proper, row.single_mapq, row.mapq) for row in placed] == [(1, True, 60, 60), (3, True, 0, 40)]
+    assert [(r.hit_id, r.proper, r.single_mapq, r.mapq) for r in placed] == [(1, True, 60, 60), (3, True, 0, 40)]
 
 
 def test_reads_with_errors_give_back_the_planted_genotype(spark, load, sample):

@@ -144,7 +144,8 @@ def test_validation_divides_all_records(run, sample):
 def test_duplicate_flags_are_stored_and_rated(run):
     rows, output = run("mark_duplicates")
     assert {r.rec_id: r.flag for r in table_in(output / "records")} == {row.rec_id: row.new_flag for row in rows}
-    assert {(row.library_name, row.run_id) for row in table_in(output / "report")} == {("lib1", None), (None, 3), (None, 99)}
+    libraries = {(row.library_name, row.run_id) for row in table_in(output / "report")}
+    assert libraries == {("lib1", None), (None, 3), (None, 99)}
 
 
 def test_repaired_records_need_no_further_repair(spark, run, sample):
@@ -243,7 +244,7 @@ def test_the_recipe_writes_one_sorted_file_per_sample(run, sample):
         own = [row for row in rows if f"sample_name={row.sample_name}" == unquote(path.parent.name)]
         _, records = sam_in(path.parent)
         assert_coordinate_sorted(records, sample.contigs)
-        primary = [record for record in records if not record.flag & 2304]
-        assert Counter((r.qname, bool(r.flag & 1024)) for r in primary) == Counter((r.qname, r.is_duplicate) for r in own)
+        primary = Counter((record.qname, bool(record.flag & 1024)) for record in records if not record.flag & 2304)
+        assert primary == Counter((r.qname, r.is_duplicate) for r in own)
     assert [path.name for path in data_files(output / "sam")] == ["aligned.sam"] * 2
     assert len(list((output / "log").glob("stage=*"))) == 5 and reads_in(output / "genes")
