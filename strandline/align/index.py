@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from strandline.functions.bases import count_ambiguous
 from strandline.operators.reference import ambiguity_runs, normalised_tiles, with_alt_flag
-from strandline.operators.seeds import SEED_LEN, searchable_seeds, tile_seeds
+from strandline.operators.seeds import SEED_LEN, repetitive_seeds, tile_seeds
 from strandline.options import MAX_SEED_LEN, MIN_SEED_LEN
-from strandline.plans.workspace import concurrently
+from strandline.plans.workspace import broadcast_if_few, concurrently
 from strandline.sources.files import Folder
 
 _MANIFEST = "manifest.json"
@@ -27,8 +27,11 @@ class Index:
     holes: DataFrame
     """(contig_id, run_start, run_len, letter): the ambiguous stretches with their original letters."""
     seeds: DataFrame | None = None
-    """(seed, contig_id, pos, flipped, occurrences). The end-to-end mapper does without."""
+    """(seed, contig_id, pos, flipped). The end-to-end mapper does without."""
+    repetitive: DataFrame | None = None
+    """The first position and the `occurrences` of the seeds that occur too often to follow them all."""
     seed_len: int | None = None
+    n_repetitive: int = 0
     scope: Sequence[str] = ()
     """Columns that keep several references apart in one store, such as the assembly."""
 
@@ -37,19 +40,26 @@ class Index:
         cls, contigs: DataFrame, tiles: DataFrame, path: str, seed_len: int | None = SEED_LEN, scope: Sequence[str] = ()
     ) -> "Index":
         """Index tiles keyed by `contig_id`, replacing an index at `path`. It only loads once it is whole."""
+        if seed_len is not None and not MIN_SEED_LEN <= seed_len <= MAX_SEED_LEN:
+            raise ValueError(f"seed_len must be {MIN_SEED_LEN} to {MAX_SEED_LEN}")
         spark, contig = contigs.sparkSession, [*scope, "contig_id"]
+        folder, manifest = Folder(spark, path), {"seed_len": seed_len, "scope": list(scope), "schemas": {}}
+
+        def store(name: str, table: DataFrame) -> DataFrame:
+            table.write.parquet(f"{path}/{name}", "overwrite", list(scope))
+            manifest["schemas"][name] = table.schema.toNullable().toDDL()
+            return spark.read.schema(table.schema).parquet(f"{path}/{name}")
+
+        def store_seeds() -> None:
+            seeds = store("seeds", tile_seeds(tiles, seed_len, contig))
+            manifest["n_repetitive"] = store("repetitive", repetitive_seeds(seeds, scope)).count()
+
         tables = {"contigs": contigs, "tiles": normalised_tiles(tiles), "holes": ambiguity_runs(tiles, contig)}
-        if seed_len is not None:
-            if not MIN_SEED_LEN <= seed_len <= MAX_SEED_LEN:
-                raise ValueError(f"seed_len must be {MIN_SEED_LEN} to {MAX_SEED_LEN}")
-            tables["seeds"] = searchable_seeds(tile_seeds(tiles, seed_len, contig), ["contig_id"], scope)
-        folder = Folder(spark, path)
+        writes = [partial(store, name, table) for name, table in tables.items()]
         folder.write_text(_MANIFEST, "")
-        writes = [partial(tables[name].write.parquet, f"{path}/{name}", "overwrite", list(scope)) for name in tables]
-        concurrently(spark, *writes)
-        schemas = {name: table.schema.toNullable().toDDL() for name, table in tables.items()}
-        folder.write_text(_MANIFEST, json.dumps({"seed_len": seed_len, "scope": list(scope), "schemas": schemas}))
-        return cls.load(spark, path)
+        concurrently(spark, *([store_seeds] if seed_len else []), *writes)
+        folder.write_text(_MANIFEST, json.dumps(manifest))
+        return cls.load(spark, path, verify=False)
 
     @classmethod
     def of_reference(
@@ -65,14 +75,23 @@ class Index:
         return cls.build(with_alt_flag(contigs, placements), numbered, path, seed_len)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Index":
+    def load(cls, spark: SparkSession, path: str, verify: bool = True) -> "Index":
+        """Open a stored index, refusing one that is missing, unfinished or, if verified, inconsistent."""
         folder = Folder(spark, path)
         text = folder.read_text(_MANIFEST) if folder.has(_MANIFEST) else ""
         if not text:
             raise FileNotFoundError(f"no finished index at {path}")
         manifest = json.loads(text)
         schemas = manifest.pop("schemas")
-        return cls(**{name: spark.read.schema(schemas[name]).parquet(f"{path}/{name}") for name in schemas}, **manifest)
+        tables = {name: spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in schemas.items()}
+        index = cls(**tables, **manifest)
+        return index.verify() if verify else index
+
+    def searchable_seeds(self) -> DataFrame:
+        """All positions of ordinary seeds, and one of each repetitive seed, marked as `frequent`."""
+        skipped = broadcast_if_few(self.repetitive.select("seed"), self.n_repetitive)
+        ordinary = self.seeds.join(skipped, "seed", "anti").withColumn("frequent", F.lit(False))
+        return ordinary.unionByName(self.repetitive.drop("occurrences").withColumn("frequent", F.lit(True)))
 
     def only(self, **scope) -> "Index":
         """One reference of a store that holds several, as in `index.only(assembly_id=3)`."""

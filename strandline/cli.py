@@ -55,7 +55,7 @@ def _align(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _recipe(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Trim, map, mark duplicates, process ALT hits and sort one sample."""
-    index = Index.load(spark, arguments.index)
+    index = Index.load(spark, arguments.index, verify=False)
     records, layout = mapping.read_inputs(spark, arguments.inputs, arguments.interleaved)
     none = no_rows(spark, SCHEMAS["alt_placements"])
     placements = materialize(sam.read_placements(spark, arguments.alt) if arguments.alt else none)

@@ -22,7 +22,7 @@ def rounded(value: Column) -> Column:
     return F.floor(value + 0.499).cast("int")
 
 
-def limited(value: Column, low: int, high: int) -> Column:
+def limited(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 

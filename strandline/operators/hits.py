@@ -220,7 +220,11 @@ def deduplicate(hits: DataFrame) -> DataFrame:
 
 
 def prune_shadowed(hits: DataFrame, options: SeededOptions = SeededOptions()) -> DataFrame:
-    """Each hit's `status`: 'accepted', 'dropped' under a much stronger hit, or kept as that one's 'rival'."""
+    """Each hit's `status`: 'accepted', 'dropped' under a much stronger hit, or kept as that one's 'rival'.
+
+    Hits with the same read interval and score share their fate, except that only the first can be a
+    rival and only the last can have one. So only these two take part in the walk over a read.
+    """
 
     def clash(stronger: Column, hit: Column) -> Column:
         within_reach = shorter(stronger, hit, "q") < options.max_chain_gap
@@ -241,16 +245,24 @@ def prune_shadowed(hits: DataFrame, options: SeededOptions = SeededOptions()) ->
 
         return F.get(F.filter("judged", meets_it), 0).hit.hit_id
 
-    status = "if(shadow IS NULL, 'accepted', if(array_contains(rivals, hit.hit_id), 'rival', 'dropped'))"
-    return (
-        hits.groupBy(*READ)
-        .agg(F.sort_array(F.collect_list(_best_first("is_alt"))).alias("ranked"))
+    alike = [*READ, "is_alt", "score", "q_start", "q_end"]
+    verdicts = (
+        hits.groupBy(*alike)
+        .agg(F.array_distinct(F.array(F.min("hit_id"), F.max("hit_id"))).alias("outer_ids"))
+        .withColumn("hit_id", F.explode("outer_ids"))
+        .withColumn("is_first", F.expr("hit_id = outer_ids[0]"))
+        .groupBy(*READ)
+        .agg(F.sort_array(F.collect_list(_best_first("is_alt", "is_first"))).alias("ranked"))
         .withColumn("accepted", leaders(F.col("ranked"), shadows))
         .withColumn("judged", F.transform("ranked", judge))
         .withColumn("rivals", F.when(F.size("accepted") < F.size("ranked"), F.transform("accepted", first_to_clash)))
-        .select("rivals", F.inline_outer("judged"))
-        .selectExpr("hit.hit_id", f"{status} AS status", "shadow.hit_id AS shadowed_by")
+        .select(*READ, "rivals", F.inline_outer("judged"))
+        .where("hit.is_first")
+        .selectExpr(*READ, "hit.*", "shadow.hit_id AS shadowed_by", "array_contains(rivals, hit.hit_id) AS is_rival")
+        .withColumnRenamed("hit_id", "first_id")
     )
+    status = "if(shadowed_by IS NULL, 'accepted', if(is_rival AND hit_id = first_id, 'rival', 'dropped'))"
+    return hits.join(verdicts, alike).selectExpr("hit_id", f"{status} AS status", "shadowed_by")
 
 
 def pieces_conflict(a: Column, b: Column) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,24 +91,22 @@ def hit_features(hits: DataFrame) -> DataFrame:
     return described.selectExpr("hit_id", split, "double(is_origin) AS label", f"array({features}) AS features")
 
 
-def _vectors(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.col("features")))
-
-
 def fit_hit_model(examples: DataFrame) -> LogisticRegressionModel | None:
-    """Fit the training split; None if it lacks one of the two labels."""
-    training = examples.where("split_name = 'train'")
+    """Fit the training split; None if it lacks one of the two labels. Equal examples become one weighted row."""
+    training = materialize(examples.where("split_name = 'train'").groupBy("label", "features").count())
     if training.select("label").distinct().count() < 2:
         return None
-    return LogisticRegression(regParam=1e-3, maxIter=30).fit(_vectors(training))
+    vectors = training.withColumn("features", array_to_vector(F.col("features")))
+    return LogisticRegression(regParam=1e-3, maxIter=30, weightCol="count").fit(vectors)
 
 
 def predict_origin(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Add `p_origin`. Rounding hides the order in which the training sums were added."""
+    """Add `p_origin`. The weights are rounded, so that the order of the training sums cannot show."""
     if model is None:
         return examples.withColumn("p_origin", F.lit(0.5))
-    probability = limited(F.round(vector_to_array(F.col("probability"))[1], 6), _SUREST, 1 - _SUREST)
-    return model.transform(_vectors(examples)).select("hit_id", "split_name", "label", probability.alias("p_origin"))
+    terms = [f"{weight:.4f}D * features[{number}]" for number, weight in enumerate(model.coefficients.toArray())]
+    probability = F.expr(f"1 / (1 + exp(-({model.intercept:.4f}D + {' + '.join(terms)})))")
+    return examples.withColumn("p_origin", limited(probability, _SUREST, 1 - _SUREST))
 
 
 def _log_loss(positives: str, total: str, p: str) -> Column:

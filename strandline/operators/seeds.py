@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from strandline.functions.bases import chunks, normalise
 from strandline.operators.reference import overlapping_tiles
-from strandline.plans.workspace import materialize, shuffled
+from strandline.plans.ordering import first_rows
+from strandline.plans.workspace import broadcast_if_few, lookup_table, materialize, shuffled
 from strandline.sources.fasta import TILE
 
 SEED_LEN = 19
 MAX_OCCURRENCES = 500
 _WORD = 31
+_PROBED_ONE_IN = 16
 _BATCHES_PER_COUNT = 400
 
 
@@ -103,33 +105,54 @@ def seed_code(bases: Column) -> Column:
     return F.conv(F.translate(bases, "ACGT", "0123"), 4, 10).cast("long")
 
 
-def searchable_seeds(
-    seeds: DataFrame, contig: Sequence[str], scope: Sequence[str] = (), limit: int = MAX_OCCURRENCES
-) -> DataFrame:
-    """All positions of seeds with at most `limit` occurrences, and the first one of the others.
+def likely_frequent(seeds: DataFrame, contig: str, copies: int, scope: Sequence[str] = ()) -> DataFrame:
+    """The reference seeds with roughly `copies` occurrences or more, ready for joining.
 
-    `occurrences` is exact up to the limit and limit + 1 beyond. Each map task passes on at most
-    limit + 1 rows of a seed, so even a seed that fills a third of the reference shuffles little.
+    They are estimated from a hashed share of the positions, so the many rare seeds are not shuffled.
     """
-    same_seed = Window.partitionBy(*scope, "seed").orderBy(*contig, "pos")
-    whole = same_seed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    one_in = min(_PROBED_ONE_IN, copies)
+    counts = seeds.where(f"pmod(xxhash64({contig}, pos), {one_in}) = 0").groupBy(*scope, "seed").count()
+    return lookup_table(counts.where(f"count * {one_in} >= {copies}").drop("count"))
+
+
+def repetitive_seeds(seeds: DataFrame, scope: Sequence[str] = (), limit: int = MAX_OCCURRENCES) -> DataFrame:
+    """The first position and the `occurrences` of seeds that occur more than `limit` times.
+
+    Only seeds that seem to reach a quarter of the limit are counted. One that slipped through would
+    merely be searched at all its positions.
+    """
+    key = [*scope, "seed"]
     return (
-        seeds.withColumn("nth", F.row_number().over(same_seed))
-        .where(f"nth <= {limit + 1}")
-        .withColumn("occurrences", F.max("nth").over(whole))
-        .where(f"occurrences <= {limit} OR nth = 1")
-        .drop("nth")
+        seeds.join(likely_frequent(seeds, "contig_id", limit // 4, scope), key, "semi")
+        .groupBy(*key)
+        .agg(F.min(F.struct("contig_id", "pos", "flipped")).alias("first"), F.count("*").alias("occurrences"))
+        .where(F.col("occurrences") > limit)
+        .select(*key, "first.*", "occurrences")
     )
 
 
-def seed_hits(from_reads: DataFrame, from_reference: DataFrame, k: int) -> DataFrame:
+def without_repetitive(seeds: DataFrame, limit: int = MAX_OCCURRENCES) -> DataFrame:
+    """Exactly the positions of seeds with at most `limit` occurrences, in one shuffle.
+
+    Spark applies the row limit before the shuffle too, so even a seed that fills a third of the
+    reference sends only limit + 1 rows from each task.
+    """
+    same_seed = Window.partitionBy("seed").orderBy("pos")
+    whole = same_seed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = first_rows(seeds, ["seed"], ["pos"], limit + 1).withColumn("seen", F.count("*").over(whole))
+    return counted.where(F.col("seen") <= limit).drop("seen")
+
+
+def seed_hits(from_reads: DataFrame, from_reference: DataFrame, k: int, n_read_seeds: int | None = None) -> DataFrame:
     """Join read seeds that carry `read_len` with reference seeds.
 
     Adds `is_rev`, `q` (the seed's start on the read turned to the forward strand) and `diagonal`
-    (where that turned read would start on the contig).
+    (where that turned read would start on the contig). If the read seeds are counted and few, as
+    in a streaming batch, they are broadcast and the reference is not shuffled.
     """
+    from_reads = shuffled(from_reads) if n_read_seeds is None else broadcast_if_few(from_reads, n_read_seeds)
     return (
-        from_reads.join(shuffled(from_reference), "seed")
+        from_reference.join(from_reads, "seed")
         .withColumn("is_rev", F.expr("read_flipped != flipped"))
         .withColumn("q", F.expr(f"if(is_rev, read_len - {k} - offset, offset)"))
         .withColumn("diagonal", F.expr("pos - q"))

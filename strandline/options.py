@@ -167,7 +167,8 @@ class LocalOptions(SeededOptions):
 class BoundedOptions(MappingOptions):
     """End-to-end placement of very short reads with a bounded number of differences and one gap.
 
-    `scoring` only serves the search for a mate near its partner.
+    `scoring` and the clip penalties only serve the search for a mate near its partner. The
+    penalties are so high that a mate found this way is placed end to end too.
     """
 
     miss_rate: float = 0.04
@@ -182,6 +183,8 @@ class BoundedOptions(MappingOptions):
     mismatch: int = 3
     gap_open: int = 11
     gap_extend: int = 4
+    clip_5prime: int = 1000
+    clip_3prime: int = 1000
     alt_aware: bool = False
     max_alternatives: int = 3
     max_discordant_alternatives: int = 10

@@ -19,9 +19,15 @@ SETTINGS = {
     # Recording a Python call site for every column operation costs seconds on wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+CLUSTER_SETTINGS = {
+    # A stream keeps one row of state per read, far more than fits the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 LOCAL_SETTINGS = {
     # One JVM doing batch work: throughput matters and pauses do not.
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g",
     # No checksum file beside every local file.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
@@ -29,6 +35,6 @@ LOCAL_SETTINGS = {
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    defaults = SETTINGS | LOCAL_SETTINGS if (master or "").startswith("local") else SETTINGS
+    defaults = SETTINGS | (LOCAL_SETTINGS if (master or "").startswith("local") else CLUSTER_SETTINGS)
     builder = SparkSession.builder.appName("strandline").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

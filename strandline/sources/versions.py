@@ -10,6 +10,8 @@ from strandline.sources.files import Folder
 from strandline.sources.tables import no_rows
 
 _COMMITS = "_commits"
+_SNAPSHOTS = "snapshots"
+_WHOLE = "_whole"
 
 
 class VersionedTable:
@@ -22,8 +24,11 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._folder, self._schema = spark, Folder(spark, path), f"{schema}, version long"
 
+    def _numbers(self, markers: str) -> list[int]:
+        return sorted(int(name.split("/")[1]) for name in self._folder.glob(markers))
+
     def versions(self) -> list[int]:
-        return sorted(int(name.rpartition("/")[2]) for name in self._folder.glob(f"{_COMMITS}/*"))
+        return self._numbers(f"{_COMMITS}/*")
 
     def append(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
         marker = f"{_COMMITS}/{version}"
@@ -34,13 +39,38 @@ class VersionedTable:
             rows.write.parquet(f"{self._folder.path}/version={version}", "overwrite", list(partition_by))
             self._folder.write_text(marker, "")
 
-    def read(self) -> DataFrame:
-        """All committed rows, with their `version`."""
-        paths = [f"{self._folder.path}/version={version}" for version in self.versions()]
+    def read(self, after: int = -1) -> DataFrame:
+        """The committed rows with their `version`; all, or those of the versions after the given one."""
+        paths = [f"{self._folder.path}/version={version}" for version in self.versions() if version > after]
         if not paths:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths)
 
-    def latest(self, key: Sequence[str]) -> DataFrame:
-        """The table as upserts: for each key, the row of the newest version that has it."""
-        return first_rows(self.read(), key, [F.desc("version")]).drop("version")
+
+class UpsertTable(VersionedTable):
+    """A versioned table in which a row replaces the earlier one with its key.
+
+    An upsert writes only its own rows. Now and then a snapshot spares readers the earlier versions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 64):
+        super().__init__(spark, path, schema)
+        self._key, self._snapshot_every = key, snapshot_every
+
+    def _newest(self) -> DataFrame:
+        snapshot = max(self._numbers(f"{_SNAPSHOTS}/*/{_WHOLE}"), default=-1)
+        rows = self.read(after=snapshot)
+        if snapshot >= 0:
+            stored = self._spark.read.schema(self._schema).parquet(f"{self._folder.path}/{_SNAPSHOTS}/{snapshot}")
+            rows = rows.unionByName(stored)
+        return first_rows(rows, self._key, [F.desc("version")])
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        self.append(rows, version)
+        snapshot = f"{_SNAPSHOTS}/{version}"
+        if (version + 1) % self._snapshot_every == 0 and not self._folder.has(f"{snapshot}/{_WHOLE}"):
+            self._newest().write.parquet(f"{self._folder.path}/{snapshot}", "overwrite")
+            self._folder.write_text(f"{snapshot}/{_WHOLE}", "")
+
+    def current(self) -> DataFrame:
+        return self._newest().drop("version")

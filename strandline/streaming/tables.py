@@ -18,7 +18,7 @@ from strandline.operators.records import READ, with_mate
 from strandline.options import MappingOptions, SeededOptions
 from strandline.sources import fastq
 from strandline.sources.text import without_carriage_return
-from strandline.sources.versions import VersionedTable
+from strandline.sources.versions import UpsertTable, VersionedTable
 from strandline.streaming.arrivals import start
 
 GOOD_QUALITY = 30
@@ -31,10 +31,22 @@ class _Streamed:
         self.path, self.table = path, VersionedTable(spark, f"{path}/table", self.schema)
 
 
-class RunYield(_Streamed):
+class _Upserted:
+    schema: str
+    key: list[str]
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path, self.table = path, UpsertTable(spark, f"{path}/table", self.schema, self.key)
+
+    def current(self) -> DataFrame:
+        return self.table.current()
+
+
+class RunYield(_Upserted):
     """Reads, bases and base quality per run and UTC hour. The state is one row for each of these."""
 
     schema = "run_id long, hour_start timestamp, n_reads long, n_bases long, n_filtered long, q30_bases long"
+    key = ["run_id", "hour_start"]
 
     def follow(self, reads: DataFrame, runs: DataFrame, interval: str | None = None) -> StreamingQuery:
         hour = F.expr("timestamp_seconds(floor(unix_seconds(called_at) / 3600) * 3600) AS hour_start")
@@ -45,17 +57,15 @@ class RunYield(_Streamed):
             F.count_if(failed_instrument_filter("remark")).alias("n_filtered"),
             F.sum(F.zeroifnull(count_at_least("qual", GOOD_QUALITY))).alias("q30_bases"),
         )
-        return start(totals, self.table.append, self.path, interval, "update")
-
-    def current(self) -> DataFrame:
-        return self.table.latest(["run_id", "hour_start"])
+        return start(totals, self.table.upsert, self.path, interval, "update")
 
 
-class CurrentAlignments(_Streamed):
+class CurrentAlignments(_Upserted):
     """The newest primary record of each read. A batch writes only the reads that it touches."""
 
     schema = """run_id long, qname string, mate int, rec_id long, flag int, rname string, pos long, mapq int,
                 cigar string, aligned_at timestamp, n_versions long"""
+    key = READ
 
     def follow(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         newest = F.max(F.struct("aligned_at", "rec_id", "flag", "rname", "pos", "mapq", "cigar"))
@@ -66,10 +76,7 @@ class CurrentAlignments(_Streamed):
             .agg(newest.alias("newest"), F.count("*").alias("n_versions"))
             .select(*READ, "newest.*", "n_versions")
         )
-        return start(reads, self.table.append, self.path, interval, "update")
-
-    def current(self) -> DataFrame:
-        return self.table.latest(READ)
+        return start(reads, self.table.upsert, self.path, interval, "update")
 
 
 class MappedReads(_Streamed):

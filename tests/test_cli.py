@@ -31,7 +31,7 @@ def files(spark, sample, tmp_path_factory):
 @pytest.fixture(scope="module")
 def command(files):
     def run(line, output):
-        main([*line.replace("~", f"{files}/").split(), "--output", str(files / output)])
+        main(["--master", "local[*]", *line.replace("~", f"{files}/").split(), "--output", str(files / output)])
         return files / output
 
     return run

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strandline.options import preset
 from strandline.queries.shared import as_table
+from strandline.sources.versions import UpsertTable
 from strandline.streaming.arrivals import arrivals
 from strandline.streaming.tables import CurrentAlignments, FastqPairs, MappedReads, RunYield
 from tests.helpers import collect
@@ -51,6 +52,15 @@ def test_a_replayed_batch_of_alignments_changes_nothing(spark, sample, tmp_path,
     assert_same_rows(collect(current.current()), streams.stream_alignment_upsert(sample))
 
 
+def test_snapshots_do_not_change_an_upsert_table(spark, tmp_path):
+    table, expected = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=2), {}
+    for version in range(5):
+        changes = {0: version, version: version}
+        table.upsert(spark.createDataFrame(list(changes.items()), "key int, value int"), version)
+        expected |= changes
+        assert_same_rows(collect(table.current()), expected.items())
+
+
 def test_mapped_reads_do_not_depend_on_batches_or_restarts(spark, run, load, index, tmp_path, interrupted):
     mapped, runs = MappedReads(spark, str(tmp_path)), load("seq_runs").where("platform = 'short'")
     options = preset("short", alt_aware=False)
