@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from strandline.functions.bases import count_ambiguous
 from strandline.operators.reference import ambiguity_runs, normalised_tiles, with_alt_flag
-from strandline.operators.seeds import SEED_LEN, repetitive_seeds, tile_seeds
+from strandline.operators.seeds import (
+    MAX_OCCURRENCES,
+    SEED_LEN,
+    both_spellings,
+    repetitive_seeds,
+    tile_seeds,
+    without_seeds,
+)
 from strandline.options import MAX_SEED_LEN, MIN_SEED_LEN
 from strandline.plans.workspace import broadcast_if_few, concurrently
 from strandline.sources.files import Folder
@@ -27,7 +34,7 @@ class Index:
     holes: DataFrame
     """(contig_id, run_start, run_len, letter): the ambiguous stretches with their original letters."""
     seeds: DataFrame | None = None
-    """(seed, contig_id, pos, flipped). The end-to-end mapper does without."""
+    """(seed, contig_id, pos, flipped, flanks). The end-to-end mapper does without."""
     repetitive: DataFrame | None = None
     """The first position and the `occurrences` of the seeds that occur too often to follow them all."""
     seed_len: int | None = None
@@ -37,7 +44,13 @@ class Index:
 
     @classmethod
     def build(
-        cls, contigs: DataFrame, tiles: DataFrame, path: str, seed_len: int | None = SEED_LEN, scope: Sequence[str] = ()
+        cls,
+        contigs: DataFrame,
+        tiles: DataFrame,
+        path: str,
+        seed_len: int | None = SEED_LEN,
+        scope: Sequence[str] = (),
+        max_occurrences: int = MAX_OCCURRENCES,
     ) -> "Index":
         """Index tiles keyed by `contig_id`, replacing an index at `path`. It only loads once it is whole."""
         if seed_len is not None and not MIN_SEED_LEN <= seed_len <= MAX_SEED_LEN:
@@ -52,7 +65,7 @@ class Index:
 
         def store_seeds() -> None:
             seeds = store("seeds", tile_seeds(tiles, seed_len, contig))
-            manifest["n_repetitive"] = store("repetitive", repetitive_seeds(seeds, scope)).count()
+            manifest["n_repetitive"] = store("repetitive", repetitive_seeds(seeds, scope, max_occurrences)).count()
 
         tables = {"contigs": contigs, "tiles": normalised_tiles(tiles), "holes": ambiguity_runs(tiles, contig)}
         writes = [partial(store, name, table) for name, table in tables.items()]
@@ -89,8 +102,8 @@ class Index:
 
     def searchable_seeds(self) -> DataFrame:
         """All positions of ordinary seeds, and one of each repetitive seed, marked as `frequent`."""
-        skipped = broadcast_if_few(self.repetitive.select("seed"), self.n_repetitive)
-        ordinary = self.seeds.join(skipped, "seed", "anti").withColumn("frequent", F.lit(False))
+        skipped = broadcast_if_few(both_spellings(self.repetitive, self.seed_len), 2 * self.n_repetitive)
+        ordinary = without_seeds(self.seeds, skipped, self.seed_len).withColumn("frequent", F.lit(False))
         return ordinary.unionByName(self.repetitive.drop("occurrences").withColumn("frequent", F.lit(True)))
 
     def only(self, **scope) -> "Index":

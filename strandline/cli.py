@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strandline.align.index import Index
 from strandline.jobs import alignments, mapping, reads, recipe, reference
-from strandline.operators.seeds import SEED_LEN
+from strandline.operators.seeds import MAX_OCCURRENCES, SEED_LEN
 from strandline.options import PRESETS, InsertSize, MappingOptions, preset
 from strandline.plans.workspace import materialize
 from strandline.queries import catalog
@@ -43,7 +43,8 @@ def _reads(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Index a reference given as FASTA."""
-    reference.index_files(spark, arguments.fasta, arguments.output, arguments.alt, arguments.seed_len)
+    seeding = arguments.seed_len, arguments.max_occurrences
+    reference.index_files(spark, arguments.fasta, arguments.output, arguments.alt, *seeding)
 
 
 def _align(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -129,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("fasta")
     command.add_argument("--alt", help="SAM text that places the ALT contigs")
     command.add_argument("--seed-len", type=int, default=SEED_LEN)
+    command.add_argument("--max-occurrences", type=int, default=MAX_OCCURRENCES, help="of a seed that is followed")
 
     command = add("align", _align)
     _add_mapping_arguments(command)

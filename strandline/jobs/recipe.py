@@ -13,7 +13,7 @@ from strandline.jobs.mapping import INPUT_ORDER, IndexSource, arrange_reads, coo
 from strandline.operators import alt
 from strandline.operators.genes import typed_gene_reads
 from strandline.operators.reads import with_adapter_start
-from strandline.operators.records import TEMPLATE, mark_duplicates
+from strandline.operators.records import TEMPLATE, mark_duplicates, with_contig
 from strandline.options import MappingOptions, SeededOptions
 from strandline.plans.workspace import concurrently, materialize
 from strandline.sources import sam as sam_files
@@ -41,7 +41,9 @@ def _write_samples(records: DataFrame, contigs: DataFrame, runs: DataFrame, outp
     read_groups = sam_files.read_group_lines(sam_files.with_read_group(runs), "sample_name")
     header = sam_files.for_each(shared, runs, "sample_name").unionByName(read_groups)
     order = coordinate_order(["rec_id", "hit_no"]) if sort else ["rec_id", "hit_no"]
-    sam_files.write_sam(records, header, f"{output}/sam", order, ["sample_name"], "aligned.sam")
+    # Records added for ALT hits lie on another contig than the one they came from.
+    located = with_contig(records.drop("contig_id"), contigs, "contig_id")
+    sam_files.write_sam(located, header, f"{output}/sam", order, ["sample_name"], "aligned.sam")
 
 
 def _write_genes(mapped: DataFrame, placements: DataFrame, output: str) -> None:

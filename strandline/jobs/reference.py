@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strandline.align.index import Index
 from strandline.operators.reference import REFERENCE_SETS, compose_sets, with_alt_flag
-from strandline.operators.seeds import SEED_LEN, tile_seeds
+from strandline.operators.seeds import MAX_OCCURRENCES, SEED_LEN
 from strandline.plans.ordering import number_rows
 from strandline.plans.workspace import concurrently, materialize
 from strandline.sources.fasta import Fasta, fasta_text
@@ -17,7 +17,12 @@ from strandline.sources.text import write_parts
 
 
 def index_files(
-    spark: SparkSession, fasta_path: str, index_path: str, alt_path: str | None = None, seed_len: int = SEED_LEN
+    spark: SparkSession,
+    fasta_path: str,
+    index_path: str,
+    alt_path: str | None = None,
+    seed_len: int = SEED_LEN,
+    max_occurrences: int = MAX_OCCURRENCES,
 ) -> Index:
     """Index one reference given as FASTA files. `alt_path` names the ALT contigs and their placements."""
     fasta = Fasta.read(spark, fasta_path)
@@ -25,7 +30,7 @@ def index_files(
     contigs = records.selectExpr("contig_id", "name AS contig", "remark AS anno", "seq_len AS contig_len")
     flagged = with_alt_flag(contigs, read_placements(spark, alt_path) if alt_path else None)
     tiles = materialize(fasta.tiles().join(records, fasta.key).select("contig_id", "tile_start", "bases"))
-    return Index.build(flagged, tiles, index_path, seed_len).verify()
+    return Index.build(flagged, tiles, index_path, seed_len, max_occurrences=max_occurrences).verify()
 
 
 def index_assemblies(fasta: Fasta, path: str, seed_len: int = SEED_LEN) -> Index:
@@ -39,11 +44,9 @@ def index_assemblies(fasta: Fasta, path: str, seed_len: int = SEED_LEN) -> Index
 def describe_index(index: Index) -> DataFrame:
     """The dictionary with each contig's `n_holes`, `n_seeds` and `n_unique_seeds`."""
     contig = [*index.scope, "contig_id"]
-    counted = {
-        "n_holes": index.holes,
-        "n_seeds": tile_seeds(index.tiles, index.seed_len, contig),
-        "n_unique_seeds": index.seeds.where("occurrences = 1"),
-    }
+    by_seed = index.seeds.groupBy(*index.scope, "seed")
+    unique = by_seed.agg(F.min("contig_id").alias("contig_id"), F.count("*").alias("n")).where("n = 1")
+    counted = {"n_holes": index.holes, "n_seeds": index.seeds, "n_unique_seeds": unique}
     described = index.contigs
     for name, rows in counted.items():
         described = described.join(rows.groupBy(*contig).agg(F.count("*").alias(name)), contig, "left")

@@ -46,20 +46,20 @@ class SeedStore:
             return
         if version is not None and version < following:
             raise ValueError(f"the store is already at version {following - 1}")
-        positions = tile_seeds(tiles.join(new, "contig"), contig=["contig_id"])
+        positions = tile_seeds(tiles.join(new, "contig"), contig=["contig_id"]).drop("flanks")
         touched = self._rows("total").join(shuffled(positions), "seed", "semi")
-        # As one number, the first position keeps the aggregate in Spark's fixed-width hash table.
-        place = F.expr(f"CAST(contig_id AS decimal(19)) * {2**31} + pos")
         totals = (
             positions.selectExpr("seed", "contig_id", "pos", "0L AS stored", "1L AS added")
             .union(touched.selectExpr("seed", "contig_id", "pos", "n_after", "0L"))
             .groupBy("seed")
-            .agg(F.max("stored").alias("n_before"), F.sum("added").alias("added"), F.min(place).alias("first"))
-            .withColumn("pos", F.expr(f"bigint(pmod(first, {2**31}))"))
-            .withColumn("contig_id", F.expr(f"(first - pos) DIV {2**31}"))
-            .selectExpr("seed", "n_before", "n_before + added AS n_after", "contig_id", "pos")
+            .agg(
+                F.max("stored").alias("n_before"),
+                F.expr("max(stored) + sum(added) AS n_after"),
+                F.min(F.struct("contig_id", "pos")).alias("first"),
+            )
+            .select("seed", "n_before", "n_after", "first.*")
         )
         rows = new.selectExpr("contig_id", "'contig' AS kind")
         for kind, part in [("position", positions), ("total", totals)]:
             rows = rows.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
-        self._table.append(rows, following if version is None else version, ["kind"])
+        self._table.append(rows, following if version is None else version)

@@ -13,7 +13,7 @@ from strandline.operators.seeds import SEED_LEN, read_seeds, seed_hits, seed_tex
 from strandline.options import SeededOptions
 from strandline.plans.workspace import materialize, spread
 
-GRAPH_K = 31
+GRAPH_K = 27
 # A k-mer is taken for a sequencing error if one that differs only in an end base is this much deeper.
 ERROR_DEPTH_RATIO = 3
 # So is a k-mer rarer than one in this many of its typing's; that also bounds the size of a graph.

@@ -2,6 +2,7 @@
 
 A seed is the lesser of a k-mer and its reverse complement, two bits per base; `flipped` says that
 it is the reverse complement. Equal seeds with unequal `flipped` match on opposite strands.
+`flanks` holds the base before and the base after the seed, read along the seed, as two octal digits.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.functions.bases import chunks, normalise
+from strandline.functions.bases import chunks, normalise, reverse_complement
 from strandline.operators.reference import overlapping_tiles
 from strandline.plans.ordering import first_rows
 from strandline.plans.workspace import broadcast_if_few, lookup_table, materialize, shuffled
@@ -22,19 +23,15 @@ from strandline.sources.fasta import TILE
 SEED_LEN = 19
 MAX_OCCURRENCES = 500
 _WORD = 31
+_NO_BASE = 4
 _PROBED_ONE_IN = 16
 _BATCHES_PER_COUNT = 400
 
 
-def _cut(pieces: DataFrame, keep: Sequence[str], lengths: Sequence[int]) -> DataFrame:
-    """Seeds that start in the first TILE bases of each normalised `text`, which begins at `start`.
-
-    Text is parsed once per word of 31 bases. The seeds within a word are shifts and masks, so
-    everything stays in generated code.
-    """
-    step = _WORD - max(lengths) + 1
-    last = f"least(length(digits) - {min(lengths)}, {TILE - 1})"
-    words = (
+def _words(pieces: DataFrame, keep: Sequence[str], step: int, min_len: int) -> DataFrame:
+    """Every `step` bases, the next 31 as numbers: `forward`, `backward` on the other strand, and `unclear` bits."""
+    last = f"least(length(digits) - 1 - {min_len}, {TILE - 1})"
+    return (
         pieces.selectExpr(*keep, "start", "translate(text, 'ACGT', '0123') AS digits")
         .selectExpr("*", f"explode(sequence(0, greatest({last}, 0), {step})) AS at")
         .selectExpr(*keep, "start", "at", f"rpad(substr(digits, at + 1, {_WORD}), {_WORD}, 'N') AS word")
@@ -46,24 +43,41 @@ def _cut(pieces: DataFrame, keep: Sequence[str], lengths: Sequence[int]) -> Data
             "~bigint(conv(reverse(replace(word, 'N', '0')), 4, 10)) AS backward",
             "if(contains(word, 'N'), bigint(conv(translate(word, '123N', '0001'), 2, 10)), 0L) AS unclear",
         )
-        .selectExpr("*", f"explode(sequence(0, {step - 1})) AS shift")
     )
-    seed_len = F.lit(lengths[0]) if len(lengths) == 1 else F.explode(F.lit(list(lengths)))
-    rest = f"({_WORD} - seed_len - shift)"
-    mask = "(shiftleft(1L, 2 * seed_len) - 1)"
+
+
+def _cut(pieces: DataFrame, keep: Sequence[str], lengths: Sequence[int], palindromes_twice: bool = False) -> DataFrame:
+    """The seeds at the TILE positions from `start`. The normalised `text` begins one base earlier.
+
+    Text is parsed once per word. The seeds within a word are shifts and masks, so everything stays
+    in generated code.
+    """
+    step = _WORD - max(lengths) - 1
+    rest, mask = f"({_WORD - 1} - seed_len - shift)", "(shiftleft(1L, 2 * seed_len) - 1)"
+
+    def base(from_end: str) -> str:
+        code = f"(shiftright(forward, 2 * ({from_end})) & 3) ^ if(flipped, 3, 0)"
+        return f"if(shiftright(unclear, {from_end}) & 1 = 1, {_NO_BASE}, {code})"
+
+    before, after = base(f"{rest} + seed_len"), base(f"{rest} - 1")
+    flipped = "explode(array_distinct(array(other < own, other <= own)))" if palindromes_twice else "other < own"
     return (
-        words.withColumn("seed_len", seed_len)
+        _words(pieces, keep, step, min(lengths))
+        .selectExpr("*", f"explode(sequence(0, {step - 1})) AS shift")
+        .withColumn("seed_len", F.lit(lengths[0]) if len(lengths) == 1 else F.explode(F.lit(list(lengths))))
         .where(f"at + shift < {TILE} AND shiftright(unclear, {rest}) & (shiftleft(1L, seed_len) - 1) = 0")
         .selectExpr(
             "*",
             f"shiftright(forward, 2 * {rest}) & {mask} AS own",
-            f"shiftright(backward, 2 * shift) & {mask} AS other",
+            f"shiftright(backward, 2 * shift + 2) & {mask} AS other",
         )
+        .selectExpr("*", f"{flipped} AS flipped")
         .selectExpr(
             *keep,
             "start + at + shift AS pos",
             "least(own, other) AS seed",
-            "other < own AS flipped",
+            "flipped",
+            f"int({before} * if(flipped, 1, 8) + {after} * if(flipped, 8, 1)) AS flanks",
             "seed_len",
             "other = own AS palindrome",
         )
@@ -72,28 +86,30 @@ def _cut(pieces: DataFrame, keep: Sequence[str], lengths: Sequence[int]) -> Data
 
 def short_tile_seeds(tiles: DataFrame, lengths: Sequence[int], contig: Sequence[str] = ("contig",)) -> DataFrame:
     """Like `tile_seeds` for several lengths in one pass, with `seed_len` and `palindrome` added."""
-    extended = overlapping_tiles(tiles, contig, max(lengths) - 1)
-    pieces = extended.select(
-        *contig, F.col("tile_start").alias("start"), normalise(F.concat("bases", "after")).alias("text")
-    )
-    return _cut(pieces, contig, lengths)
+    extended = overlapping_tiles(tiles, contig, after=max(lengths), before=1)
+    pieces = {"start": F.col("tile_start"), "text": normalise(F.expr("lpad(before, 1, 'N') || bases || after"))}
+    return _cut(extended.withColumns(pieces), contig, lengths)
 
 
 def tile_seeds(tiles: DataFrame, k: int = SEED_LEN, contig: Sequence[str] = ("contig",)) -> DataFrame:
-    """(contig, pos, seed, flipped) wherever k unambiguous bases start, also across tile borders."""
+    """(contig, pos, seed, flipped, flanks) wherever k unambiguous bases start, also across tile borders."""
     return short_tile_seeds(tiles, [k], contig).drop("seed_len", "palindrome")
 
 
 def read_seeds(reads: DataFrame, keep: Sequence[str], k: int = SEED_LEN) -> DataFrame:
-    """(kept columns, offset, seed, read_flipped) for the normalised `bases` of reads of any length."""
-    with_next = f"transform(parts, (part, i) -> part || left(nvl(get(parts, i + 1), ''), {k - 1}))"
+    """(kept columns, offset, seed, read_flipped, read_flanks) for the normalised `bases` of reads of any length.
+
+    A seed that is its own reverse complement comes twice, so that it matches on both strands.
+    """
+    padded = f"right(nvl(get(parts, i - 1), 'N'), 1) || part || left(nvl(get(parts, i + 1), ''), {k})"
     parts = F.when(F.octet_length("bases") <= TILE, F.array("bases")).otherwise(chunks("bases", TILE))
     pieces = (
         reads.select(*keep, parts.alias("parts"))
-        .selectExpr(*keep, f"posexplode({with_next}) AS (nth, text)")
+        .selectExpr(*keep, f"posexplode(transform(parts, (part, i) -> {padded})) AS (nth, text)")
         .withColumn("start", F.col("nth") * TILE)
     )
-    return _cut(pieces, keep, [k]).selectExpr(*keep, "pos AS offset", "seed", "flipped AS read_flipped")
+    seeds = _cut(pieces, keep, [k], palindromes_twice=k % 2 == 0)
+    return seeds.selectExpr(*keep, "pos AS offset", "seed", "flipped AS read_flipped", "flanks AS read_flanks")
 
 
 def seed_text(seed: str = "seed", k: int = SEED_LEN) -> Column:
@@ -105,14 +121,35 @@ def seed_code(bases: Column) -> Column:
     return F.conv(F.translate(bases, "ACGT", "0123"), 4, 10).cast("long")
 
 
+def both_spellings(seeds: DataFrame, k: int) -> DataFrame:
+    """The column `seed` with each seed and its reverse complement."""
+    turned = seed_code(reverse_complement(seed_text(k=k)))
+    return seeds.select(F.explode(F.array_distinct(F.array("seed", turned))).alias("seed"))
+
+
+def without_seeds(seeds: DataFrame, unwanted: DataFrame, k: int) -> DataFrame:
+    """Take out reference seeds, given in `both_spellings`. Their neighbours lose the flank that faces them."""
+    previous = f"shiftleft(bigint(flanks DIV 8), {2 * k - 2}) | shiftright(seed, 2)"
+    following = f"(shiftleft(seed, 2) & {4**k - 1}L) | (flanks % 4)"
+    left = f"if(_previous IS NULL, flanks DIV 8, {_NO_BASE})"
+    right = f"if(_following IS NULL, flanks % 8, {_NO_BASE})"
+    return (
+        seeds.join(unwanted, "seed", "anti")
+        .join(unwanted.toDF("_previous"), F.expr(f"_previous = ({previous})"), "left")
+        .join(unwanted.toDF("_following"), F.expr(f"_following = ({following})"), "left")
+        .withColumn("flanks", F.expr(f"int({left} * 8 + {right})"))
+        .drop("_previous", "_following")
+    )
+
+
 def likely_frequent(seeds: DataFrame, contig: str, copies: int, scope: Sequence[str] = ()) -> DataFrame:
-    """The reference seeds with roughly `copies` occurrences or more, ready for joining.
+    """The reference seeds with roughly `copies` occurrences or more.
 
     They are estimated from a hashed share of the positions, so the many rare seeds are not shuffled.
     """
-    one_in = min(_PROBED_ONE_IN, copies)
+    one_in = min(_PROBED_ONE_IN, -(-copies // 4))
     counts = seeds.where(f"pmod(xxhash64({contig}, pos), {one_in}) = 0").groupBy(*scope, "seed").count()
-    return lookup_table(counts.where(f"count * {one_in} >= {copies}").drop("count"))
+    return counts.where(f"count * {one_in} >= {copies}").drop("count")
 
 
 def repetitive_seeds(seeds: DataFrame, scope: Sequence[str] = (), limit: int = MAX_OCCURRENCES) -> DataFrame:
@@ -123,11 +160,11 @@ def repetitive_seeds(seeds: DataFrame, scope: Sequence[str] = (), limit: int = M
     """
     key = [*scope, "seed"]
     return (
-        seeds.join(likely_frequent(seeds, "contig_id", limit // 4, scope), key, "semi")
+        seeds.join(lookup_table(likely_frequent(seeds, "contig_id", limit // 4 + 1, scope)), key, "semi")
         .groupBy(*key)
         .agg(F.min(F.struct("contig_id", "pos", "flipped")).alias("first"), F.count("*").alias("occurrences"))
         .where(F.col("occurrences") > limit)
-        .select(*key, "first.*", "occurrences")
+        .selectExpr(*key, "first.*", f"{_NO_BASE * 8 + _NO_BASE} AS flanks", "occurrences")
     )
 
 
@@ -159,6 +196,16 @@ def seed_hits(from_reads: DataFrame, from_reference: DataFrame, k: int, n_read_s
     )
 
 
+def match_ends(hits: DataFrame) -> DataFrame:
+    """Keep a hit only if it `opens` or `closes` a run of consecutive hits along the contig, or both.
+
+    The flanks tell this from the hit alone, so the bulk of the hits never leaves the join.
+    """
+    left, right = (f"read_flanks {side} != flanks {side} OR flanks {side} = {_NO_BASE}" for side in ("DIV 8", "% 8"))
+    marked = hits.selectExpr("*", f"if(flipped, {right}, {left}) AS opens", f"if(flipped, {left}, {right}) AS closes")
+    return marked.where("opens OR closes")
+
+
 def count_distinct_seeds(seeds: DataFrame, group: str, precision: int = 14) -> DataFrame:
     """Per group and over 'all': the number of seeds, and a HyperLogLog estimate of the different ones."""
     sketches = seeds.groupBy(group).agg(

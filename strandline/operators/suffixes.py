@@ -15,7 +15,7 @@ from strandline.functions.bases import reverse_complement
 from strandline.kernels.suffixes import DEPTH, common_length, key_matrix, suffix_keys
 from strandline.operators.reference import normalised_tiles, overlapping_tiles
 from strandline.plans.ordering import earlier, scan_earlier
-from strandline.plans.workspace import lookup_table, materialize, materialize_table, parallelism, shuffled
+from strandline.plans.workspace import lookup_table, materialize, materialize_table, parallelism
 
 SUFFIXES_PER_TASK = 1_000_000
 _TILES_PER_BATCH = 64
@@ -102,13 +102,18 @@ def _rank_by_key(contigs: DataFrame, tiles: DataFrame, per_task: int) -> DataFra
         .select("part", "offset", F.inline("ends"))
         .withColumn("shared_rank", F.when(straddles, F.expr("min(offset + rank)").over(same_key)))
         .groupBy("part", "offset")
-        .agg(F.expr("map_from_entries(collect_list(struct(rank, shared_rank))) AS shared"))
+        .agg(
+            F.min_by("shared_rank", "rank").alias("first_shared"),
+            F.max_by("shared_rank", "rank").alias("last_shared"),
+            F.max("rank").alias("last_rank"),
+        )
     )
+    shared = "CASE rank WHEN 0 THEN first_shared WHEN last_rank THEN last_shared END"
     return local.join(lookup_table(parts), "part").selectExpr(
         *_STRAND,
         "at AS strand_offset",
-        "nvl(shared[rank], offset + rank) AS rank",
-        "tied OR shared[rank] IS NOT NULL AS tied",
+        f"nvl({shared}, offset + rank) AS rank",
+        f"tied OR {shared} IS NOT NULL AS tied",
     )
 
 
@@ -143,7 +148,7 @@ def suffix_ranks(
     """
     ranked = _rank_by_key(contigs, tiles, per_task)
     with_next = f"explode(array(strand_offset, strand_offset + {DEPTH})) AS strand_offset"
-    needed = ranked.join(shuffled(ranked.where("tied").selectExpr(*_STRAND, with_next)), _SUFFIX, "semi")
+    needed = ranked.join(lookup_table(ranked.where("tied").selectExpr(*_STRAND, with_next)), _SUFFIX, "semi")
     known, depth = materialize_table(needed.withColumn("was_tied", F.col("tied")), "ranks"), DEPTH
     while not known.where("tied").isEmpty():
         known, depth = _refine(known, depth, look_ahead), depth * look_ahead

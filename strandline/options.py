@@ -3,7 +3,7 @@
 from dataclasses import dataclass, fields, replace
 
 MIN_SEED_LEN = 8
-MAX_SEED_LEN = 31
+MAX_SEED_LEN = 29
 MAX_BARCODE_LEN = 63
 
 

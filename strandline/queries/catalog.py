@@ -23,7 +23,11 @@ def writes_files(query: Callable[..., DataFrame]) -> bool:
     return "output" in inspect.signature(query).parameters
 
 
-def sql_statements() -> dict[str, str]:
-    """DuckDB statements over views named like the tables, by the name of the query that they restate."""
-    files = (file for file in resources.files(__package__).iterdir() if file.name.endswith(".sql"))
-    return dict(sorted((file.name.removesuffix(".sql"), file.read_text()) for file in files))
+def queries_with_sql() -> list[str]:
+    names = (file.name for file in resources.files(__package__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
+
+
+def sql_statement(query: str) -> str:
+    """The DuckDB statement that restates a query, over views named like the tables."""
+    return resources.files(__package__).joinpath(f"{query}.sql").read_text()

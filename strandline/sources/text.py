@@ -43,8 +43,7 @@ def read_lines(spark: SparkSession, paths: str | list[str], folder_columns: str
         .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
         .select("file", "split", (before - F.col("first")).alias("shift"))
     )
-    # One row per split: no larger than the list of splits that planning already holds in memory.
-    return lines.join(F.broadcast(shifts), ["file", "split"]).select(
+    return lines.join(lookup_table(shifts), ["file", "split"]).select(
         *text.columns[1:],
         "file",
         F.expr("serial + shift").alias("line_no"),

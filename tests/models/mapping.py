@@ -149,6 +149,20 @@ def check_align_interleaved(data, rows):
     _check_merits(data, [[(record.seq, row) for record, row in mates] for mates in fragments])
 
 
+def check_find_candidate_hits(data, rows):
+    reads = {read[:2]: normalise(read.seq) for read in data.seq_reads if data.runs[read.run_id].platform == "short"}
+    assert len({row.hit_id for row in rows}) == len(rows)
+    found = Counter()
+    for row in rows:
+        seq, read = reads[row.frag_id, row.mate], (row.frag_id, row.mate)
+        placed = revcomp(seq) if row.is_rev else seq, data.genome[row.contig], row.ref_start + 1, row.cigar
+        assert rescore(*placed) == (row.score, row.nm) and _read_interval(row) == (row.q_start, row.q_end)
+        assert row.anchors > 0 and 0 <= row.frac_rep <= 1
+        found[read] = max(found[read], row.score - 5 * row.cigar.count("S"))
+    imperfect = [read for read, seq in reads.items() if found[read] < len(seq)]
+    assert_rare([read for read in imperfect if found[read] < best_merit(data, reads[read], True)], len(reads), 0.01)
+
+
 def check_remap_alignments(data, rows):
     reads = {read[:3]: read for read in sam_to_fastq(data) if data.runs[read[0]].platform == "short"}
     assert sorted(row[:5] for row in rows) == sorted((*key, r[3] != "unpaired", r[6]) for key, r in reads.items())

@@ -1,7 +1,8 @@
+import math
 from bisect import bisect_left
 from functools import cache
 
-from tests.models.common import group, normalise, rescore, revcomp
+from tests.models.common import best_local, group, normalise, rescore, revcomp, rounded
 
 
 def _reads(data):
@@ -108,6 +109,17 @@ def chain_seeds(data):
                 yield *key, *strand, min(q), max(q) + 1, min(r), max(r) + 1, len(chain), min(len(q), len(r))
 
 
+def filter_chance_seeds(data):
+    for read in (read for read in data.seq_reads if data.runs[read.run_id].platform in ("noisy", "pore")):
+        seq = normalise(read.seq)
+        for start, end, places in super_maximal(data, seq, 17):
+            for name, at, is_rev in places if len(places) <= 500 else []:
+                query = seq[max(start - 50, 0) : end + 50]
+                target = data.genome[name][max(at - 50, 0) : at + end - start + 50]
+                score = best_local(revcomp(query) if is_rev else query, target, (1, 1, 1))
+                yield *read[:2], start, end, name, is_rev, at, score, score >= rounded(5.5 * math.log(len(seq)))
+
+
 def seeded_diagonals(data, seq, limit=500, k=19):
     """(contig, is_rev, where the forward-turned read would start) for each seed with few enough occurrences."""
     found = set()
