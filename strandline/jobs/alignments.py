@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from strandline.functions import sam
 from strandline.jobs.genes import write_gene_reads
-from strandline.operators import alt
+from strandline.operators import alt, duplicates, validation
 from strandline.operators import records as record_ops
 from strandline.operators.genes import typed_gene_reads
 from strandline.operators.reference import with_alt_flag
+from strandline.operators.repairs import apply_repairs, mate_repairs
 from strandline.plans.ordering import number_rows
 from strandline.plans.workspace import concurrently, materialize
 from strandline.sources import sam as sam_files
@@ -115,7 +116,7 @@ def expand_alternatives(records: DataFrame, output: str, header: DataFrame | Non
 
 def validate(records: DataFrame, contigs: DataFrame, output: str) -> DataFrame:
     """Write the tables `clean`, `quarantine` and `report`. Returns one row per record and `problem`."""
-    checked = materialize(record_ops.with_problems(records, contigs))
+    checked = materialize(validation.with_problems(records, contigs))
     problems = checked.withColumn("problem", F.explode("problems"))
     _write_tables(
         output,
@@ -128,16 +129,16 @@ def validate(records: DataFrame, contigs: DataFrame, output: str) -> DataFrame:
 
 def mark_duplicates(records: DataFrame, runs: DataFrame, output: str) -> DataFrame:
     """Write all `records` with their duplicate flag renewed, and a `report` of the rate per library."""
-    marked = materialize(record_ops.mark_duplicates(records, runs))
+    marked = materialize(duplicates.mark_duplicates(records, runs))
     flagged = marked.withColumn("flag", F.col("new_flag")).select(*records.columns)
-    _write_tables(output, records=flagged, report=record_ops.duplicate_rates(marked, runs))
+    _write_tables(output, records=flagged, report=duplicates.duplicate_rates(marked, runs))
     return marked
 
 
 def repair_mate_fields(records: DataFrame, output: str) -> DataFrame:
     """Write a copy of the table with right mate fields as `records`, and return the repairs."""
-    repairs = materialize(record_ops.mate_repairs(records))
-    _write_tables(output, records=record_ops.apply_repairs(records, repairs))
+    repairs = materialize(mate_repairs(records))
+    _write_tables(output, records=apply_repairs(records, repairs))
     return repairs
 
 

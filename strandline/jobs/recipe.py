@@ -11,9 +11,10 @@ from strandline.functions import sam
 from strandline.jobs.genes import write_gene_reads
 from strandline.jobs.mapping import INPUT_ORDER, IndexSource, arrange_reads, coordinate_order, quarantine
 from strandline.operators import alt
+from strandline.operators.duplicates import mark_duplicates
 from strandline.operators.genes import typed_gene_reads
 from strandline.operators.reads import with_adapter_start
-from strandline.operators.records import TEMPLATE, mark_duplicates, with_contig
+from strandline.operators.records import TEMPLATE, with_contig
 from strandline.options import MappingOptions, SeededOptions
 from strandline.plans.workspace import concurrently, materialize
 from strandline.sources import sam as sam_files

@@ -1,4 +1,4 @@
-"""Ranking, pruning and rating the candidate hits of reads."""
+"""Ranking and rating the candidate hits of reads."""
 
 from collections.abc import Sequence
 
@@ -6,40 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions import bounded, cigar, sam
-from strandline.functions.common import in_order, let
-from strandline.functions.hits import (
-    alternative_text,
-    compete,
-    five_prime,
-    leader_of,
-    leaders,
-    local_quality,
-    local_threshold,
-    seeded_quality,
-    shared,
-    shorter,
-)
-from strandline.options import BoundedOptions, LocalOptions, SeededOptions
-from strandline.plans.intervals import with_islands
+from strandline.functions.common import in_order
+from strandline.functions.hits import alternative_text, compete, leader_of, leaders, seeded_quality
+from strandline.options import BoundedOptions, SeededOptions
 from strandline.plans.workspace import materialize
 
 FRAGMENT = ["run_id", "frag_id"]
 READ = [*FRAGMENT, "mate"]
-REDUNDANT_PERCENT = 95
 
 
 def _interval() -> Column:
     return F.struct("q_start", "q_end")
 
 
-def _best_first(*fields: str) -> Column:
+def best_first(*fields: str) -> Column:
     """A struct that sorts hits by falling score and then by `hit_id`."""
     return F.struct(F.expr("-score AS rank"), "hit_id", "score", "q_start", "q_end", *fields)
 
 
 def with_best_hit(hits: DataFrame, *fields: str) -> DataFrame:
     """Add the read's first hit as the struct `best`, and whether the row `is_rival` of it."""
-    best = hits.groupBy(*READ).agg(F.min(_best_first(*fields)).alias("best"))
+    best = hits.groupBy(*READ).agg(F.min(best_first(*fields)).alias("best"))
     is_rival = (F.col("hit_id") != F.col("best.hit_id")) & compete(_interval(), F.col("best"))
     return hits.join(best, READ).withColumn("is_rival", is_rival)
 
@@ -156,7 +143,7 @@ def mapping_quality(
     The main hit is the best one, unless a hit meets the condition `preferred`. ALT hits only count
     for reads that have no others.
     """
-    hit = _best_first("ref_start", "ref_end", "tandem_score", "frac_rep", *fields).alias("hit")
+    hit = best_first("ref_start", "ref_end", "tandem_score", "frac_rep", *fields).alias("hit")
     main = hits.groupBy(*READ).agg(F.min(F.struct(~F.expr(preferred), "is_alt", hit)).alias("main"))
     is_rival = F.expr("is_alt = main.is_alt AND hit_id != main.hit.hit_id") & compete(_interval(), F.col("main.hit"))
     unrivalled_score = options.seed_len * options.scoring.match
@@ -173,119 +160,6 @@ def mapping_quality(
     )
 
 
-def _redundant(a: Column, b: Column) -> Column:
-    on_read, on_contig = (shared(a, b, axis) / shorter(a, b, axis) > REDUNDANT_PERCENT / 100 for axis in ("q", "ref"))
-    return on_contig & on_read
-
-
-def _sweep_step(state: Column, hit: Column) -> Column:
-    """Let a hit meet the standing ones, latest first, until it falls to a better redundant one."""
-
-    def settle(met: Column) -> Column:
-        winner = F.try_element_at(F.filter(met, lambda other: other.score > hit.score), F.lit(-1))
-        beaten = F.filter(met, lambda other: winner.isNull() | (other > winner)).hit_id
-        losers = F.when(winner.isNull(), beaten).otherwise(F.array_append(beaten, hit.hit_id))
-        contenders = F.concat(state.standing, F.array(hit))
-        standing = let(losers, lambda lost: F.filter(contenders, lambda other: ~F.array_contains(lost, other.hit_id)))
-        falls = F.transform(beaten, lambda other: F.array(other, hit.hit_id))
-        own_fall = F.array(F.array(hit.hit_id, winner.hit_id))
-        return F.struct(standing.alias("standing"), F.concat(state.falls, falls, own_fall).alias("falls"))
-
-    return let(F.filter(state.standing, lambda other: _redundant(other, hit)), settle)
-
-
-def deduplicate(hits: DataFrame) -> DataFrame:
-    """For each hit: whether it is `kept`, or which near-identical hit of the read it was `beaten_by`.
-
-    Redundant hits overlap on the contig, so the sweep runs per island of overlapping hits.
-    """
-    strand = [*READ, "contig", "is_rev"]
-    hit = F.struct(
-        F.expr("if(is_rev, -ref_start, ref_end) AS at"), "hit_id", "score", "q_start", "q_end", "ref_start", "ref_end"
-    )
-    start = F.struct(F.slice("swept", 1, 0).alias("standing"), F.array().cast("array<array<long>>").alias("falls"))
-    islands = (
-        with_islands(hits, strand, ("ref_start", "ref_end"))
-        .groupBy(*strand, "island")
-        .agg(F.sort_array(F.collect_list(hit)).alias("swept"))
-        .withColumn("falls", F.when(F.size("swept") > 1, F.aggregate("swept", start, _sweep_step).falls))
-    )
-    swept = islands.select(*strand, "falls", F.inline("swept")).withColumn(
-        "beaten_by", F.expr("array_max(transform(falls, fall -> if(fall[0] = hit_id, fall[1], NULL)))")
-    )
-    alike = Window.partitionBy(*strand, "score", "q_start", five_prime())
-    first_standing = F.min(F.expr("if(beaten_by IS NULL, hit_id, NULL)")).over(alike)
-    settled = swept.withColumn("beaten_by", F.coalesce("beaten_by", F.nullif(first_standing, "hit_id")))
-    return settled.selectExpr("hit_id", "beaten_by IS NULL AS kept", "beaten_by")
-
-
-def prune_shadowed(hits: DataFrame, options: SeededOptions = SeededOptions()) -> DataFrame:
-    """Each hit's `status`: 'accepted', 'dropped' under a much stronger hit, or kept as that one's 'rival'.
-
-    Hits with the same read interval and score share their fate, except that only the first can be a
-    rival and only the last can have one. So only these two take part in the walk over a read.
-    """
-
-    def clash(stronger: Column, hit: Column) -> Column:
-        within_reach = shorter(stronger, hit, "q") < options.max_chain_gap
-        return compete(stronger, hit) & within_reach & (hit.is_alt | ~stronger.is_alt)
-
-    def shadows(stronger: Column, hit: Column) -> Column:
-        is_weak = hit.score < stronger.score * options.chain_drop_ratio
-        return is_weak & (stronger.score - hit.score >= 2 * options.seed_len) & clash(stronger, hit)
-
-    def judge(hit: Column) -> Column:
-        shadow = F.get(F.filter("accepted", lambda stronger: shadows(stronger, hit)), 0)
-        return F.struct(hit.alias("hit"), shadow.alias("shadow"))
-
-    def first_to_clash(stronger: Column) -> Column:
-        def meets_it(judged: Column) -> Column:
-            gets_that_far = (judged.hit > stronger) & (judged.shadow.isNull() | (judged.shadow >= stronger))
-            return gets_that_far & clash(stronger, judged.hit)
-
-        return F.get(F.filter("judged", meets_it), 0).hit.hit_id
-
-    alike = [*READ, "is_alt", "score", "q_start", "q_end"]
-    verdicts = (
-        hits.groupBy(*alike)
-        .agg(F.array_distinct(F.array(F.min("hit_id"), F.max("hit_id"))).alias("outer_ids"))
-        .withColumn("hit_id", F.explode("outer_ids"))
-        .withColumn("is_first", F.expr("hit_id = outer_ids[0]"))
-        .groupBy(*READ)
-        .agg(F.sort_array(F.collect_list(_best_first("is_alt", "is_first"))).alias("ranked"))
-        .withColumn("accepted", leaders(F.col("ranked"), shadows))
-        .withColumn("judged", F.transform("ranked", judge))
-        .withColumn("rivals", F.when(F.size("accepted") < F.size("ranked"), F.transform("accepted", first_to_clash)))
-        .select(*READ, "rivals", F.inline_outer("judged"))
-        .where("hit.is_first")
-        .selectExpr(*READ, "hit.*", "shadow.hit_id AS shadowed_by", "array_contains(rivals, hit.hit_id) AS is_rival")
-        .withColumnRenamed("hit_id", "first_id")
-    )
-    status = "if(shadowed_by IS NULL, 'accepted', if(is_rival AND hit_id = first_id, 'rival', 'dropped'))"
-    return hits.join(verdicts, alike).selectExpr("hit_id", f"{status} AS status", "shadowed_by")
-
-
-def pieces_conflict(a: Column, b: Column) -> Column:
-    """Competing hits conflict, unless they continue each other at one place of the contig."""
-    same_place = (a.contig == b.contig) & (shared(a, b, "ref") > 0)
-    return compete(a, b) & ~(same_place & (shared(a, b, "q") < shorter(a, b, "q")))
-
-
-def chimeric_pieces(hits: DataFrame, options: LocalOptions = LocalOptions()) -> DataFrame:
-    """The local hits of long reads that survive all better ones, with `sub_score` and `mapq`."""
-    hit = _best_first("contig", "ref_start", "ref_end", "anchors", "read_len")
-    piece = F.col("piece")
-    beaten = F.filter("ranked", lambda other: (other > piece) & pieces_conflict(piece, other))
-    return (
-        hits.where(F.col("score") >= local_threshold(options))
-        .groupBy(*READ)
-        .agg(F.sort_array(F.collect_list(hit)).alias("ranked"))
-        .select("ranked", F.explode(leaders(F.col("ranked"), pieces_conflict)).alias("piece"))
-        .select("piece.*", F.zeroifnull(F.array_max(beaten.score)).alias("sub_score"))
-        .select("hit_id", "sub_score", local_quality(options).alias("mapq"))
-    )
-
-
 def end_to_end(hits: DataFrame, options: BoundedOptions) -> DataFrame:
     """The hits without clips and with at most one gap, with their `penalty`."""
     whole = hits.where(~F.col("cigar").rlike("[SH]") & (cigar.count_gaps("cigar") <= 1))

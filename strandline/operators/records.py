@@ -1,4 +1,4 @@
-"""Checking, repairing, summarising and reshaping tables of SAM records.
+"""Views of a table of SAM records: mapped records, lead records, pairs, reads and alternative hits.
 
 A template is (run_id, qname) and a read that plus its mate number. A read's lead record is its
 primary record of lowest `rec_id`, so records written again by retries count once.
@@ -7,16 +7,11 @@ primary record of lowest `rec_id`, so records written again by retries count onc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions import cigar, sam
+from strandline.functions import sam
 from strandline.functions.bases import normalise, on_strand
 from strandline.functions.hits import five_prime
 from strandline.functions.quality import qual_on_strand, usable_qual
-from strandline.operators.reference import with_alt_flag
 from strandline.plans.ordering import first_rows
-from strandline.plans.workspace import materialize
-from strandline.sources.sam import header_field
-from strandline.sources.tables import with_run
-from strandline.sources.text import without_carriage_return
 
 TEMPLATE = ["run_id", "qname"]
 READ = [*TEMPLATE, "mate"]
@@ -76,199 +71,6 @@ def name_order() -> list[Column]:
     return [F.col("qname"), sam.mate_number(), ~sam.is_primary(), F.col("rec_id")]
 
 
-def summarise(records: DataFrame, placements: DataFrame) -> DataFrame:
-    """Mapping rates, split reads, clipping, gaps and edit rate per run."""
-    every = records.groupBy("run_id").agg(
-        F.count("*").alias("n_records"),
-        F.count_if(sam.has_flag(sam.SECONDARY)).alias("n_secondary"),
-        F.count_if(sam.has_flag(sam.SUPPLEMENTARY)).alias("n_supplementary"),
-    )
-    mapped = F.col("mapped")
-    nm = F.when(mapped, sam.int_tag("NM", "long"))
-    counts = {
-        "n_reads": F.count("*"),
-        "n_mapped": F.count_if(mapped),
-        "n_confident": F.count_if(mapped & (F.col("mapq") >= CONFIDENT_QUALITY)),
-        "n_on_alt": F.count_if(mapped & F.col("is_alt")),
-    }
-    for name, ops in {"aligned": "M", "inserted": "I", "deleted": "D", "clipped": "SH"}.items():
-        counts[f"{name}_bases"] = F.sum(F.when(mapped, cigar.total("cigar", ops)))
-    counts["n_gaps"] = F.sum(F.when(mapped, cigar.count_gaps("cigar")))
-    edit_rate = F.try_divide(F.sum("nm"), F.sum(F.when(F.col("nm").isNotNull(), cigar.total("cigar", "MID"))))
-    leads = (
-        with_alt_flag(lead_records(records), placements, "rname")
-        .withColumn("mapped", sam.is_mapped())
-        .withColumn("nm", nm)
-        .groupBy("run_id")
-        .agg(*[value.alias(name) for name, value in counts.items()], edit_rate.alias("edit_rate"))
-    )
-    return every.join(leads, "run_id", "left").fillna(0, list(counts))
-
-
-def with_problems(records: DataFrame, contigs: DataFrame) -> DataFrame:
-    """Add `problems`: the names of the format rules that each record breaks."""
-    leads = [F.min(F.when(F.col("mate") == mate, F.col("rec_id"))) for mate in range(3)]
-    templates = with_mate(records).where(sam.is_primary()).groupBy(*TEMPLATE).agg(F.array(*leads).alias("leads"))
-    mapped = F.col("mapped")
-    rules = {
-        "bad_placement": ~sam.has_flag(sam.UNMAPPED) & ~mapped,
-        "unknown_contig": F.expr("rname != '*' AND contig_len IS NULL"),
-        "past_end": mapped & (F.col("pos") - 1 > F.col("contig_len") - cigar.span("cigar")),
-        "seq_length": mapped & (F.col("seq") != "*") & ~sam.seq_fits_cigar(),
-        "qual_length": F.expr("qual != '*' AND length(qual) != length(seq)"),
-        "extra_primary": sam.is_primary() & F.expr("leads[mate] != rec_id"),
-        "no_primary": F.expr("leads[mate] IS NULL"),
-        "missing_mate": F.expr("mate > 0 AND leads[mate] = rec_id AND get(leads, 3 - mate) IS NULL"),
-    }
-    problems = F.array_compact(F.array(*[F.when(broken, name) for name, broken in rules.items()]))
-    return (
-        with_contig(with_mate(records), contigs, "contig_len")
-        .join(templates, TEMPLATE, "left")
-        .withColumn("mapped", sam.is_mapped())
-        .select(*records.columns, problems.alias("problems"))
-    )
-
-
-def _signatures(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per template with a mapped lead record: its `first_id`, and its library and ends as `signature`."""
-    outward = F.when(F.col("is_rev"), cigar.right_clip("cigar")).otherwise(-cigar.left_clip("cigar"))
-    end = F.when(sam.is_mapped(), F.struct("rname", "is_rev", (five_prime() + outward).alias("at")))
-    leads = ", ".join(f"min(if(mate = {mate}, primary, NULL)).end" for mate in range(3))
-    templates = (
-        with_mate(records)
-        .withColumns(sam.placement())
-        .withColumn("primary", F.when(sam.is_primary(), F.struct("rec_id", end.alias("end"))))
-        .groupBy(*TEMPLATE)
-        .agg(F.min("rec_id").alias("first_id"), F.expr(f"sort_array(array_compact(array({leads}))) AS ends"))
-        .where("size(ends) > 0")
-    )
-    signature = "struct(library_name, if(library_name IS NULL, run_id, NULL) AS own_library, ends) AS signature"
-    return with_run(templates, runs, "library_name").selectExpr(*TEMPLATE, "first_id", signature)
-
-
-def mark_duplicates(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add `is_duplicate`, `new_flag` and `group_size`.
-
-    Templates of a library are copies if their mapped lead records have the same unclipped 5' ends.
-    The one with the lowest `rec_id` is the original. Each signature is reduced to one row before it
-    is joined back, so a heavily amplified molecule is no burden.
-    """
-    signed = materialize(_signatures(records, runs))
-    groups = signed.groupBy("signature").agg(F.min("first_id").alias("original"), F.count("*").alias("group_size"))
-    verdicts = signed.join(groups, "signature").withColumn("is_duplicate", F.expr("first_id != original"))
-    return (
-        records.join(verdicts.select(*TEMPLATE, "is_duplicate", "group_size"), TEMPLATE, "left")
-        .fillna(False, "is_duplicate")
-        .withColumn("new_flag", F.col("flag").bitwiseAND(~sam.DUPLICATE) + sam.flag_if("is_duplicate", sam.DUPLICATE))
-    )
-
-
-def duplicate_rates(marked: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per library: the share of mapped templates that are duplicates."""
-    templates = marked.where("group_size IS NOT NULL").select(*TEMPLATE, "is_duplicate").distinct()
-    return (
-        with_run(templates, runs, "library_name")
-        .groupBy("library_name", F.expr("if(library_name IS NULL, run_id, NULL) AS run_id"))
-        .agg(F.count("*").alias("n_templates"), F.count_if("is_duplicate").alias("n_duplicates"))
-        .withColumn("duplicate_rate", F.expr("n_duplicates / n_templates"))
-    )
-
-
-MATE_FIELDS = ["flag", "rname", "pos", "rnext", "pnext", "tlen"]
-
-
-def mate_fields() -> dict[str, Column]:
-    """The SAM fields that follow from a record `own` and its mate `other`.
-
-    An unmapped record borrows its mate's coordinates, so that sorting keeps the two together.
-    """
-
-    def borrowed(field: str, side: str, fallback: str, nothing: str) -> str:
-        return f"if({side}.mapped, {side}.{field}, if({fallback}.mapped, {fallback}.{field}, {nothing}))"
-
-    rname, mate_rname = borrowed("contig", "own", "other", "'*'"), borrowed("contig", "other", "own", "'*'")
-    flag = f"""(own.flag & {~(sam.UNMAPPED | sam.MATE_UNMAPPED | sam.MATE_REVERSE)}) | {sam.PAIRED}
-               | if(own.mapped, 0, {sam.UNMAPPED}) | if(other.mapped, 0, {sam.MATE_UNMAPPED})
-               | if(other.is_rev, {sam.MATE_REVERSE}, 0)"""
-    together = F.expr("own.mapped AND other.mapped AND own.contig = other.contig")
-    return {
-        "flag": F.expr(flag),
-        "rname": F.expr(rname),
-        "pos": F.expr(borrowed("ref_start", "own", "other", "-1L")) + 1,
-        "rnext": F.expr(f"if({mate_rname} = {rname} AND {rname} != '*', '=', {mate_rname})"),
-        "pnext": F.expr(borrowed("ref_start", "other", "own", "-1L")) + 1,
-        "tlen": F.when(together, sam.template_length(F.col("own.five_prime"), F.col("other.five_prime"))).otherwise(0),
-    }
-
-
-def mate_repairs(records: DataFrame) -> DataFrame:
-    """The paired lead records whose mate fields are wrong, with the right values and `mate_cigar`."""
-    sides = both_ways(lead_pairs(records, "cigar", *MATE_FIELDS)).withColumns(mate_fields())
-    differs = " OR ".join(f"{name} != own.{name}" for name in MATE_FIELDS)
-    return sides.where(differs).selectExpr(
-        "own.rec_id", *MATE_FIELDS, "if(other.mapped, other.cigar, NULL) AS mate_cigar"
-    )
-
-
-def apply_repairs(records: DataFrame, repairs: DataFrame) -> DataFrame:
-    fixes = repairs.select("rec_id", F.struct(*MATE_FIELDS).alias("fix"))
-    repaired = {name: F.coalesce(f"fix.{name}", name) for name in MATE_FIELDS}
-    return records.join(fixes, "rec_id", "left").withColumns(repaired).drop("fix")
-
-
-def split_read_tags(records: DataFrame) -> DataFrame:
-    """For each distinct piece of a split read: `n_pieces`, and `sa` listing the other pieces."""
-    parts = mapped_records(records).where(~sam.has_flag(sam.SECONDARY))
-    piece = F.struct(
-        sam.has_flag(sam.SUPPLEMENTARY).alias("later"),
-        "rec_id",
-        sam.split_piece_text(F.zeroifnull(sam.int_tag("NM", "long"))).alias("text"),
-    )
-    distinct = first_rows(parts, [*READ, "rname", "pos", "is_rev", "cigar"], ["rec_id"])
-    reads = distinct.groupBy(*READ).agg(F.sort_array(F.collect_list(piece)).alias("pieces")).where("size(pieces) > 1")
-    return reads.selectExpr("pieces", "explode(pieces.rec_id) AS rec_id").selectExpr(
-        "rec_id", "size(pieces) AS n_pieces", "array_join(filter(pieces, p -> p.rec_id != rec_id).text, '') AS sa"
-    )
-
-
-def normalise_clipping(records: DataFrame, contigs: DataFrame, placements: DataFrame) -> DataFrame:
-    """The records that change when clipped at their contig's end and, if supplementary, hard-clipped."""
-    usable = mapped_records(records).where(sam.seq_fits_cigar()).join(contigs.select("contig", "contig_len"), "contig")
-    hard = sam.has_flag(sam.SUPPLEMENTARY) & ~F.col("is_alt")
-    affected = (
-        with_alt_flag(usable, placements)
-        .withColumns({"hard": hard, "room": F.expr("contig_len - ref_start")})
-        .withColumn("overhang", F.expr("greatest(ref_end - contig_len, 0)"))
-        .where("overhang > 0 OR (hard AND contains(cigar, 'S'))")
-        .withColumn("steps", cigar.steps("cigar"))
-        .withColumn("last", F.expr("try_element_at(filter(steps, step -> step.op = 'M' AND step.ref < room), -1)"))
-        .where("last IS NOT NULL")
-    )
-    kept = "least(last.size, room - last.ref)"
-    before_last = "filter(steps, step -> step.op IN ('M', 'I', 'D') AND step.query + step.ref < last.query + last.ref)"
-    cut_core = F.expr(f"array_join(transform({before_last}, step -> step.size || step.op), '') || {kept} || 'M'")
-    is_cut, is_hard = F.col("overhang") > 0, F.col("hard")
-    left_hard, right_hard = cigar.left_clip("cigar", "H"), cigar.right_clip("cigar", "H")
-    cut_tail = F.expr(f"length(seq) - last.query - {kept}") + left_hard
-    clipped = affected.withColumns(
-        {
-            "core": F.when(is_cut, cut_core).otherwise(cigar.without_clips("cigar")),
-            "lead": cigar.left_clip("cigar", "S"),
-            "tail": F.when(is_cut, cut_tail).otherwise(cigar.right_clip("cigar", "S")),
-        }
-    )
-    hard_cigar = cigar.with_clips(left_hard + F.col("lead"), "core", right_hard + F.col("tail"), "H")
-    soft_cigar = cigar.with_clips(left_hard, cigar.with_clips("lead", "core", "tail"), right_hard, "H")
-    inner = "int(lead) + 1, int(length(seq) - lead - tail)"
-    return clipped.select(
-        "rec_id",
-        F.when(is_hard, hard_cigar).otherwise(soft_cigar).alias("new_cigar"),
-        F.expr(f"if(hard, substr(seq, {inner}), seq) AS new_seq"),
-        F.expr(f"if(hard AND length(qual) = length(seq), substr(qual, {inner}), qual) AS new_qual"),
-        "overhang",
-    )
-
-
 def is_recoverable() -> Column:
     """Whether a record still holds its whole read."""
     return F.expr("seq != '*' AND NOT contains(cigar, 'H')")
@@ -317,27 +119,3 @@ def expand_alternatives(records: DataFrame) -> DataFrame:
     }
     changed = {name: F.when(added, value).otherwise(F.col(name)) for name, value in changes.items()}
     return with_hits(records).withColumns(hit_fields() | changed | {"nm": F.col("hit.nm")}).drop("hit")
-
-
-def check_headers(lines: DataFrame, shard: list[str], contigs: DataFrame) -> DataFrame:
-    """Per shard and contig that it declares or uses: both lengths, the records on it and a `status`."""
-    split = lines.withColumn("fields", F.split(without_carriage_return("line"), "\t"))
-    declares = F.expr("fields[0] = '@SQ'")
-    used = F.expr("if(NOT startswith(line, '@') AND size(fields) >= 11, nullif(get(fields, 2), '*'), NULL)")
-    length = F.regexp_extract(header_field("LN"), r"^[0-9]{1,18}\z", 0).try_cast("long")
-    mentions = split.select(
-        *shard,
-        F.when(declares, header_field("SN")).otherwise(used).alias("contig"),
-        F.when(declares, F.struct("line_no", length.alias("length"))).alias("declaration"),
-    )
-    status = """CASE WHEN declaration IS NULL THEN 'undeclared' WHEN contig_len IS NULL THEN 'unknown'
-                     WHEN declaration.length <=> contig_len THEN 'ok' ELSE 'length_differs' END AS status"""
-    return (
-        mentions.where("contig IS NOT NULL")
-        .groupBy(*shard, "contig")
-        .agg(F.min("declaration").alias("declaration"), F.expr("count_if(declaration IS NULL) AS n_records"))
-        .join(contigs, "contig", "left")
-        .selectExpr(
-            *shard, "contig", "declaration.length AS declared_len", "contig_len AS reference_len", "n_records", status
-        )
-    )

@@ -1,23 +1,19 @@
-"""Seeds: the k-mers of reads and reference as 64-bit numbers, and sketches over them.
+"""Seeds: the k-mers of reads and reference as 64-bit numbers, and the join between them.
 
 A seed is the lesser of a k-mer and its reverse complement, two bits per base; `flipped` says that
 it is the reverse complement. Equal seeds with unequal `flipped` match on opposite strands.
 `flanks` holds the base before and the base after the seed, read along the seed, as two octal digits.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import islice
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions.bases import chunks, normalise, reverse_complement
 from strandline.operators.reference import overlapping_tiles
 from strandline.plans.ordering import first_rows
-from strandline.plans.workspace import broadcast_if_few, lookup_table, materialize, shuffled
+from strandline.plans.workspace import broadcast_if_few, lookup_table, shuffled
 from strandline.sources.fasta import TILE
 
 SEED_LEN = 19
@@ -25,7 +21,6 @@ MAX_OCCURRENCES = 500
 _WORD = 31
 _NO_BASE = 4
 _PROBED_ONE_IN = 16
-_BATCHES_PER_COUNT = 400
 
 
 def _words(pieces: DataFrame, keep: Sequence[str], step: int, min_len: int) -> DataFrame:
@@ -204,39 +199,3 @@ def match_ends(hits: DataFrame) -> DataFrame:
     left, right = (f"read_flanks {side} != flanks {side} OR flanks {side} = {_NO_BASE}" for side in ("DIV 8", "% 8"))
     marked = hits.selectExpr("*", f"if(flipped, {right}, {left}) AS opens", f"if(flipped, {left}, {right}) AS closes")
     return marked.where("opens OR closes")
-
-
-def count_distinct_seeds(seeds: DataFrame, group: str, precision: int = 14) -> DataFrame:
-    """Per group and over 'all': the number of seeds, and a HyperLogLog estimate of the different ones."""
-    sketches = seeds.groupBy(group).agg(
-        F.count("*").alias("n_seeds"), F.hll_sketch_agg("seed", precision).alias("sketch")
-    )
-    groups = materialize(sketches.select(F.col(group).cast("string").alias("scope"), "n_seeds", "sketch"))
-    overall = groups.agg(F.lit("all"), F.zeroifnull(F.sum("n_seeds")), F.hll_union_agg("sketch"))
-    return groups.union(overall).select("scope", "n_seeds", F.hll_sketch_estimate("sketch").alias("distinct_seeds"))
-
-
-def _locally_frequent(batches: Iterator[pa.RecordBatch], one_in: int) -> Iterator[pa.RecordBatch]:
-    """Per stretch of input: the seeds above a share of 1 / `one_in`, and its size under a null seed."""
-    while stretch := [batch["seed"].to_numpy() for batch in islice(batches, _BATCHES_PER_COUNT)]:
-        seed, count = np.unique(np.concatenate(stretch), return_counts=True)
-        kept = count * one_in > count.sum()
-        yield pa.record_batch({"seed": seed[kept], "count": count[kept]})
-        yield pa.record_batch({"seed": pa.nulls(1, pa.int64()), "count": [count.sum()]})
-
-
-def frequent_seeds(seeds: DataFrame, one_in: int = 20_000, min_count: int = 20) -> DataFrame:
-    """(seed, est_count, n_total) for all seeds that reach T = max(min_count, n_total / one_in).
-
-    This is lossy counting: each task forgets what is rare in its own input, so the long tail is
-    never shuffled. A count falls short by at most T / 2, and nothing below T / 2 is reported.
-    """
-    local = seeds.select("seed").mapInArrow(partial(_locally_frequent, one_in=2 * one_in), "seed long, count long")
-    summed = local.groupBy("seed").agg(F.sum("count").alias("est_count"))
-    counts = materialize(summed.where(f"seed IS NULL OR 2 * est_count >= {min_count}"))
-    total = counts.where("seed IS NULL").agg(F.sum("est_count")).scalar()
-    return (
-        counts.where("seed IS NOT NULL")
-        .withColumn("n_total", total)
-        .where(f"est_count >= greatest({min_count}, n_total / {one_in}) - n_total / {2 * one_in}")
-    )

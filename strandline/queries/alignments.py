@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions import sam
-from strandline.jobs import alignments as jobs
 from strandline.jobs import learning
-from strandline.operators import alt, inserts, realign, records
+from strandline.jobs import alignments as jobs
+from strandline.operators import alt, inserts, realign, records, repairs, validation
 from strandline.plans.workspace import new_folder
 from strandline.sources.tables import table, tables
 from strandline.sources.text import through_files
@@ -37,7 +37,8 @@ def merge_sam_shards(spark: SparkSession, data_dir: str, output: str | None = No
 
 def sam_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each shard's header and records agree with the reference dictionary."""
-    return records.check_headers(table(spark, data_dir, "sam_lines"), jobs.SHARD, table(spark, data_dir, "ref_contigs"))
+    lines, contigs = tables(spark, data_dir, "sam_lines", "ref_contigs")
+    return validation.check_headers(lines, jobs.SHARD, contigs)
 
 
 def sam_header_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,7 +81,7 @@ def validate_alignments(spark: SparkSession, data_dir: str, output: str | None =
 
 def mapping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapping rates, split reads, clipping, gaps and edit rate per run."""
-    return records.summarise(*_with_placements(spark, data_dir))
+    return validation.summarise(*_with_placements(spark, data_dir))
 
 
 def mark_duplicates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,12 +98,12 @@ def repair_mate_fields(spark: SparkSession, data_dir: str, output: str | None =
 
 def split_read_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """SA tags that link the pieces of split reads."""
-    return records.split_read_tags(table(spark, data_dir, "alignments"))
+    return repairs.split_read_tags(table(spark, data_dir, "alignments"))
 
 
 def normalise_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clip records at their contig's end, and hard-clip supplementary ones."""
-    return records.normalise_clipping(*tables(spark, data_dir, "alignments", "ref_contigs", "alt_placements"))
+    return repairs.normalise_clipping(*tables(spark, data_dir, "alignments", "ref_contigs", "alt_placements"))
 
 
 def classify_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

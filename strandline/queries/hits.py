@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.jobs import learning
-from strandline.operators import hits, inserts, multimapping, pairing
+from strandline.operators import hits, inserts, multimapping, pairing, pruning
 from strandline.operators.reference import check_boundaries, with_alt_flag
 from strandline.options import MappingOptions
 from strandline.plans.workspace import lookup_table, new_folder
@@ -34,12 +34,12 @@ def check_hit_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hits merely repeat another hit of their read."""
-    return hits.deduplicate(table(spark, data_dir, "candidate_hits"))
+    return pruning.deduplicate(table(spark, data_dir, "candidate_hits"))
 
 
 def prune_shadowed_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weak hits lie under much stronger ones, and which of these stay as rivals."""
-    return hits.prune_shadowed(_flagged_hits(spark, data_dir))
+    return pruning.prune_shadowed(_flagged_hits(spark, data_dir))
 
 
 def mark_primary_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def legacy_hit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_hit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated pieces of each long read."""
-    return hits.chimeric_pieces(_hits_of(spark, data_dir, "long"))
+    return pruning.chimeric_pieces(_hits_of(spark, data_dir, "long"))
 
 
 def insert_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:

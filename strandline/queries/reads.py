@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strandline.functions.bases import normalise
 from strandline.jobs import reads as jobs
-from strandline.operators import batching, merging, reads, seeds
+from strandline.operators import batching, merging, reads, seeds, sketches
 from strandline.plans.workspace import at_least_parallel, new_folder
 from strandline.sources.fastq import FILE, RECORD, frame_records
 from strandline.sources.tables import table, tables
@@ -106,9 +106,9 @@ def pair_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different seeds in each run and overall, as a measure of library complexity."""
-    return seeds.count_distinct_seeds(_read_seeds(spark, data_dir), "run_id")
+    return sketches.count_distinct_seeds(_read_seeds(spark, data_dir), "run_id")
 
 
 def approx_frequent_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over-represented seeds in the reads, such as adapters and satellites."""
-    return seeds.frequent_seeds(_read_seeds(spark, data_dir)).withColumn("seed", seeds.seed_text())
+    return sketches.frequent_seeds(_read_seeds(spark, data_dir)).withColumn("seed", seeds.seed_text())

@@ -103,7 +103,8 @@ def write_parts(
     """
     ranged = rows.repartitionByRange(parallelism(rows.sparkSession), *folders, *order)
     ordered = ranged.sortWithinPartitions(*folders, *order)
-    ordered.select(*folders, column(text).alias("value")).write.partitionBy(*folders).mode("overwrite").text(path)
+    writer = ordered.select(*folders, column(text).alias("value")).write.partitionBy(*folders)
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").text(path)
 
 
 def write_files(

@@ -2,12 +2,13 @@
 
 from pyspark.sql import functions as F
 
-from strandline.operators import assembly, genotyping, learning, merging, pairing
+from strandline.jobs.alignments import export_reads
+from strandline.operators import assembly, batching, genotyping, learning, merging, pairing
 from strandline.operators.inserts import stated_model
 from strandline.operators.reference import with_alt_flag
 from strandline.sources.tables import SCHEMAS
 from tests.helpers import collect
-from tests.models.common import revcomp
+from tests.models.common import group, revcomp
 from tests.sample_data import Sample
 
 
@@ -71,3 +72,15 @@ def test_labels_never_reach_the_features(load):
     flipped = hits.withColumn("is_origin", ~F.col("is_origin"))
     usual, changed = (sorted(collect(learning.hit_features(rows).drop("label"))) for rows in (hits, flipped))
     assert usual == changed
+
+
+def test_distributed_reads_keep_mates_together_and_in_order(load, sample):
+    placed = batching.distribute(load("seq_reads"), ["frag_id"], partitions=3, sort=True)
+    partitions = group(collect(placed.select(F.spark_partition_id(), "frag_id", "mate")), lambda row: row[0]).values()
+    assert len(partitions) == 3 and all(rows == sorted(rows) for rows in partitions)
+    assert sum(len({row.frag_id for row in rows}) for rows in partitions) == len({r.frag_id for r in sample.seq_reads})
+
+
+def test_reads_are_recovered_by_mate_number(load, tmp_path):
+    reads = collect(export_reads(load("alignments"), str(tmp_path), mates=[2]))
+    assert {(read.mate, read.bucket) for read in reads} == {(2, "unpaired")}

@@ -6,7 +6,8 @@ from urllib.parse import unquote
 import pytest
 
 from strandline.align.index import Index
-from strandline.operators.records import mate_repairs, with_problems
+from strandline.operators.repairs import mate_repairs
+from strandline.operators.validation import with_problems
 from strandline.sources.sam import read_sam
 from tests.helpers import data_files, json_in, lines_in, reads_in, sam_in, table_in
 from tests.models import alignments as models
