@@ -116,6 +116,7 @@ def _add_mapping_arguments(command: argparse.ArgumentParser) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strandline", description="Map DNA reads and process alignments on Spark.")
     parser.add_argument("--master", help="such as local[8]; leave out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run, with_inputs: bool = True) -> argparse.ArgumentParser:
@@ -169,6 +170,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:
-        arguments.run(create_session(arguments.master), arguments)
+        settings = dict(setting.split("=", 1) for setting in arguments.conf)
+        arguments.run(create_session(arguments.master, settings), arguments)
     except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))

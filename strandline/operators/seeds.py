@@ -54,6 +54,7 @@ def _cut(pieces: DataFrame, keep: Sequence[str], lengths: Sequence[int], palindr
         code = f"(shiftright(forward, 2 * ({from_end})) & 3) ^ if(flipped, 3, 0)"
         return f"if(shiftright(unclear, {from_end}) & 1 = 1, {_NO_BASE}, {code})"
 
+    # `rest` bases of the word follow the seed. A flipped seed has its flanks complemented and swapped.
     before, after = base(f"{rest} + seed_len"), base(f"{rest} - 1")
     flipped = "explode(array_distinct(array(other < own, other <= own)))" if palindromes_twice else "other < own"
     return (
@@ -75,12 +76,13 @@ def _cut(pieces: DataFrame, keep: Sequence[str], lengths: Sequence[int], palindr
             f"int({before} * if(flipped, 1, 8) + {after} * if(flipped, 8, 1)) AS flanks",
             "seed_len",
             "other = own AS palindrome",
+            "start + at AS word_start",
         )
     )
 
 
-def short_tile_seeds(tiles: DataFrame, lengths: Sequence[int], contig: Sequence[str] = ("contig",)) -> DataFrame:
-    """Like `tile_seeds` for several lengths in one pass, with `seed_len` and `palindrome` added."""
+def detailed_tile_seeds(tiles: DataFrame, lengths: Sequence[int], contig: Sequence[str] = ("contig",)) -> DataFrame:
+    """Like `tile_seeds` for several lengths in one pass, with `seed_len`, `palindrome` and `word_start`."""
     extended = overlapping_tiles(tiles, contig, after=max(lengths), before=1)
     pieces = {"start": F.col("tile_start"), "text": normalise(F.expr("lpad(before, 1, 'N') || bases || after"))}
     return _cut(extended.withColumns(pieces), contig, lengths)
@@ -88,7 +90,7 @@ def short_tile_seeds(tiles: DataFrame, lengths: Sequence[int], contig: Sequence[
 
 def tile_seeds(tiles: DataFrame, k: int = SEED_LEN, contig: Sequence[str] = ("contig",)) -> DataFrame:
     """(contig, pos, seed, flipped, flanks) wherever k unambiguous bases start, also across tile borders."""
-    return short_tile_seeds(tiles, [k], contig).drop("seed_len", "palindrome")
+    return detailed_tile_seeds(tiles, [k], contig).drop("seed_len", "palindrome", "word_start")
 
 
 def read_seeds(reads: DataFrame, keep: Sequence[str], k: int = SEED_LEN) -> DataFrame:
@@ -137,13 +139,13 @@ def without_seeds(seeds: DataFrame, unwanted: DataFrame, k: int) -> DataFrame:
     )
 
 
-def likely_frequent(seeds: DataFrame, contig: str, copies: int, scope: Sequence[str] = ()) -> DataFrame:
+def likely_frequent(seeds: DataFrame, place: Sequence[str], copies: int, scope: Sequence[str] = ()) -> DataFrame:
     """The reference seeds with roughly `copies` occurrences or more.
 
-    They are estimated from a hashed share of the positions, so the many rare seeds are not shuffled.
+    They are estimated from a share of the rows, picked by a hash of `place`, so the many rare seeds are not shuffled.
     """
     one_in = min(_PROBED_ONE_IN, -(-copies // 4))
-    counts = seeds.where(f"pmod(xxhash64({contig}, pos), {one_in}) = 0").groupBy(*scope, "seed").count()
+    counts = seeds.where(F.pmod(F.xxhash64(*place), F.lit(one_in)) == 0).groupBy(*scope, "seed").count()
     return counts.where(f"count * {one_in} >= {copies}").drop("count")
 
 
@@ -154,8 +156,9 @@ def repetitive_seeds(seeds: DataFrame, scope: Sequence[str] = (), limit: int = M
     merely be searched at all its positions.
     """
     key = [*scope, "seed"]
+    suspects = likely_frequent(seeds, ["contig_id", "pos"], limit // 4 + 1, scope)
     return (
-        seeds.join(lookup_table(likely_frequent(seeds, "contig_id", limit // 4 + 1, scope)), key, "semi")
+        seeds.join(lookup_table(suspects), key, "semi")
         .groupBy(*key)
         .agg(F.min(F.struct("contig_id", "pos", "flipped")).alias("first"), F.count("*").alias("occurrences"))
         .where(F.col("occurrences") > limit)

@@ -27,9 +27,10 @@ CLUSTER_SETTINGS = {
 }
 LOCAL_SETTINGS = {
     # One JVM doing batch work: throughput matters and pauses do not.
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g",
-    # No checksum file beside every local file.
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=25 "
+        "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=1g"
+    ),
 }
 
 
