@@ -17,6 +17,7 @@ from strandline.llm.batches import bounds_of
 # The token that ends every text. It is also the first input, read with a zero state.
 END = 0
 _SCORED_AT_ONCE = 1 << 13
+_SAFE_LOGIT = 70
 
 
 class Adam:
@@ -75,10 +76,15 @@ class Network:
     def _advance(self, embedded: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The next state, and the values that its derivative needs."""
         layers, size = self._layers, self._hidden
-        given, carried = layers.from_input @ embedded + layers.gate_bias, layers.from_state @ state
-        gates = 0.5 + 0.5 * np.tanh(given[:-size] + carried[:-size])
-        reset, update = gates[:size], gates[size:]
-        proposal = np.tanh(given[-size:] + reset * carried[-size:])
+        sums, carried = layers.from_input @ embedded, layers.from_state @ state
+        sums += layers.gate_bias
+        gates, reset, update, proposal = sums[:-size], sums[:size], sums[size:-size], sums[-size:]
+        gates += carried[:-size]
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        proposal += reset * carried[-size:]
+        np.tanh(proposal, out=proposal)
         retained = update * (state - proposal)
         return proposal + retained, (embedded, state, reset, update, proposal, retained, carried[-size:])
 
@@ -100,21 +106,25 @@ class Network:
         """The log probability of each target. Given `slopes` to add to, also the derivative of each state."""
         classes = self._class_of[targets]
         order = np.argsort(classes, kind="stable")
-        classes, targets = classes[order], targets[order]
+        classes, targets = classes[order].astype(int), targets[order]
         states = np.concatenate([states.take(order, axis=1), np.ones((1, len(order)), states.dtype)])
         log_p, d_states = np.zeros(len(order)), np.zeros_like(states)
+        # States lie between -1 and 1, so a row's absolute weights bound its logit.
+        outputs = self._layers.to_class, self._layers.to_token
+        may_overflow = any(np.abs(matrix).sum(axis=1).max() > _SAFE_LOGIT for matrix in outputs)
 
         def softmax(layer: str, rows: slice, columns: slice, picks: np.ndarray) -> None:
-            matrix, picked = getattr(self._layers, layer)[rows], (picks, np.arange(len(picks)))
+            matrix, picked = getattr(self._layers, layer)[rows], picks * len(picks) + np.arange(len(picks))
             logits = matrix @ states[:, columns]
-            logits -= logits.max(axis=0)
-            log_p[columns] += logits[picked]
+            if may_overflow:
+                logits -= logits.max(axis=0)
+            log_p[columns] += logits.ravel()[picked]
             errors = np.exp(logits, out=logits)
             totals = errors.sum(axis=0)
             log_p[columns] -= np.log(totals)
             if slopes:
                 errors *= 1 / totals
-                errors[picked] -= 1
+                errors.ravel()[picked] -= 1
                 getattr(slopes, layer)[rows] += errors @ states[:, columns].T
                 d_states[:, columns] += matrix.T @ errors
 

@@ -11,6 +11,7 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -46,7 +47,7 @@ class ModelOptions:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """What tasks know about the words: `frequent` broadcasts sorted hashes with their counts and tokens."""
+    """What tasks know about the words: `frequent` broadcasts indexed hashes with their counts and tokens."""
 
     frequent: Broadcast
     token_counts: np.ndarray
@@ -59,8 +60,8 @@ class _Vocabulary:
         """Per token its hash, its count if it is frequent (else 0) and its number; then the texts' bounds."""
         distinct, codes, bounds = _tokenize(texts)
         hashes, counts, tokens = self.frequent.value
-        places = np.searchsorted(hashes, distinct).clip(max=len(hashes) - 1)
-        found = hashes[places] == distinct
+        places = hashes.get_indexer(distinct)
+        found = places >= 0
         return distinct[codes], (counts[places] * found)[codes], np.where(found, tokens[places], _OTHER)[codes], bounds
 
 
@@ -148,7 +149,8 @@ def _vocabulary(frequent: DataFrame, smoothed_total: int, options: ModelOptions)
     tokens[predicted] = _OTHER + 1 + np.arange(len(predicted))
     token_counts = np.bincount(tokens, (counts + 1) * (tokens != _OTHER), _OTHER + 1)
     token_counts[_OTHER] = max(smoothed_total - token_counts.sum(), 1)
-    return _Vocabulary(frequent.sparkSession.sparkContext.broadcast((hashes, counts, tokens)), token_counts, options)
+    shared = frequent.sparkSession.sparkContext.broadcast((pd.Index(hashes), counts, tokens))
+    return _Vocabulary(shared, token_counts, options)
 
 
 def _train(texts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
