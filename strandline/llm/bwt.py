@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from strandline.kernels.arrays import ranges, starts_of
-from strandline.llm.batches import bounds_of, run_starts, sorted_distinct
+from strandline.llm.batches import bounds_of, run_starts
 
 # Two ranks and a position must fit one 64-bit sort key.
 MAX_SHARD_BYTES = 1 << 21
@@ -26,7 +26,10 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
         raise ValueError(f"a shard must have 1 to {MAX_SHARD_BYTES} bytes, not {len(text)}")
     position_bits = max(len(text) - 1, 255).bit_length()
     positions = np.arange(len(text), dtype=np.uint64)
-    ranks, rank_bits, reached = text.astype(np.uint64), 8, 1
+    # Prose has few distinct pairs of bytes, so their ranks let the first key reach further than bytes would.
+    pairs = text.astype(np.int64) << 8 | np.roll(text, -1)
+    pair_ranks = starts_of(np.bincount(pairs) > 0).astype(np.uint64)
+    ranks, rank_bits, reached = pair_ranks[pairs], max(int(pair_ranks[-1]), 255).bit_length(), 2
     while True:
         n_parts = (64 - position_bits) // rank_bits
         keys = ranks
@@ -90,7 +93,9 @@ def merge(shards: Sequence[Transform], depth: int) -> Merged:
         return np.array([shard.step_back(byte, rows[block]) for shard, rows in zip(shards, borders)])
 
     for shared in range(depth):
-        extensions = sorted_distinct(np.concatenate(list(map(Transform.extensions, shards, low, high))))
+        # Each shard lists its extensions block by block, so the stable sort has little more to do than merging.
+        extensions = np.sort(np.concatenate(list(map(Transform.extensions, shards, low, high))), kind="stable")
+        extensions = extensions[run_starts(extensions)]
         block, byte = extensions >> 8, extensions & 255
         high = step_back(byte, high, block)
         borders = high.sum(axis=0)
