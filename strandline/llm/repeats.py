@@ -29,7 +29,7 @@ from strandline.llm.batches import (
     weighed_slices,
 )
 from strandline.llm.corpus import doc_id, row_key, text_bytes
-from strandline.plans.workspace import BROADCAST_ROWS, broadcast_if_few, lookup_table, materialize_table, shuffled
+from strandline.plans.workspace import BROADCAST_ROWS, broadcast_if_few, materialize_table, shuffled
 
 # An anchor with more bytes of distinct pieces, such as the edge of a common passage, is split by longer anchors.
 CROWDED_BYTES = 1 << 20
@@ -93,7 +93,7 @@ def _repeated_windows(texts: DataFrame, width: int, anchor_lengths: Sequence[int
     cut = partial(_cut_into_pieces, width=width, anchor_length=anchor_length)
     pieces = materialize_table(texts.mapInArrow(cut, schema), "pieces")
     anchors = pieces.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("seen"))
-    shared = lookup_table(anchors.where("seen > 1").select("anchor"))
+    shared = shuffled(anchors.where("seen > 1"))
     candidates = materialize_table(pieces.drop("recurs").join(shared, "anchor", "left_semi"), "candidates")
 
     distinct = candidates.groupBy(*_PIECE, "size").agg(
