@@ -127,12 +127,16 @@ class Words(NamedTuple):
         return np.add.reduceat(mix(places << 8 | data), bounds[:-1])
 
 
-def split_words(texts: pa.Array, fold_case: bool) -> Words:
-    """With `fold_case`, the letters A to Z become lower case."""
+def split_words(texts: pa.Array, fold_case: bool, detach_stops: bool = False) -> Words:
+    """`fold_case` makes A to Z lower case. With `detach_stops`, a point or comma after a to z starts a new word."""
     data, bounds = flat_bytes(texts)
     if fold_case:
         data = np.frombuffer(data.tobytes().lower(), np.uint8)
     in_word = (data != SPACE) & ((data < ord("\t")) | (data > ord("\r")))
-    starts, lasts = marked_runs(in_word, bounds)
+    cuts = bounds
+    if detach_stops:
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        cuts = np.append(bounds, stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))])
+    starts, lasts = marked_runs(in_word, cuts)
     encoded = binary_array(data[in_word], bounds_of(lasts + 1 - starts)).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, bounds))

@@ -1,6 +1,7 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from struct import pack
@@ -19,7 +20,7 @@ ID_TYPE = np.dtype("<u4")
 # Each Python worker remembers the ids of this many words.
 REMEMBERED_WORDS = 500_000
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_PROBE = "It's  a\ttest,\n\n of 12 34 ( Wörter ) ... "
+_PROBE = "It's  a\tTest,\n\n of 12 34 ( Wörter ) e.g., THIS... "
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int = 0) -> DataFrame:
@@ -33,33 +34,50 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int,
     return documents.select(doc_id(), valid_text()).mapInArrow(cut, _PIECES)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    id_lists = (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-    return [pack(f"<{len(ids)}I", *ids) for ids in id_lists]
+    return [_packed(encoding.ids) for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    return _encode(tokenizer, [_PROBE])[0] == b"".join(_encode(tokenizer, _PROBE.split()))
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """Words of ASCII letters go straight to the tokenizer's model; preparing them would take twice as long again."""
+    tokenize = tokenizer.model.tokenize
+    others = iter(_encode(tokenizer, [word.decode() for word in words if not word.isalpha()]))
+    return [
+        _packed([token.id for token in tokenize(word.lower().decode())]) if word.isalpha() else next(others)
+        for word in words
+    ]
 
 
 def _encode_by_word(tokenizer: Tokenizer, remembered: dict, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Encode each distinct word once and look its ids up for every use, which is several times faster."""
-    words = split_words(texts, fold_case=False)
+    words = split_words(texts, fold_case=False, detach_stops=True)
     distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
     encoded = list(map(remembered.get, distinct))
     missing = [place for place, ids in enumerate(encoded) if ids is None]
-    for place, ids in zip(missing, _encode(tokenizer, [distinct[place].decode() for place in missing])):
+    for place, ids in zip(missing, _encode_words(tokenizer, [distinct[place] for place in missing])):
         encoded[place] = ids
     remembered.update((distinct[place], encoded[place]) for place in missing[: REMEMBERED_WORDS - len(remembered)])
     data, bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.codes))
     return data, bounds[words.bounds]
 
 
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer drops case and white space and parts letters from punctuation, whatever it is given."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(re.search(r"^[A-Za-z]+$|[\s.,]", content) for content in added):
+        return False
+    return _encode_by_word(tokenizer, {}, pa.array([_PROBE]))[0].tobytes() == _encode(tokenizer, [_PROBE])[0]
+
+
 def _cut(batches: Iterator[pa.RecordBatch], shared: Broadcast, limit: int, end_id: int) -> Iterator[pa.RecordBatch]:
     # A task has one core. The broadcast value lives as long as the worker, and so does what it remembers.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer, remembered = shared.value
-    by_word = _ignores_white_space(tokenizer)
+    by_word = _works_by_word(tokenizer)
     for chunk in text_chunks(batches):
         if by_word:
             data, bounds = _encode_by_word(tokenizer, remembered, chunk["text"])

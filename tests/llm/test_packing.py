@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -33,6 +34,15 @@ def test_pieces_of_awkward_rows(spark, corpus):
     assert max(sizes) <= 2048 and len(sizes) <= sum(sizes) // 2048 + 2
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts(as_documents):
+    parts = [*"abSt.,'!1 \t\n\x0b\x1c\xa0\u0301\u2003éΣİ", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(random.Random(n).choices(parts, k=60)) for n in range(1000)]
+    tokenizer = Tokenizer.from_file(queries.default_tokenizer_file())
+    pieces = sorted(tokenized_pieces(as_documents(texts), queries.default_tokenizer_file(), 2048).collect())
+    expected = [[*encoding.ids, 0] for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(piece.ids, ID_TYPE).tolist() for piece in pieces] == expected
+
+
 @pytest.mark.parametrize("fit", ["norm", "dot"])
 def test_every_capacity_holds(fit):
     capacity = Capacity(tokens=100, documents=5, attention=3000, weights=(1, 1, 1), fit=fit)
