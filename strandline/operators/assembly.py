@@ -11,31 +11,43 @@ from strandline.operators.genotyping import TYPING
 from strandline.operators.reference import interval_sequences
 from strandline.operators.seeds import SEED_LEN, read_seeds, seed_hits, seed_text
 from strandline.options import SeededOptions
-from strandline.plans.workspace import materialize, spread
+from strandline.plans.components import connected_components
+from strandline.plans.workspace import materialize
 
 GRAPH_K = 27
 # A k-mer is taken for a sequencing error if one that differs only in an end base is this much deeper.
 ERROR_DEPTH_RATIO = 3
-# So is a k-mer rarer than one in this many of its typing's; that also bounds the size of a graph.
-RAREST_KMER = 500_000
 _COMPLEMENT = str.maketrans("ACGT", "TGCA")
 
 
 def _graph(reads: DataFrame, k: int) -> DataFrame:
     """Both strands of each typing's distinct k-mers; one `is_weak` if it branches off a much deeper path."""
-    seeds = read_seeds(reads.withColumn("bases", normalise("seq")), TYPING, k)
-    counted = materialize(seeds.groupBy(*TYPING, "seed").count())
-    totals = counted.groupBy(*TYPING).agg(F.sum("count").alias("total"))
     deepest = F.max("count").over(Window.partitionBy(*TYPING, F.left("kmer", F.lit(k - 1))))
-    return (
-        counted.join(totals, TYPING)
-        .where(f"count * {RAREST_KMER} >= total")
+    return materialize(
+        read_seeds(reads.withColumn("bases", normalise("seq")), TYPING, k)
+        .groupBy(*TYPING, "seed")
+        .count()
         .withColumn("kmer", seed_text(k=k))
         .withColumn("turned", F.explode(F.lit([False, True])))
         .withColumn("kmer", on_strand("kmer", F.col("turned")))
         .withColumn("is_weak", F.col("count") * ERROR_DEPTH_RATIO <= deepest)
         .withColumn("is_weak", F.bool_or("is_weak").over(Window.partitionBy(*TYPING, "seed")))
-        .select(*TYPING, "kmer", "is_weak")
+        .select(*TYPING, F.to_json(F.struct(*TYPING, "seed")).alias("node"), "kmer", "is_weak")
+    )
+
+
+def _solid_steps(graph: DataFrame, k: int) -> DataFrame:
+    """The solid k-mers, with the `next` node unless the path branches, and whether only errors follow."""
+    followers = graph.groupBy(*TYPING, F.left("kmer", F.lit(k - 1)).alias("overlap")).agg(
+        F.expr("count_if(NOT is_weak) AS n_out"), F.expr("min(if(is_weak, NULL, node)) AS follower")
+    )
+    return materialize(
+        graph.where("NOT is_weak")
+        .withColumn("overlap", F.right("kmer", F.lit(k - 1)))
+        .join(followers, [*TYPING, "overlap"], "left")
+        .withColumn("n_in", F.count("*").over(Window.partitionBy(*TYPING, "overlap")))
+        .withColumn("next", F.expr("if(n_in = 1 AND n_out = 1, nullif(follower, node), NULL)"))
+        .selectExpr(*TYPING, "node", "kmer", "next", "n_out <=> 0 AS meets_error")
     )
 
 
@@ -43,44 +55,40 @@ def _turned(text: str) -> str:
     return text.translate(_COMPLEMENT)[::-1]
 
 
-def _successors(kmer: str, among) -> list[str]:
-    return [kmer[1:] + base for base in "ACGT" if kmer[1:] + base in among]
-
-
-def _walk_unitigs(graph: pa.Table) -> pa.Table:
-    """The unbranched paths of one typing's graph. Paths that hang off an error are errors themselves."""
-    is_weak = dict(zip(graph["kmer"].to_pylist(), graph["is_weak"].to_pylist()))
-    solid = {kmer for kmer, weak in is_weak.items() if not weak}
-    unitigs, seen = [], set()
-    for start in sorted(solid):
-        if start in seen:
-            continue
-        seen |= {start, _turned(start)}
-        text, is_error = start, False
-        for _ in range(2):
-            text = _turned(text)
-            while len(ahead := _successors(text[-len(start) :], solid)) == 1:
-                if ahead[0] in seen or len(_successors(_turned(ahead[0]), solid)) > 1:
-                    break
-                seen |= {ahead[0], _turned(ahead[0])}
-                text += ahead[0][-1]
-            is_error |= not ahead and bool(_successors(text[-len(start) :], is_weak))
-        if not is_error:
-            unitigs.append(min(text, _turned(text)))
-    typing = graph.select(TYPING).take(pa.array([0] * len(unitigs), pa.int32()))
-    names = pa.array([f"utg{number}" for number in range(len(unitigs))], pa.string())
-    return typing.append_column("unitig", names).append_column("bases", pa.array(unitigs, pa.string()))
+def _spelled(kmers: pa.Array, last: pa.Array) -> pa.Array:
+    """The bases of unitigs, each from both strands of its k-mers and one that ends it. A cycle has none."""
+
+    def spell(own: list[str], end: str | None) -> str:
+        following, kmer = {kmer[:-1]: kmer for kmer in own}, _turned(end or min(own))
+        letters = [kmer]
+        for _ in range(len(own) // 2 - 1):
+            kmer = following[kmer[1:]]
+            letters.append(kmer[-1])
+        return min("".join(letters), _turned("".join(letters)))
+
+    return pa.array(map(spell, kmers.to_pylist(), last.to_pylist()), pa.string())
 
 
 def assemble(reads: DataFrame, k: int = GRAPH_K) -> DataFrame:
-    """The de Bruijn unitigs (typing, unitig, bases) of reads with `donor_id`, `gene` and `seq`.
+    """The de Bruijn unitigs (typing, unitig, bases) of reads with `donor_id`, `gene` and `seq`, for an odd `k`.
 
-    Spark counts the k-mers and finds the errors. A task only walks the distinct k-mers of one gene
-    in one donor, whose number is bounded however deep the reads are.
+    Unitigs are the connected components of the unbranched steps, so no task holds a whole graph.
+    A path that hangs off an error is an error itself.
     """
-    graph = _graph(reads, k)
-    schema = graph.selectExpr(*TYPING, "kmer AS unitig", "kmer AS bases").schema.toNullable()
-    return materialize(spread(graph, *TYPING).groupBy(*TYPING).applyInArrow(_walk_unitigs, schema))
+    steps = _solid_steps(_graph(reads, k), k)
+    paths = connected_components(steps.where("node < next").selectExpr("node AS a", "next AS b"))
+    return materialize(
+        steps.join(paths, "node", "left")
+        .groupBy(*TYPING, F.coalesce("component", "node"))
+        .agg(
+            F.collect_list("kmer").alias("kmers"),
+            F.expr("min(if(next IS NULL, kmer, NULL)) AS last"),
+            F.bool_or("meets_error").alias("is_error"),
+        )
+        .where("NOT is_error")
+        .withColumn("bases", compare.arrow_function(_spelled, "string")("kmers", "last"))
+        .selectExpr(*TYPING, "'utg' || hex(xxhash64(bases)) AS unitig", "bases")
+    )
 
 
 def allele_exons(exons: DataFrame, contigs: DataFrame, tiles: DataFrame) -> DataFrame:
