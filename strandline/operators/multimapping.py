@@ -1,16 +1,12 @@
 """What reads with several equally good places say about the reference and about abundance."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.operators.hits import READ, with_best_hit
 from strandline.options import SeededOptions
 from strandline.plans.components import connected_components
-from strandline.plans.workspace import materialize
-
-MAX_OPTIONS_PER_TASK = 1_000_000
+from strandline.plans.workspace import broadcast_if_few, materialize, materialize_table
 
 
 def repeat_families(hits: DataFrame, bin_size: int = 1000, options: SeededOptions = SeededOptions()) -> DataFrame:
@@ -44,24 +40,13 @@ def _choices(hits: DataFrame, score_slack: int) -> DataFrame:
     )
 
 
-def _share_in_task(options: pa.Table, iterations: int) -> pa.Table:
-    contigs = options["contig"].combine_chunks().dictionary_encode()
-    contig, choice = contigs.indices.to_numpy(), np.unique(options["choice"].to_numpy(), return_inverse=True)[1]
-    n_reads, contig_len = options["n_reads"].to_numpy(), options["contig_len"].to_numpy()
-    weight = np.ones(len(options))
+def _share(options: DataFrame, n_contigs: int, iterations: int) -> DataFrame:
+    weighted, total = options.withColumn("weight", F.lit(1.0)), F.sum("weight").over(Window.partitionBy("choice"))
     for _ in range(iterations):
-        received = np.bincount(contig, n_reads * weight / np.bincount(choice, weight)[choice])
-        weight = received[contig] / contig_len
-    return pa.table({"contig": contigs.dictionary, "expected_reads": received})
-
-
-def _share_by_joins(options: DataFrame, iterations: int) -> DataFrame:
-    weighted = options.withColumn("weight", F.lit(1.0))
-    for _ in range(iterations):
-        totals = weighted.groupBy("choice").agg(F.sum("weight").alias("total"))
-        shares = weighted.join(totals, "choice").groupBy("contig")
-        received = materialize(shares.agg(F.expr("sum(n_reads * weight / total) AS expected_reads")))
-        weighted = options.join(received, "contig").withColumn("weight", F.expr("expected_reads / contig_len"))
+        shares = weighted.withColumn("share", F.expr("n_reads * weight") / total).groupBy("contig")
+        received = materialize_table(shares.agg(F.sum("share").alias("expected_reads")), "shares")
+        weighted = options.join(broadcast_if_few(received, n_contigs), "contig")
+        weighted = weighted.withColumn("weight", F.expr("expected_reads / contig_len"))
     return received
 
 
@@ -71,31 +56,21 @@ def share_reads(
     iterations: int = 20,
     min_score: int = SeededOptions.min_score,
     score_slack: int = 5,
-    max_options_per_task: int = MAX_OPTIONS_PER_TASK,
 ) -> DataFrame:
     """Estimate each contig's reads by repeatedly sharing ambiguous reads out by coverage (EM).
 
-    Reads with the same set of options are one *choice* with a count. Contigs that share no choice do
-    not affect each other, so every connected set of bounded size iterates inside one task. Larger
-    sets iterate through joins instead.
+    Reads with the same set of options are one *choice* with a count, so an iteration costs one row
+    per option of a choice, however many reads there are.
     """
     if iterations < 1:
         raise ValueError("iterations must be positive")
     lengths = contigs.select("contig", "contig_len")
     usable = hits.where(F.col("score") >= min_score).join(lengths, "contig", "semi")
     options = _choices(usable, score_slack).selectExpr(
-        "choice", "n_reads", "size(contigs) > 1 AS is_shared", "contigs[0] AS node", "explode(contigs) AS contig"
+        "choice", "n_reads", "size(contigs) > 1 AS is_shared", "explode(contigs) AS contig"
     )
-    components = connected_components(options.selectExpr("node AS a", "contig AS b"))
-    options = options.join(components, "node").join(lengths, "contig")
-    sizes = options.groupBy("component").agg((F.count("*") <= max_options_per_task).alias("is_small"))
-    options = materialize(options.join(sizes, "component"))
-
-    small, large = options.where("is_small").groupBy("component"), options.where("NOT is_small")
-    expected = small.applyInArrow(lambda rows: _share_in_task(rows, iterations), "contig string, expected_reads double")
-    if not large.isEmpty():
-        expected = expected.unionByName(_share_by_joins(large, iterations))
+    options = materialize_table(options.join(lengths, "contig"), "options")
     counts = options.groupBy("contig").agg(
         F.expr("sum(if(is_shared, 0, n_reads)) AS n_unique"), F.expr("sum(if(is_shared, n_reads, 0)) AS n_shared")
     )
-    return counts.join(expected, "contig")
+    return counts.join(_share(options, counts.count(), iterations), "contig")

@@ -39,8 +39,8 @@ def test_longest_matches_are_found_across_task_borders(spark, load, sample):
     assert_same_rows(collect(matches), reference.match_length_histogram(sample))
 
 
-def test_reads_are_shared_alike_in_tasks_and_by_joins(load, sample):
-    shared = multimapping.share_reads(load("candidate_hits"), load("ref_contigs"), iterations=3, max_options_per_task=1)
+def test_reads_are_shared_for_any_number_of_iterations(load, sample):
+    shared = multimapping.share_reads(load("candidate_hits"), load("ref_contigs"), iterations=3)
     assert_same_rows(collect(shared), hits.share_multi_hits(sample, iterations=3))
 
 
