@@ -15,6 +15,7 @@ from strandline.plans.ordering import scan_earlier
 from strandline.plans.workspace import concurrently, materialize, parallelism
 from strandline.sources import fastq
 from strandline.sources.fasta import Fasta, join_qualities
+from strandline.sources.files import Folder
 from strandline.sources.text import write_parts
 
 log = logging.getLogger(__name__)
@@ -34,16 +35,23 @@ def ingest(records: DataFrame, output: str) -> DataFrame:
     """Load framed records into the table `reads`, and the invalid ones into `quarantine`.
 
     Both are partitioned by file, and a file replaces only its own partition. So loading it again
-    adds nothing, and other files stay.
+    adds nothing, a mended file leaves the quarantine, and other files stay.
     """
-    records = materialize(records)
+    spark, records = records.sparkSession, materialize(records)
 
     def load(rows: DataFrame, name: str) -> None:
-        balanced = rows.hint("rebalance", parallelism(rows.sparkSession), *fastq.FILE)
+        if Folder(spark, output).glob(f"{name}/run_id=*"):
+            stored = spark.read.schema(rows.schema).parquet(f"{output}/{name}").select(fastq.FILE)
+            # A dynamic overwrite passes over the partitions of files that now have no rows for this table.
+            emptied = stored.intersect(records.select(fastq.FILE)).subtract(rows.select(fastq.FILE))
+            for file in materialize(emptied).toLocalIterator():
+                partition = "/".join(f"{key}={value}" for key, value in file.asDict().items())
+                rows.drop(*fastq.FILE).limit(0).write.parquet(f"{output}/{name}/{partition}", "overwrite")
+        balanced = rows.hint("rebalance", parallelism(spark), *fastq.FILE)
         balanced.write.option("partitionOverwriteMode", "dynamic").parquet(f"{output}/{name}", "overwrite", fastq.FILE)
 
     tables = {"reads": fastq.valid_records(records), "quarantine": fastq.invalid_records(records)}
-    concurrently(records.sparkSession, *[partial(load, rows, name) for name, rows in tables.items()])
+    concurrently(spark, *[partial(load, rows, name) for name, rows in tables.items()])
     return records
 
 

@@ -58,9 +58,15 @@ def frame_records(lines: DataFrame, file_key: Sequence[str] = tuple(FILE)) -> Da
     return parse_records(gather_lines(lines, file_key))
 
 
-def read_fastq(spark: SparkSession, path: str, mate: int = 1, run_id: int = 0) -> DataFrame:
-    """The records of a file, folder or pattern, plain or compressed. Files are chunks, in name order."""
-    lines = with_chunk_numbers(read_lines(spark, path), path)
+def read_fastq(spark: SparkSession, path: str, mate: int = 1, run_id: int = 0, numbered: bool = False) -> DataFrame:
+    """The records of a file, folder or pattern, plain or compressed.
+
+    Each file is a chunk, identified by a hash of its path, so it keeps its identity from load to
+    load. With `numbered`, chunks count from 0 in name order instead, which lets mate files pair up.
+    """
+    lines = read_lines(spark, path)
+    by_path = lines.withColumn("chunk_no", F.shiftrightunsigned(F.xxhash64("file"), 1)).drop("file")
+    lines = with_chunk_numbers(lines, path) if numbered else by_path
     return frame_records(lines.withColumns({"run_id": F.lit(run_id).cast("long"), "mate": F.lit(mate)}))
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 from strandline.plans.workspace import new_folder
 
 _CAN_CONCAT = "fs.capability.paths.concat"
-_COPY_BUFFER = 1 << 20
 _FILE_THREADS = 16
 
 
@@ -49,11 +48,14 @@ class Folder:
         finally:
             stream.close()
 
+    def can_concatenate(self) -> bool:
+        """Whether the file system joins files itself, as HDFS does by relinking their blocks."""
+        return self._system.hasPathCapability(self._path_class(self.path), _CAN_CONCAT)
+
     def concatenate(self, parts_by_name: dict[str, list[str]]) -> None:
         """Turn the parts that a write has just made into single files; the parts are used up.
 
-        HDFS does this by relinking blocks. Object stores have no such call, so there the bytes
-        are streamed through a fixed buffer.
+        A file of one part is only renamed. More parts need a file system that `can_concatenate`.
         """
         with ThreadPoolExecutor(_FILE_THREADS) as pool:
             list(pool.map(self._concatenate, parts_by_name, parts_by_name.values()))
@@ -63,29 +65,14 @@ class Folder:
         whole = sources[0]
         if len(sources) > 1:
             whole = self._child(f"{parts[0]}.joined")
-            if self._system.hasPathCapability(whole, _CAN_CONCAT):
-                self._system.create(whole, True).close()
-                filled = [source for source in sources if self._system.getFileStatus(source).getLen()]
-                self._system.concat(whole, self._array(self._path_class, filled))
-            else:
-                self._stream(sources, whole)
+            self._system.create(whole, True).close()
+            filled = [source for source in sources if self._system.getFileStatus(source).getLen()]
+            self._system.concat(whole, self._array(self._path_class, filled))
         if not self._system.rename(whole, self._child(name)):
             raise OSError(f"could not publish {self.path}/{name}")
         for source in sources:
             self._system.delete(source, False)
 
-    def _stream(self, sources: list, target) -> None:
-        sink = self._system.create(target, True)
-        try:
-            for source in sources:
-                stream = self._system.open(source)
-                try:
-                    self._hadoop.io.IOUtils.copyBytes(stream, sink, _COPY_BUFFER)
-                finally:
-                    stream.close()
-        finally:
-            sink.close()
-
     def _array(self, java_class, items: list):
         array = self._spark.sparkContext._gateway.new_array(java_class, len(items))
         for position, item in enumerate(items):
