@@ -10,19 +10,15 @@ from pyspark.sql import functions as F
 
 from strandline.functions.bases import count_ambiguous
 from strandline.operators.reference import ambiguity_runs, normalised_tiles, with_alt_flag
-from strandline.operators.seeds import (
-    MAX_OCCURRENCES,
-    SEED_LEN,
-    both_spellings,
-    repetitive_seeds,
-    tile_seeds,
-    without_seeds,
-)
+from strandline.operators.seeds import MAX_OCCURRENCES, SEED_LEN, both_spellings, tile_seeds, without_seeds
 from strandline.options import MAX_SEED_LEN, MIN_SEED_LEN
-from strandline.plans.workspace import broadcast_if_few, concurrently
+from strandline.plans.ordering import number_rows
+from strandline.plans.workspace import broadcast_if_few, concurrently, materialize_table, parallelism
+from strandline.sources.buckets import read_bucketed, write_bucketed
 from strandline.sources.files import Folder
 
 _MANIFEST = "manifest.json"
+_SEEDS_PER_BUCKET = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -33,10 +29,10 @@ class Index:
     """(contig_id, tile_start, bases), normalised."""
     holes: DataFrame
     """(contig_id, run_start, run_len, letter): the ambiguous stretches with their original letters."""
-    seeds: DataFrame | None = None
-    """(seed, contig_id, pos, flipped, flanks). The end-to-end mapper does without."""
+    ordinary: DataFrame | None = None
+    """(seed, contig_id, pos, flipped, flanks), bucketed and sorted by seed. The end-to-end mapper does without."""
     repetitive: DataFrame | None = None
-    """The first position and the `occurrences` of the seeds that occur too often to follow them all."""
+    """(seed, contig_id, pos, flipped, copy_no, occurrences) for seeds with too many copies to follow them all."""
     seed_len: int | None = None
     n_repetitive: int = 0
     scope: Sequence[str] = ()
@@ -64,8 +60,20 @@ class Index:
             return spark.read.schema(table.schema).parquet(f"{path}/{name}")
 
         def store_seeds() -> None:
-            seeds = store("seeds", tile_seeds(tiles, seed_len, contig))
-            manifest["n_repetitive"] = store("repetitive", repetitive_seeds(seeds, scope, max_occurrences)).count()
+            key, seeds = [*scope, "seed"], materialize_table(tile_seeds(tiles, seed_len, contig), "seeds")
+            counts = seeds.groupBy(*key).agg(F.count("*").alias("occurrences"))
+            frequent = materialize_table(counts.where(F.col("occurrences") > max_occurrences), "frequent-seeds")
+            n_frequent, n_copies = frequent.agg(F.count("*"), F.zeroifnull(F.sum("occurrences"))).first()
+            n_buckets = max(parallelism(spark), seeds.count() // _SEEDS_PER_BUCKET)
+            skipped = broadcast_if_few(both_spellings(frequent, seed_len, scope), 2 * n_frequent)
+            ordinary = without_seeds(seeds, skipped, seed_len)
+            copies = seeds.drop("flanks").join(broadcast_if_few(frequent, n_frequent), key)
+            concurrently(
+                spark,
+                partial(write_bucketed, ordinary, f"{path}/ordinary", "seed", n_buckets),
+                lambda: store("repetitive", number_rows(copies, key, ["contig_id", "pos"], "copy_no")),
+            )
+            manifest.update(n_repetitive=n_copies, buckets=[ordinary.schema.toNullable().toDDL(), "seed", n_buckets])
 
         tables = {"contigs": contigs, "tiles": normalised_tiles(tiles), "holes": ambiguity_runs(tiles, contig)}
         writes = [partial(store, name, table) for name, table in tables.items()]
@@ -97,14 +105,16 @@ class Index:
         manifest = json.loads(text)
         schemas = manifest.pop("schemas")
         tables = {name: spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in schemas.items()}
+        if buckets := manifest.pop("buckets", None):
+            tables["ordinary"] = read_bucketed(spark, f"{path}/ordinary", *buckets)
         index = cls(**tables, **manifest)
         return index.verify() if verify else index
 
-    def searchable_seeds(self) -> DataFrame:
-        """All positions of ordinary seeds, and one of each repetitive seed, marked as `frequent`."""
-        skipped = broadcast_if_few(both_spellings(self.repetitive, self.seed_len), 2 * self.n_repetitive)
-        ordinary = without_seeds(self.seeds, skipped, self.seed_len).withColumn("frequent", F.lit(False))
-        return ordinary.unionByName(self.repetitive.drop("occurrences").withColumn("frequent", F.lit(True)))
+    @property
+    def seeds(self) -> DataFrame:
+        """(seed, contig_id, pos, flipped) for every position, however often its seed occurs."""
+        columns = [*self.scope, "seed", "contig_id", "pos", "flipped"]
+        return self.ordinary.select(columns).union(self.repetitive.select(columns))
 
     def only(self, **scope) -> "Index":
         """One reference of a store that holds several, as in `index.only(assembly_id=3)`."""
@@ -123,7 +133,7 @@ class Index:
             self.holes.selectExpr(*contig, "run_len AS in_holes"),
         ]
         differs = "nvl(sum(declared), -1) != nvl(sum(stored), 0) OR nvl(sum(ambiguous), 0) != nvl(sum(in_holes), 0)"
-        if self.seeds is not None:
+        if self.seed_len:
             claims.append(self.seeds.selectExpr(*contig, f"pos + {self.seed_len} AS seed_end"))
             differs += " OR max(seed_end) > sum(declared)"
         stacked = self.contigs.selectExpr(*contig, "contig_len AS declared")

@@ -12,7 +12,7 @@ from strandline.operators.inserts import learn_model, pair_distances, stated_mod
 from strandline.plans.ordering import first_rows
 
 PAIR_TYPE = """struct<pair_score: int, sub_score: int, n_combinations: long, n_close: long,
-                      unpaired_score: int, frac_rep: double, summed_quality: int>"""
+                      unpaired_score: int, frac_rep: double>"""
 
 
 def insert_model(hits: DataFrame, algorithm: Algorithm) -> DataFrame:
@@ -33,7 +33,7 @@ def insert_model(hits: DataFrame, algorithm: Algorithm) -> DataFrame:
 
 
 def _combinations(hits: DataFrame, model: DataFrame, algorithm: Algorithm) -> DataFrame:
-    fitting = pairing.combine(hits.where("can_pair"), model, "ref_start", "merit", "best_merit", "frac_rep", "quality")
+    fitting = pairing.combine(hits.where("can_pair"), model, "ref_start", "merit", "best_merit", "frac_rep")
     forward_first = "if(first.is_rev, second.ref_start <= first.ref_start, first.ref_start <= second.ref_start)"
     return fitting.where(forward_first) if algorithm.only_facing else fitting
 
@@ -43,13 +43,15 @@ def rescue(hits: DataFrame, reads: DataFrame, model: DataFrame, index: Index, al
     partnered = _combinations(hits, model, algorithm).selectExpr(
         *FRAGMENT, "explode(array(first.hit_id, second.hit_id)) AS hit_id"
     )
-    good = hits.where("mate > 0 AND can_pair AND NOT is_alt").where(algorithm.can_anchor())
-    anchors = first_rows(good, READ, [F.desc("merit"), "hit_id"], algorithm.options.max_rescues)
+    anchors = hits.where("mate > 0 AND can_pair AND NOT is_alt").where(algorithm.can_anchor())
+    # Windows that start close to each other are searched as one, so a tandem repeat is searched once.
+    window = [*READ, "contig_id", "mate_is_rev", F.expr("mate_from DIV (high - low + 1)")]
     expected = (
         pairing.with_model(anchors.join(partnered, [*FRAGMENT, "hit_id"], "anti"), model)
         .withColumns(pairing.expected_mate())
+        .groupBy(*window)
+        .agg(F.min("mate_from").alias("mate_from"), F.max("mate_to").alias("mate_to"))
         .selectExpr(*FRAGMENT, "3 - mate AS mate", "contig_id", "mate_is_rev AS is_rev", "mate_from", "mate_to")
-        .distinct()
     )
     bands = expected.join(reads.select(*READ_COLUMNS, "bases"), READ).selectExpr(
         "*",
@@ -58,7 +60,7 @@ def rescue(hits: DataFrame, reads: DataFrame, model: DataFrame, index: Index, al
         "0 AS anchors",
         "0D AS frac_rep",
     )
-    return algorithm.accept_rescued(align_in_bands(bands, index, algorithm.options))
+    return algorithm.accept_rescued(align_in_bands(bands, index.tiles, algorithm.options))
 
 
 def choose_pairs(hits: DataFrame, model: DataFrame, algorithm: Algorithm) -> DataFrame:
@@ -67,7 +69,6 @@ def choose_pairs(hits: DataFrame, model: DataFrame, algorithm: Algorithm) -> Dat
     carried = {
         "unpaired_score": F.expr(f"first.best_merit + second.best_merit - {options.unpaired_penalty}"),
         "frac_rep": F.expr("(first.frac_rep + second.frac_rep) / 2"),
-        "summed_quality": F.expr("first.quality + second.quality"),
     }
     score = pairing.pair_score(F.expr("first.merit + second.merit"), options.scoring)
     scored = pairing.with_deviation(_combinations(hits, model, algorithm)).withColumns(carried | {"pair_score": score})

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strandline.functions import cigar
+from strandline.functions.hits import MAX_QUALITY
 from strandline.options import BoundedOptions
 
 BASE_ERROR_RATE = 0.02
@@ -15,6 +16,9 @@ RIVALLED_QUALITY = 23
 ONLY_PAIR_QUALITY = 29
 # Pair costs are penalties times this.
 COST_PER_PENALTY = 10
+# What a tied read gains on its pair's quality when the mate settles the tie, and what two moved mates lose.
+TIE_BONUS = 7
+BOTH_MOVED_LOSS = 20
 
 
 def max_differences(read_len: str, options: BoundedOptions) -> Column:
@@ -69,3 +73,14 @@ def pair_quality(extra_cost: Column, n_combinations: Column, options: BoundedOpt
         .when(extra_cost > options.mismatch * COST_PER_PENALTY, RIVALLED_QUALITY)
         .otherwise(F.greatest(F.floor(extra_cost / 2).cast("int") - _phred(n_combinations - 1), F.lit(0)))
     )
+
+
+def paired_quality(own: Column, partners: Column, of_pair: Column, moved: Column, partner_moved: Column) -> Column:
+    """A mate's quality once pairing has moved neither, one or both mates away from their own best places."""
+    return (
+        F.when(moved & partner_moved, F.greatest(of_pair - BOTH_MOVED_LOSS, F.lit(0)))
+        .when(moved, F.least(of_pair, partners))
+        .when(partner_moved, own)
+        .when(own == 0, F.least(of_pair + TIE_BONUS, partners))
+        .otherwise(F.least(own + partners, F.lit(MAX_QUALITY)))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strandline.functions.common import ColumnOrName
-from strandline.kernels import banded, columns, ungapped
+from strandline.kernels import banded, columns, local_hits, ungapped
 from strandline.options import Scoring
 
 PINNED = banded.PINNED
@@ -34,18 +34,42 @@ def best_alignment(
     clip_penalties: tuple[Column | int, Column | int] = (0, 0),
     runner_up: bool = False,
 ) -> Column:
-    """The best alignment as (score, nm, q_start, q_end, t_start, t_end, runner_up, cigar).
+    """The best alignment as (score, nm, q_start, q_end, t_start, t_end, runner_up, tie_reach, cigar).
 
     `band` gives the lowest and highest diagonal, target minus query position, and is all of them by
     default. Clipping the query's left or right end costs the respective penalty; `PINNED` instead
     ties that end of both sequences together.
     """
     low, high = band or (-F.length(query), F.length(target))
-    returns = "score int, nm int, q_start int, q_end int, t_start int, t_end int, runner_up int, cigar string"
+    returns = """score int, nm int, q_start int, q_end int, t_start int, t_end int, runner_up int, tie_reach int,
+        cigar string"""
     function = arrow_function(banded.align, returns, scoring=scoring, runner_up=runner_up)
     return function(query, target, low, high, *map(F.lit, clip_penalties))
 
 
+def band_hits(
+    query: Column, target: str, scoring: Scoring, band: tuple, clip_penalties: tuple, may_shift: Column, min_rest: float
+) -> Column:
+    """Like `best_alignment`, followed by the alignments that score `min_rest` on the rest of the query.
+
+    Where the row `may_shift`, each has the `tandem_score` of its best shifted rival.
+    """
+    item = "score int, nm int, t_start int, t_end int, cigar string, q_start int, q_end int, tandem_score int"
+    function = arrow_function(local_hits.local_hits, f"array<struct<{item}>>", scoring=scoring, min_rest=min_rest)
+    return function(query, target, *band, *clip_penalties, may_shift)
+
+
+def best_shifted(query: str, target: str, cigar: str, span: tuple[Column, Column], scoring: Scoring) -> Column:
+    """The best local score that puts no base where the clip-free cigar over this span of the target does."""
+    function = arrow_function(local_hits.shifted_scores, "int", scoring=scoring)
+    return function(query, target, cigar, *span, -F.length(query), F.length(target))
+
+
+def count_differences(cigar: ColumnOrName, bases: ColumnOrName, span: ColumnOrName) -> Column:
+    """(mismatches, ambiguous) among the aligned columns."""
+    return arrow_function(columns.count_differences, "mismatches int, ambiguous int")(cigar, bases, span)
+
+
 def best_extension(query: ColumnOrName, target: ColumnOrName, scoring: Scoring) -> Column:
     """Aligning prefixes of both: (best_gain, best_len, end_gain)."""
     return arrow_function(banded.extend, "best_gain int, best_len int, end_gain int", scoring=scoring)(query, target)

@@ -13,6 +13,8 @@ MAX_LOCAL_QUALITY = 250
 PHRED_PER_MATCH = 6.02
 # Beyond this length, a lead counts for less.
 CONFIDENT_LENGTH = 50
+# The most quality that a long read gains from its partner.
+MAX_SUPPORT = 20
 
 
 def five_prime() -> Column:
@@ -61,6 +63,20 @@ def quality_of_lead(lead: Column, scoring: Scoring) -> Column:
     return rounded(lead * PHRED_PER_MATCH / scoring.match)
 
 
+def tandem_limit(scoring: Scoring) -> Column:
+    """The highest quality that a row's `score` can have beside its `tandem_score`."""
+    return F.greatest(quality_of_lead(F.expr("score - nvl(tandem_score, 0)"), scoring), F.lit(0))
+
+
+def is_tandem(options: LocalOptions) -> Column:
+    return F.zeroifnull("tandem_score") >= options.min_score
+
+
+def supported_quality(own: Column, partners: Column) -> Column:
+    """A long read's quality, raised towards that of a partner that fits it."""
+    return F.greatest(own, F.least(own + MAX_SUPPORT, partners))
+
+
 def seeded_quality(scoring: Scoring) -> Column:
     """Mapping quality 0..60 from a row's intervals, `score`, `sub_score`, `n_close` and `frac_rep`.
 

@@ -19,6 +19,17 @@ def distance(first: Column, second: Column) -> Column:
     return F.abs(second.five_prime - first.five_prime)
 
 
+def outer_size(a: Column, b: Column) -> Column:
+    """The length that encloses two spans `ref_start`..`ref_end`."""
+    return F.greatest(a.ref_end, b.ref_end) - F.least(a.ref_start, b.ref_start)
+
+
+def face(a: Column, b: Column) -> Column:
+    """Whether two spans lie on opposite strands of one contig, the forward one starting no later."""
+    in_order = F.when(a.is_rev, b.ref_start <= a.ref_start).otherwise(a.ref_start <= b.ref_start)
+    return (a.contig == b.contig) & (a.is_rev != b.is_rev) & in_order
+
+
 def orientation(first: Column, second: Column) -> Column:
     """FF or FR if mate 2 lies downstream along mate 1's strand, else RR or RF; FF and RR on one strand."""
     downstream = (second.five_prime - first.five_prime) * F.when(first.is_rev, -1).otherwise(1) > 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strandline.functions import sam
 from strandline.jobs.genes import write_gene_reads
-from strandline.operators import alt, duplicates, validation
+from strandline.operators import alt, discordant, duplicates, validation, variants
 from strandline.operators import records as record_ops
 from strandline.operators.genes import typed_gene_reads
 from strandline.operators.reference import with_alt_flag
@@ -142,6 +142,23 @@ def repair_mate_fields(records: DataFrame, output: str) -> DataFrame:
     return repairs
 
 
+def judge_discordant_pairs(records: DataFrame, contigs: DataFrame, tiles: DataFrame, output: str) -> DataFrame:
+    """Judge the mates of discordant pairs, and write a `report` of the pairs tried and mended in each run."""
+    judged = materialize(discordant.judge_pairs(records, contigs, tiles))
+    by_pair = judged.groupBy(*record_ops.TEMPLATE).agg(F.bool_or("accepted").alias("accepted"))
+    report = by_pair.groupBy("run_id").agg(F.count("*").alias("n_tried"), F.count_if("accepted").alias("n_accepted"))
+    _write_tables(output, report=report)
+    return judged
+
+
+def write_variants(piled: DataFrame, contigs: DataFrame, output: str) -> DataFrame:
+    """Write the result of `pile_up` as tab-separated text per sample, in reference order."""
+    piled = materialize(piled)
+    located, text = record_ops.with_contig(piled, contigs, "contig_id"), F.concat_ws("\t", *piled.columns[1:])
+    write_parts(located, f"{output}/variants", ["sample_name"], ["contig_id", "pos", *variants.VARIANT], text)
+    return piled
+
+
 def postprocess_alt(
     records: DataFrame, placements: DataFrame, output: str, header: DataFrame | None = None
 ) -> DataFrame:
@@ -157,6 +174,6 @@ def postprocess_alt(
         return regrouped
 
     def write_genes() -> None:
-        write_gene_reads(typed_gene_reads(records, placements), output)
+        write_gene_reads(typed_gene_reads(records, placements, alternatives=True), output)
 
     return concurrently(records.sparkSession, write_records, write_genes)[0]

@@ -49,7 +49,7 @@ def _write_samples(records: DataFrame, contigs: DataFrame, runs: DataFrame, outp
 
 def _write_genes(mapped: DataFrame, placements: DataFrame, output: str) -> None:
     names = mapped.where("line_no = 0 AND mate < 2").select(*TEMPLATE, "read_name")
-    found = typed_gene_reads(mapped, placements).join(names, TEMPLATE)
+    found = typed_gene_reads(mapped, placements, alternatives=True).join(names, TEMPLATE)
     named = found.withColumn("fastq_name", F.expr("read_name || substr(fastq_name, length(qname) + 1)"))
     write_gene_reads(materialize(named), output)
 

@@ -26,9 +26,12 @@ _SHORT_GAP = 16
 
 
 class _Band:
-    """The filled matrices of rows that have the same band width."""
+    """The filled matrices of rows that have the same band width.
 
-    def __init__(self, queries: Texts, targets: Texts, rows, low, width: int, left_clip, scoring: Scoring):
+    `barred` may give, for each query base, a target position that it must not be aligned with.
+    """
+
+    def __init__(self, queries: Texts, targets: Texts, rows, low, width: int, left_clip, scoring: Scoring, barred):
         self.scoring, self.width, self.low = scoring, width, low
         self.query_len, self.target_len = queries.lengths[rows], targets.lengths[rows]
         height = int(self.query_len.max())
@@ -41,7 +44,7 @@ class _Band:
         self.pinned = left_clip == PINNED
         self.restart = np.where(self.pinned, self.never, -left_clip).astype(self.kind)
         self.scores = np.full((height + 1, width, len(rows)), self.never, self.kind)
-        self._fill()
+        self._fill(barred.matrix(rows, height, -1) if barred else None)
 
     def _column_scores(self, query: np.ndarray, target: np.ndarray) -> np.ndarray:
         scores = (query == target) * self.kind(self.scoring.match + self.scoring.mismatch) - self.scoring.mismatch
@@ -49,7 +52,7 @@ class _Band:
         scores[target == _OUTSIDE] = self.never
         return scores
 
-    def _fill(self) -> None:
+    def _fill(self, barred: np.ndarray | None) -> None:
         scoring, width, scores = self.scoring, self.width, self.scores
         offset = np.arange(width)[:, None]
         skipped = offset + self.low
@@ -79,6 +82,10 @@ class _Band:
                 ambiguous = np.flatnonzero(self.query[i] == _QUERY_N)
                 row[:, ambiguous] = np.where(target[:, ambiguous] == _OUTSIDE, self.never, -1)
             row += scores[i, first:last]
+            if barred is not None:
+                cells = barred[i] - i - self.low - first
+                inside = np.flatnonzero((cells >= 0) & (cells < size))
+                row[cells[inside], inside] = self.never
             opened = scores[i, first + 1 : last + 1] - scoring.insertion_open
             insertion = inserting[i + first + 1 : i + last + 1]
             np.maximum(insertion[: len(opened)], opened, out=insertion[: len(opened)])
@@ -99,12 +106,16 @@ class _Band:
         best = folded.reshape(height, -1, n_rows).max(axis=1).astype(np.int64)
         return np.where(np.arange(len(best))[:, None] <= self.query_len, best, 2 * self.never)
 
-    def best_ending_away_from(self, target_end: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    def rival_ends(self, target_end: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best score that ends over `distance` from `target_end`, and how far apart the very best ones end."""
         by_end = np.zeros(self.target.shape, self.kind)
         for i, row in enumerate(self.scores):
             np.maximum(by_end[i : i + self.width], row * (i <= self.query_len), out=by_end[i : i + self.width])
         end = np.arange(len(by_end))[:, None] + self.low
-        return np.where((abs(end - target_end) > distance) & (end <= self.target_len), by_end, 0).max(axis=0)
+        by_end *= end <= self.target_len
+        is_best = by_end == by_end.max(axis=0)
+        tie_reach = len(by_end) - 1 - is_best[::-1].argmax(axis=0) - is_best.argmax(axis=0)
+        return np.where(abs(end - target_end) > distance, by_end, 0).max(axis=0), tie_reach
 
     def last_cell(self, right_clip: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the best alignment ends. Reaching the query's end wins a tie with clipping."""
@@ -159,7 +170,7 @@ class _Band:
         return np.where(deleted, _D, _I), np.where(deleted, deletion.argmax(axis=0), insertion.argmax(axis=0)) + 1
 
 
-def _bands(query: pa.Array, target: pa.Array, low, high, left_clip, scoring) -> Iterator[tuple[np.ndarray, _Band]]:
+def _bands(query, target, low, high, left_clip, scoring, barred=None) -> Iterator[tuple[np.ndarray, _Band]]:
     """Fill the rows in groups of similar shape. A row's band never depends on its neighbours."""
     queries, targets = texts(query), texts(target)
     widths, heights = round_up(high - low + 1, 4), round_up(queries.lengths, 2)
@@ -167,30 +178,39 @@ def _bands(query: pa.Array, target: pa.Array, low, high, left_clip, scoring) ->
         width, height = int(widths[alike[0]]), int(heights[alike[0]])
         count = max(1, min(_CELLS_PER_STEP, _CELLS_PER_MATRIX // height) // width)
         for rows in np.array_split(alike, -(-len(alike) // count)):
-            yield rows, _Band(queries, targets, rows, low[rows], width, left_clip[rows], scoring)
+            yield rows, _Band(queries, targets, rows, low[rows], width, left_clip[rows], scoring, barred)
 
 
 def align(query, target, low, high, left_clip, right_clip, *, scoring: Scoring, runner_up: bool) -> pa.Array:
     """The best alignment of each row within the diagonals low..high (target minus query position).
 
     `score` excludes the clip penalties, and `cigar` the clips; it is empty if nothing aligns.
-    `runner_up`, on request, is the best score that ends too far away to belong to this alignment.
+    `runner_up`, on request, is the best score that ends too far away to belong to this alignment,
+    and `tie_reach` the distance between the outermost ends of the best alignments.
     """
     low, high, left_clip, right_clip = (x.to_numpy().astype(np.int64) for x in (low, high, left_clip, right_clip))
-    names = ["score", "nm", "q_start", "q_end", "t_start", "t_end", "runner_up"]
+    names = ["score", "nm", "q_start", "q_end", "t_start", "t_end", "runner_up", "tie_reach"]
     found, moves = np.zeros((len(names), len(low)), np.int64), [np.zeros((3, 0), np.int64)]
     for rows, band in _bands(query, target, low, high, left_clip, scoring):
         i, w = band.last_cell(right_clip[rows])
         q_end, t_end, last = i.copy(), i + w + band.low, band.scores[i, w, np.arange(len(rows))]
         nm, (row, op, size) = band.trace(i, w)
         score = last - band.scores[i, w, np.arange(len(rows))]
-        found[:-1, rows] = score, nm, i, q_end, i + w + band.low, t_end
+        found[:-2, rows] = score, nm, i, q_end, i + w + band.low, t_end
         if runner_up:
-            found[-1, rows] = band.best_ending_away_from(t_end, -(-score // scoring.match))
+            found[-2:, rows] = band.rival_ends(t_end, -(-score // scoring.match))
         moves.append(np.array([rows[row], op, size])[:, size > 0])
     return struct(**dict(zip(names, found)), cigar=_cigars(np.hstack(moves)[:, ::-1], len(low)))
 
 
+def best_avoiding(query, target, low: np.ndarray, high: np.ndarray, barred: Texts, scoring: Scoring) -> pa.Array:
+    """The best local score that aligns no query base with the target position that `barred` gives for it."""
+    found = np.zeros(len(low), np.int32)
+    for rows, band in _bands(query, target, low, high, np.zeros_like(low), scoring, barred):
+        found[rows] = band.best_by_query_length().max(axis=0)
+    return pa.array(found)
+
+
 def _cigars(moves: np.ndarray, n_rows: int) -> pa.Array:
     row, op, size = moves[:, np.argsort(moves[0], kind="stable")]
     first = np.flatnonzero(np.diff(row * 3 + op, prepend=-1))

@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from strandline.kernels.arrays import N, counted_text, ranges, starts_of, texts
+from strandline.kernels.arrays import N, counted_text, ranges, starts_of, struct, texts
 
 
-class _Steps(NamedTuple):
+class Steps(NamedTuple):
     """The cigar operations of a batch, with their starts in the concatenated reads and spans."""
 
     op: np.ndarray
@@ -22,12 +22,12 @@ class _Steps(NamedTuple):
         return ranges(self.query[m], self.size[m]), ranges(self.ref[m], self.size[m])
 
 
-def _steps(cigar: pa.Array) -> _Steps:
+def parse_steps(cigar: pa.Array) -> Steps:
     codes = texts(cigar).codes[:-1]
     op = codes[codes > ord("9")]
     numbers = pc.split_pattern_regex(pc.utf8_slice_codeunits(cigar, 0, -1), "[A-Z]").flatten()
     size = numbers.cast(pa.int64()).to_numpy()
-    return _Steps(op, size, starts_of(size * np.isin(op, list(b"MIS"))), starts_of(size * np.isin(op, list(b"MD"))))
+    return Steps(op, size, starts_of(size * np.isin(op, list(b"MIS"))), starts_of(size * np.isin(op, list(b"MD"))))
 
 
 def md_tags(cigar: pa.Array, bases: pa.Array, span: pa.Array) -> pa.Array:
@@ -35,7 +35,7 @@ def md_tags(cigar: pa.Array, bases: pa.Array, span: pa.Array) -> pa.Array:
 
     Each mismatch, deletion and end of a span is an event; the matches are what lies between them.
     """
-    steps, read, ref = _steps(cigar), texts(bases).codes, texts(span)
+    steps, read, ref = parse_steps(cigar), texts(bases).codes, texts(span)
     on_read, on_ref = steps.aligned()
     wrong = on_ref[(read[on_read] != ref.codes[on_ref]) | (read[on_read] == N)]
     deleted = steps.op == ord("D")
@@ -55,10 +55,19 @@ def md_tags(cigar: pa.Array, bases: pa.Array, span: pa.Array) -> pa.Array:
     return counted_text(owner, matches, labels, len(cigar))
 
 
+def count_differences(cigar: pa.Array, bases: pa.Array, span: pa.Array) -> pa.Array:
+    """Each alignment's `mismatches` between unambiguous bases, and its `ambiguous` columns."""
+    read, (on_read, on_ref) = texts(bases), parse_steps(cigar).aligned()
+    own, other = read.codes[on_read], texts(span).codes[on_ref]
+    row, ambiguous = np.repeat(np.arange(len(cigar)), read.lengths)[on_read], (own == N) | (other == N)
+    kinds = {"mismatches": ~ambiguous & (own != other), "ambiguous": ambiguous}
+    return struct(**{name: np.bincount(row[marks], minlength=len(cigar)) for name, marks in kinds.items()})
+
+
 def count_base_errors(batch: pa.RecordBatch, cycles_per_bin: int, last_bin: int, offset: int) -> pa.Table:
     """Count a batch's unambiguous aligned bases and mismatches by run, split, quality and cycle bin."""
     read, ref = texts(batch["bases"]), texts(batch["ref"]).codes
-    on_read, on_ref = _steps(batch["cigar"]).aligned()
+    on_read, on_ref = parse_steps(batch["cigar"]).aligned()
     clear = (read.codes[on_read] != N) & (ref[on_ref] != N)
     on_read, on_ref = on_read[clear], on_ref[clear]
     row = np.repeat(np.arange(len(batch)), read.lengths)[on_read]

@@ -160,6 +160,33 @@ def mapping_quality(
     )
 
 
+def accuracy_by_quality(hits: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per platform and `mapq`: how the control reads' main hits fare, and the true and promised error from there up.
+
+    A wrong hit on the primary assembly is undecided if the read came from an ALT contig, which may be the same locus.
+    """
+    from_alt = hits.groupBy(*READ).agg(F.expr("count_if(is_alt AND is_origin) > 0 AS from_alt"))
+    undecided = "NOT is_alt AND from_alt"
+    upwards = Window.partitionBy("platform").orderBy(F.desc("mapq"))
+    n_kept = F.expr("sum(n_right + n_wrong)").over(upwards)
+    promised = F.expr("sum((n_right + n_wrong) * pow(10, -mapq / 10))").over(upwards)
+    return (
+        mapping_quality(hits, fields=["is_alt", "is_origin"])
+        .where("is_origin IS NOT NULL")
+        .join(from_alt, READ)
+        .join(runs.select("run_id", "platform"), "run_id", "left")
+        .groupBy(F.expr("nvl(platform, 'unlisted') AS platform"), "mapq")
+        .agg(
+            F.expr("count_if(is_origin) AS n_right"),
+            F.expr(f"count_if(NOT is_origin AND {undecided}) AS n_undecided"),
+            F.expr(f"count_if(NOT is_origin AND NOT ({undecided})) AS n_wrong"),
+        )
+        .withColumn("n_kept", n_kept)
+        .withColumn("error_rate", F.try_divide(F.sum("n_wrong").over(upwards), "n_kept"))
+        .withColumn("promised_rate", F.try_divide(promised, "n_kept"))
+    )
+
+
 def end_to_end(hits: DataFrame, options: BoundedOptions) -> DataFrame:
     """The hits without clips and with at most one gap, with their `penalty`."""
     whole = hits.where(~F.col("cigar").rlike("[SH]") & (cigar.count_gaps("cigar") <= 1))
@@ -172,13 +199,15 @@ def with_max_differences(rows: DataFrame, options: BoundedOptions) -> DataFrame:
     return rows.join(lengths.withColumn("max_differences", bounded.max_differences("read_len", options)), "read_len")
 
 
-def bounded_quality(hits: DataFrame, options: BoundedOptions = BoundedOptions()) -> DataFrame:
+def bounded_quality(
+    hits: DataFrame, options: BoundedOptions = BoundedOptions(), tie: str = "xxhash64(hit_id)"
+) -> DataFrame:
     """One placement per very short read, with its hit counts, quality and number of alternatives to list.
 
-    A hash picks among equally good hits, so that no copy of a repeat is favoured.
+    The least `tie` picks among equally good hits. The default, a hash, favours no copy of a repeat.
     """
     allowed = with_max_differences(end_to_end(hits, options), options).where("nm <= max_differences")
-    pick = F.min(F.struct(F.xxhash64("hit_id"), "hit_id", "cigar", "nm", "max_differences"))
+    pick = F.min(F.struct(F.expr(tie).alias("tie"), "hit_id", "cigar", "nm", "max_differences"))
     levels = allowed.groupBy(*READ, "penalty").agg(F.count("*").cast("int").alias("n"), pick.alias("pick"))
     slightly_worse = f"filter(levels, level -> level.penalty - levels[0].penalty BETWEEN 1 AND {options.mismatch})"
     return (

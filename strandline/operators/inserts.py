@@ -120,20 +120,30 @@ def classify_pairs(records: DataFrame, options: MappingOptions = MappingOptions(
     return measured.join(usual, MODEL, "left").select(*TEMPLATE, "orientation", "distance", verdict.alias("pair_class"))
 
 
+def size_histogram(mates: DataFrame, a: Column, b: Column, max_size: int) -> DataFrame:
+    """Per run and outer `size` below `max_size`: the `count` of pairs and their longest `seq_len`."""
+    sized = mates.withColumn("size", pairs.outer_size(a, b)).where(F.col("size") < max_size)
+    longest = F.max(F.greatest(a.seq_len, b.seq_len))
+    return sized.groupBy("run_id", "size").agg(F.count("*").alias("count"), longest.alias("seq_len"))
+
+
+def confident_sizes(records: DataFrame, max_size: int = 100_000) -> DataFrame:
+    """The `size_histogram` of the pairs that are confidently mapped to one contig."""
+    mates = lead_pairs(records, "mapq", F.length("seq").alias("seq_len"))
+    confident = mates.where(f"{_TOGETHER} AND least(first.mapq, second.mapq) >= {CONFIDENT_QUALITY}")
+    return size_histogram(confident, F.col("first"), F.col("second"), max_size)
+
+
 def outer_size_moments(records: DataFrame, max_size: int = 100_000, min_pairs: int = 20) -> DataFrame:
-    """Per run: quartiles of the confident pairs' outer sizes, and four moments of the sizes that are no outliers."""
-    size = F.expr("greatest(first.ref_end, second.ref_end) - least(first.ref_start, second.ref_start)")
-    histogram = (
-        lead_pairs(records, "mapq", F.length("seq").alias("seq_len"))
-        .where(f"{_TOGETHER} AND least(first.mapq, second.mapq) >= {CONFIDENT_QUALITY}")
-        .withColumn("size", size)
-        .where(F.col("size") < max_size)
-        .groupBy("run_id", "size")
-        .agg(F.count("*").alias("count"), F.expr("max(greatest(first.seq_len, second.seq_len)) AS seq_len"))
-    )
+    """The `size_moments` of each run's confident pairs."""
+    return size_moments(confident_sizes(records, max_size), min_pairs, 0.5)
+
+
+def size_moments(histogram: DataFrame, min_pairs: int, nudge: float) -> DataFrame:
+    """Per run of a `size_histogram`: its quartiles, and four moments of the sizes that are no outliers."""
     low, high = _fences(OUTLIER_RANGES)
     fences = {"low": F.greatest(low, F.max("seq_len").over(Window.partitionBy("run_id"))), "high": high}
-    fenced = with_quartiles(histogram, ["run_id"], "size", 0.5).withColumns(fences)
+    fenced = with_quartiles(histogram, ["run_id"], "size", nudge).withColumns(fences)
     variance = central_moment("size", 2)
     bounds = [F.col(name).cast("int") for name in [*QUARTILES, *fences]]
     moments = (

@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions import bounded, pairs
 from strandline.functions.common import limited, phred_of_count, rounded
-from strandline.functions.hits import MAX_QUALITY, five_prime, quality_of_lead
+from strandline.functions.hits import MAX_QUALITY, five_prime, quality_of_lead, tandem_limit
 from strandline.operators.hits import FRAGMENT, READ, end_to_end, mapping_quality, with_leaders
 from strandline.operators.inserts import stated_model
 from strandline.options import BoundedOptions, Scoring, SeededOptions
@@ -17,6 +17,12 @@ from strandline.plans.workspace import materialize
 MAX_PAIR_BONUS = 40
 
 
+def of_partner(value: Column) -> Column:
+    """The greatest value among the rows of the fragment's other mate."""
+    first, second = (F.max(F.when(F.col("mate") == mate, value)).over(Window.partitionBy(*FRAGMENT)) for mate in (1, 2))
+    return F.when(F.col("mate") == 1, second).otherwise(first)
+
+
 def with_model(rows: DataFrame, model: DataFrame) -> DataFrame:
     """One row per usable orientation of the row's run."""
     return rows.join(model.select("run_id", "orientation", "mean", "std", "low", "high"), "run_id")
@@ -151,8 +157,7 @@ def place_mates(hits: DataFrame, model: DataFrame, options: SeededOptions = Seed
     chosen = pair_hits(primary, model, options).where("proper").join(split, FRAGMENT, "anti")
     marked = hits.join(chosen.select(*FRAGMENT, "hit_id1", "hit_id2", "pair_mapq"), FRAGMENT, "left")
     marked = materialize(marked.withColumn("proper", F.expr("nvl(hit_id IN (hit_id1, hit_id2), false)")))
-    over_tandem = F.greatest(quality_of_lead(F.expr("score - nvl(tandem_score, 0)"), options.scoring), F.lit(0))
-    blended = F.least(blended_quality(F.col("mapq"), F.col("pair_mapq")), over_tandem)
+    blended = F.least(blended_quality(F.col("mapq"), F.col("pair_mapq")), tandem_limit(options.scoring))
     return mapping_quality(marked, options, "proper", ["contig", "is_rev", "proper", "pair_mapq"]).select(
         *READ,
         "hit_id",

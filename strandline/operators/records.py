@@ -50,9 +50,9 @@ def lead_pairs(records: DataFrame, *fields: str | Column) -> DataFrame:
     )
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
+def both_ways(pairs: DataFrame, *kept: str) -> DataFrame:
     """Each pair twice, with either record as `own` and the other as `other`."""
-    return pairs.selectExpr(*TEMPLATE, "stack(2, first, second, second, first) AS (own, other)")
+    return pairs.selectExpr(*TEMPLATE, *kept, "stack(2, first, second, second, first) AS (own, other)")
 
 
 def with_contig(records: DataFrame, contigs: DataFrame, *columns: str) -> DataFrame:

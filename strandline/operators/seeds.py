@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strandline.functions.bases import chunks, normalise, reverse_complement
 from strandline.operators.reference import overlapping_tiles
 from strandline.plans.ordering import first_rows
-from strandline.plans.workspace import broadcast_if_few, lookup_table, shuffled
+from strandline.plans.workspace import broadcast_if_few, shuffled
 from strandline.sources.fasta import TILE
 
 SEED_LEN = 19
@@ -118,10 +118,10 @@ def seed_code(bases: Column) -> Column:
     return F.conv(F.translate(bases, "ACGT", "0123"), 4, 10).cast("long")
 
 
-def both_spellings(seeds: DataFrame, k: int) -> DataFrame:
-    """The column `seed` with each seed and its reverse complement."""
+def both_spellings(seeds: DataFrame, k: int, scope: Sequence[str] = ()) -> DataFrame:
+    """The `scope` columns, and the column `seed` with each seed and its reverse complement."""
     turned = seed_code(reverse_complement(seed_text(k=k)))
-    return seeds.select(F.explode(F.array_distinct(F.array("seed", turned))).alias("seed"))
+    return seeds.select(*scope, F.explode(F.array_distinct(F.array("seed", turned))).alias("seed"))
 
 
 def without_seeds(seeds: DataFrame, unwanted: DataFrame, k: int) -> DataFrame:
@@ -130,51 +130,32 @@ def without_seeds(seeds: DataFrame, unwanted: DataFrame, k: int) -> DataFrame:
     following = f"(shiftleft(seed, 2) & {4**k - 1}L) | (flanks % 4)"
     left = f"if(_previous IS NULL, flanks DIV 8, {_NO_BASE})"
     right = f"if(_following IS NULL, flanks % 8, {_NO_BASE})"
-    return (
-        seeds.join(unwanted, "seed", "anti")
-        .join(unwanted.toDF("_previous"), F.expr(f"_previous = ({previous})"), "left")
-        .join(unwanted.toDF("_following"), F.expr(f"_following = ({following})"), "left")
-        .withColumn("flanks", F.expr(f"int({left} * 8 + {right})"))
-        .drop("_previous", "_following")
-    )
+    scope, kept = unwanted.columns[:-1], seeds.join(unwanted, unwanted.columns, "anti")
+    for side, neighbour in [("_previous", previous), ("_following", following)]:
+        marked = unwanted.select(*scope, F.col("seed").alias("_neighbour"), F.lit(True).alias(side))
+        kept = kept.withColumn("_neighbour", F.expr(neighbour)).join(marked, [*scope, "_neighbour"], "left")
+    return kept.withColumn("flanks", F.expr(f"int({left} * 8 + {right})")).select(seeds.columns)
 
 
-def likely_frequent(seeds: DataFrame, place: Sequence[str], copies: int, scope: Sequence[str] = ()) -> DataFrame:
+def likely_frequent(seeds: DataFrame, place: Sequence[str], copies: int) -> DataFrame:
     """The reference seeds with roughly `copies` occurrences or more.
 
     They are estimated from a share of the rows, picked by a hash of `place`, so the many rare seeds are not shuffled.
     """
     one_in = min(_PROBED_ONE_IN, -(-copies // 4))
-    counts = seeds.where(F.pmod(F.xxhash64(*place), F.lit(one_in)) == 0).groupBy(*scope, "seed").count()
+    counts = seeds.where(F.pmod(F.xxhash64(*place), F.lit(one_in)) == 0).groupBy("seed").count()
     return counts.where(f"count * {one_in} >= {copies}").drop("count")
 
 
-def repetitive_seeds(seeds: DataFrame, scope: Sequence[str] = (), limit: int = MAX_OCCURRENCES) -> DataFrame:
-    """The first position and the `occurrences` of seeds that occur more than `limit` times.
-
-    Only seeds that seem to reach a quarter of the limit are counted. One that slipped through would
-    merely be searched at all its positions.
-    """
-    key = [*scope, "seed"]
-    suspects = likely_frequent(seeds, ["contig_id", "pos"], limit // 4 + 1, scope)
-    return (
-        seeds.join(lookup_table(suspects), key, "semi")
-        .groupBy(*key)
-        .agg(F.min(F.struct("contig_id", "pos", "flipped")).alias("first"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > limit)
-        .selectExpr(*key, "first.*", f"{_NO_BASE * 8 + _NO_BASE} AS flanks", "occurrences")
-    )
-
-
-def without_repetitive(seeds: DataFrame, limit: int = MAX_OCCURRENCES) -> DataFrame:
-    """Exactly the positions of seeds with at most `limit` occurrences, in one shuffle.
+def without_repetitive(seeds: DataFrame, limit: int = MAX_OCCURRENCES, scope: Sequence[str] = ()) -> DataFrame:
+    """Exactly the positions of seeds with at most `limit` occurrences in their scope, in one shuffle.
 
     Spark applies the row limit before the shuffle too, so even a seed that fills a third of the
     reference sends only limit + 1 rows from each task.
     """
-    same_seed = Window.partitionBy("seed").orderBy("pos")
+    same_seed = Window.partitionBy(*scope, "seed").orderBy("pos")
     whole = same_seed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = first_rows(seeds, ["seed"], ["pos"], limit + 1).withColumn("seen", F.count("*").over(whole))
+    counted = first_rows(seeds, [*scope, "seed"], ["pos"], limit + 1).withColumn("seen", F.count("*").over(whole))
     return counted.where(F.col("seen") <= limit).drop("seen")
 
 
@@ -186,9 +167,13 @@ def seed_hits(from_reads: DataFrame, from_reference: DataFrame, k: int, n_read_s
     in a streaming batch, they are broadcast and the reference is not shuffled.
     """
     from_reads = shuffled(from_reads) if n_read_seeds is None else broadcast_if_few(from_reads, n_read_seeds)
+    return with_diagonal(from_reference.join(from_reads, "seed"), k)
+
+
+def with_diagonal(pairs: DataFrame, k: int) -> DataFrame:
+    """Add what `seed_hits` adds to rows that hold a read seed and an equal reference seed."""
     return (
-        from_reference.join(from_reads, "seed")
-        .withColumn("is_rev", F.expr("read_flipped != flipped"))
+        pairs.withColumn("is_rev", F.expr("read_flipped != flipped"))
         .withColumn("q", F.expr(f"if(is_rev, read_len - {k} - offset, offset)"))
         .withColumn("diagonal", F.expr("pos - q"))
     )

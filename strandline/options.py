@@ -94,8 +94,8 @@ class MappingOptions:
     min_model_pairs: int = 10
     fallback_insert: int = 0
     """The longest proper pair in a run with too few pairs to learn from; 0 leaves such runs unpaired."""
-    max_rescues: int = 50
-    """Near how many of a read's best hits its mate is searched for; 0 turns the search off."""
+    rescue_mates: bool = True
+    """Search for a read's mate near each of its good hits that has no partner yet."""
 
     max_alternatives: int = 5
     """A hit with more close alternatives than this lists none."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strandline.functions import sam
 from strandline.jobs import learning
 from strandline.jobs import alignments as jobs
-from strandline.operators import alt, inserts, realign, records, repairs, validation
+from strandline.operators import alt, discordant, inserts, realign, records, repairs, validation, variants
 from strandline.plans.workspace import new_folder
 from strandline.sources.tables import table, tables
 from strandline.sources.text import through_files
@@ -146,6 +146,31 @@ def rescue_mates(spark: SparkSession, data_dir: str) -> DataFrame:
     return realign.rescue_unmapped_mates(*tables(spark, data_dir, "alignments", "seq_runs", "ref_contigs", "ref_tiles"))
 
 
+def tandem_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each short alignment's best shifted rival, as in a microsatellite, and the quality that this leaves it."""
+    aligned, contigs, tiles = _with_reference(spark, data_dir)
+    runs = table(spark, data_dir, "seq_runs").where("platform = 'short'")
+    return realign.tandem_scores(aligned.join(runs, "run_id", "semi"), contigs, tiles)
+
+
+def anomalous_pair_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's largest credible insert size, and how likely a pair is to be truly anomalous."""
+    return discordant.anomaly_priors(*tables(spark, data_dir, "alignments", "ref_contigs"))
+
+
+def judge_discordant_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For mates mapped apart: the best place near the partner, and whether it is likelier than a true anomaly."""
+    judged = jobs.judge_discordant_pairs(*_with_reference(spark, data_dir), output or new_folder(spark, "discordant"))
+    return judged.drop(*records.TEMPLATE)
+
+
+def pile_up_variants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each sample's substitutions, insertions and deletions with their support and depth, also as text."""
+    aligned, runs, contigs, tiles = tables(spark, data_dir, "alignments", "seq_runs", "ref_contigs", "ref_tiles")
+    piled = variants.pile_up(aligned, runs, contigs, tiles)
+    return jobs.write_variants(piled, contigs, output or new_folder(spark, "variants"))
+
+
 def lift_alt_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits on ALT contigs in the coordinates of the primary assembly."""
     return alt.lift_alt_hits(*_with_placements(spark, data_dir))

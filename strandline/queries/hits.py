@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.jobs import learning
-from strandline.operators import hits, inserts, multimapping, pairing, pruning
+from strandline.operators import hits, inserts, multimapping, pairing, pruning, settling
 from strandline.operators.reference import check_boundaries, with_alt_flag
 from strandline.options import MappingOptions
 from strandline.plans.workspace import lookup_table, new_folder
@@ -96,6 +96,21 @@ def pair_legacy_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.pair_bounded_hits(_hits_of(spark, data_dir, "legacy"), _runs_of(spark, data_dir, "legacy"))
 
 
+def legacy_pair_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each very short read's final hit and quality, after pairing has moved neither, one or both mates."""
+    return settling.settle_bounded_pairs(_hits_of(spark, data_dir, "legacy"), _runs_of(spark, data_dir, "legacy"))
+
+
+def long_pair_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long pairs confirmed or mended under learned insert sizes, each mate's quality supported by the other's."""
+    return settling.settle_long_pairs(_hits_of(spark, data_dir, "long"))
+
+
+def mapping_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often control reads of each mapping quality are misplaced, against what the quality promises."""
+    return hits.accuracy_by_quality(_flagged_hits(spark, data_dir), table(spark, data_dir, "seq_runs"))
+
+
 def repeat_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of reference regions that reads cannot tell apart."""
     return multimapping.repeat_families(table(spark, data_dir, "candidate_hits"))

@@ -3,6 +3,8 @@ import re
 from collections import Counter, defaultdict, namedtuple
 from statistics import fmean, pstdev
 
+import numpy as np
+
 from tests.models.common import (
     assert_same_rows,
     best_local,
@@ -441,6 +443,102 @@ def check_rescue_mates(data, rows):
         _check_local(row, revcomp(read) if row.is_rev else read, data.genome[other.rname], *window, 19)
 
 
+def _steps(record):
+    """(op, size, offset in seq, 0-based reference position) of each operation."""
+    q, r = 0, record.pos - 1
+    for size, op in ops(record.cigar):
+        yield op, size, q, r
+        q, r = q + size * (op in "MIS"), r + size * (op in "MD")
+
+
+def _aligned(record):
+    return {q + n: r + n for op, size, q, r in _steps(record) if op == "M" for n in range(size)}
+
+
+def tandem_scores(data):
+    for record in (r for r in data.alignments if data.runs[r.run_id].platform == "short" and _is_comparable(data, r)):
+        seq, contig, start = normalise(record.seq), data.genome[record.rname], max(record.pos - 101, 0)
+        score, _ = rescore(seq, contig, record.pos, _soft(record.cigar))
+        left, right = clips(record.cigar, "S")
+        barred = {q - left: r - start for q, r in _aligned(record).items()}
+        window = contig[start : span(record).end + 100]
+        best = max(int(row.max()) for row in score_rows(seq[left : len(seq) - right], window, clip=0, barred=barred))
+        tandem = best if best >= 19 else 0
+        yield record.rec_id, score, tandem, max(0, min(record.mapq, math.floor(6.02 * (score - tandem) + 0.499)))
+
+
+def _outer_size(a, b):
+    return max(span(a).end, span(b).end) - min(a.pos, b.pos) + 1
+
+
+def anomalous_pair_prior(data):
+    ref_len = sum(map(len, data.genome.values()))
+    together = [(a, b) for a, b in _pairs(data) if is_mapped(a) and is_mapped(b) and a.rname == b.rname]
+    good = [(a, b) for a, b in together if min(a.mapq, b.mapq) >= 20]
+    for run_id, n_pairs, *_, mean, std, _, _ in (row for row in insert_size_moments(data) if row[8] is not None):
+        steps = (percent / 100 for percent in range(100, 1000))
+        y = next((y for y in steps if math.erfc(y / 2**0.5) / 2 < 1e-5 * (mean + y * std) / ref_len), 10)
+        limit = math.floor(mean + y * std + 0.499)
+        n_anomalous = sum(a.run_id == run_id and limit < _outer_size(a, b) < 100_000 for a, b in good)
+        yield run_id, n_pairs, mean, std, ref_len, limit, n_anomalous, max(1e-5, 0.01 * (n_anomalous + 0.01) / n_pairs)
+
+
+def _flaw_cost(data, record):
+    seq, contig = normalise(record.seq), data.genome[record.rname]
+    mismatches = sum("N" != seq[q] != contig[r] != "N" for q, r in _aligned(record).items())
+    others = sum({"I": 11 + 2 * size, "D": 11 + 2 * size, "S": 3 * size}.get(op, 0) for size, op in ops(record.cigar))
+    return round(8 / 3 * (9 * mismatches + others))
+
+
+def _check_judged_mate(data, row, own, other, model):
+    _, _, mean, std, ref_len, _, _, prior = model
+    seq, size = normalise(own.seq if (own.flag ^ other.flag) & 16 else revcomp(own.seq)), len(own.seq)
+    a, b = other.pos - 1, span(other).end
+    start = math.floor(b - mean - 3 * std - 0.5 * size if other.flag & 16 else a + mean - 3 * std - 1.5 * size)
+    end = start + math.floor(6 * std + 2 * size)
+    start, end = (max(start, 0), max(min(end, a), 0)) if other.flag & 16 else (max(start, b), end)
+    by_end = np.max(list(score_rows(seq, data.genome[other.rname][start:end], (3, 5, 1), 0)), axis=0)
+    assert row.score == by_end.max()
+    if row.score < 20 or 4 * seq.count("N") >= size or np.ptp(np.flatnonzero(by_end == row.score)) > row.score:
+        assert row[2:] == (None, None, None, False)
+        return
+    moved = own._replace(rname=other.rname, pos=row.new_pos, cigar=row.new_cigar, seq=seq)
+    assert rescore(seq, data.genome[other.rname], moved.pos, moved.cigar, (3, 5, 1))[0] == row.score
+    assert start < moved.pos and span(moved).end <= end
+    margin = math.floor(_flaw_cost(data, own) - _flaw_cost(data, moved) - 2 - 4.343 * math.log(prior / ref_len))
+    assert (row.margin, row.accepted) == (margin, margin >= 0)
+
+
+def check_judge_discordant_pairs(data, rows):
+    models, found = {row[0]: row for row in anomalous_pair_prior(data)}, {row.rec_id: row for row in rows}
+    for a, b in (sorted(pair, key=lambda record: record.flag & 16) for pair in _pairs(data)):
+        if a.run_id in models and _is_comparable(data, a) and _is_comparable(data, b) and max(a.mapq, b.mapq) >= 17:
+            facing = a.rname == b.rname and (a.flag ^ b.flag) & 16 and a.pos <= b.pos
+            if not facing or _outer_size(a, b) > models[a.run_id][5]:
+                _check_judged_mate(data, found.pop(a.rec_id), a, b, models[a.run_id])
+                _check_judged_mate(data, found.pop(b.rec_id), b, a, models[a.run_id])
+    assert not found
+
+
+def _variants(data, record):
+    seq, contig = normalise(record.seq), data.genome[record.rname]
+    for q, r in _aligned(record).items():
+        if "N" != seq[q] != contig[r] != "N":
+            yield r + 1, contig[r], seq[q], "sub"
+    for op, size, q, r in _steps(record):
+        if op in "ID":
+            yield (r + 1, "", seq[q : q + size], "ins") if op == "I" else (r + 1, contig[r : r + size], "", "del")
+
+
+def pile_up_variants(data):
+    used = [r for r in leads(data).values() if r.mapq >= 20 and not r.flag & 1536 and _is_comparable(data, r)]
+    for (sample, rname), records in group(used, lambda r: (data.runs[r.run_id].sample_name, r.rname)).items():
+        depth = Counter(pos for record in records for pos in range(record.pos, span(record).end + 1))
+        shown = [(variant, record.flag & 16 > 0) for record in records for variant in _variants(data, record)]
+        for variant, own in group(shown, lambda row: row[0]).items() if sample else []:
+            yield sample, rname, *variant, len(own), sum(is_rev for _, is_rev in own), depth[variant[0]]
+
+
 def lift_alt_hits(data):
     for record in filter(is_mapped, data.alignments):
         for number, hit in enumerate(span(hit) for hit, _ in _hits(record)):

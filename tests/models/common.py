@@ -109,17 +109,23 @@ def rescore(seq, contig, pos, cigar, scoring=(4, 6, 1)):
     return score, nm
 
 
-def score_rows(query, target, scoring=(4, 6, 1), clip=None):
-    """The rows of the full alignment matrix. Without `clip`, both sequences start at their first base."""
+def score_rows(query, target, scoring=(4, 6, 1), clip=None, barred=()):
+    """The rows of the full alignment matrix. Without `clip`, both sequences start at their first base.
+
+    `barred` maps query positions to the target position that each must not be aligned with.
+    """
     mismatch, gap_open, gap_extend = scoring
     codes, ramp = np.frombuffer(target.encode(), np.uint8), np.arange(len(target) + 1) * gap_extend
     gains = {base: np.where(codes == ord("N"), -1, np.where(codes == ord(base), 1, -mismatch)) for base in "ACGT"}
     row = 0 * ramp if clip is not None else np.where(ramp > 0, -gap_open - ramp, 0)
     inserting = np.full(len(ramp), -(10**9))
     yield row
-    for base in query:
+    for at, base in enumerate(query):
         inserting = np.maximum(inserting, row - gap_open) - gap_extend
-        row = np.append(inserting[0], np.maximum(inserting[1:], row[:-1] + gains.get(base, -1)))
+        matching = row[:-1] + gains.get(base, -1)
+        if at in barred:
+            matching[barred[at]] = -(10**9)
+        row = np.append(inserting[0], np.maximum(inserting[1:], matching))
         if clip is not None:
             row = np.maximum(row, -clip)
         row = np.maximum(row, np.maximum.accumulate(row + ramp) - ramp - gap_open)

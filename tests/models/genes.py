@@ -1,9 +1,21 @@
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
 
 from tests.models.alignments import is_mapped, leads, lift, read_key, span, tag
-from tests.models.common import clips, group, ops, overlap, total, well_formed
+from tests.models.common import (
+    best_local,
+    clips,
+    group,
+    normalise,
+    ops,
+    overlap,
+    rescore,
+    revcomp,
+    total,
+    well_formed,
+)
 
 
 def exon_overlap_join(data):
@@ -65,6 +77,26 @@ def select_gene_sequences(data):
                 yield gene, *key, record.rec_id, shared
 
 
+def check_align_exons_to_assemblies(data, rows):
+    records, missed = {record[:2]: normalise(record.seq) for record in data.fasta()}, []
+    for own in group(rows, lambda row: row[:4]).values():
+        ranked = sorted((row.score for row in own), reverse=True)
+        assert sorted((row.hit_no, row.score) for row in own) == list(enumerate(ranked)) and ranked[-1] >= 30
+    found = group(rows, lambda row: (row[1:4], row.is_rev, (row.assembly_id, row.record_no)))
+    places = ((seq[at : at + 19], key) for key, seq in records.items() for at in range(len(seq)))
+    holders = group(places, lambda place: place[0])
+    for exon in {row[:3] for row in data.gene_exons if row[1] < row[2] <= len(data.genome.get(row.contig, ""))}:
+        forward = data.genome[exon[0]][exon[1] : exon[2]]
+        for is_rev, bases in enumerate([forward, revcomp(forward)]):
+            seeds = [seed for at in range(len(bases) - 18) if "N" not in (seed := bases[at : at + 19])]
+            for key in {key for seed in seeds if len(holders.get(seed, [])) <= 500 for _, key in holders.get(seed, [])}:
+                own = found[exon, is_rev, key]
+                assert all(rescore(bases, records[key], row.pos, row.cigar) == (row.score, row.nm) for row in own)
+                merit = max((row.score - 5 * row.cigar.count("S") for row in own), default=29)
+                missed += [exon] * (merit < len(bases) and merit < best_local(bases, records[key], clip=5))
+    assert len(missed) <= math.ceil(0.02 * len({row[:4] for row in rows})), missed
+
+
 def _errors(hit):
     left, right = clips(hit.cigar)
     room = hit.unitig_len - hit.pos + 1 - total(hit.cigar, "MD")

@@ -261,6 +261,96 @@ def pair_legacy_hits(data):
             yield *key, *ranked[0][1:], ranked[0][0], len(ranked), mapq
 
 
+def legacy_pair_quality(data):
+    own, hit_of, paired = {}, {hit.hit_id: hit for hit in data.candidate_hits}, group(pair_legacy_hits(data), _fragment)
+    for key, hits in _reads(hit for hit in _end_to_end(data) if hit.nm <= max_differences(hit.read_len)).items():
+        (lowest, best), *others = sorted((legacy_penalty(hit.cigar, hit.nm), hit) for hit in hits)
+        behind = [cost - lowest for cost, _ in others if cost - lowest <= 3]
+        at_limit = best.nm - total(best.cigar, "ID") == max_differences(best.read_len)
+        rivalled = max(0, 23 - round(4.343 * math.log(len(behind)))) if behind else 37
+        own[key] = best, 0 if 0 in behind else 25 if at_limit else rivalled
+    for key, (best, mapq) in own.items():
+        mates = key, (*key[:2], 3 - key[2])
+        if key[:2] not in paired or mates[1] not in own:
+            yield *key, best.hit_id, False, False, mapq
+            continue
+        [(_, *chosen, of_pair)], partners = paired[key[:2]], own[mates[1]][1]
+        moved = tuple(hit_of[chosen[mate[2]]][5:8] != own[mate][0][5:8] for mate in mates)
+        stayed = min(mapq + partners, 60) if mapq else min(of_pair + 7, partners)
+        cases = {(0, 0): stayed, (0, 1): mapq, (1, 0): min(of_pair, partners), (1, 1): max(0, of_pair - 20)}
+        yield *key, chosen[key[2]], True, moved[0], cases[moved]
+
+
+def _fragment(row):
+    return row[:2]
+
+
+def _outer_size(a, b):
+    return max(a.ref_end, b.ref_end) - min(a.ref_start, b.ref_start)
+
+
+def _long_model(pairs, sub_scores):
+    clear = [pair for pair in pairs if all(5 * sub_scores[hit.hit_id] <= 4 * hit.score for hit in pair)]
+    near = [(a, b) for a, b in clear if a.contig == b.contig and _outer_size(a, b) < 20_000]
+    if len(sizes := sorted(_outer_size(*pair) for pair in near)) < 8:
+        return math.nan, math.nan
+    p25, p75 = (sizes[rounded(p * len(sizes))] for p in (0.25, 0.75))
+    low = max(3 * p25 - 2 * p75, *(hit.q_end - hit.q_start for pair in near for hit in pair))
+    usual = [size for size in sizes if low <= size <= 3 * p75 - 2 * p25]
+    return (fmean(usual), pstdev(usual)) if usual else (math.nan, math.nan)
+
+
+def _settle_long_pair(pair, hits_of, quality, mean, std):
+    def fit(a, b):
+        forward, reverse = sorted((a, b), key=lambda hit: hit.is_rev)
+        facing = a.contig == b.contig and a.is_rev != b.is_rev and forward.ref_start <= reverse.ref_start
+        return facing and abs(_outer_size(a, b) - mean) <= 4 * std
+
+    def offer(own, other):
+        threshold = max(30, rounded(5.5 * math.log(own.read_len)))
+        return next((hit for hit in hits_of[own[1:4]] if hit.score >= threshold and fit(hit, other)), None)
+
+    def move(own, other):
+        if (hit := offer(own, other)) and not offer(other, own):
+            loss = 25 * std * (own.score - hit.score) / (own.q_end - own.q_start)
+            return hit if loss < 2 * abs(_outer_size(own, other) - mean) else None
+        return None
+
+    for own, other in (pair, pair[::-1]):
+        q, p = quality[own.hit_id], quality[other.hit_id]
+        if fit(own, other):
+            yield *own[1:4], own.hit_id, "proper", q if (own.tandem_score or 0) >= 30 else max(q, min(q + 20, p))
+        elif hit := move(own, other):
+            yield *own[1:4], hit.hit_id, "moved", 0 if (hit.tandem_score or 0) >= 30 else min(20, p)
+        else:
+            yield *own[1:4], own.hit_id, "proper" if move(other, own) else "unpaired", q
+
+
+def long_pair_quality(data):
+    rated, hits_of = list(long_hit_quality(data)), _reads(data.candidate_hits)
+    sub_scores, quality = ({row[0]: row[n] for row in rated} for n in (1, 2))
+    survivors = group((hit for hit in data.candidate_hits if hit.hit_id in quality), lambda hit: hit[1:3])
+    pairs = [pair for pair in survivors.values() if sorted(hit.mate for hit in pair) == [1, 2]]
+    for run in group(pairs, lambda pair: pair[0].run_id).values():
+        model = _long_model(run, sub_scores)
+        for pair in run:
+            yield from _settle_long_pair(pair, hits_of, quality, *model)
+
+
+def mapping_accuracy(data):
+    hits_of, outcomes = _reads(data.candidate_hits), defaultdict(list)
+    for *key, hit_id, _, _, mapq in mapping_quality(data):
+        [main] = [hit for hit in hits_of[tuple(key)] if hit.hit_id == hit_id]
+        from_alt = any(hit.is_origin and hit.contig in data.alt for hit in hits_of[tuple(key)])
+        outcome = "right" if main.is_origin else "undecided" if from_alt and main.contig not in data.alt else "wrong"
+        outcomes[data.runs[key[0]].platform or "unlisted"] += [(mapq, outcome)] * (main.is_origin is not None)
+    for platform, own in outcomes.items():
+        for level in {mapq for mapq, _ in own}:
+            kept = [(kind == "wrong", 10 ** (-q / 10)) for q, kind in own if q >= level and kind != "undecided"]
+            counts = [own.count((level, kind)) for kind in ("right", "undecided", "wrong")]
+            yield platform, level, *counts, len(kept), *(map(fmean, zip(*kept)) if kept else (None, None))
+
+
 def repeat_families(data):
     family = {}
     for best, *others in _reads(hit for hit in data.candidate_hits if hit.score >= 30).values():

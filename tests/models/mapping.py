@@ -4,6 +4,8 @@ import math
 from collections import Counter, namedtuple
 from itertools import accumulate, combinations
 
+import numpy as np
+
 from tests.models.alignments import five_prime, sam_to_fastq, span, unclipped_end
 from tests.models.common import (
     best_local,
@@ -236,10 +238,24 @@ def end_to_end_placements(data, seq):
     return found
 
 
+def _legacy_placements(data, seq, is_mate):
+    """Reads under 20 bases are placed without gaps."""
+    if len(seq) >= 20:
+        return end_to_end_placements(data, seq)
+    limit, found = 2 if is_mate else max_differences(len(seq)), {}
+    for name, bases in data.genome.items() if seq else []:
+        windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(f"{bases:<19}".encode(), np.uint8), len(seq))
+        for is_rev, read in enumerate([normalise(seq), revcomp(normalise(seq))]):
+            wrong = (windows != np.frombuffer(read.replace("N", "?").encode(), np.uint8)).sum(axis=1)
+            starts = np.flatnonzero(wrong[: max(len(bases) - len(seq) + 1, 0)] <= limit)
+            found |= {(name, is_rev, at + 1): 3 * n for at, n in zip(starts.tolist(), wrong[starts].tolist())}
+    return found
+
+
 def check_align_legacy_single_end(data, rows):
     for [(record, row)] in _fragments([[record] for record in data.valid("single", "legacy")], rows):
         assert_sound(data, record.seq, row)
-        places = end_to_end_placements(data, record.seq) if len(record.seq) >= 20 else {}
+        places = _legacy_placements(data, record.seq, row.flag & 1)
         assert row.penalty == min(places.values(), default=None), (row, places)
         if places:
             assert places[row.rname, _is_rev(row), row.pos] == row.penalty == legacy_penalty(row.cigar, row.nm)
@@ -262,7 +278,7 @@ def check_align_legacy_paired_end(data, rows):
         best = []
         for record, row in mates:
             assert_sound(data, record.seq, row)
-            places = end_to_end_placements(data, record.seq) if len(record.seq) >= 20 else {}
+            places = _legacy_placements(data, record.seq, row.flag & 1)
             lowest = min(places.values(), default=99)
             assert lowest > 6 or (row.rname and (row.flag & 2 or 3 * row.nm <= lowest)), row
             tied = [place for place, cost in places.items() if cost == lowest <= 6]
@@ -310,6 +326,9 @@ def check_align_long_single_end(data, rows):
         pieces = _check_segments(data, record.seq, found[record[:4]], LONG, ())
         threshold, scores = max(30, round(5.5 * math.log(len(record.seq) or 1))), [row.score for row in pieces]
         assert scores == sorted(scores, reverse=True) and all(score >= threshold for score in scores)
+        for row in (row for row in pieces if row.mapq and not row.nm):
+            places = data.occurrences(normalise(record.seq)[slice(*_read_interval(row))])
+            missed += [row] * any(name != row.rname or abs(at + 1 - row.pos) >= row.score for name, at, _ in places)
         for score, (start, end) in _local_candidates(data, record.seq):
             good = [_read_interval(row) for row in pieces if row.score >= 0.95 * score]
             if score >= threshold and not any(
@@ -339,7 +358,8 @@ def check_align_noisy_reads(data, rows):
     found = _by_record(records, rows)
     for record in records:
         reached = sum(row.score for row in _check_segments(data, record.seq, found[record[:4]], NOISY, data.alt))
-        best = max((best_local(*texts, NOISY) for texts in _windows(data, record.seq, False, limit=5, k=17)), default=0)
+        k = 14 if data.runs[record.run_id].platform == "pore" else 17
+        best = max((best_local(*texts, NOISY) for texts in _windows(data, record.seq, False, k=k)), default=0)
         short += [(record[:4], reached, best)] if best >= 100 and reached < 0.9 * best else []
     assert_rare(short, len(records), 0.02)
 

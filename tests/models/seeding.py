@@ -11,7 +11,7 @@ def _reads(data):
 
 @cache
 def _count(data, text):
-    return len(data.occurrences(text))
+    return len(data.occurrences(text, 14 if len(text) < 17 else 17))
 
 
 def _maximal(data, seq, starts, copies, min_len):
@@ -112,7 +112,9 @@ def chain_seeds(data):
 def filter_chance_seeds(data):
     for read in (read for read in data.seq_reads if data.runs[read.run_id].platform in ("noisy", "pore")):
         seq = normalise(read.seq)
-        for start, end, places in super_maximal(data, seq, 17):
+        min_len = 14 if data.runs[read.run_id].platform == "pore" else 17
+        for start, end in _maximal(data, seq, range(len(seq)), 1, min_len):
+            places = data.occurrences(seq[start:end], 14)
             for name, at, is_rev in places if len(places) <= 500 else []:
                 query = seq[max(start - 50, 0) : end + 50]
                 target = data.genome[name][max(at - 50, 0) : at + end - start + 50]

@@ -40,7 +40,7 @@ def command(files):
 @pytest.fixture(scope="module")
 def aligned(command):
     command("index ~ref.fa --alt ~ref.alt", "index")
-    settings = r"--insert-size 160 20 --read-group @RG\tID:x --set max_rescues=0 --score mismatch=3"
+    settings = r"--insert-size 160 20 --read-group @RG\tID:x --set rescue_mates=false --score mismatch=3"
     return command(f"align ~r1.fq.gz ~r2.fq.gz --index ~index --partitions 2 --merge {settings}", "aligned")
 
 

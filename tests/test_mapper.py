@@ -129,7 +129,7 @@ def test_an_index_of_another_seed_length_is_refused(mapped):
         lambda: preset("sanger"),
         lambda: preset("legacy", seed_len=20),
         lambda: preset("short", seed_len=40),
-        lambda: preset("short", max_rescues=-1),
+        lambda: preset("short", max_alternatives=-1),
         lambda: preset("legacy", miss_rate=2),
         lambda: Scoring(match=0),
         lambda: InsertSize(0),

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from strandline.operators import seeds
 from strandline.operators.reads import READ, search_bases
@@ -36,6 +35,14 @@ def test_match_ends_bound_the_runs_of_hits_that_are_left(load, sample, k, n_read
 
 def test_the_index_knows_its_repetitive_seeds(index, sample):
     counts = Counter(kmer for bases in sample.genome.values() for _, kmer in canonical_kmers(bases))
-    found = collect(index.repetitive.select(seeds.seed_text().alias("text"), "occurrences"))
-    assert_same_rows(found, [item for item in counts.items() if item[1] > seeds.MAX_OCCURRENCES])
-    assert index.searchable_seeds().where(F.col("frequent")).count() == index.n_repetitive > 0
+    found = collect(index.repetitive.select(seeds.seed_text().alias("text"), "occurrences", "copy_no"))
+    copies = [(kmer, n, copy_no) for kmer, n in counts.items() if n > seeds.MAX_OCCURRENCES for copy_no in range(n)]
+    assert_same_rows(found, copies)
+    assert index.n_repetitive == len(copies) > 0 and index.seeds.count() == counts.total()
+
+
+def test_only_the_reads_move_in_a_seed_join(index, load, capsys):
+    from_reads = seeds.read_seeds(load("seq_reads").selectExpr("seq AS bases", "length(seq) AS read_len"), ["read_len"])
+    seeds.seed_hits(from_reads, index.ordinary, index.seed_len).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
