@@ -17,6 +17,9 @@ class Texts(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
 
+    def one(self, row: int) -> np.ndarray:
+        return self.codes[self.starts[row] : self.starts[row] + self.lengths[row]]
+
     def matrix(self, rows: np.ndarray, height: int, fill: int, first: np.ndarray | int = 0) -> np.ndarray:
         """Characters first..first+height of the chosen strings, one string per column."""
         offset = np.arange(height)[:, None]

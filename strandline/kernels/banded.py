@@ -10,14 +10,11 @@ import numpy as np
 import pyarrow as pa
 
 from strandline.kernels.arrays import N, Texts, counted_text, equal_rows, round_up, struct, texts
+from strandline.kernels.long_pair import DELETION, INSERTION, MATCH, PINNED, LongPair
 from strandline.options import Scoring
 
-PINNED = -1
-"""In place of a clip penalty: the alignment must reach this end of both sequences."""
-
 _OUTSIDE = 0
 _QUERY_N = 1
-_M, _I, _D = range(3)
 # One step's arrays should fit the processor's cache.
 _CELLS_PER_STEP = 32_000
 _CELLS_PER_MATRIX = 1 << 26
@@ -106,16 +103,20 @@ class _Band:
         best = folded.reshape(height, -1, n_rows).max(axis=1).astype(np.int64)
         return np.where(np.arange(len(best))[:, None] <= self.query_len, best, 2 * self.never)
 
-    def rival_ends(self, target_end: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best score that ends over `distance` from `target_end`, and how far apart the very best ones end."""
+    def best_by_target_end(self) -> tuple[np.ndarray, np.ndarray]:
+        """Ends on the target, and the best score of at least 0 with each."""
         by_end = np.zeros(self.target.shape, self.kind)
         for i, row in enumerate(self.scores):
             np.maximum(by_end[i : i + self.width], row * (i <= self.query_len), out=by_end[i : i + self.width])
         end = np.arange(len(by_end))[:, None] + self.low
-        by_end *= end <= self.target_len
-        is_best = by_end == by_end.max(axis=0)
-        tie_reach = len(by_end) - 1 - is_best[::-1].argmax(axis=0) - is_best.argmax(axis=0)
-        return np.where(abs(end - target_end) > distance, by_end, 0).max(axis=0), tie_reach
+        return end, by_end * (end <= self.target_len)
+
+    def best_alignments(self, right_clip: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's (score, nm, q_start, q_end, t_start, t_end), and the moves as from `trace`."""
+        (i, w), rows = self.last_cell(right_clip), np.arange(len(right_clip))
+        q_end, t_end, last = i.copy(), i + w + self.low, self.scores[i, w, rows]
+        nm, moves = self.trace(i, w)
+        return np.array([last - self.scores[i, w, rows], nm, i, q_end, i + w + self.low, t_end]), moves
 
     def last_cell(self, right_clip: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the best alignment ends. Reaching the query's end wins a tie with clipping."""
@@ -143,14 +144,14 @@ class _Band:
             run = on_run.sum(axis=0)
             nm[rows] += (on_run & (query != target)).sum(axis=0)
             i[rows] -= run
-            moves.append([rows, np.full(len(rows), _M), run])
+            moves.append([rows, np.full(len(rows), MATCH), run])
 
             restarted = (i[rows] == 0) | (scores[i[rows], w[rows], rows] == self.restart[rows])
             done = np.where(self.pinned[rows], (i[rows] == 0) & (w[rows] + self.low[rows] == 0), restarted)
             gapped = rows[~done & (run < _LOOK_BACK)]
             op, size = self._gap_ending_at(gapped, i[gapped], w[gapped], _SHORT_GAP)
-            i[gapped] -= size * (op == _I)
-            w[gapped] += np.where(op == _I, size, -size)
+            i[gapped] -= size * (op == INSERTION)
+            w[gapped] += np.where(op == INSERTION, size, -size)
             nm[gapped] += size
             moves.append([gapped, op, size])
             rows = rows[~done]
@@ -167,14 +168,20 @@ class _Band:
         deleted = deletion.any(axis=0)
         if longest < self.width and not (deleted | insertion.any(axis=0)).all():
             return self._gap_ending_at(rows, i, w, self.width)
-        return np.where(deleted, _D, _I), np.where(deleted, deletion.argmax(axis=0), insertion.argmax(axis=0)) + 1
+        size = np.where(deleted, deletion.argmax(axis=0), insertion.argmax(axis=0)) + 1
+        return np.where(deleted, DELETION, INSERTION), size
 
 
-def _bands(query, target, low, high, left_clip, scoring, barred=None) -> Iterator[tuple[np.ndarray, _Band]]:
+def _bands(query, target, low, high, left_clip, scoring, barred=None) -> Iterator[tuple]:
     """Fill the rows in groups of similar shape. A row's band never depends on its neighbours."""
     queries, targets = texts(query), texts(target)
     widths, heights = round_up(high - low + 1, 4), round_up(queries.lengths, 2)
-    for alike in equal_rows(widths << 32 | heights):
+    is_long = (widths * heights > _CELLS_PER_MATRIX) & (low <= -queries.lengths) & (high >= targets.lengths)
+    for row in np.flatnonzero(is_long):
+        pair = LongPair(queries.one(row), targets.one(row), left_clip[row], scoring, barred and barred.one(row))
+        yield np.array([row]), pair
+    others = np.flatnonzero(~is_long)
+    for alike in map(others.take, equal_rows((widths << 32 | heights)[others])):
         width, height = int(widths[alike[0]]), int(heights[alike[0]])
         count = max(1, min(_CELLS_PER_STEP, _CELLS_PER_MATRIX // height) // width)
         for rows in np.array_split(alike, -(-len(alike) // count)):
@@ -192,17 +199,21 @@ def align(query, target, low, high, left_clip, right_clip, *, scoring: Scoring,
     names = ["score", "nm", "q_start", "q_end", "t_start", "t_end", "runner_up", "tie_reach"]
     found, moves = np.zeros((len(names), len(low)), np.int64), [np.zeros((3, 0), np.int64)]
     for rows, band in _bands(query, target, low, high, left_clip, scoring):
-        i, w = band.last_cell(right_clip[rows])
-        q_end, t_end, last = i.copy(), i + w + band.low, band.scores[i, w, np.arange(len(rows))]
-        nm, (row, op, size) = band.trace(i, w)
-        score = last - band.scores[i, w, np.arange(len(rows))]
-        found[:-2, rows] = score, nm, i, q_end, i + w + band.low, t_end
+        measures, (row, op, size) = band.best_alignments(right_clip[rows])
+        found[:-2, rows] = measures
         if runner_up:
-            found[-2:, rows] = band.rival_ends(t_end, -(-score // scoring.match))
+            found[-2:, rows] = _rival_ends(*band.best_by_target_end(), measures[-1], -(-measures[0] // scoring.match))
         moves.append(np.array([rows[row], op, size])[:, size > 0])
     return struct(**dict(zip(names, found)), cigar=_cigars(np.hstack(moves)[:, ::-1], len(low)))
 
 
+def _rival_ends(ends: np.ndarray, scores: np.ndarray, own_end: np.ndarray, distance: np.ndarray) -> tuple:
+    """The best score that ends over `distance` from `own_end`, and how far apart the very best ones end."""
+    is_best = scores == scores.max(axis=0)
+    tie_reach = len(scores) - 1 - is_best[::-1].argmax(axis=0) - is_best.argmax(axis=0)
+    return np.where(abs(ends - own_end) > distance, scores, 0).max(axis=0), tie_reach
+
+
 def best_avoiding(query, target, low: np.ndarray, high: np.ndarray, barred: Texts, scoring: Scoring) -> pa.Array:
     """The best local score that aligns no query base with the target position that `barred` gives for it."""
     found = np.zeros(len(low), np.int32)

@@ -2,8 +2,10 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 from functools import cache
+from unittest.mock import patch
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -73,6 +75,25 @@ def test_alignments_are_optimal_and_their_cigars_true(problems, scoring):
         assert "M" not in found["cigar"] or 0 <= found["t_start"] <= found["t_end"] <= len(target)
 
 
+@thorough
+@given(st.tuples(texts, texts, *[st.sampled_from([banded.PINNED, 0, 3])] * 2), scorings)
+def test_long_pairs_are_aligned_like_short_ones(problem, scoring):
+    [usual] = align([problem], scoring)
+    with patch.object(banded, "_CELLS_PER_MATRIX", 0):
+        [found] = align([problem], scoring)
+    assert found["score"] == usual["score"] == path_score(*problem[:2], found, scoring)
+    assert found == usual or "M" not in usual["cigar"]
+
+
+def test_a_long_pair_needs_little_memory():
+    target = Sample(3).bases(15_000)
+    tracemalloc.start()
+    [found] = align([(target[:5000] + target[5400:], target, 0, 0)], Scoring())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (found["score"], found["nm"]) == (14_600 - 406, 400) and peak < 60e6
+
+
 @thorough
 @given(st.lists(st.tuples(texts, texts, st.just(2), st.just(2)), min_size=2, max_size=6))
 def test_an_alignment_does_not_depend_on_its_batch(problems):
