@@ -131,6 +131,23 @@ def seeded_diagonals(data, seq, limit=500, k=19):
     return found
 
 
+def check_spread_repeat_reads(data, rows):
+    found = {row[:2]: row for row in rows}
+    for key, seq in _reads(data):
+        scored = [
+            (rescore(revcomp(seq) if is_rev else seq, data.genome[name], at + 1, f"{len(seq)}M")[0], name, is_rev, at)
+            for name, is_rev, at in seeded_diagonals(data, seq, math.inf)
+            if name not in data.alt and 0 <= at <= len(data.genome[name]) - len(seq)
+        ]
+        best = max([30, *(place[0] for place in scored)])
+        copies = sorted((p[1:] for p in scored if p[0] == best), key=lambda p: (data.contigs[p[0]], p[2], p[1]))
+        if len(copies) > 1:
+            row = found.pop(key)
+            assert (row.score, row.n_copies, row[5:]) == (best, len(copies), copies[row.copy_no])
+    surplus = sum((row.copy_no < row.n_copies / 2) - math.ceil(row.n_copies / 2) / row.n_copies for row in rows)
+    assert not found and abs(surplus) <= 2 * math.sqrt(len(rows))
+
+
 def ungapped_best_hit(data):
     for key, seq in _reads(data):
         placements = []
