@@ -36,6 +36,8 @@ def weighed_slices(batch: pa.RecordBatch, weights: np.ndarray, limit: int) -> It
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from weighed_slices(batch, pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES)
+        # Python workers outlive their tasks, and Arrow would keep what it once needed.
+        pa.default_memory_pool().release_unused()
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -29,7 +30,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int,
     Returns doc_id, piece (from 0), start, length and ids (little-endian unsigned 32-bit numbers).
     A null or empty text gives one piece with the end alone. Executors need no copy of the file.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}))
+    shared = documents.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), _no_words()))
     cut = partial(_cut, shared=shared, limit=max_tokens, end_id=end_id)
     return documents.select(doc_id(), valid_text()).mapInArrow(cut, _PIECES)
 
@@ -52,25 +53,32 @@ def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     ]
 
 
-def _encode_by_word(tokenizer: Tokenizer, remembered: dict, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Encode each distinct word once and look its ids up for every use, which is several times faster."""
-    words = split_words(texts, fold_case=False, detach_stops=True)
-    distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-    encoded = list(map(remembered.get, distinct))
-    missing = [place for place, ids in enumerate(encoded) if ids is None]
-    for place, ids in zip(missing, _encode_words(tokenizer, [distinct[place] for place in missing])):
-        encoded[place] = ids
-    remembered.update((distinct[place], encoded[place]) for place in missing[: REMEMBERED_WORDS - len(remembered)])
-    data, bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.codes))
+def _no_words() -> list[pa.Array]:
+    return [pa.array([], pa.binary()), pa.array([], pa.large_binary())]
+
+
+def _encode_by_word(tokenizer: Tokenizer, remembered: list, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Encode each distinct word once and look its ids up for every use, which is several times faster.
+
+    `remembered` holds an array of earlier words and one of their ids, and takes in new ones while it has room.
+    """
+    words, (known, known_ids) = split_words(texts, fold_case=False, detach_stops=True), remembered
+    entries, uses = np.full(len(words.distinct), -1), pc.index_in(known, words.distinct)
+    entries[uses.drop_null().to_numpy()] = pc.indices_nonzero(uses.is_valid())
+    new = words.distinct.filter(entries < 0)
+    entries[entries < 0] = len(known) + np.arange(len(new))
+    ids = pa.concat_arrays([known_ids, pa.array(_encode_words(tokenizer, new.to_pylist()), known_ids.type)])
+    remembered[:] = pa.concat_arrays([known, new])[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+    data, bounds = flat_bytes(ids.take(entries[words.codes]))
     return data, bounds[words.bounds]
 
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer drops case and white space and parts letters from punctuation, whatever it is given."""
+    """Whether, judged by a probe, the tokenizer drops case and white space and parts letters from punctuation."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     if any(re.search(r"^[A-Za-z]+$|[\s.,]", content) for content in added):
         return False
-    return _encode_by_word(tokenizer, {}, pa.array([_PROBE]))[0].tobytes() == _encode(tokenizer, [_PROBE])[0]
+    return _encode_by_word(tokenizer, _no_words(), pa.array([_PROBE]))[0].tobytes() == _encode(tokenizer, [_PROBE])[0]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], shared: Broadcast, limit: int, end_id: int) -> Iterator[pa.RecordBatch]:
