@@ -60,6 +60,13 @@ def test_short_reads_in_repeats(planted_index):
         assert [(record.flag, record.pos) for record in found[f"pair {n}"]] == [(99, 500 * n + 1), (147, 500 * n + 201)]
 
 
+def test_tiny_reads_are_placed_and_their_copies_counted(planted_index):
+    fragments = {"pair": [UNIQUE[3000:3019], revcomp(spoil(UNIQUE[3200:3215], 3, 9))], "repeat": [UNIT[:18]]}
+    found = mapped(planted_index, preset("legacy"), fragments)
+    assert [(record.flag, record.pos, record.nm) for record in found["pair"]] == [(99, 3001, 0), (147, 3201, 2)]
+    assert [(record.mapq, tag(record, "X0"), tag(record, "XA")) for record in found["repeat"]] == [(0, "600", None)]
+
+
 def test_long_reads_keep_every_piece_and_gain_from_their_partner(planted_index):
     fragments = {
         "inversion": [UNIQUE[1000:1200] + revcomp(UNIQUE[1200:1600]) + UNIQUE[1600:1780]],
