@@ -4,7 +4,8 @@ One index over a whole corpus would need a shuffle per refinement pass. Instead,
 `min_bytes` is assigned to its anchor, the substring with the least hash. Equal windows have equal
 anchors, so the index splits by anchor without losing a match. Consecutive windows with one anchor
 travel as one piece; pieces whose anchor occurs once cannot repeat and are never indexed, and equal
-pieces are indexed once, with their number of copies.
+pieces are indexed once, with their number of copies. Anchors that follow each other in a text share
+an index, in which their overlapping pieces form one stretch again.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.kernels.arrays import ranges
@@ -29,6 +30,7 @@ from strandline.llm.batches import (
     weighed_slices,
 )
 from strandline.llm.corpus import doc_id, row_key, text_bytes
+from strandline.plans.intervals import with_islands
 from strandline.plans.workspace import BROADCAST_ROWS, broadcast_if_few, materialize_table, shuffled
 
 # An anchor with more bytes of distinct pieces, such as the edge of a common passage, is split by longer anchors.
@@ -100,13 +102,17 @@ def _repeated_windows(texts: DataFrame, width: int, anchor_lengths: Sequence[int
         F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"), F.min(F.struct("key", "start")).alias("source")
     )
     distinct = materialize_table(distinct.select(*_PIECE, "size", "copies", "source.*"), "distinct-pieces")
-    volumes = distinct.groupBy("anchor").agg(F.sum("size").alias("volume"))
-    crowded = materialize_table(volumes.where((F.col("volume") > CROWDED_BYTES) & F.lit(bool(longer))), "crowded")
+    volumes = distinct.groupBy("anchor").agg(
+        F.sum("size").alias("volume"), F.min(F.struct("key", "start")).alias("home")
+    )
+    volumes = materialize_table(volumes, "anchors")
+    is_crowded = (F.col("volume") > CROWDED_BYTES) & F.lit(bool(longer))
+    crowded = volumes.where(is_crowded)
 
     groups = (
-        _with_contents(distinct.join(crowded, "anchor", "left_anti"), texts)
-        .groupBy("anchor")
-        .agg(F.collect_set(F.struct("fingerprint", "copies", "text")).alias("pieces"))
+        _with_contents(_stretches(distinct, volumes.where(~is_crowded)), texts)
+        .groupBy("group")
+        .agg(F.collect_set(F.struct("pieces", "text")).alias("stretches"))
     )
     found = groups.mapInArrow(partial(_search, width=width), "anchor long, fingerprint long, first int, last int")
     if not crowded.isEmpty():
@@ -117,15 +123,31 @@ def _repeated_windows(texts: DataFrame, width: int, anchor_lengths: Sequence[int
     return candidates.join(shuffled(found), _PIECE).selectExpr("key", "start + first AS first", "start + last AS last")
 
 
-def _with_contents(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pieces as (anchor, fingerprint, copies, text), cut from their source texts."""
-    lists = pieces.groupBy("key").agg(F.collect_list(F.struct(*_PIECE, "copies", "start", "size")).alias("wanted"))
+def _stretches(pieces: DataFrame, anchors: DataFrame) -> DataFrame:
+    """(key, start, size, group, pieces): the ranges of text that each group of anchors has to index.
+
+    A group takes consecutive anchors of one `home` text, and exceeds `MERGE_BYTES` by at most one of them.
+    """
+    so_far = F.sum("volume").over(Window.partitionBy("home.key").orderBy("home.start"))
+    groups = anchors.select("anchor", F.xxhash64("home.key", F.floor(so_far / MERGE_BYTES)).alias("group"))
+    placed = pieces.join(shuffled(groups), "anchor").withColumn("end", F.expr("start + size")).repartition("key")
+    piece = F.struct(F.expr("start - island AS offset"), "size", "copies", *_PIECE)
+    return (
+        with_islands(placed, ["key", "group"], ("start", "end"))
+        .groupBy("key", "group", F.col("island").alias("start"))
+        .agg(F.expr("max(end - island) AS size"), F.sort_array(F.collect_list(piece)).alias("pieces"))
+    )
+
+
+def _with_contents(parts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Replace (key, start, size) by `text`, the bytes that they name."""
+    lists = parts.groupBy("key").agg(F.collect_list(F.struct(*parts.drop("key").columns)).alias("wanted"))
     lists = materialize_table(lists, "wanted-pieces")
     if lists.count() <= BROADCAST_ROWS:
         texts = texts.join(F.broadcast(lists.select("key")), "key", "left_semi")
 
-    def filled(piece: Column) -> Column:
-        return piece.withField("text", F.substring("text", piece.start + 1, piece.size)).dropFields("start", "size")
+    def filled(part: Column) -> Column:
+        return part.withField("text", F.substring("text", part.start + 1, part.size)).dropFields("start", "size")
 
     return texts.join(shuffled(lists), "key").select(F.inline(F.transform("wanted", filled)))
 
@@ -184,27 +206,29 @@ def _slices(bounds: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
 
 def _search(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _, bounds = flat_bytes(batch["pieces"].values.field("text"))
-        for groups in weighed_slices(batch, np.diff(bounds[batch["pieces"].offsets]), MERGE_BYTES):
-            yield _repeats_among(groups, width)
-
-
-def _repeats_among(groups: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """The ranges of repeated windows in the pieces of some anchors. Windows across two pieces weigh nothing."""
-    pieces = groups["pieces"].flatten()
-    data, bounds = flat_bytes(pieces.field("text"))
-    n_windows = np.diff(bounds) - width + 1
+        _, bounds = flat_bytes(batch["stretches"].values.field("text"))
+        for groups in weighed_slices(batch, np.diff(bounds[batch["stretches"].offsets]), MERGE_BYTES):
+            yield _repeats_among(groups["stretches"].flatten(), width)
+
+
+def _repeats_among(stretches: pa.StructArray, width: int) -> pa.RecordBatch:
+    """The ranges of repeated windows in the pieces of some groups. A window that is in no piece weighs nothing."""
+    data, bounds = flat_bytes(stretches.field("text"))
+    listed = stretches.field("pieces")
+    pieces = listed.flatten()
+    starts = np.repeat(bounds[:-1], listed.value_lengths()) + pieces.field("offset").to_numpy()
+    n_windows = pieces.field("size").to_numpy() - width + 1
     weights = np.zeros(len(data))
-    weights[ranges(bounds[:-1], n_windows)] = np.repeat(pieces.field("copies").to_numpy(), n_windows)
+    weights[ranges(starts, n_windows)] = np.repeat(pieces.field("copies").to_numpy(), n_windows)
     middle = bounds[1:-1][bounds[1:-1] >= len(data) // 2][:1]
     repeated = (bwt.occurrences(np.split(data, middle), weights, width) > 1) & (weights > 0)
-    first, last = marked_runs(repeated, bounds)
-    owners = np.searchsorted(bounds, first, "right") - 1
+    first, last = marked_runs(repeated, starts)
+    owners = np.searchsorted(starts, first, "right") - 1
     return pa.record_batch(
         {
-            "anchor": np.repeat(groups["anchor"].to_numpy(), groups["pieces"].value_lengths())[owners],
+            "anchor": pieces.field("anchor").take(owners),
             "fingerprint": pieces.field("fingerprint").take(owners),
-            "first": (first - bounds[owners]).astype(np.int32),
-            "last": (last - bounds[owners]).astype(np.int32),
+            "first": (first - starts[owners]).astype(np.int32),
+            "last": (last - starts[owners]).astype(np.int32),
         }
     )
