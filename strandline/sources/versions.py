@@ -41,7 +41,14 @@ class VersionedTable:
 
     def read(self, after: int = -1) -> DataFrame:
         """The committed rows with their `version`; all, or those of the versions after the given one."""
-        paths = [f"{self._folder.path}/version={version}" for version in self.versions() if version > after]
+        return self._read([version for version in self.versions() if version > after])
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows of one version if it is committed, without listing the others."""
+        return self._read([version] if self._folder.has(f"{_COMMITS}/{version}") else [])
+
+    def _read(self, versions: list[int]) -> DataFrame:
+        paths = [f"{self._folder.path}/version={version}" for version in versions]
         if not paths:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths)

@@ -5,7 +5,7 @@ and `current` reads the table. A batch is committed under its number, so a repla
 No watermark is set: late rows count, however late.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ from strandline.sources import fastq
 from strandline.sources.text import without_carriage_return
 from strandline.sources.versions import UpsertTable, VersionedTable
 from strandline.streaming.arrivals import start
+from strandline.streaming.ledger import Ledger
 
 GOOD_QUALITY = 30
 
@@ -112,24 +113,21 @@ class FastqPairs(_Streamed):
 
     Each batch stores the record numbers that it settles, as 'paired' or 'invalid', and the lines of
     those still 'waiting'. Only these waiting lines are carried on, so the working state follows the
-    disorder of the input and not its size.
+    disorder of the input and not its size. Lines that come again are looked up in a ledger by delivery.
     """
 
     schema = """run_id long, chunk_no long, record_no long, lines array<string>, completed_at timestamp,
                 read_name string, state string"""
     _KEY = ["run_id", "chunk_no", "record_no"]
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._settled = Ledger(spark, f"{path}/settled", ["run_id", "chunk_no"])
+
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start(lines, self._store, self.path, interval)
 
-    @staticmethod
-    def _near(batch: DataFrame) -> Column:
-        """The ranges of runs and chunks in a batch. Parquet statistics let the search skip what lies outside."""
-        bounds = batch.agg(F.min("run_id"), F.max("run_id"), F.min("chunk_no"), F.max("chunk_no")).first()
-        return F.col("run_id").between(*bounds[:2]) & F.col("chunk_no").between(*bounds[2:])
-
     def _store(self, batch: DataFrame, number: int) -> None:
-        earlier = self.table.read().where(F.col("version") < number)
         arrived = batch.select(
             "run_id",
             "chunk_no",
@@ -138,18 +136,19 @@ class FastqPairs(_Streamed):
             F.expr("int(4 * (mate - 1) + line_no % 4) AS slot"),
             without_carriage_return("line").alias("line"),
         )
-        waiting = earlier.where(f"version = {number - 1} AND state = 'waiting'")
+        waiting = self.table.read_version(number - 1).where("state = 'waiting'")
         slots = [F.expr(f"max(if(slot = {slot}, line, NULL))") for slot in range(8)]
         gathered = (
             arrived.union(waiting.select(*self._KEY, "completed_at", F.posexplode("lines")))
             .groupBy(*self._KEY)
             .agg(F.array(*slots).alias("lines"), F.max("written_at").alias("completed_at"))
-            .join(earlier.where("state != 'waiting'").where(self._near(batch)), self._KEY, "anti")
+            .join(self._settled.near(arrived.select(self._KEY), before=number), self._KEY, "anti")
         )
         first, second = (fastq.valid_name(*[f"lines[{mate + slot}]" for slot in range(4)]) for mate in (0, 4))
         incomplete = F.exists("lines", lambda line: line.isNull())
         state = F.when(incomplete, "waiting").when(first == second, "paired").otherwise("invalid")
         self.table.append(gathered.withColumns({"read_name": first, "state": state}), number, ["state"])
+        self._settled.note(self.table.read_version(number).where("state != 'waiting'").select(self._KEY), number)
 
     def current(self) -> DataFrame:
         paired = self.table.read().where("state = 'paired'")

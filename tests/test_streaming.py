@@ -7,6 +7,7 @@ from strandline.options import preset
 from strandline.queries.shared import as_table
 from strandline.sources.versions import UpsertTable
 from strandline.streaming.arrivals import arrivals
+from strandline.streaming.ledger import Ledger
 from strandline.streaming.tables import CurrentAlignments, FastqPairs, MappedReads, RunYield
 from tests.helpers import collect
 from tests.models import streams
@@ -40,6 +41,15 @@ def test_pairs_are_stored_once_even_if_all_their_lines_come_again(spark, sample,
     assert sorted(row[:3] for row in collect(pairs.current()) + collect(pairs.unpaired())) == sorted(numbers)
 
 
+def test_a_ledger_opens_only_the_deliveries_that_a_batch_touches(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), ["chunk_no"])
+    for batch in range(2):
+        ledger.note(spark.range(10).selectExpr("id AS chunk_no", f"{batch} AS record_no"), batch)
+    near = ledger.near(spark.range(0, 10, 9).selectExpr("id AS chunk_no", "5 AS record_no"), before=1)
+    assert_same_rows(collect(near), [(0, 0), (9, 0)])
+    assert len({file.rsplit("/", 1)[0] for file in near.inputFiles()}) == 2
+
+
 def test_yields_are_not_counted_twice(spark, sample, load, tmp_path, interrupted):
     totals = RunYield(spark, str(tmp_path))
     interrupted("seq_reads", lambda reads: totals.follow(reads, load("seq_runs")))
