@@ -172,9 +172,8 @@ class _Band:
         return np.where(deleted, DELETION, INSERTION), size
 
 
-def _bands(query, target, low, high, left_clip, scoring, barred=None) -> Iterator[tuple]:
+def filled_bands(queries: Texts, targets: Texts, low, high, left_clip, scoring, barred=None) -> Iterator[tuple]:
     """Fill the rows in groups of similar shape. A row's band never depends on its neighbours."""
-    queries, targets = texts(query), texts(target)
     widths, heights = round_up(high - low + 1, 4), round_up(queries.lengths, 2)
     is_long = (widths * heights > _CELLS_PER_MATRIX) & (low <= -queries.lengths) & (high >= targets.lengths)
     for row in np.flatnonzero(is_long):
@@ -198,13 +197,13 @@ def align(query, target, low, high, left_clip, right_clip, *, scoring: Scoring,
     low, high, left_clip, right_clip = (x.to_numpy().astype(np.int64) for x in (low, high, left_clip, right_clip))
     names = ["score", "nm", "q_start", "q_end", "t_start", "t_end", "runner_up", "tie_reach"]
     found, moves = np.zeros((len(names), len(low)), np.int64), [np.zeros((3, 0), np.int64)]
-    for rows, band in _bands(query, target, low, high, left_clip, scoring):
+    for rows, band in filled_bands(texts(query), texts(target), low, high, left_clip, scoring):
         measures, (row, op, size) = band.best_alignments(right_clip[rows])
         found[:-2, rows] = measures
         if runner_up:
             found[-2:, rows] = _rival_ends(*band.best_by_target_end(), measures[-1], -(-measures[0] // scoring.match))
         moves.append(np.array([rows[row], op, size])[:, size > 0])
-    return struct(**dict(zip(names, found)), cigar=_cigars(np.hstack(moves)[:, ::-1], len(low)))
+    return struct(**dict(zip(names, found)), cigar=cigars_of(np.hstack(moves)[:, ::-1], len(low)))
 
 
 def _rival_ends(ends: np.ndarray, scores: np.ndarray, own_end: np.ndarray, distance: np.ndarray) -> tuple:
@@ -217,12 +216,13 @@ def _rival_ends(ends: np.ndarray, scores: np.ndarray, own_end: np.ndarray, dista
 def best_avoiding(query, target, low: np.ndarray, high: np.ndarray, barred: Texts, scoring: Scoring) -> pa.Array:
     """The best local score that aligns no query base with the target position that `barred` gives for it."""
     found = np.zeros(len(low), np.int32)
-    for rows, band in _bands(query, target, low, high, np.zeros_like(low), scoring, barred):
+    for rows, band in filled_bands(texts(query), texts(target), low, high, np.zeros_like(low), scoring, barred):
         found[rows] = band.best_by_query_length().max(axis=0)
     return pa.array(found)
 
 
-def _cigars(moves: np.ndarray, n_rows: int) -> pa.Array:
+def cigars_of(moves: np.ndarray, n_rows: int) -> pa.Array:
+    """The cigar of each row, from its (row, op, size) in order."""
     row, op, size = moves[:, np.argsort(moves[0], kind="stable")]
     first = np.flatnonzero(np.diff(row * 3 + op, prepend=-1))
     return counted_text(row[first], np.add.reduceat(size, first), pa.array(list("MID")).take(op[first]), n_rows)
@@ -230,9 +230,10 @@ def _cigars(moves: np.ndarray, n_rows: int) -> pa.Array:
 
 def extend(query: pa.Array, target: pa.Array, *, scoring: Scoring) -> pa.Array:
     """Align prefixes end to end: the best gain, the fewest query bases reaching it, and the gain using all."""
-    low, high = -texts(query).lengths, texts(target).lengths
+    queries, targets = texts(query), texts(target)
+    low, high = -queries.lengths, targets.lengths
     found = np.zeros((3, len(low)), np.int64)
-    for rows, band in _bands(query, target, low, high, np.full(len(low), PINNED), scoring):
+    for rows, band in filled_bands(queries, targets, low, high, np.full(len(low), PINNED), scoring):
         best = band.best_by_query_length()
         found[:, rows] = best.max(axis=0), best.argmax(axis=0), best[band.query_len, np.arange(len(rows))]
     return struct(best_gain=found[0], best_len=found[1], end_gain=found[2])

@@ -2,7 +2,9 @@ import math
 from bisect import bisect_left
 from functools import cache
 
-from tests.models.common import best_local, group, normalise, rescore, revcomp, rounded
+import numpy as np
+
+from tests.models.common import best_local, clips, group, normalise, ops, rescore, revcomp, rounded, total
 
 
 def _reads(data):
@@ -109,6 +111,69 @@ def chain_seeds(data):
                 yield *key, *strand, min(q), max(q) + 1, min(r), max(r) + 1, len(chain), min(len(q), len(r))
 
 
+def collapses(seq, contig, pos, cigar):
+    """Whether some stretch scores below -100 less its net gap length."""
+    score, q, r = 0, clips(cigar)[0], pos - 1
+    peaks = {r - q: 0}
+    for size, op in ops(cigar):
+        for nth in range(size * (op != "S")):
+            if op == "M":
+                score += -1 if "N" in (seq[q], contig[r]) else 1 if seq[q] == contig[r] else -4
+            else:
+                score -= 1 if nth else 7
+            q, r = q + (op != "D"), r + (op != "I")
+            if any(score - peak < -100 - abs(r - q - diagonal) for diagonal, peak in peaks.items()):
+                return True
+            peaks[r - q] = max(score, peaks.get(r - q, score))
+    return False
+
+
+@cache
+def _flank_merit(query, target, seed_len):
+    """The most that a flank adds without losing the seed's length or drifting over 100, even if it collapses."""
+    never, ends, codes = -(10**9), np.arange(len(target) + 1), np.array(list(target), "U1")
+    gains = {base: np.where(codes == "N", -1, np.where(codes == base, 1, -4)) for base in "ACGT"}
+    row, inserting, best = np.where(ends, never, 0), np.full(len(ends), never), 0
+    for n_bases in range(len(query) + 1):
+        row = np.maximum(row, np.maximum.accumulate(row + ends) - ends - 6)
+        row[(row <= -seed_len) | (abs(ends - n_bases) > 100)] = never
+        best = max(best, row.max())
+        if n_bases == len(query) or row.max() == never:
+            return max(best - 5, row.max())
+        inserting = np.maximum(inserting, row - 6) - 1
+        row = np.maximum(inserting, np.append(never, row[:-1] + gains.get(query[n_bases], -1)))
+
+
+def check_extend_seeds(data, rows):
+    found, short = group(sorted(rows), lambda row: row[:2]), []
+    for key, seq in _reads(data):
+        strands, regions = (seq, revcomp(seq)), found.pop(key, [])
+        merits = {
+            (name, is_rev, len(seq) - end if is_rev else start, at, end - start): []
+            for start, end, places in super_maximal(data, seq)
+            for name, at, is_rev in places
+            if len(places) <= 500
+        }
+        assert [region.region_no for region in regions] == list(range(len({region[3:] for region in regions})))
+        assert len(regions) <= len(merits)
+        for region in regions:
+            alignment = strands[region.is_rev], data.genome[region.rname], region.pos, region.cigar
+            assert rescore(*alignment) == (region.score, region.nm) and not collapses(*alignment), region
+            (left, right), span, held = clips(region.cigar), total(region.cigar, "MD"), 0
+            for (name, is_rev, q, at, size), reached in merits.items():
+                inside = left <= q <= len(seq) - right - size and 0 <= at + 1 - region.pos <= span - size
+                if inside and (name, is_rev) == (region.rname, region.is_rev):
+                    reached.append(region.score - 5 * region.cigar.count("S"))
+                    held += size
+            assert 0 < held == region.seed_bases, region
+        for (name, is_rev, q, at, size), reached in merits.items():
+            read, contig = strands[is_rev], data.genome[name]
+            left = _flank_merit(read[:q][::-1], contig[max(at - q - 100, 0) : at][::-1], size)
+            right = _flank_merit(read[q + size :], contig[at + size : at + len(read) - q + 100], size)
+            short.append(max(reached) < left + size + right)
+    assert not found and sum(short) <= 0.01 * len(short), (sum(short), len(short))
+
+
 def filter_chance_seeds(data):
     for read in (read for read in data.seq_reads if data.runs[read.run_id].platform in ("noisy", "pore")):
         seq = normalise(read.seq)
