@@ -1,7 +1,8 @@
 """A gated recurrent language model with a class-factored softmax, in NumPy.
 
 P(token | history) = P(class | state) * P(token | class, state), so a prediction costs one row per
-class and one per member of a single class. Arrays keep one column per token.
+class and one per member of a single class. Gates and proposals are squashed by the softsign
+x / (1 + |x|), which costs a fraction of tanh. Arrays keep one column per token.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,14 @@ _SCORED_AT_ONCE = 1 << 13
 _SAFE_LOGIT = 70
 
 
+def _squash(values: np.ndarray) -> np.ndarray:
+    """Apply the softsign in place. Its slope is one over the square of the returned divisors."""
+    divisors = np.abs(values)
+    divisors += 1
+    values /= divisors
+    return divisors
+
+
 class Adam:
     """The optimizer of Kingma and Ba (2015) with their decay rates."""
 
@@ -48,7 +57,7 @@ class Network:
         self._class_of, self._class_bounds = class_of.astype(np.uint16), bounds_of(np.bincount(class_of))
         self._hidden = hidden
         self._shapes = {
-            "embedding": (hidden, len(counts)),
+            "embedding": (len(counts), hidden),
             "from_input": (3 * hidden, hidden),
             "from_state": (3 * hidden, hidden),
             "gate_bias": (3 * hidden, 1),
@@ -69,8 +78,8 @@ class Network:
         class_counts = np.add.reduceat(counts, self._class_bounds[:-1])
         layers.to_class[:, -1] = np.log(class_counts / counts.sum())
         layers.to_token[:, -1] = np.log(counts / class_counts[self._class_of])
-        # Update gates start with memories of two to some tens of tokens.
-        layers.gate_bias[self._hidden : 2 * self._hidden, 0] = np.linspace(0, 1.5, self._hidden)
+        # Update gates start with memories of two to ten tokens.
+        layers.gate_bias[self._hidden : 2 * self._hidden, 0] = np.linspace(0, 4, self._hidden)
         return weights
 
     def _advance(self, embedded: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
@@ -80,53 +89,54 @@ class Network:
         sums += layers.gate_bias
         gates, reset, update, proposal = sums[:-size], sums[:size], sums[size:-size], sums[-size:]
         gates += carried[:-size]
-        np.tanh(gates, out=gates)
+        gate_divisors = _squash(gates)
         gates += 1
         gates *= 0.5
         proposal += reset * carried[-size:]
-        np.tanh(proposal, out=proposal)
-        retained = update * (state - proposal)
-        return proposal + retained, (embedded, state, reset, update, proposal, retained, carried[-size:])
+        divisors = gate_divisors, _squash(proposal)
+        lead = state - proposal
+        return proposal + update * lead, (embedded, state, reset, update, lead, carried[-size:], divisors)
 
     def _retreat(self, d_next: np.ndarray, saved: tuple, slopes: SimpleNamespace) -> tuple[np.ndarray, np.ndarray]:
         """Backpropagate through one step, adding to `slopes`. Returns the derivatives of its input and state."""
-        embedded, state, reset, update, proposal, retained, carried = saved
-        d_renewed = d_next * (1 - update)
-        d_proposal = d_renewed * (1 - proposal * proposal)
-        d_carried = d_proposal * reset
-        d_sums = np.concatenate([2 * d_carried * carried * (1 - reset), 2 * d_renewed * retained, d_proposal])
+        embedded, state, reset, update, lead, carried, (gate_divisors, proposal_divisors) = saved
+        d_retained = d_next * update
+        d_proposal = (d_next - d_retained) / proposal_divisors**2
+        d_sums = np.concatenate([d_proposal * carried, d_next * lead, d_proposal])
+        d_sums[: -self._hidden] /= 2 * gate_divisors**2
         slopes.from_input += d_sums @ embedded.T
         slopes.gate_bias += d_sums.sum(axis=1, keepdims=True)
         d_embedded = self._layers.from_input.T @ d_sums
-        d_sums[-self._hidden :] = d_carried
+        d_sums[-self._hidden :] *= reset
         slopes.from_state += d_sums @ state.T
-        return d_embedded, d_next * update + self._layers.from_state.T @ d_sums
+        return d_embedded, d_retained + self._layers.from_state.T @ d_sums
 
-    def _predict(self, states: np.ndarray, targets: np.ndarray, slopes: SimpleNamespace | None = None) -> tuple:
-        """The log probability of each target. Given `slopes` to add to, also the derivative of each state."""
+    def _predict(self, states: np.ndarray, targets: np.ndarray, slopes: SimpleNamespace | None = None) -> np.ndarray:
+        """The log probability of each target or, given `slopes` to add to, the derivative of each state."""
         classes = self._class_of[targets]
         order = np.argsort(classes, kind="stable")
         classes, targets = classes[order].astype(int), targets[order]
-        states = np.concatenate([states.take(order, axis=1), np.ones((1, len(order)), states.dtype)])
-        log_p, d_states = np.zeros(len(order)), np.zeros_like(states)
+        inputs = np.ones((self._hidden + 1, len(order)), states.dtype)
+        states.take(order, axis=1, out=inputs[:-1], mode="clip")
+        result = np.zeros_like(states) if slopes else np.zeros(len(order))
         # States lie between -1 and 1, so a row's absolute weights bound its logit.
         outputs = self._layers.to_class, self._layers.to_token
         may_overflow = any(np.abs(matrix).sum(axis=1).max() > _SAFE_LOGIT for matrix in outputs)
 
         def softmax(layer: str, rows: slice, columns: slice, picks: np.ndarray) -> None:
             matrix, picked = getattr(self._layers, layer)[rows], picks * len(picks) + np.arange(len(picks))
-            logits = matrix @ states[:, columns]
+            logits = matrix @ inputs[:, columns]
             if may_overflow:
                 logits -= logits.max(axis=0)
-            log_p[columns] += logits.ravel()[picked]
-            errors = np.exp(logits, out=logits)
-            totals = errors.sum(axis=0)
-            log_p[columns] -= np.log(totals)
             if slopes:
-                errors *= 1 / totals
+                errors = np.exp(logits, out=logits)
+                errors *= 1 / errors.sum(axis=0)
                 errors.ravel()[picked] -= 1
-                getattr(slopes, layer)[rows] += errors @ states[:, columns].T
-                d_states[:, columns] += matrix.T @ errors
+                getattr(slopes, layer)[rows] += errors @ inputs[:, columns].T
+                result[:, columns] += matrix[:, :-1].T @ errors
+            else:
+                result[columns] += logits.ravel()[picked]
+                result[columns] -= np.log(np.exp(logits, out=logits).sum(axis=0))
 
         softmax("to_class", slice(None), slice(None), classes)
         for (first, end), (low, high) in zip(pairwise(self._class_bounds), pairwise(bounds_of(np.bincount(classes)))):
@@ -134,7 +144,7 @@ class Network:
                 softmax("to_token", slice(first, end), slice(low, high), targets[low:high] - first)
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return log_p[places], d_states[:-1].take(places, axis=1) if slopes else None
+        return result.take(places, axis=-1)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the mean loss over a window of (step, lane) tokens, and the state after it."""
@@ -142,16 +152,16 @@ class Network:
         slopes, states, saved = self._named(gradient), [], []
         continues = (inputs != END).astype(state.dtype)
         for tokens, mask in zip(inputs, continues):
-            state, values = self._advance(self._layers.embedding.take(tokens, axis=1), state * mask)
+            state, values = self._advance(self._layers.embedding.take(tokens, axis=0).T, state * mask)
             states.append(state)
             saved.append(values)
-        _, d_states = self._predict(np.concatenate(states, axis=1), targets.ravel(), slopes)
+        d_states = self._predict(np.concatenate(states, axis=1), targets.ravel(), slopes)
         d_states = d_states.reshape(self._hidden, *inputs.shape)
         d_embedded, d_later = np.empty_like(d_states), 0
         for step in reversed(range(len(inputs))):
             d_embedded[:, step], d_later = self._retreat(d_states[:, step] + d_later, saved[step], slopes)
             d_later *= continues[step]
-        for row, values in zip(slopes.embedding, d_embedded):
+        for row, values in zip(slopes.embedding.T, d_embedded):
             row += np.bincount(inputs.ravel(), values.ravel(), len(row))
         return gradient / inputs.size, state
 
@@ -172,11 +182,11 @@ class Network:
         for steps, widths in _windows(np.diff(bounds)):
             lanes = ranges(np.zeros_like(widths), widths)
             places = starts[lanes] + np.repeat(steps, widths)
-            embedded = self._layers.embedding.take(tokens[places - 1], axis=1)
-            states = np.empty_like(embedded)
+            embedded = self._layers.embedding.take(tokens[places - 1], axis=0).T
+            states = np.empty_like(embedded, order="C")
             for low, high in pairwise(bounds_of(widths).tolist()):
                 states[:, low:high] = state = self._advance(embedded[:, low:high], state[:, : high - low])[0]
-            totals[longest_first[: widths[0]]] += np.bincount(lanes, self._predict(states, tokens[places])[0])
+            totals[longest_first[: widths[0]]] += np.bincount(lanes, self._predict(states, tokens[places]))
         return totals
 
 
