@@ -61,6 +61,12 @@ def with_clips(left: ColumnOrName, core: ColumnOrName, right: ColumnOrName, op:
     return F.concat(operation(left, op), core, operation(right, op))
 
 
+def joined(cigar: ColumnOrName) -> Column:
+    """A cigar without clips, with equal neighbouring operations joined."""
+    runs = F.regexp_extract_all(cigar, F.lit("|".join(f"(?:[0-9]++{op})++" for op in "MID")), 0)
+    return F.array_join(F.transform(runs, lambda run: F.concat(total(run, "MID"), F.right(run, F.lit(1)))), "")
+
+
 def steps(cigar: str) -> Column:
     """The operations as an array of (op, size, query, ref): each with the offsets at which it starts.
 
