@@ -47,8 +47,12 @@ class Index:
         seed_len: int | None = SEED_LEN,
         scope: Sequence[str] = (),
         max_occurrences: int = MAX_OCCURRENCES,
+        stored_seeds: DataFrame | None = None,
     ) -> "Index":
-        """Index tiles keyed by `contig_id`, replacing an index at `path`. It only loads once it is whole."""
+        """Index tiles keyed by `contig_id`, replacing an index at `path`. It only loads once it is whole.
+
+        `stored_seeds` are the tiles' seeds, if they have been cut before.
+        """
         if seed_len is not None and not MIN_SEED_LEN <= seed_len <= MAX_SEED_LEN:
             raise ValueError(f"seed_len must be {MIN_SEED_LEN} to {MAX_SEED_LEN}")
         spark, contig = contigs.sparkSession, [*scope, "contig_id"]
@@ -60,7 +64,9 @@ class Index:
             return spark.read.schema(table.schema).parquet(f"{path}/{name}")
 
         def store_seeds() -> None:
-            key, seeds = [*scope, "seed"], materialize_table(tile_seeds(tiles, seed_len, contig), "seeds")
+            key, seeds = [*scope, "seed"], stored_seeds
+            if seeds is None:
+                seeds = materialize_table(tile_seeds(tiles, seed_len, contig), "seeds")
             counts = seeds.groupBy(*key).agg(F.count("*").alias("occurrences"))
             frequent = materialize_table(counts.where(F.col("occurrences") > max_occurrences), "frequent-seeds")
             n_frequent, n_copies = frequent.agg(F.count("*"), F.zeroifnull(F.sum("occurrences"))).first()
@@ -90,10 +96,11 @@ class Index:
         placements: DataFrame | None,
         path: str,
         seed_len: int | None = SEED_LEN,
+        stored_seeds: DataFrame | None = None,
     ) -> "Index":
         """Index a dictionary and tiles keyed by contig name. Without placements no contig is ALT."""
         numbered = tiles.join(contigs, "contig").select("contig_id", "tile_start", "bases")
-        return cls.build(with_alt_flag(contigs, placements), numbered, path, seed_len)
+        return cls.build(with_alt_flag(contigs, placements), numbered, path, seed_len, stored_seeds=stored_seeds)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, verify: bool = True) -> "Index":

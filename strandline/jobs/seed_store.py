@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.align.index import Index
 from strandline.operators.seeds import tile_seeds
 from strandline.plans.ordering import first_rows
 from strandline.plans.workspace import materialize, shuffled
 from strandline.sources.versions import VersionedTable
 
-_SCHEMA = "seed long, contig_id long, pos long, flipped boolean, n_before long, n_after long, kind string"
+_SCHEMA = "seed long, contig_id long, pos long, flipped boolean, flanks int, n_before long, n_after long, kind string"
 
 
 class SeedStore:
@@ -24,7 +25,12 @@ class SeedStore:
         return self._table.read().where(F.col("kind") == kind)
 
     def positions(self) -> DataFrame:
-        return self._rows("position").select("seed", "contig_id", "pos", "flipped")
+        return self._rows("position").select("seed", "contig_id", "pos", "flipped", "flanks")
+
+    def publish(self, contigs: DataFrame, tiles: DataFrame, placements: DataFrame | None, path: str) -> Index:
+        """An index at `path` with which the mappers search the contigs merged so far. No seed is cut again."""
+        merged = contigs.join(self._rows("contig"), "contig_id", "semi")
+        return Index.of_reference(merged, tiles, placements, path, stored_seeds=self.positions())
 
     def totals(self, version: int | None = None) -> DataFrame:
         """Per seed: its count before and after its last change, and its first position (contig_id, pos).
@@ -46,7 +52,7 @@ class SeedStore:
             return
         if version is not None and version < following:
             raise ValueError(f"the store is already at version {following - 1}")
-        positions = tile_seeds(tiles.join(new, "contig"), contig=["contig_id"]).drop("flanks")
+        positions = tile_seeds(tiles.join(new, "contig"), contig=["contig_id"])
         touched = self._rows("total").join(shuffled(positions), "seed", "semi")
         totals = (
             positions.selectExpr("seed", "contig_id", "pos", "0L AS stored", "1L AS added")
