@@ -200,6 +200,11 @@ class BoundedOptions(MappingOptions):
         _require(self.head_len >= 5 * (self.head_differences + 2), "head_len is too short for head_differences")
         _require(self.gap_margin > 0, "gap_margin must be positive")
 
+    @property
+    def telling_hits(self) -> int:
+        """A hit, the alternatives that its record can list, and one more to tell that there are too many."""
+        return max(self.max_alternatives, self.max_discordant_alternatives) + 2
+
 
 _ERROR_RICH = SeededOptions(scoring=Scoring.of(1, 1, 1), clip_5prime=0, clip_3prime=0, piecewise=True, band_margin=40)
 

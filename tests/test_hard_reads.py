@@ -2,10 +2,13 @@
 
 import pytest
 
+from strandline.align import report
 from strandline.align.index import Index
 from strandline.align.mapper import align
 from strandline.jobs.mapping import Output, map_files
-from strandline.operators import assembly, genes, hits
+from strandline.jobs.seed_store import SeedStore
+from strandline.operators import assembly, genes, hits, regions
+from strandline.operators.matches import ExactMatches
 from strandline.operators.reference import with_alt_flag
 from strandline.options import InsertSize, preset
 from strandline.queries.mapping import find_candidate_hits
@@ -28,12 +31,16 @@ GENOME = {
 }
 
 
+def reference_tables(spark, genome):
+    contigs = [(number, name, None, len(bases)) for number, (name, bases) in enumerate(genome.items())]
+    tiles = [(name, at, bases[at : at + 1000]) for name, bases in genome.items() for at in range(0, len(bases), 1000)]
+    return spark.createDataFrame(contigs, SCHEMAS["ref_contigs"]), spark.createDataFrame(tiles, SCHEMAS["ref_tiles"])
+
+
 @pytest.fixture(scope="module")
 def planted_index(spark, tmp_path_factory):
-    contigs = [(number, name, None, len(bases)) for number, (name, bases) in enumerate(GENOME.items())]
-    tiles = [(name, at, bases[at : at + 1000]) for name, bases in GENOME.items() for at in range(0, len(bases), 1000)]
-    tables = spark.createDataFrame(contigs, SCHEMAS["ref_contigs"]), spark.createDataFrame(tiles, SCHEMAS["ref_tiles"])
-    return Index.of_reference(*tables, None, str(tmp_path_factory.mktemp("planted") / "an index"))
+    path = str(tmp_path_factory.mktemp("planted") / "an index")
+    return Index.of_reference(*reference_tables(spark, GENOME), None, path)
 
 
 def mapped(index, options, fragments):
@@ -60,22 +67,67 @@ def test_short_reads_in_repeats(planted_index):
         assert [(record.flag, record.pos) for record in found[f"pair {n}"]] == [(99, 500 * n + 1), (147, 500 * n + 201)]
 
 
-def test_tiny_reads_are_placed_and_their_copies_counted(planted_index):
+def test_very_short_reads_are_placed_rescued_and_counted(planted_index):
     fragments = {"pair": [UNIQUE[3000:3019], revcomp(spoil(UNIQUE[3200:3215], 3, 9))], "repeat": [UNIT[:18]]}
+    fragments |= {
+        "rescued": [UNIQUE[4000:4060], revcomp(spoil(UNIQUE[4200:4260], 35, 42, 49, 56))],
+        "foreign": [UNIQUE[6000:6060], Sample(12).bases(60)],
+    }
     found = mapped(planted_index, preset("legacy"), fragments)
+    assert [(r.flag, r.pos, tag(r, "XT")) for r in found["rescued"]] == [(99, 4001, "U"), (147, 4201, "M")]
+    assert [record.flag & 6 for record in found["foreign"]] == [0, 4]
     assert [(record.flag, record.pos, record.nm) for record in found["pair"]] == [(99, 3001, 0), (147, 3201, 2)]
     assert [(record.mapq, tag(record, "X0"), tag(record, "XA")) for record in found["repeat"]] == [(0, "600", None)]
 
 
+def test_a_satellite_is_counted_exactly_and_no_row_holds_its_places(spark, tmp_path, monkeypatch):
+    unit, gathered, gather = UNIT[:23], [], report._gather
+    satellite = {"satellite": unit * 100_000, "variant": spoil(unit, 11) * 7}
+    index = Index.of_reference(*reference_tables(spark, satellite), None, str(tmp_path), seed_len=None)
+
+    def watched(*inputs):
+        gathered.append(gather(*inputs))
+        return gathered[-1]
+
+    monkeypatch.setattr(report, "_gather", watched)
+    found = mapped(index, preset("legacy"), {f"copy {n}": [unit] for n in range(3)})
+    records = [record for own in found.values() for record in own]
+    assert [(r.mapq, tag(r, "X0", int), tag(r, "X1", int), tag(r, "XA")) for r in records] == [(0, 10**5, 7, None)] * 3
+    assert len({record.pos for record in records}) == 3
+    assert gathered[0].selectExpr("max(size(ranked))").first()[0] == preset("legacy").telling_hits
+
+
+def test_seeds_grow_over_a_long_gap_but_not_through_a_collapse(spark):
+    sequences = [
+        UNIQUE[:400] + "N" * 100 + UNIQUE[500:900],
+        UNIQUE[:400] + "N" * 101 + UNIQUE[501:900],
+        revcomp(UNIQUE[2000:2300] + "N" * 99 + UNIQUE[2300:2600]),
+    ]
+    rows = [(number, 1, seq) for number, seq in enumerate(sequences)]
+    reads = spark.createDataFrame(rows, "frag_id long, mate int, seq string")
+    _, tiles = reference_tables(spark, {"unique": UNIQUE[:3000]})
+    found = sorted(collect(regions.extend_seeds(ExactMatches.search(reads, tiles, 19), tiles)))
+    assert [(row.frag_id, row.is_rev, row.pos, row.cigar, row.seed_bases) for row in found] == [
+        (0, False, 1, "900M", 800),
+        (1, False, 1, "400M500S", 400),
+        (1, False, 502, "501S399M", 399),
+        (2, True, 2001, "300M99I300M", 600),
+    ]
+
+
 def test_long_reads_keep_every_piece_and_gain_from_their_partner(planted_index):
     fragments = {
         "inversion": [UNIQUE[1000:1200] + revcomp(UNIQUE[1200:1600]) + UNIQUE[1600:1780]],
         "settled": [UNIQUE[-500:-200], revcomp(TWIN)],
+        "rescued": [UNIQUE[5000:5300], revcomp(spoil(UNIQUE[5500:5800], *range(10, 300, 15)))],
+        "tandem": [GENOME["tandem"][502:602]],
     }
     found = mapped(planted_index, preset("long", insert_size=InsertSize(800)), fragments)
     assert [record.score for record in found["inversion"]] == pytest.approx([400, 200, 180], abs=8)
     assert [(record.flag, record.pos) for record in found["settled"]] == [(99, 19_501), (147, 20_001)]
     assert found["settled"][1].mapq == 20
+    assert [(r.flag, r.pos, tag(r, "XT")) for r in found["rescued"]] == [(99, 5001, None), (147, 5501, "1")]
+    assert [tag(record, "XT") for record in found["tandem"]] == ["2"]
 
 
 def test_assembled_sequences_are_extended_and_rated_piece_by_piece(planted_index):
@@ -90,6 +142,16 @@ def test_assembled_sequences_are_extended_and_rated_piece_by_piece(planted_index
     assert tag(found["shadowed"][0], "XS", int) > 550
 
 
+def test_a_contig_merged_into_the_seed_store_receives_reads(spark, tmp_path):
+    contigs, tiles = reference_tables(spark, {"first": UNIQUE[:2000], "added": UNIQUE[2000:4000], "left out": TWIN})
+    store = SeedStore(spark, str(tmp_path / "store"))
+    for name in ("first", "added"):
+        store.merge(contigs.where(contigs.contig == name), tiles)
+    index = store.publish(contigs, tiles, None, str(tmp_path / "index"))
+    found = mapped(index, preset("short"), {"a": [UNIQUE[:100]], "b": [UNIQUE[2950:3050]], "c": [TWIN[:100]]})
+    assert [(found[name][0].rname, found[name][0].pos) for name in "abc"] == [("first", 1), ("added", 951), ("*", 0)]
+
+
 def test_a_rerun_leaves_no_old_merged_file(spark, index_path, sample, tmp_path):
     for name, merge in [("old", True), ("new", False)]:
         (tmp_path / "reads.fq").write_text(f"@{name}\n{sample.genome['chr3'][3000:3100]}\n+\n{'I' * 100}\n")
