@@ -141,7 +141,8 @@ def _confirmed_links(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Links on full sets that connect each neighbourhood exactly as all its links would.
 
     A large neighbourhood is split into blocks, and its most central node joins each of them. What
-    reaches this hub needs no further comparison. Only the stragglers then meet every block.
+    reaches this hub needs no further comparison. Only stragglers that could still be linked
+    then meet every block.
     """
     hub = F.max_by("node", F.struct("centrality", "node"))
     layout = sets.groupBy("component").agg(hub.alias("hub"), _block_count().alias("n_blocks"))
@@ -153,9 +154,9 @@ def _confirmed_links(sets: DataFrame, minhash: MinHash) -> DataFrame:
 
     split = sets.where("n_blocks > 1").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = materialize_table(split, "split-sets")
-    stragglers = split.where("root != hub")
-    if stragglers.isEmpty():
+    if split.where("root != hub").isEmpty():
         return links
+    stragglers = materialize_table(_hopeful_stragglers(split, minhash), "stragglers")
     parties = lookup_table(stragglers.groupBy("component").agg(_block_count().alias("n_parties")))
     visitors = stragglers.join(parties, "component").select(
         "*", _own_block("n_parties").alias("party"), F.explode(_every_block("n_blocks")).alias("block")
@@ -167,6 +168,37 @@ def _confirmed_links(sets: DataFrame, minhash: MinHash) -> DataFrame:
     return links.union(_forest(visitors.union(hosts), meeting, "root", "shingles", minhash.roots_by_set))
 
 
+def _hopeful_stragglers(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The sets that missed their hub, less those that have too many shingles of their own for any link.
+
+    A shingle that no other member has is in no intersection. Such shingles are found among the few
+    that the hub lacks, so the bulk that near copies share is never counted.
+    """
+    unsettled = lookup_table(sets.where("root != hub").select("component").distinct())
+    members = sets.join(unsettled, "component", "left_semi").where("node != hub")
+    hubs = sets.where("node = hub").select(
+        "component", F.explode(_every_block("n_blocks")).alias("block"), F.col("shingles").alias("of_hub")
+    )
+    own = (
+        members.withColumn("block", _own_block("n_blocks"))
+        .join(shuffled(hubs), ["component", "block"])
+        .select("component", "node", F.explode(F.array_except("shingles", "of_hub")).alias("shingle"))
+        .groupBy("component", "shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_own"))
+    )
+    sized = members.selectExpr("component", "node", "root != hub AS straggles", "size(shingles) AS size")
+    sized = materialize_table(sized.join(shuffled(own), "node", "left").fillna(0, ["n_own"]), "own-shingles")
+    least = sized.groupBy("component").agg(F.min("size").alias("least_size"), F.min("n_own").alias("least_own"))
+    most_shared = F.col("size") - F.col("n_own")
+    least_union = F.col("size") + F.greatest("least_own", F.col("least_size") - most_shared)
+    may_link = 100 * most_shared >= minhash.min_percent * least_union
+    hopeful = sized.where("straggles").join(lookup_table(least), "component").where(may_link)
+    return sets.where("root != hub").join(hopeful, "node", "left_semi").select(sets.columns)
+
+
 def _forest(rows: DataFrame, group: Column, label: str, compared: str, roots_of: Callable) -> DataFrame:
     """(node, root) links between the labels of the rows that `roots_of` connects in each bounded group."""
 

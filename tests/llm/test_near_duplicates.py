@@ -31,6 +31,21 @@ def test_crowded_buckets_and_split_neighbourhoods_lose_no_link(as_documents, mon
     assert same_rows(near_duplicates.near_duplicate_groups(as_documents(texts), MinHash(85)), expected)
 
 
+def test_only_stragglers_that_could_be_linked_meet_the_whole_group(spark):
+    hub, passage = list(range(100)), list(range(200, 230))
+    members = {
+        1: (1, hub),
+        2: (1, [*hub[1:], 101]),
+        3: (3, hub + passage),
+        4: (4, hub[2:] + passage),
+        **{node: (node, hub[10:] + [1000 * node + n for n in range(10)]) for node in range(5, 60)},
+    }
+    rows = [(node, 1, 1, 4, root, shingles) for node, (root, shingles) in members.items()]
+    schema = "node long, component long, hub long, n_blocks long, root long, shingles array<long>"
+    hopeful = near_duplicates._hopeful_stragglers(spark.createDataFrame(rows, schema), MinHash(85))
+    assert sorted(row.node for row in hopeful.collect()) == [3, 4]
+
+
 def test_signatures_estimate_similarity():
     minhash, errors = MinHash(), []
     for seed in range(200):
