@@ -6,6 +6,7 @@ from functools import cache
 import pytest
 
 from strandline.align.index import Index
+from strandline.plans import skew
 from strandline.queries import catalog
 from strandline.session import create_session
 from strandline.sources.tables import table
@@ -21,6 +22,13 @@ def spark():
     return create_session("local[*]", settings | {"spark.log.level": "ERROR"})
 
 
+@pytest.fixture
+def salting(monkeypatch):
+    """Lookups count as too large to broadcast, and a key of a few rows as hot."""
+    for name, value in {"BROADCAST_ROWS": -1, "ROWS_PER_SALT": 3, "PROBED_ONE_IN": 1}.items():
+        monkeypatch.setattr(skew, name, value)
+
+
 @pytest.fixture(scope="session")
 def sample(tmp_path_factory):
     """Small tables full of awkward rows."""
