@@ -10,11 +10,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.llm.batches import run_starts
-from strandline.llm.corpus import number_across_parts, text_or_empty
+from strandline.llm.corpus import text_or_empty
+from strandline.plans.ordering import earlier
 from strandline.plans.workspace import lookup_table, materialize_table
 
 CAPTURES_PER_RANGE = 100_000
@@ -25,7 +26,9 @@ _URL = r"^(?:[a-z][\w+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(?::(?:80|44
 
 def url_key(url: Column) -> Column:
     """The form of a URL that sorts by site: "http://www.Example.org/a/?y=2&x=1#top" is "org,example)/a?x=1&y=2"."""
-    host, port, path, query = (F.regexp_extract(F.lower(text_or_empty(url)), _URL, part) for part in range(1, 5))
+    # Browsers drop control characters and escape spaces too. Either would break a line of the index.
+    plain = F.regexp_replace(F.regexp_replace(F.lower(F.trim(text_or_empty(url))), r"\p{Cntrl}", ""), " ", "%20")
+    host, port, path, query = (F.regexp_extract(plain, _URL, part) for part in range(1, 5))
     site = F.array_join(F.reverse(F.split(host, r"\.")), ",")
     arguments = F.nullif(F.array_join(F.sort_array(F.split(query, "&")), "&"), F.lit(""))
     return F.concat_ws("?", F.concat(site, port, F.lit(")/"), F.trim(path, F.lit("/"))), arguments)
@@ -69,19 +72,60 @@ def capture_histories(records: DataFrame) -> DataFrame:
 
     n_ranges = max(runs.count() // CAPTURES_PER_RANGE + 1, records.sparkSession.sparkContext.defaultParallelism)
     slices = runs.repartitionByRange(n_ranges, *_ORDER).sortWithinPartitions("position")
-    merged = slices.mapInArrow(_merge_range, runs.schema).drop("run").withColumn("range_no", F.spark_partition_id())
-    index = number_across_parts(materialize_table(merged, "capture-index"), [], "range_no", "position")
-    firsts = lookup_table(index.groupBy("url_key").agg(F.min("position").alias("first")))
-    return index.join(firsts, "url_key").withColumn("capture_no", F.expr("position - first")).drop("range_no", "first")
+    schema = runs.drop("run", "position").schema.add("position", "long").add("capture_no", "long")
+    merged = slices.mapInArrow(_merge_range, schema).withColumn("range_no", F.spark_partition_id())
+    return _number_across_ranges(materialize_table(merged, "capture-index"))
+
+
+def write_cdxj(histories: DataFrame, path: str) -> None:
+    """Write `capture_histories` into the new folder `path` as CDXJ, the index format of replay tools.
+
+    The parts, taken in the order of their names, are one sorted file.
+    """
+    details = F.struct(
+        "url",
+        F.when(F.col("record_type") == "revisit", "warc/revisit").alias("mime"),
+        F.col("payload_digest").alias("digest"),
+        "length",
+        "offset",
+        F.substring_index("archive", "/", -1).alias("filename"),
+    )
+    line = F.concat_ws(" ", "url_key", F.regexp_replace("date", r"\..*|\D", ""), F.to_json(details))
+    histories.orderBy("position").select(line).write.text(path)
+
+
+def _number_across_ranges(merged: DataFrame) -> DataFrame:
+    """Carry both counts over the borders of ranges. Only a range's first history can have begun before it."""
+    ranges = merged.groupBy("range_no").agg(
+        F.count("*").alias("size"),
+        F.min("url_key").alias("first_key"),
+        F.max("url_key").alias("last_key"),
+        (F.max_by("capture_no", "position") + 1).alias("n_last"),
+    )
+    in_order = Window.orderBy("range_no")
+    so_far = F.sum("n_last").over(Window.partitionBy("last_key").orderBy("range_no"))
+    continues = F.lag("last_key").over(in_order) == F.col("first_key")
+    shifts = ranges.withColumn("so_far", so_far).select(
+        "range_no",
+        F.zeroifnull(F.sum("size").over(earlier(in_order))).alias("before"),
+        F.when(continues, F.lag("so_far").over(in_order)).otherwise(0).alias("begun"),
+    )
+    counts = {
+        "position": F.expr("position + before"),
+        "capture_no": F.expr("capture_no + if(capture_no = position, begun, 0)"),
+    }
+    return merged.join(lookup_table(shifts), "range_no").withColumns(counts).drop(*shifts.columns)
 
 
 def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge one range's run slices, which arrive one after the other, and count `position` through them."""
+    """Merge one range's run slices, which arrive one after the other, and count through it and its histories."""
     if not (batches := list(batches)):
         return
     captures = pa.Table.from_batches(batches)
     keys = list(zip(*(captures[name].to_pylist() for name in _ORDER), range(len(captures))))
     bounds = [*np.flatnonzero(run_starts(captures["run"].to_numpy())), len(captures)]
     order = [key[-1] for key in merge_runs([keys[start:end] for start, end in pairwise(bounds)])]
-    column = captures.schema.get_field_index("position")
-    yield from captures.take(order).set_column(column, "position", [np.arange(len(order))]).to_batches()
+    merged, positions = captures.drop_columns(["run", "position"]).take(order), np.arange(len(order))
+    firsts = np.maximum.accumulate(positions * run_starts(merged["url_key"].to_numpy()))
+    merged = merged.append_column("position", [positions]).append_column("capture_no", [positions - firsts])
+    yield from merged.to_batches()

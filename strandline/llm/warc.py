@@ -5,6 +5,8 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -13,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from strandline.llm.corpus import text_or_empty
-from strandline.plans.workspace import lookup_table
+from strandline.plans.ordering import first_rows
+from strandline.plans.skew import lookup_join, salted_join
+from strandline.sources.files import Folder
 
 # Smaller payloads are stored again, because a revisit record would save next to nothing.
 MIN_REVISIT_BYTES = 1000
 # An archive is read as one value, so it must stay far below an executor's memory.
-RECORDS_PER_ARCHIVE = 5000
+ARCHIVE_BYTES = 32 << 20
 UNKNOWN_URL = "about:invalid"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -50,7 +54,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     Among equal payloads of `MIN_REVISIT_BYTES` or more, the rows with the largest page_id are
     responses and the others revisit them; a null id is the smallest. A null html is an empty payload,
-    and an unknown address or time is written as `UNKNOWN_URL` or `UNKNOWN_DATE`.
+    and an unknown address or time is written as `UNKNOWN_URL` or `UNKNOWN_DATE`. Each `.warc.gz` file
+    opens with a warcinfo record and ends with the record that brings it to `ARCHIVE_BYTES`.
     """
     captured_at = F.col("captured_at") if "captured_at" in pages.columns else F.lit(None)
     capture = F.struct(
@@ -63,13 +68,16 @@ def write_archives(pages: DataFrame, path: str) -> None:
     large = rows.where(F.length("payload") >= MIN_REVISIT_BYTES)
     originals = large.groupBy("content").agg(F.max("capture").alias("original"), F.count("*").alias("copies"))
     is_revisit = ~F.col("capture.page_id").eqNullSafe(F.col("original.page_id"))
-    records = rows.join(lookup_table(originals.where("copies > 1")), "content", "left").select(
+    records = lookup_join(rows, originals.where("copies > 1"), ["content"], spread_by=["capture"], how="left").select(
         "capture", "payload", F.when(is_revisit, F.col("original")).alias("original")
     )
     # The text writer copies bytes unchanged to any file system, and commits only what succeeded.
-    # Its line separator supplies the zero byte that `_compressed` leaves off.
-    members = records.mapInArrow(_serialize, "member binary").select(F.col("member").cast("string"))
-    members.write.option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path, compression="none", lineSep="\0")
+    # Its line separator supplies the zero byte that `_archives` leaves off.
+    archives = records.mapInArrow(partial(_archives, limit=ARCHIVE_BYTES), "archive binary")
+    writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
+    writer.text(path, compression="none", lineSep="\0")
+    folder = Folder(pages.sparkSession, path)
+    folder.concatenate({f"{part.removesuffix('.txt')}.warc.gz": [part] for part in folder.glob("part-*.txt")})
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -83,6 +91,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(_parse, from_arrow_schema(_RECORDS))
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """Give each revisit of `read_archives` the payload of a response with its digest, or null if there is none."""
+    responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
+    payloads = first_rows(responses, ["payload_digest"], ["archive", "offset"]).select("payload_digest", "payload")
+    resolved = salted_join(revisits.drop("payload"), payloads, ["payload_digest"], ["archive", "offset"], "left")
+    return responses.unionByName(resolved)
+
+
 def _utc_date(moment: Column) -> Column:
     return F.date_format(F.convert_timezone(None, F.lit("UTC"), moment), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
@@ -121,21 +137,37 @@ def _record(capture: dict, payload: bytes, original: dict | None) -> bytes:
     return _head("WARC/1.1", fields) + block + _BLANK_LINE
 
 
+def _info_record() -> bytes:
+    block = b"software: strandline\r\nformat: WARC File Format 1.1\r\n"
+    fields = {
+        "WARC-Type": "warcinfo",
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
+        "WARC-Date": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}",
+        "Content-Type": "application/warc-fields",
+        "Content-Length": len(block),
+    }
+    return _head("WARC/1.1", fields) + block + _BLANK_LINE
+
+
 def _compressed(record: bytes) -> bytes:
-    """The record as gzip, less a final zero byte.
+    return zlib.compress(record, _GZIP_LEVEL, _GZIP)
 
-    A member ends with the top byte of its size, which is zero below 16 MiB. A larger one is followed
-    by an empty member.
-    """
-    member = zlib.compress(record, _GZIP_LEVEL, _GZIP)
-    return (member + zlib.compress(b"", _GZIP_LEVEL, _GZIP) if member[-1] else member)[:-1]
 
+def _archives(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Whole archives, each less a final zero byte.
 
-def _serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            rows = batch.slice(start, _ROWS_AT_ONCE).to_pylist()
-            yield pa.record_batch({"member": [_compressed(_record(**row)) for row in rows]})
+    A gzip member ends with the top byte of its size, which is zero below 16 MiB. A larger last member
+    is followed by an empty one.
+    """
+    slices = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+    members = (_compressed(_record(**row)) for rows in slices for row in rows.to_pylist())
+    for first in members:
+        archive = bytearray(_compressed(_info_record()) + first)
+        while len(archive) < limit and (member := next(members, None)):
+            archive += member
+        if archive[-1]:
+            archive += _compressed(b"")
+        yield pa.record_batch({"archive": pa.array([memoryview(archive)[:-1]], pa.binary())})
 
 
 def _members(archive: str, content: memoryview) -> Iterator[tuple[int, int, bytes]]:

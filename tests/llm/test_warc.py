@@ -1,4 +1,5 @@
 import gzip
+import json
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from hashlib import sha1
@@ -39,7 +40,7 @@ def test_awkward_pages_come_back_from_their_archives(spark, corpus, tmp_path):
 
 def test_a_history_is_ordered_across_runs_and_ranges(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(capture_index, "CAPTURES_PER_RANGE", 20)
-    monkeypatch.setattr(warc, "RECORDS_PER_ARCHIVE", 15)
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 4500)
     urls = ["http://www.Example.org:80/a/?y=2&x=1#top", "https://example.org/a?x=1&y=2", "http://b.example.com:8080"]
     start = datetime(2024, 1, 1, tzinfo=UTC)
     pages = [(n, urls[n % 3], "", start + timedelta(hours=n * 37 % 150)) for n in range(150)]
@@ -59,3 +60,39 @@ def test_huge_records_are_whole_and_cut_archives_are_noticed(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(next((tmp_path / "whole").glob("part-*")).read_bytes()[:-100])
     with pytest.raises(PythonException, match="ends inside"):
         warc.read_archives(spark, str(tmp_path / "cut.warc.gz")).count()
+
+
+def test_archives_are_closed_by_their_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 5000)
+    noise = "array_join(transform(sequence(0, id), n -> sha2(concat(id, ' ', n), 256)), '')"
+    pages = spark.range(60, numPartitions=1).selectExpr("id AS page_id", "'u' AS url", f"{noise} AS html")
+    warc.write_archives(pages, str(tmp_path / "archives"))
+    records = warc.read_archives(spark, str(tmp_path / "archives")).collect()
+    assert sorted(row.page_id for row in records) == list(range(60))
+    assert max(row.offset for row in records) < 5000
+    archives = [path.read_bytes() for path in (tmp_path / "archives").glob("*.warc.gz")]
+    assert len(archives) > 10 and sum(len(archive) < 5000 for archive in archives) <= 1
+    assert all(gzip.decompress(archive).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for archive in archives)
+
+
+def test_revisits_of_a_hot_payload_get_it_back(spark, tmp_path, salting):
+    pages = PAGES + [(1000 + n, f"http://example.org/{n}", "not found " * 200) for n in range(30)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
+    records = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "a")))
+    assert records.where("refers_to = 1029").count() == 29
+    restored = records.selectExpr("page_id", "CAST(payload AS string)")
+    assert same_rows(restored, [(page_id, html or "") for page_id, _, html in pages])
+
+
+def test_index_lines_are_sorted_and_lead_to_their_records(spark, tmp_path):
+    pages = [*PAGES, (1000, " http://example.org/a b\n", "x"), (1001, "http://example.org/a", "y")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
+    histories = capture_index.capture_histories(warc.read_archives(spark, str(tmp_path / "a")))
+    capture_index.write_cdxj(histories, str(tmp_path / "index"))
+    text = b"".join(part.read_bytes() for part in sorted((tmp_path / "index").glob("part-*")))
+    lines = [line.split(b" ", 2) for line in text.splitlines()]
+    assert len(lines) == len(pages) and lines == sorted(lines, key=lambda line: line[:2])
+    for _, timestamp, details in lines:
+        place = json.loads(details)
+        member = (tmp_path / "a" / place["filename"]).read_bytes()[place["offset"] :][: place["length"]]
+        assert timestamp == b"19700101000000" and gzip.decompress(member).startswith(b"WARC/1.1\r\nWARC-Type: re")
