@@ -31,12 +31,14 @@ _HARMLESS_WORDS = "build checksum commit digest etag hash id md5 order revision
 # How the keys of well-known services begin.
 _ISSUER_PREFIX = r"^(AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|eyJ|-----BEGIN)"
 
-# Candidates are key blocks, long tokens other than plain words, and announced or assigned values with a digit.
-_KEY_BLOCK = r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*+-----END [A-Z ]*PRIVATE KEY-----"
+# Candidates: key blocks, web tokens, long tokens other than plain words, and announced or assigned values with a digit.
+_KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BLOCK = rf"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_WEB_TOKEN = r"eyJ[\w-]++\.[\w-]++\.[\w-]++"
 _LONG_TOKEN = r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++(?:={1,2}(?![\w\"']))?"
 _INTRODUCED = rf"(?<=[=:] ?[\"']?|(?i:{'|'.join(_SECRET_WORDS)})(?: is)? )"
 _SHORT_VALUE = rf"(?<![!#$%&*])(?=[A-Za-z_!#$%&*+-]*+\d){_INTRODUCED}[\w!#$%&*+-]{{8,}}"
-CANDIDATE = rf"(?<![\w+/-])(?:{_KEY_BLOCK}|{_LONG_TOKEN}|{_SHORT_VALUE})"
+CANDIDATE = rf"(?<![\w+/-])(?:{_KEY_BLOCK}|{_WEB_TOKEN}|{_LONG_TOKEN}|{_SHORT_VALUE})"
 
 
 def finding_features(candidate: Column, before: Column, after: Column, path: Column) -> Column:

@@ -1,3 +1,4 @@
+from base64 import b64encode
 from hashlib import sha256
 
 import pytest
@@ -54,3 +55,13 @@ def test_own_labels_teach_the_scanner_to_pass_over_test_files(spark):
         spark.createDataFrame(documents, "doc_id long, text string, source string")
     )
     assert [len(row.secrets) for row in sorted(scanned.collect())] == [0, 1]
+
+
+def test_key_blocks_with_headers_and_web_tokens_are_masked_whole(scanner, as_documents):
+    # The keys and the token are made up for the test.
+    body = b64encode(sha256(b"a").digest() + sha256(b"b").digest()[:16]).decode()
+    headers = {"RSA PRIVATE KEY": "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0F", "PGP PRIVATE KEY BLOCK": ""}
+    secrets = [f"-----BEGIN {label}-----\n{head}\n\n{body}\n-----END {label}-----" for label, head in headers.items()]
+    secrets.append("eyJhbGciOiJIUzI1NiJ9.eyJhIjoxfQ.Zq8vK2mW9xLpT4cYb7Rn1sDf6GhJ3uEo5AiX0wVkMtB")
+    redacted = scanner.redact(as_documents([f"and then {secret} was sent" for secret in secrets])).collect()
+    assert [row.text for row in redacted] == [f"and then {MASK} was sent"] * 3
