@@ -20,6 +20,7 @@ from strandline.llm.corpus import doc_id, row_key, text_bytes
 from strandline.llm.minhash import MINIMUM_TYPE, MinHash
 from strandline.llm.stars import star_components
 from strandline.plans.ordering import first_rows
+from strandline.plans.skew import lookup_join, salted_join
 from strandline.plans.workspace import lookup_table, materialize_table, shuffled, spread
 
 # A bucket with more members is not compared in one task; prefix filtering takes it over, losing no link.
@@ -73,7 +74,8 @@ def _keyed_groups(documents: DataFrame, minhash: MinHash) -> DataFrame:
     labelled = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = materialize_table(labelled.select("digest", "doc_id", "component"), "components")
     names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = sketches.join(labelled.join(names, "component").select("digest", "component_id"), "digest", "left")
+    names = salted_join(labelled, names, ["component"], spread_by=["digest"]).select("digest", "component_id")
+    named = salted_join(sketches, names, ["digest"], spread_by=["key"], how="left")
     component_id = F.coalesce("component_id", "doc_id")
     kept = component_id.eqNullSafe(F.col("doc_id"))
     return named.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"), "key")
@@ -105,8 +107,8 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     bands = [F.xxhash64(F.lit(n), F.substring("signature", 1 + n * width, width)) for n in range(minhash.bands)]
     entries = nodes.select("node", F.explode(F.array(*bands)).alias("band"))
     buckets = entries.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("bucket"))
-    members = entries.join(lookup_table(buckets.where("size > 1")), "band").groupBy("node", "bucket", "size")
-    return materialize_table(members.agg(F.sum("size").alias("centrality")), "buckets")
+    shared = lookup_join(entries, buckets.where("size > 1"), ["band"], spread_by=["node"])
+    return materialize_table(shared.groupBy("node", "bucket", "size").agg(F.sum("size").alias("centrality")), "buckets")
 
 
 def _sharing_a_rare_shingle(sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -118,10 +120,10 @@ def _sharing_a_rare_shingle(sets: DataFrame, minhash: MinHash) -> DataFrame:
     entries = sets.withColumn("prefix", prefix).select("node", "prefix", F.explode("shingles").alias("shingle"))
     counts = materialize_table(entries.groupBy("shingle").count(), "shingle-counts")
     rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
-    ranked = entries.join(shuffled(counts), "shingle").withColumn("rarity", rarity)
+    ranked = salted_join(entries, counts, ["shingle"], spread_by=["node"]).withColumn("rarity", rarity)
     rare = materialize_table(ranked.where("rarity <= prefix AND count > 1").select("node", "shingle"), "prefixes")
-    firsts = lookup_table(rare.groupBy("shingle").agg(F.min("node").alias("root")))
-    return rare.join(firsts, "shingle").select("node", "root")
+    firsts = rare.groupBy("shingle").agg(F.min("node").alias("root"))
+    return lookup_join(rare, firsts, ["shingle"], spread_by=["node"]).select("node", "root")
 
 
 def _block_count() -> Column:
@@ -146,7 +148,7 @@ def _confirmed_links(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """
     hub = F.max_by("node", F.struct("centrality", "node"))
     layout = sets.groupBy("component").agg(hub.alias("hub"), _block_count().alias("n_blocks"))
-    sets = sets.join(lookup_table(layout), "component")
+    sets = lookup_join(sets, layout, ["component"], spread_by=["node"])
     blocks = F.when(F.expr("node = hub"), _every_block("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
     placed = sets.withColumn("block", F.explode(blocks))
     links = _forest(placed, F.xxhash64("component", "block"), "node", "shingles", minhash.roots_by_set)

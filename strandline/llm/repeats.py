@@ -31,6 +31,7 @@ from strandline.llm.batches import (
 )
 from strandline.llm.corpus import doc_id, row_key, text_bytes
 from strandline.plans.intervals import with_islands
+from strandline.plans.skew import salted_join
 from strandline.plans.workspace import BROADCAST_ROWS, broadcast_if_few, materialize_table, shuffled
 
 # An anchor with more bytes of distinct pieces, such as the edge of a common passage, is split by longer anchors.
@@ -40,6 +41,7 @@ ANCHOR_PERCENTS = (32, 90, 100)
 # Anchors are indexed together up to this size, in two shards.
 MERGE_BYTES = 126_000
 _PIECE = ["anchor", "fingerprint"]
+_PLACE = ["key", "start"]
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
@@ -95,8 +97,8 @@ def _repeated_windows(texts: DataFrame, width: int, anchor_lengths: Sequence[int
     cut = partial(_cut_into_pieces, width=width, anchor_length=anchor_length)
     pieces = materialize_table(texts.mapInArrow(cut, schema), "pieces")
     anchors = pieces.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("seen"))
-    shared = shuffled(anchors.where("seen > 1"))
-    candidates = materialize_table(pieces.drop("recurs").join(shared, "anchor", "left_semi"), "candidates")
+    candidates = salted_join(pieces.drop("recurs"), anchors.where("seen > 1"), ["anchor"], _PLACE, "left_semi")
+    candidates = materialize_table(candidates, "candidates")
 
     distinct = candidates.groupBy(*_PIECE, "size").agg(
         F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"), F.min(F.struct("key", "start")).alias("source")
@@ -120,7 +122,8 @@ def _repeated_windows(texts: DataFrame, width: int, anchor_lengths: Sequence[int
         contents = contents.select(F.struct(*_PIECE).alias("key"), "text", "copies").distinct()
         finer = _repeated_windows(materialize_table(contents, "crowded-pieces"), width, longer)
         found = found.union(finer.select("key.*", "first", "last"))
-    return candidates.join(shuffled(found), _PIECE).selectExpr("key", "start + first AS first", "start + last AS last")
+    placed = salted_join(candidates, found, _PIECE, _PLACE)
+    return placed.selectExpr("key", "start + first AS first", "start + last AS last")
 
 
 def _stretches(pieces: DataFrame, anchors: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014).
 
-An edge is stored once, as (high, low). Both steps are a minimum per node and a join with it, so no
-task ever gathers the neighbours of a hub, and the number of edges never grows.
+An edge is stored once, as (high, low). Both steps are a minimum per node and a broadcast or salted join
+with it, so no task ever gathers the neighbours of a hub, and the number of edges never grows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.plans.workspace import broadcast_if_few, materialize_table
+from strandline.plans.skew import lookup_join
+from strandline.plans.workspace import materialize_table
 
 
 def _with_least(edges: DataFrame, end: str, n_edges: int) -> DataFrame:
     """Add `least`: the smallest among the node at the given end and its neighbours."""
     minima = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return edges.join(broadcast_if_few(minima, n_edges), end, "left").withColumn("least", F.coalesce("least", end))
+    joined = lookup_join(edges, minima, [end], edges.columns, "left", at_most=n_edges)
+    return joined.withColumn("least", F.coalesce("least", end))
 
 
 def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:

@@ -68,3 +68,16 @@ def test_stars_label_chains_hubs_and_random_graphs(spark):
 def test_groups_are_whole_across_batch_borders():
     batches = [pa.record_batch({"group": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3])]
     assert [group["group"].to_pylist() for group in sorted_groups(batches, "group")] == [[1], [2, 2, 2], [3]]
+
+
+def test_hot_bands_hubs_and_copies_are_salted_without_losing_a_link(as_documents, salting):
+    original = prose("hot", 400)
+    texts = [original] * 20 + [edited(original, 1, n) for n in range(20)] + [prose(n, 50) for n in range(20)] + [None]
+    expected = models.near_duplicate_groups(list(enumerate(texts)), 80)
+    assert same_rows(near_duplicates.near_duplicate_groups(as_documents(texts)), expected)
+
+
+def test_stars_salt_a_hub(spark, salting):
+    links = [(20, n) for n in range(40)] + [(50, 51)]
+    expected = models.components({node for link in links for node in link}, links)
+    assert same_rows(star_components(spark.createDataFrame(links, "a long, b long")), expected.items())
