@@ -1,8 +1,10 @@
 """Repeats, rearrangements and long unseeded ends, planted in a made-up reference."""
 
+import re
+
 import pytest
 
-from strandline.align import report
+from strandline.align import chaining, report
 from strandline.align.index import Index
 from strandline.align.mapper import align
 from strandline.jobs.mapping import Output, map_files
@@ -142,6 +144,19 @@ def test_assembled_sequences_are_extended_and_rated_piece_by_piece(planted_index
     assert tag(found["shadowed"][0], "XS", int) > 550
 
 
+def test_a_scaffold_is_chained_in_blocks_and_still_aligned_in_one_piece(planted_index, monkeypatch):
+    monkeypatch.setattr(chaining, "READ_BLOCK", 1000)
+    gapped = UNIQUE[:3000] + UNIQUE[3030:5020] + "N" * 20 + UNIQUE[5020:12_000]
+    edited = spoil(gapped, 999, 2000, 4001, *range(6800, 7200, 15))
+    sequences = {"forward": [edited], "reverse": [revcomp(edited)], "misjoin": [UNIQUE[:2500] + UNIQUE[9000:11_400]]}
+    found = mapped(planted_index, preset("assembly", max_chain_gap=900), sequences)
+    for record in found["forward"] + found["reverse"]:
+        assert (record.pos, re.sub(r"\d+M", "M", record.cigar), record.nm) == (1, "M30DM20IM", 80)
+    assert [record.score for record in found["misjoin"]] == pytest.approx([2500, 2400], abs=8)
+    piece = found["misjoin"][1]
+    assert "H" in piece.cigar and piece.seq == UNIQUE[piece.pos - 1 : 11_400] and tag(piece, "MD", int) == piece.score
+
+
 def test_a_contig_merged_into_the_seed_store_receives_reads(spark, tmp_path):
     contigs, tiles = reference_tables(spark, {"first": UNIQUE[:2000], "added": UNIQUE[2000:4000], "left out": TWIN})
     store = SeedStore(spark, str(tmp_path / "store"))
