@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.plans.ordering import first_rows
 from strandline.sources.files import Folder
 from strandline.sources.tables import no_rows
 
@@ -39,9 +38,9 @@ class VersionedTable:
             rows.write.parquet(f"{self._folder.path}/version={version}", "overwrite", list(partition_by))
             self._folder.write_text(marker, "")
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The committed rows with their `version`; all, or those of the versions after the given one."""
-        return self._read([version for version in self.versions() if version > after])
+    def read(self) -> DataFrame:
+        """The committed rows with their `version`."""
+        return self._read(self.versions())
 
     def read_version(self, version: int) -> DataFrame:
         """The rows of one version if it is committed, without listing the others."""
@@ -55,29 +54,47 @@ class VersionedTable:
 
 
 class UpsertTable(VersionedTable):
-    """A versioned table in which a row replaces the earlier one with its key.
+    """One row per key: the greatest by `newest_by` of all that were upserted, with their totals in `summed`.
 
-    An upsert writes only its own rows. Now and then a snapshot spares readers the earlier versions.
+    An upsert reads nothing and writes only its own rows; readers merge the versions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 64):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        newest_by: Sequence[str] = ("version",),
+        summed: Sequence[str] = (),
+    ):
         super().__init__(spark, path, schema)
-        self._key, self._snapshot_every = key, snapshot_every
+        self._key, self._newest_by, self._summed = key, newest_by, summed
 
-    def _newest(self) -> DataFrame:
-        snapshot = max(self._numbers(f"{_SNAPSHOTS}/*/{_WHOLE}"), default=-1)
-        rows = self.read(after=snapshot)
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        others = rows.drop(*self._key, *self._newest_by, *self._summed).columns
+        newest = F.max(F.struct(*self._newest_by, *others)).alias("newest")
+        merged = rows.groupBy(*self._key).agg(newest, *[F.sum(name).alias(name) for name in self._summed])
+        return merged.select("*", "newest.*").select(rows.columns)
+
+    def _as_of(self, last: int) -> DataFrame:
+        snapshot = max((n for n in self._numbers(f"{_SNAPSHOTS}/*/{_WHOLE}") if n <= last), default=-1)
+        rows = self._read([version for version in self.versions() if snapshot < version <= last])
         if snapshot >= 0:
             stored = self._spark.read.schema(self._schema).parquet(f"{self._folder.path}/{_SNAPSHOTS}/{snapshot}")
             rows = rows.unionByName(stored)
-        return first_rows(rows, self._key, [F.desc("version")])
+        return self._merge(rows)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        self.append(rows, version)
-        snapshot = f"{_SNAPSHOTS}/{version}"
-        if (version + 1) % self._snapshot_every == 0 and not self._folder.has(f"{snapshot}/{_WHOLE}"):
-            self._newest().write.parquet(f"{self._folder.path}/{snapshot}", "overwrite")
+        self.append(self._merge(rows.withColumn("version", F.lit(version))).drop("version"), version)
+
+    def compact(self) -> None:
+        """Store a snapshot that spares readers all versions so far. A stream may go on upserting meanwhile."""
+        last = max(self.versions(), default=-1)
+        snapshot = f"{_SNAPSHOTS}/{last}"
+        if last >= 0 and not self._folder.has(f"{snapshot}/{_WHOLE}"):
+            self._as_of(last).write.parquet(f"{self._folder.path}/{snapshot}", "overwrite")
             self._folder.write_text(f"{snapshot}/{_WHOLE}", "")
 
     def current(self) -> DataFrame:
-        return self._newest().drop("version")
+        return self._as_of(max(self.versions(), default=-1)).drop("version")

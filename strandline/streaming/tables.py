@@ -35,9 +35,12 @@ class _Streamed:
 class _Upserted:
     schema: str
     key: list[str]
+    newest_by = ("version",)
+    summed = ()
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path, self.table = path, UpsertTable(spark, f"{path}/table", self.schema, self.key)
+        self.path = path
+        self.table = UpsertTable(spark, f"{path}/table", self.schema, self.key, self.newest_by, self.summed)
 
     def current(self) -> DataFrame:
         return self.table.current()
@@ -62,22 +65,18 @@ class RunYield(_Upserted):
 
 
 class CurrentAlignments(_Upserted):
-    """The newest primary record of each read. A batch writes only the reads that it touches."""
+    """The newest primary record of each read. The stream keeps no state, and a batch writes only its own reads."""
 
     schema = """run_id long, qname string, mate int, rec_id long, flag int, rname string, pos long, mapq int,
                 cigar string, aligned_at timestamp, n_versions long"""
     key = READ
+    newest_by = ("aligned_at", "rec_id")
+    summed = ("n_versions",)
 
     def follow(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        newest = F.max(F.struct("aligned_at", "rec_id", "flag", "rname", "pos", "mapq", "cigar"))
-        reads = (
-            with_mate(records)
-            .where(sam.is_primary())
-            .groupBy(*READ)
-            .agg(newest.alias("newest"), F.count("*").alias("n_versions"))
-            .select(*READ, "newest.*", "n_versions")
-        )
-        return start(reads, self.table.upsert, self.path, interval, "update")
+        primary = with_mate(records).where(sam.is_primary())
+        kept = [*READ, "rec_id", "flag", "rname", "pos", "mapq", "cigar", "aligned_at", "1L AS n_versions"]
+        return start(primary.selectExpr(*kept), self.table.upsert, self.path, interval)
 
 
 class MappedReads(_Streamed):

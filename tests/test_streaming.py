@@ -62,12 +62,26 @@ def test_a_replayed_batch_of_alignments_changes_nothing(spark, sample, tmp_path,
     assert_same_rows(collect(current.current()), streams.stream_alignment_upsert(sample))
 
 
+def test_alignments_need_no_state_and_may_be_compacted_before_a_replay(spark, sample, tmp_path, interrupted):
+    current = CurrentAlignments(spark, str(tmp_path))
+
+    def follow(records):
+        current.table.compact()
+        return current.follow(records)
+
+    interrupted("alignments", follow)
+    assert (tmp_path / "table/snapshots/0").exists() and not (tmp_path / "progress/state").exists()
+    assert_same_rows(collect(current.current()), streams.stream_alignment_upsert(sample))
+
+
 def test_snapshots_do_not_change_an_upsert_table(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=2), {}
+    table, expected = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"]), {}
     for version in range(5):
         changes = {0: version, version: version}
         table.upsert(spark.createDataFrame(list(changes.items()), "key int, value int"), version)
         expected |= changes
+        if version % 2:
+            table.compact()
         assert_same_rows(collect(table.current()), expected.items())
 
 
