@@ -9,7 +9,7 @@ from strandline import __version__
 from strandline.functions import sam
 from strandline.functions.common import ColumnOrName
 from strandline.plans.ordering import number_rows
-from strandline.plans.workspace import materialize
+from strandline.plans.workspace import materialize, parallelism, shuffled
 from strandline.sources.text import read_lines, write_files, write_parts
 
 PROGRAM_LINE = f"@PG\tID:strandline\tPN:strandline\tVN:{__version__}"
@@ -138,8 +138,15 @@ def read_group_lines(runs: DataFrame, *folders: str) -> DataFrame:
 
 
 def for_each(header: DataFrame, outputs: DataFrame, name: str) -> DataFrame:
-    """Repeat header rows for each value of the column that names the output folders, such as the run."""
-    return header.withColumn(name, F.explode(outputs.agg(F.collect_set(name)).scalar()))
+    """Repeat header rows for each value of the column that names the output folders, such as the run.
+
+    Every file must hold the whole header. Each task repeats one share of its lines, so neither they nor the
+    folders are gathered anywhere.
+    """
+    n_shares = parallelism(header.sparkSession)
+    lines = header.withColumn("share", F.pmod(F.xxhash64("line"), F.lit(n_shares)))
+    folders = outputs.select(name).dropna().distinct().selectExpr("*", f"explode(sequence(0, {n_shares - 1})) AS share")
+    return lines.join(shuffled(folders), "share").drop("share")
 
 
 def _file_rows(
