@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from strandline.functions import cigar, sam
 from strandline.functions.common import limited
 from strandline.functions.hits import MAX_QUALITY
-from strandline.operators.records import READ, hit_fields, mapped_records, with_hits
+from strandline.operators.records import READ, TEMPLATE, hit_fields, mapped_records, with_hits
 from strandline.options import Scoring
 from strandline.plans.intervals import BIN_BITS, with_bins, with_islands
 from strandline.plans.ordering import earlier
-from strandline.plans.workspace import materialize
+from strandline.plans.workspace import lookup_table, materialize
 
 QUALITY_PER_POINT = 6
 
@@ -187,10 +187,18 @@ def adjust_primary_quality(records: DataFrame, placements: DataFrame) -> DataFra
 
 
 def merge_regrouped(records: DataFrame, regrouped: DataFrame, placements: DataFrame) -> DataFrame:
-    """All records with `hit_no`: regrouped ones in place of their originals, contradicted ones lowered."""
-    untouched = records.join(regrouped, "rec_id", "anti").withColumn("hit_no", F.lit(0))
-    merged = materialize(untouched.unionByName(regrouped))
+    """All records with `hit_no`: regrouped ones in place of their originals, contradicted ones lowered.
+
+    Only templates with an ALT hit can change. All others pass straight through.
+    """
+    template = F.xxhash64(*TEMPLATE).alias("template")
+    on_alt = records.join(placements.selectExpr("alt_contig AS rname"), "rname", "semi")
+    concerned = lookup_table(on_alt.select(template).union(regrouped.select(template)).distinct())
+    keyed = records.select("*", F.lit(0).alias("hit_no"), template)
+    own, others = (keyed.join(concerned, "template", how).drop("template") for how in ("semi", "anti"))
+    merged = materialize(own.join(regrouped, "rec_id", "anti").unionByName(regrouped))
     adjusted = adjust_primary_quality(merged.where("hit_no = 0"), placements).withColumn("hit_no", F.lit(0))
     old_quality = F.when(sam.tag("om").isNull(), F.col("old_mapq"))
     changes = {"mapq": F.coalesce("new_mapq", "mapq"), "tags": sam.with_tags({"om:i": old_quality})}
-    return merged.join(adjusted, ["rec_id", "hit_no"], "left").withColumns(changes).select(*merged.columns)
+    changed = merged.join(adjusted, ["rec_id", "hit_no"], "left").withColumns(changes).select(*merged.columns)
+    return changed.unionByName(others)
