@@ -15,9 +15,11 @@ from strandline.functions.bases import reverse_complement
 from strandline.kernels.suffixes import DEPTH, common_length, key_matrix, suffix_keys
 from strandline.operators.reference import normalised_tiles, overlapping_tiles
 from strandline.plans.ordering import earlier, scan_earlier
-from strandline.plans.workspace import lookup_table, materialize, materialize_table, parallelism
+from strandline.plans.workspace import BROADCAST_ROWS, lookup_table, materialize, materialize_table, parallelism
 
 SUFFIXES_PER_TASK = 1_000_000
+# The two border rows of every task must fit a broadcast. Beyond this many tasks, each gets more suffixes.
+_MAX_TASKS = BROADCAST_ROWS // 2
 _TILES_PER_BATCH = 64
 _LOOK_AHEAD = 32
 _STRAND = ["contig_id", "is_rev"]
@@ -61,7 +63,7 @@ def sorted_suffixes(strands: DataFrame, per_task: int) -> DataFrame:
     labels = strands.drop("text", "size", "start")
     suffixes = strands.mapInArrow(_with_keys, f"{labels.schema.toNullable().toDDL()}, at long, key binary")
     order = ["key", *labels.columns, "at"]
-    n_tasks = max(parallelism(strands.sparkSession), -(-n_suffixes // per_task))
+    n_tasks = min(max(parallelism(strands.sparkSession), -(-n_suffixes // per_task)), _MAX_TASKS)
     return suffixes.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
 
 
