@@ -82,6 +82,24 @@ def test_very_short_reads_are_placed_rescued_and_counted(planted_index):
     assert [(record.mapq, tag(record, "X0"), tag(record, "XA")) for record in found["repeat"]] == [(0, "600", None)]
 
 
+def test_a_very_short_mate_pairs_at_any_copy_of_a_repeat(planted_index):
+    fragments = {f"pair {n}": [FAMILY[:18], revcomp(flank[100:136])] for n, flank in enumerate(FLANKS)}
+    fragments |= {f"inside {n}": [FAMILY[:18], revcomp(FAMILY[-18:])] for n in range(40)}
+    fragments |= {f"single {n}": [UNIT[:18]] for n in range(40)}
+    found = mapped(planted_index, preset("legacy"), fragments)
+    for n in range(len(FLANKS)):
+        assert [(record.flag, record.pos) for record in found[f"pair {n}"]] == [(99, 500 * n + 1), (147, 500 * n + 201)]
+    for first, second in (found[f"inside {n}"] for n in range(40)):
+        assert (first.flag, second.flag, second.pos - first.pos, tag(first, "X0", int)) == (99, 147, 82, 70)
+    for kind in ("inside", "single"):
+        assert len({found[f"{kind} {n}"][0].pos for n in range(40)}) > 20
+
+
+def test_all_hits_of_a_very_short_read_are_listed(planted_index):
+    found = mapped(planted_index, preset("legacy", all_hits=True), {"repeat": [FAMILY[:18]]})
+    assert sorted(record.pos for record in found["repeat"]) == [500 * n + 1 for n in range(len(FLANKS))]
+
+
 def test_a_satellite_is_counted_exactly_and_no_row_holds_its_places(spark, tmp_path, monkeypatch):
     unit, gathered, gather = UNIT[:23], [], report._gather
     satellite = {"satellite": unit * 100_000, "variant": spoil(unit, 11) * 7}
