@@ -5,6 +5,7 @@ secrets from checksums, identifiers and placeholders by their form and their sur
 is a projection: it needs no shuffle and no Python.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,21 @@ _LONG_TOKEN = r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++(?:={1,2}(?!
 _INTRODUCED = rf"(?<=[=:] ?[\"']?|(?i:{'|'.join(_SECRET_WORDS)})(?: is)? )"
 _SHORT_VALUE = rf"(?<![!#$%&*])(?=[A-Za-z_!#$%&*+-]*+\d){_INTRODUCED}[\w!#$%&*+-]{{8,}}"
 CANDIDATE = rf"(?<![\w+/-])(?:{_KEY_BLOCK}|{_WEB_TOKEN}|{_LONG_TOKEN}|{_SHORT_VALUE})"
+# No candidate has fewer characters, which bounds how many of them one neighbourhood can touch.
+_SHORTEST_CANDIDATE = 8
+
+
+def _neighbourhood(candidate: Column, nth: Column) -> Column:
+    """The nth candidate of a row with the text `before` and `after` it, other candidates included.
+
+    The text is put together from the nearest pieces: cutting by offset would walk the document for each candidate.
+    """
+    steps = range(1, math.ceil(CONTEXT_CHARS / _SHORTEST_CANDIDATE) + 1)
+    leftwards = [piece for step in steps for piece in (F.get("gaps", nth - step + 1), F.get("candidate", nth - step))]
+    rightwards = [piece for step in steps for piece in (F.get("gaps", nth + step), F.get("candidate", nth + step))]
+    before = F.substring(F.concat_ws("", *reversed(leftwards)), -CONTEXT_CHARS, CONTEXT_CHARS)
+    after = F.substring(F.concat_ws("", *rightwards), 1, CONTEXT_CHARS)
+    return F.struct(candidate.alias("candidate"), before.alias("before"), after.alias("after"))
 
 
 def finding_features(candidate: Column, before: Column, after: Column, path: Column) -> Column:
@@ -123,9 +139,8 @@ class SecretScanner:
         """Arrays of each text's candidates, their probabilities and, if there are any, the gaps around them."""
         path = F.col(self.path_column) if self.path_column in documents.columns else F.lit(None)
         n_candidates = F.size("candidate")
-        before, after = F.slice("gaps", 1, n_candidates), F.slice("gaps", 2, n_candidates)
         features = F.transform(
-            F.arrays_zip("candidate", before.alias("before"), after.alias("after")),
+            F.transform("candidate", _neighbourhood),
             lambda found: finding_features(found.candidate, found.before, found.after, F.col("path")),
         )
         return (

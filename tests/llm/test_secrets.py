@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strandline.llm import queries
-from strandline.llm.secrets import MASK, SecretScanner
+from strandline.llm.secrets import CONTEXT_CHARS, MASK, SecretScanner, _neighbourhood
 from strandline.llm.starter_findings import starter_findings
 from tests.llm.samples import DOCUMENTS, FAKE_TOKEN
 
@@ -38,6 +38,23 @@ def test_only_the_secrets_are_masked(scanner, as_documents):
     assert [row.text for row in redacted] == [template.format(*[MASK] * 4), None, "", "plain"]
 
 
+def test_a_password_after_a_long_key_name_is_masked(scanner, as_documents):
+    # The password is made up for the test.
+    templates = ["DATABASE_PASSWORD={}", "export PRODUCTION_API_TOKEN={}\n", 'service_account_secret: "{}"']
+    redacted = scanner.redact(as_documents([template.format("sunshine2019!") for template in templates])).collect()
+    assert [row.text for row in sorted(redacted)] == [template.format(MASK) for template in templates]
+
+
+def test_a_neighbourhood_reaches_over_other_candidates(scanner, as_documents):
+    text = "é=" + "=".join(f"value{n:03d}" for n in range(14)) + " und übrigens" * 5 + " A_RATHER_LONG_NAME=value999"
+    judged = scanner._judged(as_documents([text]), F.lit(0))
+    [found] = judged.select(F.transform("candidate", _neighbourhood)).first()
+    assert len(found) == 16
+    for candidate, before, after in found:
+        left, _, right = text.partition(candidate)
+        assert (before, after) == (left[-CONTEXT_CHARS:], right[:CONTEXT_CHARS])
+
+
 def test_accuracy_on_unseen_findings(spark, scanner):
     findings = starter_findings(spark, 1500, seed=1).selectExpr(
         "CAST(is_secret AS long) AS doc_id", "concat(before, candidate, after) AS text", "path AS source"
