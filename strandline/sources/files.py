@@ -1,9 +1,12 @@
 """File-level operations on whatever file system a path names."""
 
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from strandline.plans.workspace import new_folder
@@ -55,23 +58,48 @@ class Folder:
     def concatenate(self, parts_by_name: dict[str, list[str]]) -> None:
         """Turn the parts that a write has just made into single files; the parts are used up.
 
-        A file of one part is only renamed. More parts need a file system that `can_concatenate`.
+        A file of one part is only renamed. More are joined by the file system if it `can_concatenate`,
+        and else streamed into the file by an executor.
         """
+        join = inheritable_thread_target(self._spark)(self._concatenate)
         with ThreadPoolExecutor(_FILE_THREADS) as pool:
-            list(pool.map(self._concatenate, parts_by_name, parts_by_name.values()))
+            list(pool.map(join, parts_by_name, parts_by_name.values()))
 
     def _concatenate(self, name: str, parts: list[str]) -> None:
-        sources = [self._child(part) for part in parts]
-        whole = sources[0]
-        if len(sources) > 1:
-            whole = self._child(f"{parts[0]}.joined")
-            self._system.create(whole, True).close()
-            filled = [source for source in sources if self._system.getFileStatus(source).getLen()]
-            self._system.concat(whole, self._array(self._path_class, filled))
-        if not self._system.rename(whole, self._child(name)):
+        if len(parts) == 1:
+            self._publish(parts[0], name)
+        elif self.can_concatenate():
+            self._relink(name, parts)
+        else:
+            self._stream(name, parts)
+        for part in parts:
+            self._system.delete(self._child(part), False)
+
+    def _relink(self, name: str, parts: list[str]) -> None:
+        whole = f"{parts[0]}.joined"
+        self._system.create(self._child(whole), True).close()
+        filled = [self._child(part) for part in parts if self._size(part)]
+        self._system.concat(self._child(whole), self._array(self._path_class, filled))
+        self._publish(whole, name)
+
+    def _stream(self, name: str, parts: list[str]) -> None:
+        """Copy parts of text without a shuffle. Each has its own scan, as a shared one would order them by size."""
+        staging = f"_joining-{uuid.uuid4().hex}"
+        scans = [self._spark.read.text(f"{self.path}/{part}", lineSep="\n").select("value") for part in parts]
+        lines = reduce(lambda earlier, later: earlier.union(later), scans).coalesce(1)
+        lines.write.option("maxRecordsPerFile", 0).text(f"{self.path}/{staging}")
+        [whole] = self.glob(f"{staging}/part-*")
+        if self._size(whole) != sum(map(self._size, parts)):
+            raise OSError(f"the copy for {self.path}/{name} is not as long as its parts")
+        self._publish(whole, name)
+        self._system.delete(self._child(staging), True)
+
+    def _publish(self, whole: str, name: str) -> None:
+        if not self._system.rename(self._child(whole), self._child(name)):
             raise OSError(f"could not publish {self.path}/{name}")
-        for source in sources:
-            self._system.delete(source, False)
+
+    def _size(self, name: str) -> int:
+        return self._system.getFileStatus(self._child(name)).getLen()
 
     def _array(self, java_class, items: list):
         array = self._spark.sparkContext._gateway.new_array(java_class, len(items))

@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strandline.functions.common import ColumnOrName, column, in_order
+from strandline.functions.common import ColumnOrName, column
 from strandline.plans.ordering import earlier, number_rows
 from strandline.plans.workspace import lookup_table, new_folder, parallelism, spread
 from strandline.sources.files import Folder
 from strandline.sources.tables import no_rows
 
 PART_BITS = 20
-_BLOCK_BITS = 9
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -102,27 +101,11 @@ def write_parts(
 
     Parts are cut by range, so a large folder is written by many tasks.
     """
-    _replace_text(_sorted_text(rows, folders, order, text), path, folders)
-
-
-def _sorted_text(rows: DataFrame, folders: Sequence[str], order: Sequence[ColumnOrName], text) -> DataFrame:
     ranged = rows.repartitionByRange(parallelism(rows.sparkSession), *folders, *order)
-    return ranged.sortWithinPartitions(*folders, *order).select(*folders, column(text).alias("value"))
-
-
-def _replace_text(lines: DataFrame, path: str, folders: Sequence[str]) -> None:
+    lines = ranged.sortWithinPartitions(*folders, *order).select(*folders, column(text).alias("value"))
     lines.write.partitionBy(*folders).option("partitionOverwriteMode", "static").mode("overwrite").text(path)
 
 
-def _one_task_per_folder(lines: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Pack sorted lines into numbered blocks, so that the task that writes a file only puts blocks in order."""
-    numbered = lines.withColumn("serial", F.monotonically_increasing_id())
-    blocks = numbered.groupBy(*folders, F.shiftright("serial", _BLOCK_BITS).alias("block"))
-    texts = blocks.agg(in_order("value", "serial", separator="\n").alias("value"))
-    gathered = spread(texts, *folders) if folders else texts.repartition(1)
-    return gathered.sortWithinPartitions(*folders, "block").drop("block")
-
-
 def write_files(
     rows: DataFrame,
     path: str,
@@ -133,11 +116,10 @@ def write_files(
 ) -> None:
     """Write one file called `name` per folder, replacing `path`. A file appears only when it is whole.
 
-    The text is sorted in parallel. A file system that can join files gets it in parallel parts too;
-    elsewhere one executor task writes each file.
+    The text is sorted and written in parallel parts. The last step only joins these.
     """
-    output, lines = Folder(rows.sparkSession, path), _sorted_text(rows, folders, order, text)
-    _replace_text(lines if output.can_concatenate() else _one_task_per_folder(lines, folders), path, folders)
+    write_parts(rows, path, folders, order, text)
+    output = Folder(rows.sparkSession, path)
     parts = defaultdict(list)
     for part in output.glob("/".join([*["*=*"] * len(folders), "part-*"])):
         parts["/".join([*part.split("/")[:-1], name])].append(part)
