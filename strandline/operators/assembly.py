@@ -1,27 +1,30 @@
 """From the reads of a typed gene to the input of genotyping: unitigs, and allele exons aligned to them."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions import cigar, compare, sam
-from strandline.functions.bases import normalise, on_strand
+from strandline.functions.bases import normalise, on_strand, reverse_complement
+from strandline.functions.common import in_order
 from strandline.operators.genes import ALLELE_PATTERN, EXON
 from strandline.operators.genotyping import TYPING
 from strandline.operators.reference import interval_sequences
 from strandline.operators.seeds import SEED_LEN, read_seeds, seed_hits, seed_text
 from strandline.options import SeededOptions
-from strandline.plans.components import connected_components
-from strandline.plans.workspace import materialize
+from strandline.plans.workspace import materialize, materialize_table
 
 GRAPH_K = 27
 # A k-mer is taken for a sequencing error if one that differs only in an end base is this much deeper.
 ERROR_DEPTH_RATIO = 3
-_COMPLEMENT = str.maketrans("ACGT", "TGCA")
+# How many k-mers of a unitig are spelled in one group.
+SPELLED_BLOCK = 4096
 
 
 def _graph(reads: DataFrame, k: int) -> DataFrame:
-    """Both strands of each typing's distinct k-mers; one `is_weak` if it branches off a much deeper path."""
+    """Both strands of each typing's distinct k-mers; one `is_weak` if it branches off a much deeper path.
+
+    A k-mer's `node` is its seed, with all bits inverted on the other strand.
+    """
     deepest = F.max("count").over(Window.partitionBy(*TYPING, F.left("kmer", F.lit(k - 1))))
     return materialize(
         read_seeds(reads.withColumn("bases", normalise("seq")), TYPING, k)
@@ -32,7 +35,7 @@ def _graph(reads: DataFrame, k: int) -> DataFrame:
         .withColumn("kmer", on_strand("kmer", F.col("turned")))
         .withColumn("is_weak", F.col("count") * ERROR_DEPTH_RATIO <= deepest)
         .withColumn("is_weak", F.bool_or("is_weak").over(Window.partitionBy(*TYPING, "seed")))
-        .select(*TYPING, F.to_json(F.struct(*TYPING, "seed")).alias("node"), "kmer", "is_weak")
+        .select(*TYPING, F.expr("if(turned, ~seed, seed) AS node"), "kmer", "is_weak")
     )
 
 
@@ -46,47 +49,59 @@ def _solid_steps(graph: DataFrame, k: int) -> DataFrame:
         .withColumn("overlap", F.right("kmer", F.lit(k - 1)))
         .join(followers, [*TYPING, "overlap"], "left")
         .withColumn("n_in", F.count("*").over(Window.partitionBy(*TYPING, "overlap")))
-        .withColumn("next", F.expr("if(n_in = 1 AND n_out = 1, nullif(follower, node), NULL)"))
-        .selectExpr(*TYPING, "node", "kmer", "next", "n_out <=> 0 AS meets_error")
+        .withColumn("next", F.expr("if(n_in = 1 AND n_out = 1 AND follower NOT IN (node, ~node), follower, NULL)"))
+        .selectExpr(*TYPING, "node", "next", "n_out <=> 0 AS meets_error")
     )
 
 
-def _turned(text: str) -> str:
-    return text.translate(_COMPLEMENT)[::-1]
+def _ranked(steps: DataFrame) -> DataFrame:
+    """Each node with the `last` one of its path and its `distance` from it. A cycle ends at its least seed.
 
+    A node knows the best `goal` among the `stride` nodes from it on, and the `next` node beyond them.
+    Each join doubles the stride. A node that meets its own goal again has gone around a cycle.
+    """
+    goal = "struct(next IS NOT NULL AS goes_on, greatest(node, ~node) AS seed, 0L AS distance, node)"
+    nodes, stride = steps.withColumn("goal", F.expr(goal)), 1
+    settled = nodes.where("next IS NULL")
+    while not (moving := nodes.where("next IS NOT NULL")).isEmpty():
+        ahead = moving.unionByName(settled).selectExpr(*TYPING, "node AS next", "next AS beyond", "goal AS further")
+        further = F.col("further").withField("distance", F.col("further.distance") + stride)
+        doubled = {"goal": F.least("goal", further), "next": F.expr("if(goal.node = further.node, NULL, beyond)")}
+        nodes = moving.join(ahead, [*TYPING, "next"]).withColumns(doubled).drop("beyond", "further")
+        nodes, stride = materialize_table(nodes, "ranks"), 2 * stride
+        settled = settled.unionByName(nodes.where("next IS NULL"))
+    return settled.selectExpr(
+        *TYPING, "node", "meets_error", "goal.node AS last", "goal.distance", "goal.goes_on AS is_cycle"
+    )
 
-def _spelled(kmers: pa.Array, last: pa.Array) -> pa.Array:
-    """The bases of unitigs, each from both strands of its k-mers and one that ends it. A cycle has none."""
-
-    def spell(own: list[str], end: str | None) -> str:
-        following, kmer = {kmer[:-1]: kmer for kmer in own}, _turned(end or min(own))
-        letters = [kmer]
-        for _ in range(len(own) // 2 - 1):
-            kmer = following[kmer[1:]]
-            letters.append(kmer[-1])
-        return min("".join(letters), _turned("".join(letters)))
 
-    return pa.array(map(spell, kmers.to_pylist(), last.to_pylist()), pa.string())
+def _spelled_blocks(ranked: DataFrame, k: int) -> DataFrame:
+    """The `bases` that each `block` adds to its path. Of a cycle, only the strand with its least k-mer is spelled."""
+    return (
+        ranked.where("NOT is_cycle OR last >= 0")
+        .withColumns({"seed": F.expr("greatest(node, ~node)"), "nth": -F.col("distance")})
+        .withColumn("kmer", seed_text(k=k))
+        .withColumn("kmer", on_strand("kmer", F.col("node") < 0))
+        .withColumn("bases", F.expr("if(distance = 0, kmer, left(kmer, 1))"))
+        .groupBy(*TYPING, "last", F.expr(f"nth DIV {SPELLED_BLOCK}").alias("block"))
+        .agg(in_order("bases", "nth", separator="").alias("bases"), F.bool_or("meets_error").alias("is_error"))
+    )
 
 
 def assemble(reads: DataFrame, k: int = GRAPH_K) -> DataFrame:
     """The de Bruijn unitigs (typing, unitig, bases) of reads with `donor_id`, `gene` and `seq`, for an odd `k`.
 
-    Unitigs are the connected components of the unbranched steps, so no task holds a whole graph.
-    A path that hangs off an error is an error itself.
+    K-mers are ranked along the unbranched paths by joins and spelled in blocks, so no group holds all k-mers
+    of a long unitig. A path that hangs off an error, on either strand, is an error itself.
     """
-    steps = _solid_steps(_graph(reads, k), k)
-    paths = connected_components(steps.where("node < next").selectExpr("node AS a", "next AS b"))
+    is_error = F.bool_or("is_error").alias("is_error")
     return materialize(
-        steps.join(paths, "node", "left")
-        .groupBy(*TYPING, F.coalesce("component", "node"))
-        .agg(
-            F.collect_list("kmer").alias("kmers"),
-            F.expr("min(if(next IS NULL, kmer, NULL)) AS last"),
-            F.bool_or("meets_error").alias("is_error"),
-        )
+        _spelled_blocks(_ranked(_solid_steps(_graph(reads, k), k)), k)
+        .groupBy(*TYPING, "last")
+        .agg(in_order("bases", "block", separator="").alias("bases"), is_error)
+        .groupBy(*TYPING, F.least("bases", reverse_complement("bases")).alias("bases"))
+        .agg(is_error)
         .where("NOT is_error")
-        .withColumn("bases", compare.arrow_function(_spelled, "string")("kmers", "last"))
         .selectExpr(*TYPING, "'utg' || hex(xxhash64(bases)) AS unitig", "bases")
     )
 
