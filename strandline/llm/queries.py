@@ -9,9 +9,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.llm.byte_pairs import Vocabulary, decode_documents, encode_documents
 from strandline.llm.capture_index import capture_histories
 from strandline.llm.corpus import corpus_table, in_fold, text_bytes
 from strandline.llm.decontamination import find_contamination
+from strandline.llm.divergence import TermCounts
 from strandline.llm.language_model import LanguageModel
 from strandline.llm.languages import LanguageProfiles
 from strandline.llm.minhash import MinHash
@@ -124,3 +126,24 @@ def hashed_shards(spark: SparkSession, data_dir: str, output: str | None = None)
         "slot",
         ShardTree.even(N_SHARDS + 1).shard_of(doc_id).alias("grown_shard"),
     )
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, with digests of its ids and of what they decode to."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    vocabulary = Vocabulary.from_file(ranks_file)
+    encoded = encode_documents(corpus_table(spark, data_dir, "documents"), vocabulary)
+    return decode_documents(encoded, vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of a language: its distance to every other one, and the 50 terms most typical of it."""
+    counts = TermCounts.of(corpus_table(spark, data_dir, "documents"))
+    pairs = counts.source_distances().withColumn("part", F.lit("pair"))
+    terms = counts.typical_terms().withColumn("part", F.lit("term"))
+    return pairs.union(terms).select("lang", "source", "part", "item", "value", "rank")
