@@ -2,13 +2,25 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from strandline.plans.workspace import materialize_table, new_folder
 
 
+def train(examples: DataFrame, label: str, n_trees: int = 25, depth: int = 11) -> PipelineModel:
+    """Learn a 0/1 `label` from all other columns, which must be numbers.
+
+    Each split sees most features, as often a single one of them tells two kinds of examples apart.
+    """
+    assembler = VectorAssembler(inputCols=[name for name in examples.columns if name != label], outputCol="features")
+    sizes = {"numTrees": n_trees, "maxDepth": depth, "featureSubsetStrategy": "0.6"}
+    learner = RandomForestClassifier(labelCol=label, seed=0, **sizes)
+    return Pipeline(stages=[assembler, learner]).fit(materialize_table(examples, "examples"))
+
+
 @dataclass(frozen=True)
 class Forest:
     """`trees` maps node numbers to nodes, in the form in which Spark ML stores them."""
@@ -17,17 +29,13 @@ class Forest:
     trees: list[dict[int, Row]]
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, n_trees: int = 25, depth: int = 9) -> "Forest":
-        """Learn a 0/1 `label` from all other columns, which must be numbers."""
-        features = [name for name in examples.columns if name != label]
-        assembler = VectorAssembler(inputCols=features, outputCol="features")
-        learner = RandomForestClassifier(labelCol=label, numTrees=n_trees, maxDepth=depth, seed=0)
-        folder = new_folder(examples.sparkSession, "forest")
-        learner.fit(assembler.transform(materialize_table(examples, "examples"))).save(folder)
-        trees = [{} for _ in range(n_trees)]
-        for row in examples.sparkSession.read.parquet(f"{folder}/data").collect():
+    def of(cls, spark: SparkSession, trained: PipelineModel) -> "Forest":
+        (assembler, model), folder = trained.stages, new_folder(spark, "forest")
+        model.save(folder)
+        trees = [{} for _ in range(model.getNumTrees)]
+        for row in spark.read.parquet(f"{folder}/data").collect():
             trees[row.treeID][row.nodeData.id] = row.nodeData
-        return cls(features, trees)
+        return cls(assembler.getInputCols(), trees)
 
     def probability_sql(self, struct: str) -> str:
         """SQL for the mean vote on a struct of features."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.llm.corpus import doc_id, text_or_empty
-from strandline.llm.forest import Forest
+from strandline.llm.forest import Forest, train
 
 MASK = "[REDACTED]"
 # How many characters on each side of a candidate count as its neighbourhood.
@@ -27,21 +27,34 @@ _DICTIONARY = """
     st te th ti wh
 """.split()
 # Words that announce a credential, and words that announce a harmless value.
-_SECRET_WORDS = "apikey auth authorization bearer credential key pass passwd password pwd secret token".split()
+_PASSWORD_WORDS = "pass passphrase passwd password pwd".split()
+_SECRET_WORDS = [*"apikey auth authorization bearer credential key secret token".split(), *_PASSWORD_WORDS]
 _HARMLESS_WORDS = "build checksum commit digest etag hash id md5 order revision sha sha1 sha256 uuid version".split()
 # How the keys of well-known services begin.
 _ISSUER_PREFIX = r"^(AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|eyJ|-----BEGIN)"
+# What points to a value instead of being one: a template's slot, a variable, a file, or a call or lookup in code.
+_REFERENCE = r"^([$%]?[{(<]|\$[A-Z_]+$|\.?\.?/[\w./-]+\.\w+$|[A-Za-z_]++[.(\[][A-Za-z_.()\[\]]*$)"
 
-# Candidates: key blocks, web tokens, long tokens other than plain words, and announced or assigned values with a digit.
+# Candidates: key blocks, web tokens, a URL's password, whatever is assigned to a secret word, other assigned values
+# with a digit, long parts of a URL's path and, unless they are plain words, announced values and long tokens.
 _KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
 _KEY_BLOCK = rf"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
 _WEB_TOKEN = r"eyJ[\w-]++\.[\w-]++\.[\w-]++"
-_LONG_TOKEN = r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++(?:={1,2}(?![\w\"']))?"
-_INTRODUCED = rf"(?<=[=:] ?[\"']?|(?i:{'|'.join(_SECRET_WORDS)})(?: is)? )"
-_SHORT_VALUE = rf"(?<![!#$%&*])(?=[A-Za-z_!#$%&*+-]*+\d){_INTRODUCED}[\w!#$%&*+-]{{8,}}"
-CANDIDATE = rf"(?<![\w+/-])(?:{_KEY_BLOCK}|{_WEB_TOKEN}|{_LONG_TOKEN}|{_SHORT_VALUE})"
+_BLANKS = r"[ \t]{0,8}"
+_AFTER_SIGN = rf"[=:>]{_BLANKS}[\"']?"
+_SECRET_WORD = rf"(?i:{'|'.join(_SECRET_WORDS)})"
+_BARE_VALUE = r"""(?![=>:])[^\s"']{6,}(?<![.,;])"""
+_WHOLE_VALUE = rf"""(?<=")[^"\n]{{6,}}+(?=")|(?<=')[^'\n]{{6,}}+(?=')|{_BARE_VALUE}"""
+_ASSIGNED = rf"(?<={_SECRET_WORD}[\"']?{_BLANKS}[=:]?{_AFTER_SIGN})(?:{_WHOLE_VALUE})"
+_URL_PASSWORD = r"(?<=://[\w.-]{0,32}:)[^\s/]{6,}(?=@)"
+_ANNOUNCED = rf"(?=\S{{6}})(?!\p{{L}}\p{{Ll}}*+[.,;:!?)]*+(?!\S))(?<={_SECRET_WORD}(?: is)? ){_BARE_VALUE}"
+_LONG_TOKEN = r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-])|(?<=\w\.)[a-z]{2,6}/)[\w+/-]++(?:={1,2}(?![\w\"']))?"
+_SHORT_VALUE = r"(?=[A-Za-z_!#$%&*+-]*+\d)[\w!#$%&*+-]{8,}"
+_AS_VALUE = rf"(?<={_AFTER_SIGN})(?:{_URL_PASSWORD}|{_ASSIGNED}|{_LONG_TOKEN}|{_SHORT_VALUE})"
+_VALUE = rf"{_KEY_BLOCK}|{_WEB_TOKEN}|{_AS_VALUE}|{_ANNOUNCED}|{_LONG_TOKEN}"
+CANDIDATE = rf"(?<![\w+-])(?:(?<!/)(?:{_VALUE})|(?<=/)[\w-]{{16,}}+)"
 # No candidate has fewer characters, which bounds how many of them one neighbourhood can touch.
-_SHORTEST_CANDIDATE = 8
+_SHORTEST_CANDIDATE = 6
 
 
 def _neighbourhood(candidate: Column, nth: Column) -> Column:
@@ -60,7 +73,7 @@ def _neighbourhood(candidate: Column, nth: Column) -> Column:
 def finding_features(candidate: Column, before: Column, after: Column, path: Column) -> Column:
     """A struct of numbers that describe a candidate, the text on both sides of it and where it was found."""
     candidate, path = text_or_empty(candidate), F.lower(text_or_empty(path))
-    before = F.lower(F.right(text_or_empty(before), F.lit(CONTEXT_CHARS)))
+    before = F.lower(F.regexp_replace(F.right(text_or_empty(before), F.lit(CONTEXT_CHARS)), "(?<=[a-z])(?=[A-Z])", " "))
     after = F.lower(F.left(text_or_empty(after), F.lit(CONTEXT_CHARS)))
     length = F.greatest(F.length(candidate), F.lit(1))
     longest_first = "|".join(sorted(_DICTIONARY, key=len, reverse=True))
@@ -69,7 +82,7 @@ def finding_features(candidate: Column, before: Column, after: Column, path: Col
         return F.regexp_count(candidate, F.lit(pattern)) / length
 
     def announced_by(words: list[str]) -> Column:
-        return before.rlike(rf"(?<!\p{{L}})({'|'.join(words)})( is)?\W{{1,5}}$")
+        return before.rlike(rf"(?<!\p{{L}})({'|'.join(words)})( is)?\W{{1,20}}$")
 
     features = {
         "length": length,
@@ -79,13 +92,19 @@ def finding_features(candidate: Column, before: Column, after: Column, path: Col
         "digits": rate(r"\d"),
         "capitals": rate("[A-Z]"),
         "separators": rate("[/_-]"),
+        "symbols": rate(r"[^\w\s/-]"),
+        "plain_words": candidate.rlike(r"^\p{L}\p{Ll}*+([ ,_-]++\p{L}\p{Ll}*+)*+[.!?]?$"),
+        "reference": candidate.rlike(_REFERENCE),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(candidate), longest_first, "")) / length,
         "issuer_prefix": candidate.rlike(_ISSUER_PREFIX),
         "sample_path": path.rlike("test|example|sample|fixture|docs?/|readme"),
         "settings_path": path.rlike(r"\.env|config|setting|secret|credential|deploy"),
         "secret_word": announced_by(_SECRET_WORDS),
+        "password_word": announced_by(_PASSWORD_WORDS),
         "harmless_word": announced_by(_HARMLESS_WORDS),
-        "assigned": before.rlike(r"[=:] ?[\"']?$"),
+        "assigned": before.rlike(f"{_AFTER_SIGN}$"),
+        "in_path": before.endswith("/"),
+        "in_webhook": before.rlike(r"hook\S*/$"),
         "used_as_name": after.rlike(r"^(\(| ?=|\.[a-z]{2,4}\b)"),
         "before_host": after.startswith("@"),
     }
@@ -109,7 +128,7 @@ class SecretScanner:
         features = finding_features(*map(F.col, ["candidate", "before", "after", "path"]))
         labelled = findings.where("is_secret IS NOT NULL")
         examples = labelled.select(F.inline(F.array(features)), F.col("is_secret").cast("double"))
-        return cls(Forest.fit(examples, "is_secret"))
+        return cls(Forest.of(findings.sparkSession, train(examples, "is_secret")))
 
     def scan(self, documents: DataFrame) -> DataFrame:
         """Per document: doc_id, n_candidates, secrets and the text with each secret replaced by `MASK`.

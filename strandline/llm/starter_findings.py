@@ -17,7 +17,12 @@ _ANNOUNCING = [
     "export ACCESS_TOKEN={}\n",
     "with key {} and",
     "DB_PASSWORD: {}",
+    "refreshToken:  '{}',",
+    "secret    = {}\n",
 ]
+_PASSWORD = ["password={} ", 'passwd = "{}"\n', "adminPassword:   {}\n", "'pwd' => '{}',"]
+_URL_PATH = ["https://files.example.org/share/{}/view", "example.com/watch/{} ", "see www.example.net/p/{}."]
+_WEBHOOK = ["https://hooks.example.com/T01/B02/{} ", "/api/webhooks/81726354/{}\n"]
 _EXPLAINING = [
     "commit {}\n",
     'checksum = "{}"\n',
@@ -33,7 +38,10 @@ _CODE = ["new {}(", "\n{} = 1", "call {}(x)"]
 _LOGIN = ["postgres://admin:{}@db", "https://user:{}@host"]
 _PATHS = ["", "", "web", "src/main.py", "deploy/.env", "config/settings.yml"]
 _SAMPLE_PATHS = [*_PATHS, "tests/test_login.py", "docs/readme.md", "examples/setup.sh"]
-_PLACEHOLDERS = ["your_api_key_here_1", "x" * 24, "0" * 32, "REPLACE_WITH_YOUR_TOKEN", "changeme123", "example-key-01"]
+_PLACEHOLDERS = ["your_api_key_here_1", "REPLACE_WITH_YOUR_TOKEN", "changeme123", "example-key-01"]
+_PLACEHOLDERS += ["x" * 24, "0" * 32, "*" * 8]
+# What code and templates put where a value belongs, with {} for a name.
+_REFERENCES = ["${{}}", "<{}>", "{{{}}}", "%({})s", "settings.{}", "get{}()", "self.{}", "os.environ[", "/run/{}.pem"]
 _NAME_PARTS = "Abstract Account Client Config Default Factory Handler Manager Request Server Service Widget".split()
 _SYLLABLES = """
     a ai an ar as au be ble ch ci do ein en er es eux ge ha he ie in ing it la le lich ll ly ment mi nd nt o on or
@@ -69,9 +77,16 @@ def _kinds() -> list[tuple[bool, Column, list[str], list[str]]]:
     key_block = F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), "noise", F.lit("\n-----END PRIVATE KEY-----"))
     uuid = F.regexp_replace(_random("0-9a-f", 32, 32), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     word = F.left(_joined(_SYLLABLES, 12), 16 + _number("length", 8))
+    punctuated = F.translate(_random("A-Za-z0-9+/", 8, 20), "+/QXZqxzJj", "@!.(&#^$~?")
+    respelled = F.translate(F.initcap(phrase), "aos", "@0$")
+    reference = F.replace(_one_of(_REFERENCES, "reference"), F.lit("{}"), _joined(_NAME_PARTS, 2))
+    short_word = F.left(word, 6 + _number("short", 7))
+    sentence = F.concat_ws(" ", F.initcap(short_word), F.lower(_joined(_NAME_PARTS, 2, " ")))
+    sentence = F.replace(sentence, F.lit(" "), _one_of([" ", " ", "_", "-"], "blank"))
     return [
         (True, _random("A-Z0-9", 16, 16, "AKIA,ASIA"), anywhere, _PATHS),
         (True, _random("A-Z2", 16, 16, "AKIA,ASIA"), anywhere, _PATHS),
+        (True, F.concat(F.lit("AKIA"), F.upper(F.rpad(word, 16, "q"))), anywhere, _PATHS),
         (True, _random("A-Za-z0-9", 20, 48, "ghp_,glpat-,xoxb-,sk_live_,sk-,AIza,eyJ"), anywhere, _SAMPLE_PATHS),
         (True, hexadecimal, _ANNOUNCING, _PATHS),
         (True, _random("0-9a-f", 10, 24), _ANNOUNCING, _PATHS),
@@ -79,7 +94,16 @@ def _kinds() -> list[tuple[bool, Column, list[str], list[str]]]:
         (True, mixed, anywhere, _PATHS),
         (True, password, _ANNOUNCING + _LOGIN, _PATHS),
         (True, phrase, _ANNOUNCING + _LOGIN, _PATHS),
+        (True, punctuated, _ANNOUNCING + _PASSWORD + _LOGIN, _PATHS),
+        (True, respelled, _ANNOUNCING + _PASSWORD + _LOGIN, _PATHS),
+        (True, _random("A-Za-z", 10, 20), _ANNOUNCING + _PASSWORD + _LOGIN, _PATHS),
+        (True, uuid, _ANNOUNCING, _PATHS),
+        (True, _random("A-Za-z0-9", 20, 48), _WEBHOOK, _PATHS),
         (True, key_block, anywhere, _SAMPLE_PATHS),
+        (False, _random("A-Za-z0-9", 16, 48), _URL_PATH, _SAMPLE_PATHS),
+        (False, reference, _ANNOUNCING + _PASSWORD + _LOGIN, _SAMPLE_PATHS),
+        (False, short_word, _ANNOUNCING + _PASSWORD, _SAMPLE_PATHS),
+        (False, sentence, _ANNOUNCING + _PASSWORD, _PATHS),
         (False, hexadecimal, _EXPLAINING + _NEUTRAL, _SAMPLE_PATHS),
         (False, mixed, _EXPLAINING, _SAMPLE_PATHS),
         (False, uuid, _EXPLAINING + _NEUTRAL + _ASSIGNING, _SAMPLE_PATHS),
@@ -95,7 +119,7 @@ def _kinds() -> list[tuple[bool, Column, list[str], list[str]]]:
     ]
 
 
-def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, n_findings: int = 9000, seed: int = 0) -> DataFrame:
     """Rows of (candidate, before, after, path, is_secret). Different seeds give different values."""
     kinds = [
         F.struct(

@@ -2,11 +2,14 @@ from base64 import b64encode
 from hashlib import sha256
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from strandline.llm import queries
+from strandline.llm.forest import Forest, train
 from strandline.llm.secrets import CONTEXT_CHARS, MASK, SecretScanner, _neighbourhood
 from strandline.llm.starter_findings import starter_findings
+from tests.llm import written_findings
 from tests.llm.samples import DOCUMENTS, FAKE_TOKEN
 
 
@@ -82,3 +85,38 @@ def test_key_blocks_with_headers_and_web_tokens_are_masked_whole(scanner, as_doc
     secrets.append("eyJhbGciOiJIUzI1NiJ9.eyJhIjoxfQ.Zq8vK2mW9xLpT4cYb7Rn1sDf6GhJ3uEo5AiX0wVkMtB")
     redacted = scanner.redact(as_documents([f"and then {secret} was sent" for secret in secrets])).collect()
     assert [row.text for row in redacted] == [f"and then {MASK} was sent"] * 3
+
+
+def test_ordinary_credentials_are_masked_whole(scanner, as_documents):
+    # All of these credentials are made up for the test.
+    cases = {
+        'password = "{}"': "P@ssw0rd!2024",
+        "password={}": "Tr0ub4dor&3.xK9(z",
+        "use password={} now": "kXqZrTwPmNvB",
+        "password:   {}": "Zq8vK2mW9xLp",
+        'accessToken: "{}"': FAKE_TOKEN,
+        'clientSecret = "{}"': FAKE_TOKEN[:32],
+        'api_key = "{}"': "3f2b8c1e-9a47-4d05-b6e3-7c10a5d9f842",
+        "https://docs.example.com/document/d/1Zq8vK2mW9xLpT4cYb7Rn1sDf6GhJ3uEo5AiX0wVkMtB/edit": "",
+    }
+    redacted = scanner.redact(as_documents([template.format(value) for template, value in cases.items()])).collect()
+    assert [row.text for row in sorted(redacted)] == [template.format(MASK) for template in cases]
+
+
+def test_precision_and_recall_on_lines_that_the_starter_findings_did_not_shape(scanner, as_documents):
+    secret, harmless = written_findings.SECRET, written_findings.HARMLESS
+    texts = [template.replace("<>", value) for template, value in secret] + harmless
+    redacted = [row.text for row in sorted(scanner.redact(as_documents(texts)).collect())]
+    missed = [text for (template, _), text in zip(secret, redacted) if text != template.replace("<>", MASK)]
+    spoiled = [text for before, text in zip(harmless, redacted[len(secret) :]) if text != before]
+    n_found = len(secret) - len(missed)
+    assert n_found / len(secret) >= 0.85 and n_found / (n_found + len(spoiled)) >= 0.85, (missed, spoiled)
+
+
+def test_the_compiled_forest_votes_like_the_trained_model(spark):
+    columns = "double(id % 17) AS a", "hash(id) / 1e9 AS b", "double(id % 2) AS c"
+    examples = spark.range(600).selectExpr(*columns, "double(id % 17 * 1e8 > hash(id) OR id % 6 = 0) AS label")
+    trained = train(examples, "label", n_trees=7, depth=5)
+    compiled = F.expr(Forest.of(spark, trained).probability_sql("own"))
+    voted = trained.transform(examples.withColumn("b", -F.col("b"))).withColumn("own", F.struct("a", "b", "c"))
+    assert voted.agg(F.max(F.abs(compiled - vector_to_array("probability")[1]))).first()[0] < 1e-12
