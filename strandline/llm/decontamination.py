@@ -4,23 +4,26 @@ Case, ASCII punctuation and the kind and amount of white space are ignored. Edit
 UTF-8 bytes of the text so simplified.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.llm.batches import plain_bytes, text_chunks
-from strandline.llm.corpus import doc_id, row_key, valid_text
-from strandline.llm.edit_search import WORD_BITS, PatternIndex
+from strandline.llm.corpus import doc_id, row_key, text_or_empty, valid_text
+from strandline.llm.edit_search import WORD_BITS, PatternIndex, whole_word_hits
 from strandline.plans.workspace import broadcast_if_few, new_folder
 
 # Items are broadcast in blocks of about this many bytes; each block takes one scan of the corpus.
-ITEM_BLOCK_BYTES = 1 << 22
+# A task's index of a block is about seven times as large.
+ITEM_BLOCK_BYTES = 40 << 20
 _LEAKS = "key binary, item_id long, distance long"
 
 
@@ -28,15 +31,26 @@ _LEAKS = "key binary, item_id long, distance long"
 class Tolerance:
     """An item of n pieces of `piece_bytes` is found with up to n - 1 edits: by default almost a tenth.
 
-    Items of fewer than `min_pieces`, null and empty ones among them, turn up by chance and match nothing.
+    An item of under two pieces is found as whole words, without edits. Items without words match nothing.
+    To leave out items that turn up by chance, such as "yes", set `min_bytes`; `skipped_items` lists them.
     """
 
     piece_bytes: int = 10
-    min_pieces: int = 2
+    min_bytes: int = 0
 
     def __post_init__(self):
-        if not 0 < self.piece_bytes <= WORD_BITS or self.min_pieces < 1:
-            raise ValueError(f"an item needs at least one piece of 1 to {WORD_BITS} bytes")
+        if not 0 < self.piece_bytes <= WORD_BITS:
+            raise ValueError(f"a piece must have 1 to {WORD_BITS} bytes")
+
+    def searches(self) -> Column:
+        """Whether a row's `text` is searched for."""
+        text = text_or_empty()
+        return text.rlike(r"[0-9A-Za-z[^\x00-\x7F]]") & (F.octet_length(text) >= self.min_bytes)
+
+
+def skipped_items(items: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """The items that no document is searched for."""
+    return items.where(~tolerance.searches())
 
 
 def find_contamination(documents: DataFrame, items: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -60,7 +74,7 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, tolerance: Toleran
 def _leaks(documents: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select(row_key(documents).alias("key"), valid_text())
-    items = items.select(F.col("item_id").cast("long"), valid_text())
+    items = items.where(tolerance.searches()).select(F.col("item_id").cast("long"), valid_text())
     n_blocks = items.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()[0] // ITEM_BLOCK_BYTES + 1
     folder = new_folder(spark, "leaks")
     for block in range(n_blocks):
@@ -74,14 +88,23 @@ def _leaks(documents: DataFrame, items: DataFrame, tolerance: Tolerance) -> Data
 
 def _search(batches: Iterator[pa.RecordBatch], items: Broadcast, tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
     data, bounds = plain_bytes(items.value["text"].combine_chunks())
-    patterns = [data[start:end].tobytes().rstrip() for start, end in pairwise(bounds)]
-    usable = [n for n, pattern in enumerate(patterns) if len(pattern) >= tolerance.min_pieces * tolerance.piece_bytes]
-    if not usable:
-        return
-    item_ids = items.value["item_id"].combine_chunks().take(usable)
-    index = PatternIndex([patterns[n] for n in usable], tolerance.piece_bytes)
+    item_ids, patterns, long_items, short_items = items.value["item_id"].combine_chunks(), [], [], defaultdict(list)
+    for number, (start, end) in enumerate(pairwise(bounds)):
+        if end - start > 2 * tolerance.piece_bytes:
+            patterns.append(data[start : end - 1].tobytes())
+            long_items.append(number)
+        else:
+            short_items[data[start:end].tobytes()].append(number)
+    index = PatternIndex(patterns, tolerance.piece_bytes) if patterns else None
+
+    def matches(*texts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        for row, pattern_no, distance in index.search(*texts) if index else []:
+            yield row, long_items[pattern_no], distance
+        for row, phrase in whole_word_hits(list(short_items), *texts):
+            yield from ((row, number, 0) for number in short_items[phrase])
+
     for chunk in text_chunks(batches):
-        if found := list(index.search(*plain_bytes(chunk["text"]))):
+        if found := list(matches(*plain_bytes(chunk["text"]))):
             rows, numbers, distances = map(list, zip(*found))
             columns = [chunk["key"].take(rows), item_ids.take(numbers), distances]
             yield pa.record_batch(columns, ["key", "item_id", "distance"])

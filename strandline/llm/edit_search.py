@@ -13,10 +13,12 @@ from itertools import pairwise
 import numpy as np
 
 from strandline.kernels.arrays import ranges
-from strandline.llm.batches import SLICE_BYTES, bounds_of, rolling_hashes
+from strandline.llm.batches import SLICE_BYTES, SPACE, bounds_of, rolling_hashes
 
 WORD_BITS = 64
-_FILTER_BITS = 20
+_LEAST_FILTER_BITS = 20
+# Hits are verified this many at a time; each needs a table of 256 words.
+_HITS_PER_STEP = 1 << 13
 
 
 def myers_distances(match_masks: Iterable, length, top_bit) -> Iterator:
@@ -52,7 +54,7 @@ class PatternIndex:
 
     def __init__(self, patterns: list[bytes], piece_bytes: int):
         self._patterns, self._piece_bytes = patterns, piece_bytes
-        data = np.frombuffer(b"".join(patterns), np.uint8)
+        self._data = np.frombuffer(b"".join(patterns), np.uint8)
         bounds = bounds_of([len(pattern) for pattern in patterns])
         n_pieces = np.diff(bounds) // piece_bytes
         self._budgets = (n_pieces - 1).tolist()
@@ -61,21 +63,32 @@ class PatternIndex:
         piece_no = ranges(np.zeros_like(n_pieces), n_pieces)
         self._offsets = piece_no * piece_bytes
         starts = bounds[self._pattern_of] + self._offsets
-        hashes = rolling_hashes(data, piece_bytes)[starts]
+        hashes = np.concatenate(list(map(self._hashes_at, np.array_split(starts, len(starts) // _HITS_PER_STEP + 1))))
         self._by_hash = np.argsort(hashes)
         self._hashes = hashes[self._by_hash]
-        self._may_hit = np.zeros(1 << _FILTER_BITS, bool)
-        self._may_hit[hashes >> (64 - _FILTER_BITS)] = True
+        self._filter_bits = max(_LEAST_FILTER_BITS, len(hashes).bit_length() + 3)
+        self._may_hit = np.zeros(1 << self._filter_bits, bool)
+        self._may_hit[hashes >> (64 - self._filter_bits)] = True
 
         n_sections = -(-n_pieces // (WORD_BITS // piece_bytes))
         within = piece_no * n_sections[self._pattern_of] // n_pieces[self._pattern_of]
         self._section_of = bounds_of(n_sections)[self._pattern_of] + within
         self._section_pieces = np.bincount(self._section_of)
-        section_starts, lengths = starts[bounds_of(self._section_pieces)[:-1]], self._section_pieces * piece_bytes
-        self._section_offsets = starts - section_starts[self._section_of]
-        cells = np.repeat(np.arange(len(lengths)) << 8, lengths) + data[ranges(section_starts, lengths)]
-        self._masks = np.zeros(len(lengths) << 8, np.uint64)
-        np.add.at(self._masks, cells, 1 << ranges(np.zeros_like(lengths), lengths).astype(np.uint64))
+        self._section_starts = starts[bounds_of(self._section_pieces)[:-1]]
+        self._section_offsets = (starts - self._section_starts[self._section_of]).astype(np.int8)
+
+    def _hashes_at(self, starts: np.ndarray) -> np.ndarray:
+        pieces = self._data[starts[:, None] + np.arange(self._piece_bytes)]
+        return rolling_hashes(pieces.ravel(), self._piece_bytes)[:: self._piece_bytes].copy()
+
+    def _masks(self, sections: np.ndarray) -> np.ndarray:
+        """For each of these sections and each byte value, where the section holds it."""
+        lengths = self._section_pieces[sections] * self._piece_bytes
+        held = self._data[ranges(self._section_starts[sections], lengths)]
+        bits = 1 << ranges(np.zeros_like(lengths), lengths).astype(np.uint64)
+        masks = np.zeros(len(sections) << 8, np.uint64)
+        np.add.at(masks, np.repeat(np.arange(len(sections)) << 8, lengths) + held, bits)
+        return masks
 
     def search(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(text number, pattern number, least distance) for every text that holds a pattern within its budget."""
@@ -83,7 +96,8 @@ class PatternIndex:
         for begin in range(0, len(data) - self._piece_bytes + 1, SLICE_BYTES):
             places, pieces = self._piece_hits(data[begin : begin + SLICE_BYTES + self._piece_bytes - 1])
             places += begin
-            passed = self._section_fits(data, places, pieces)
+            steps = [slice(at, at + _HITS_PER_STEP) for at in range(0, len(places) + 1, _HITS_PER_STEP)]
+            passed = np.concatenate([self._section_fits(data, places[step], pieces[step]) for step in steps])
             places, pieces = places[passed], pieces[passed]
             pairs = zip((np.searchsorted(bounds, places, "right") - 1).tolist(), self._pattern_of[pieces].tolist())
             for pair, origin in zip(pairs, (places - self._offsets[pieces]).tolist()):
@@ -96,18 +110,19 @@ class PatternIndex:
 
     def _piece_hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes = rolling_hashes(data, self._piece_bytes)
-        places = np.flatnonzero(self._may_hit[(hashes >> (64 - _FILTER_BITS)).view(np.int64)])
+        places = np.flatnonzero(self._may_hit[(hashes >> (64 - self._filter_bits)).view(np.int64)])
         first = np.searchsorted(self._hashes, hashes[places])
         n_hits = np.searchsorted(self._hashes, hashes[places], "right") - first
         return np.repeat(places, n_hits), self._by_hash[ranges(first, n_hits)]
 
     def _section_fits(self, data: np.ndarray, places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         sections = self._section_of[pieces]
-        n_pieces, cells = self._section_pieces[sections], sections << 8
+        distinct, numbers = np.unique(sections, return_inverse=True)
+        n_pieces, table, cells = self._section_pieces[sections], self._masks(distinct), numbers << 8
         lengths, slack = n_pieces * self._piece_bytes, n_pieces - 1
         starts = places - self._section_offsets[pieces] - slack
         steps = range((lengths + 2 * slack).max(initial=1))
-        masks = (self._masks[cells + data.take(starts + step, mode="clip")] for step in steps)
+        masks = (table[cells + data.take(starts + step, mode="clip")] for step in steps)
         return reduce(np.minimum, myers_distances(masks, lengths, 1 << (lengths - 1).astype(np.uint64))) <= slack
 
     def _distance_around(self, text: np.ndarray, pattern_no: int, origins: np.ndarray) -> int:
@@ -116,3 +131,20 @@ class PatternIndex:
         starts, ends = (origins - budget).clip(0), origins + len(pattern) + budget
         stretches = pairwise([0, *np.flatnonzero(starts[1:] > ends[:-1]) + 1, len(origins)])
         return min(least_distance(pattern, text[starts[low] : ends[high - 1]].tobytes()) for low, high in stretches)
+
+
+def whole_word_hits(phrases: list[bytes], data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """(text number, phrase) for each text that holds a phrase from a word's start. All words end in one space."""
+    by_size = defaultdict(list)
+    for phrase in phrases:
+        by_size[len(phrase)].append(phrase)
+    if not by_size:
+        return
+    starts = np.flatnonzero(np.roll(data == SPACE, 1))
+    texts = np.searchsorted(bounds, starts, "right") - 1
+    for size, alike in by_size.items():
+        fits = (starts + size <= bounds[texts + 1]) & (data.take(starts + size - 1, mode="clip") == SPACE)
+        if fits.any():
+            seen = np.lib.stride_tricks.sliding_window_view(data, size)[starts[fits]].view(f"S{size}").ravel()
+            is_phrase = np.isin(seen, np.array(alike))
+            yield from set(zip(texts[fits][is_phrase].tolist(), seen[is_phrase].tolist()))

@@ -26,7 +26,7 @@ def edited(text, n_edits, seed):
     return " ".join(parts)
 
 
-ITEMS = [(1, prose("item 1", 40)), (2, prose("item 2", 30, "de")), (None, prose("item 3", 25)), (4, None), (5, "the")]
+ITEMS = [(1, prose("item 1", 40)), (2, prose("item 2", 30, "de")), (None, prose("item 3", 25)), (4, None), (5, " ?! ")]
 # Made up for the tests; it opens nothing.
 FAKE_TOKEN = "9f2c41d07be85a36c1f0d94e7a2b68c35d10e4f7"
 
