@@ -29,7 +29,7 @@ class Capacity:
     """
 
     tokens: int = 2048
-    documents: int = 256
+    documents: int = 2048
     attention: int = 2048**2
     weights: tuple[float, float, float] = (1, 0.001, 0.001)
     fit: Literal["norm", "dot"] = "norm"

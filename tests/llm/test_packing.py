@@ -73,3 +73,26 @@ def test_sequences_of_many_pools_decode_to_the_texts(as_documents, monkeypatch):
         parts = np.split(np.frombuffer(row.ids, ID_TYPE), np.cumsum(row.lengths))
         decoded |= {doc_id: tokenizer.decode(ids[:-1].tolist()) for doc_id, ids in zip(row.doc_ids, parts)}
     assert decoded == dict(enumerate(texts))
+
+
+@pytest.mark.parametrize("fit", ["norm", "dot"])
+def test_each_piece_takes_the_sequence_that_a_plain_search_picks(fit):
+    limits, weights = (128, 4, 4096), (1, 0.5, 0.25)
+    lengths, residuals, expected = np.random.default_rng(1).integers(1, 65, 300).tolist(), [], {}
+
+    def slack(left, demand):
+        other = left if fit == "norm" else demand
+        return sum(weight * a * b / limit**2 for weight, a, b, limit in zip(weights, left, other, limits))
+
+    for piece in sorted(range(len(lengths)), key=lambda piece: -lengths[piece]):
+        demand = lengths[piece], 1, lengths[piece] ** 2
+        after = [[room - need for room, need in zip(residual, demand)] for residual in [*residuals, limits]]
+        fitting = [number for number, left in enumerate(after[:-1]) if min(left) >= 0]
+        expected[piece] = chosen = min(fitting, key=lambda number: slack(after[number], demand), default=len(residuals))
+        residuals[chosen : chosen + 1] = [after[chosen]]
+    assert dict(enumerate(best_fit(np.array(lengths), Capacity(*limits, weights, fit))[0])) == expected
+
+
+def test_very_short_documents_fill_their_sequences(as_documents):
+    plan = queries.packing_plan(as_documents(["one two three"] * 8192))
+    assert plan.selectExpr("min(length)", "max(length)", "count(DISTINCT sequence_id)").first() == (4, 4, 16)
