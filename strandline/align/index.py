@@ -1,42 +1,67 @@
 """A searchable reference, stored as Parquet tables. Nothing in it has to fit on one machine."""
 
-import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.align.pages import PAGE, Pages
+from strandline.align.segments import Segment, Settings, finished_segments, read_table
 from strandline.functions.bases import count_ambiguous
-from strandline.operators.reference import ambiguity_runs, normalised_tiles, with_alt_flag
-from strandline.operators.seeds import MAX_OCCURRENCES, SEED_LEN, both_spellings, tile_seeds, without_seeds
+from strandline.operators.reference import with_alt_flag
+from strandline.operators.seeds import MAX_OCCURRENCES, SEED_LEN, StoredSeeds, both_spellings, without_seeds
 from strandline.options import MAX_SEED_LEN, MIN_SEED_LEN
-from strandline.plans.ordering import number_rows
-from strandline.plans.workspace import broadcast_if_few, concurrently, materialize_table, parallelism
-from strandline.sources.buckets import read_bucketed, write_bucketed
-from strandline.sources.files import Folder
+from strandline.plans.workspace import broadcast_if_few, materialize, parallelism
 
-_MANIFEST = "manifest.json"
-_SEEDS_PER_BUCKET = 4_000_000
+BASES_PER_BUCKET = 4_000_000
+READ_BASES_PER_TASK = 32_000_000
+
+
+class Demand(NamedTuple):
+    """The size of the reads that are being mapped. It shapes the plans, and never the results."""
+
+    n_bases: int = 0
+    longest: int = 0
+    has_mates: bool = False
+
+    @property
+    def n_tasks(self) -> int:
+        return math.ceil(self.n_bases / READ_BASES_PER_TASK)
+
+
+def _total_length(contigs: DataFrame) -> int:
+    return contigs.agg(F.zeroifnull(F.sum("contig_len"))).first()[0]
+
+
+def _numbered(tiles: DataFrame, contigs: DataFrame) -> DataFrame:
+    return tiles.join(contigs, "contig").select("contig_id", "tile_start", "bases")
 
 
 @dataclass(frozen=True)
 class Index:
+    segments: Sequence[Segment]
+    scope: Sequence[str]
+    """Columns that keep several references apart in one store, such as the assembly."""
     contigs: DataFrame
     """(contig_id, contig, anno, contig_len, is_alt)."""
     tiles: DataFrame
     """(contig_id, tile_start, bases), normalised."""
     holes: DataFrame
     """(contig_id, run_start, run_len, letter): the ambiguous stretches with their original letters."""
+    pages: DataFrame
+    """(contig_id, page_start, page): the bases once more, overlapping and in buckets."""
     ordinary: DataFrame | None = None
-    """(seed, contig_id, pos, flipped, flanks), bucketed and sorted by seed. The end-to-end mapper does without."""
-    repetitive: DataFrame | None = None
-    """(seed, contig_id, pos, flipped, copy_no, occurrences) for seeds with too many copies to follow them all."""
-    seed_len: int | None = None
-    n_repetitive: int = 0
-    scope: Sequence[str] = ()
-    """Columns that keep several references apart in one store, such as the assembly."""
+    """(seed, contig_id, pos, flipped, flanks, lane), in buckets by lane. The end-to-end mapper does without."""
+    frequent: DataFrame | None = None
+    """(seed, occurrences) for seeds with too many copies to follow them all."""
+    copies: DataFrame | None = None
+    """(seed, contig_id, pos, flipped, copy_no) of the frequent seeds."""
+    piece_keys: DataFrame | None = None
+    """(key, contig_id, pos) for the end-to-end mapper, in buckets by key. Without them it cuts its own."""
+    demand: Demand = Demand()
 
     @classmethod
     def build(
@@ -48,6 +73,7 @@ class Index:
         scope: Sequence[str] = (),
         max_occurrences: int = MAX_OCCURRENCES,
         stored_seeds: DataFrame | None = None,
+        piece_keys: bool = False,
     ) -> "Index":
         """Index tiles keyed by `contig_id`, replacing an index at `path`. It only loads once it is whole.
 
@@ -55,37 +81,10 @@ class Index:
         """
         if seed_len is not None and not MIN_SEED_LEN <= seed_len <= MAX_SEED_LEN:
             raise ValueError(f"seed_len must be {MIN_SEED_LEN} to {MAX_SEED_LEN}")
-        spark, contig = contigs.sparkSession, [*scope, "contig_id"]
-        folder, manifest = Folder(spark, path), {"seed_len": seed_len, "scope": list(scope), "schemas": {}}
-
-        def store(name: str, table: DataFrame) -> DataFrame:
-            table.write.parquet(f"{path}/{name}", "overwrite", list(scope))
-            manifest["schemas"][name] = table.schema.toNullable().toDDL()
-            return spark.read.schema(table.schema).parquet(f"{path}/{name}")
-
-        def store_seeds() -> None:
-            key, seeds = [*scope, "seed"], stored_seeds
-            if seeds is None:
-                seeds = materialize_table(tile_seeds(tiles, seed_len, contig), "seeds")
-            counts = seeds.groupBy(*key).agg(F.count("*").alias("occurrences"))
-            frequent = materialize_table(counts.where(F.col("occurrences") > max_occurrences), "frequent-seeds")
-            n_frequent, n_copies = frequent.agg(F.count("*"), F.zeroifnull(F.sum("occurrences"))).first()
-            n_buckets = max(parallelism(spark), seeds.count() // _SEEDS_PER_BUCKET)
-            skipped = broadcast_if_few(both_spellings(frequent, seed_len, scope), 2 * n_frequent)
-            ordinary = without_seeds(seeds, skipped, seed_len)
-            copies = seeds.drop("flanks").join(broadcast_if_few(frequent, n_frequent), key)
-            concurrently(
-                spark,
-                partial(write_bucketed, ordinary, f"{path}/ordinary", "seed", n_buckets),
-                lambda: store("repetitive", number_rows(copies, key, ["contig_id", "pos"], "copy_no")),
-            )
-            manifest.update(n_repetitive=n_copies, buckets=[ordinary.schema.toNullable().toDDL(), "seed", n_buckets])
-
-        tables = {"contigs": contigs, "tiles": normalised_tiles(tiles), "holes": ambiguity_runs(tiles, contig)}
-        writes = [partial(store, name, table) for name, table in tables.items()]
-        folder.write_text(_MANIFEST, "")
-        concurrently(spark, *([store_seeds] if seed_len else []), *writes)
-        folder.write_text(_MANIFEST, json.dumps(manifest))
+        spark, n_bases = contigs.sparkSession, _total_length(contigs)
+        n_buckets = max(parallelism(spark), n_bases // BASES_PER_BUCKET)
+        settings = Settings(seed_len, max_occurrences, piece_keys, n_buckets, list(scope))
+        Segment(path, settings, n_bases).write(contigs, tiles, stored_seeds)
         return cls.load(spark, path, verify=False)
 
     @classmethod
@@ -96,32 +95,100 @@ class Index:
         placements: DataFrame | None,
         path: str,
         seed_len: int | None = SEED_LEN,
+        **choices,
+    ) -> "Index":
+        """`build` for a dictionary and tiles keyed by contig name. Without placements no contig is ALT."""
+        return cls.build(with_alt_flag(contigs, placements), _numbered(tiles, contigs), path, seed_len, **choices)
+
+    def with_contigs(
+        self,
+        contigs: DataFrame,
+        tiles: DataFrame,
+        placements: DataFrame | None = None,
         stored_seeds: DataFrame | None = None,
     ) -> "Index":
-        """Index a dictionary and tiles keyed by contig name. Without placements no contig is ALT."""
-        numbered = tiles.join(contigs, "contig").select("contig_id", "tile_start", "bases")
-        return cls.build(with_alt_flag(contigs, placements), numbered, path, seed_len, stored_seeds=stored_seeds)
+        """Add the contigs whose ids the stored index lacks as a new segment, and open the result.
+
+        Nothing is rewritten, so readers are not disturbed and a stopped addition leaves the index as it was.
+        """
+        spark, base = contigs.sparkSession, self.segments[0]
+        if base.settings.scope:
+            raise ValueError("a store of several references takes no additions")
+        stored = Index.load(spark, base.path, verify=False)
+        new = with_alt_flag(contigs.join(stored.contigs, "contig_id", "anti"), placements)
+        new = materialize(new.select(stored.contigs.columns))
+        if new.isEmpty():
+            return stored
+        seeds = None if stored_seeds is None else stored_seeds.join(new, "contig_id", "semi")
+        segment = Segment(base.settings.added_path(base.path, len(stored.segments)), base.settings, _total_length(new))
+        segment.write(new, _numbered(tiles, new), seeds, (stored.ordinary, stored.frequent))
+        return Index.load(spark, base.path, verify=False)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, verify: bool = True) -> "Index":
         """Open a stored index, refusing one that is missing, unfinished or, if verified, inconsistent."""
-        folder = Folder(spark, path)
-        text = folder.read_text(_MANIFEST) if folder.has(_MANIFEST) else ""
-        if not text:
+        if not (segments := finished_segments(spark, path)):
             raise FileNotFoundError(f"no finished index at {path}")
-        manifest = json.loads(text)
-        schemas = manifest.pop("schemas")
-        tables = {name: spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in schemas.items()}
-        if buckets := manifest.pop("buckets", None):
-            tables["ordinary"] = read_bucketed(spark, f"{path}/ordinary", *buckets)
-        index = cls(**tables, **manifest)
+        settings = segments[0].settings
+        tables = {name: read_table(spark, segments, name) for name in segments[0].schemas}
+        if k := settings.seed_len:
+            frequent = tables["frequent"]
+            if n_retired := sum(segment.n_retired for segment in segments):
+                retired = broadcast_if_few(both_spellings(frequent.where("retired"), k), 2 * n_retired)
+                tables["ordinary"] = without_seeds(tables["ordinary"], retired, k)
+            if len(segments) > 1:
+                frequent = frequent.groupBy("seed").agg(F.max("occurrences").alias("occurrences"))
+            tables["frequent"] = frequent.drop("retired")
+        index = cls(segments, settings.scope, **tables)
         return index.verify() if verify else index
 
+    @property
+    def seed_len(self) -> int | None:
+        return self.segments[0].settings.seed_len
+
+    @property
+    def n_buckets(self) -> int:
+        return self.segments[0].settings.n_buckets
+
+    @property
+    def n_frequent(self) -> int:
+        """At least the number of frequent seeds: one that several segments hold counts in each."""
+        return sum(segment.n_frequent for segment in self.segments)
+
+    @property
+    def n_repetitive(self) -> int:
+        return sum(segment.n_copies for segment in self.segments)
+
+    @property
+    def repetitive(self) -> DataFrame:
+        """The copies of the frequent seeds, each with its seed's `occurrences`."""
+        return self.copies.join(self.frequent, [*self.scope, "seed"])
+
     @property
     def seeds(self) -> DataFrame:
         """(seed, contig_id, pos, flipped) for every position, however often its seed occurs."""
         columns = [*self.scope, "seed", "contig_id", "pos", "flipped"]
-        return self.ordinary.select(columns).union(self.repetitive.select(columns))
+        return self.ordinary.select(columns).union(self.copies.select(columns))
+
+    @property
+    def reference(self) -> Pages:
+        n_bases = sum(segment.n_bases for segment in self.segments)
+        return Pages(self.pages, self.n_buckets, n_bases, self.demand.n_tasks)
+
+    def by_name(self) -> tuple[DataFrame, StoredSeeds | None]:
+        """The tiles and the seeds with contig names in place of ids, as the operators on exact matches take them."""
+
+        def named(table: DataFrame) -> DataFrame:
+            return table.join(self.contigs.select("contig_id", "contig"), "contig_id").drop("contig_id")
+
+        if not self.seed_len:
+            return named(self.tiles), None
+        return named(self.tiles), StoredSeeds(self.seed_len, named(self.ordinary), named(self.copies), self.frequent)
+
+    def for_reads(self, reads: DataFrame) -> "Index":
+        """The index with its joins sized for these prepared reads."""
+        sizes = "nvl(sum(read_len), 0)", "nvl(max(read_len), 0)", "nvl(max(mate), 0) > 0"
+        return replace(self, demand=Demand(*reads.selectExpr(*sizes).first()))
 
     def only(self, **scope) -> "Index":
         """One reference of a store that holds several, as in `index.only(assembly_id=3)`."""
@@ -138,8 +205,10 @@ class Index:
         claims = [
             self.tiles.select(*contig, F.length("bases").alias("stored"), count_ambiguous("bases").alias("ambiguous")),
             self.holes.selectExpr(*contig, "run_len AS in_holes"),
+            self.pages.selectExpr(*contig, f"least(length(page), {PAGE}) AS paged"),
         ]
-        differs = "nvl(sum(declared), -1) != nvl(sum(stored), 0) OR nvl(sum(ambiguous), 0) != nvl(sum(in_holes), 0)"
+        differs = """nvl(sum(declared), -1) != nvl(sum(stored), 0) OR nvl(sum(paged), 0) != nvl(sum(stored), 0)
+                     OR nvl(sum(ambiguous), 0) != nvl(sum(in_holes), 0)"""
         if self.seed_len:
             claims.append(self.seeds.selectExpr(*contig, f"pos + {self.seed_len} AS seed_end"))
             differs += " OR max(seed_end) > sum(declared)"

@@ -1,31 +1,55 @@
 """Placing the two mates of a fragment together: learn the library, rescue, and choose."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.align.algorithms import Algorithm
-from strandline.align.extension import READ_COLUMNS, align_in_bands
+from strandline.align.extension import READ_COLUMNS, align_in_bands, fetch_for_bands
 from strandline.align.index import Index
-from strandline.operators import pairing
+from strandline.functions import cigar
+from strandline.operators import discordant, pairing
 from strandline.operators.hits import FRAGMENT, READ
-from strandline.operators.inserts import learn_model, pair_distances, stated_model
-from strandline.plans.ordering import first_rows
+from strandline.operators.inserts import InsertModel, learn_model, pair_distances, stated_model
+from strandline.plans.ordering import first_rows, number_rows, scan_earlier
+from strandline.plans.workspace import materialize, shuffled, spread
 
 PAIR_TYPE = """struct<pair_score: int, sub_score: int, n_combinations: long, n_close: long,
                       unpaired_score: int, frac_rep: double>"""
 
 
+def in_batches(reads: DataFrame, n_fragments: int) -> DataFrame:
+    """Make each batch of a run's consecutive fragments a run of its own, with the `run_id` (run, batch_no)."""
+    numbered = number_rows(reads.select(*FRAGMENT).distinct(), ["run_id"], ["frag_id"], "_fragment_no")
+    batch = F.expr(f"struct(run_id AS run, _fragment_no DIV {n_fragments} AS batch_no)")
+    batched = spread(reads, *FRAGMENT).join(numbered, FRAGMENT).withColumn("run_id", batch)
+    return materialize(batched.select(reads.columns))
+
+
+def _carried_forward(model: DataFrame, batches: DataFrame) -> DataFrame:
+    """For each batch, its own rows of the model or else those of the latest earlier batch that has some."""
+    model = materialize(model)
+    learned = model.selectExpr("run_id", "run_id.batch_no AS own").distinct()
+    marked = batches.join(learned, "run_id", "left").select("run_id.*", "own")
+    latest = scan_earlier(marked, ["run"], ["batch_no"], maxima={"inherited": F.col("own")}, dense=True)
+    sources = latest.selectExpr("(run, batch_no) AS batch", "(run, nvl(own, inherited) AS batch_no) AS run_id")
+    return sources.join(model, "run_id").withColumn("run_id", F.col("batch")).drop("batch")
+
+
+def _confident_distances(hits: DataFrame, algorithm: Algorithm) -> DataFrame:
+    distances = pair_distances(algorithm.confident_hits(hits.where("can_pair")), algorithm.options.max_insert)
+    return distances.where("orientation = 'FR'") if algorithm.only_facing else distances
+
+
 def insert_model(hits: DataFrame, algorithm: Algorithm) -> DataFrame:
     """The usable orientations of each run: as stated, else as learned, else the fallback if there is one."""
     options = algorithm.options
     runs = hits.select("run_id").distinct()
     if stated := options.insert_size:
         return stated_model(runs, F.lit(stated.mean), stated.std, stated.low, stated.high)
-    distances = pair_distances(algorithm.confident_hits(hits.where("can_pair")), options.max_insert)
-    if algorithm.only_facing:
-        distances = distances.where("orientation = 'FR'")
-    learned = learn_model(distances, options.min_model_pairs).where("NOT failed")
+    learned = learn_model(_confident_distances(hits, algorithm), options.min_model_pairs).where("NOT failed")
     model = learned.withColumn("high", F.least("high", F.lit(options.max_insert)))
+    if options.model_batch:
+        model = _carried_forward(model, runs)
     if not options.fallback_insert:
         return model
     fallback = stated_model(runs, F.lit(options.fallback_insert), std=0, low=0, high=options.fallback_insert - 1)
@@ -38,29 +62,62 @@ def _combinations(hits: DataFrame, model: DataFrame, algorithm: Algorithm) -> Da
     return fitting.where(forward_first) if algorithm.only_facing else fitting
 
 
-def rescue(hits: DataFrame, reads: DataFrame, model: DataFrame, index: Index, algorithm: Algorithm) -> DataFrame:
-    """New hits from aligning a mate where a good hit of its partner expects it and found nothing."""
-    partnered = _combinations(hits, model, algorithm).selectExpr(
-        *FRAGMENT, "explode(array(first.hit_id, second.hit_id)) AS hit_id"
+def _likelier_than_an_anomaly(
+    found: DataFrame, hits: DataFrame, model: DataFrame, index: Index, algorithm: Algorithm
+) -> DataFrame:
+    """The rescued hits that explain their read better than its own best hit would in a truly anomalous pair."""
+
+    def cost(alignment: Column) -> Column:
+        return discordant.flaw_cost(alignment, F.col("nm") - cigar.total(alignment, "ID"))
+
+    priors = (
+        _confident_distances(hits, algorithm)
+        .join(model.select("run_id", "high"), "run_id")
+        .groupBy("run_id")
+        .agg(F.count("*").alias("n_pairs"), F.expr("count_if(distance > high) AS n_anomalous"))
     )
+    own = hits.groupBy("read_id").agg(F.min(cost(cigar.without_clips("cigar"))).alias("old_cost"))
+    weights = {
+        "new_cost": cost(cigar.with_clips("q_start", "core", F.expr("read_len - q_end"))),
+        "prior": discordant.anomaly_prior(),
+        "ref_len": F.lit(max(index.reference.n_bases, 1)),
+    }
+    weighed = found.join(own, "read_id", "left").join(priors, "run_id", "left").withColumns(weights)
+    return weighed.where(F.col("old_cost").isNull() | (discordant.acceptance_margin() >= 0)).select(found.columns)
+
+
+def rescue(hits: DataFrame, reads: DataFrame, model: InsertModel, index: Index, algorithm: Algorithm) -> DataFrame:
+    """New hits from aligning a mate where a good hit of its partner expects it.
+
+    That is done where the partner found nothing, or everywhere if the algorithm `searches_paired_mates`.
+    """
+    options = algorithm.options
     anchors = hits.where("mate > 0 AND can_pair AND NOT is_alt").where(algorithm.can_anchor())
+    if not algorithm.searches_paired_mates:
+        partnered = "explode(array(first.hit_id, second.hit_id)) AS hit_id"
+        partnered = _combinations(hits, model.rows, algorithm).selectExpr(*FRAGMENT, partnered)
+        anchors = anchors.join(partnered, [*FRAGMENT, "hit_id"], "anti")
     # Windows that start close to each other are searched as one, so a tandem repeat is searched once.
-    window = [*READ, "contig_id", "mate_is_rev", F.expr("mate_from DIV (high - low + 1)")]
+    window = [*READ, "contig_id", "mate_is_rev", F.expr("floor(mate_from / (high - low + 1))")]
     expected = (
-        pairing.with_model(anchors.join(partnered, [*FRAGMENT, "hit_id"], "anti"), model)
+        pairing.with_model(anchors, model.rows)
         .withColumns(pairing.expected_mate())
+        .withColumn("mate", 3 - F.col("mate"))
+        .transform(spread, *READ)
         .groupBy(*window)
         .agg(F.min("mate_from").alias("mate_from"), F.max("mate_to").alias("mate_to"))
-        .selectExpr(*FRAGMENT, "3 - mate AS mate", "contig_id", "mate_is_rev AS is_rev", "mate_from", "mate_to")
+        .selectExpr(*READ, "contig_id", "mate_is_rev AS is_rev", "mate_from", "mate_to")
     )
-    bands = expected.join(reads.select(*READ_COLUMNS, "bases"), READ).selectExpr(
+    bands = expected.join(shuffled(reads.select(*READ_COLUMNS, "bases")), READ).selectExpr(
         "*",
         "mate_from - if(is_rev, read_len - 1, 0) AS low",
         "mate_to - if(is_rev, read_len - 1, 0) AS high",
         "0 AS anchors",
+        "0L AS seed_copies",
         "0D AS frac_rep",
     )
-    return algorithm.accept_rescued(align_in_bands(bands, index.tiles, algorithm.options))
+    found = algorithm.accept_rescued(align_in_bands(bands, fetch_for_bands(index, 2 * model.widest, options), options))
+    return _likelier_than_an_anomaly(found, hits, model.rows, index, algorithm) if algorithm.weighs_rescues else found
 
 
 def choose_pairs(hits: DataFrame, model: DataFrame, algorithm: Algorithm) -> DataFrame:

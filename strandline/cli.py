@@ -43,10 +43,15 @@ def _reads(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Index a reference given as FASTA."""
-    seeding = arguments.seed_len, arguments.max_occurrences
+    seeding = arguments.seed_len, arguments.max_occurrences, arguments.piece_keys
     reference.index_files(spark, arguments.fasta, arguments.output, arguments.alt, *seeding)
 
 
+def _add_contigs(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add the new contigs of a FASTA file to the index in the output folder, without rebuilding it."""
+    reference.add_files(spark, arguments.fasta, arguments.output, arguments.alt)
+
+
 def _align(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Map FASTQ or FASTA files and write SAM."""
     output = mapping.Output(arguments.output, arguments.partitions, arguments.sort, arguments.merge, arguments.header)
@@ -67,8 +72,8 @@ def _recipe(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _matches(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Report the super-maximal exact matches of reads."""
     index = Index.load(spark, arguments.index)
-    tiles = index.tiles.join(index.contigs, "contig_id").select("contig", "tile_start", "bases")
-    reads.report_matches(_reads(spark, arguments.inputs), index.contigs, tiles, arguments.output, arguments.min_len)
+    (tiles, seeds), sequences = index.by_name(), _reads(spark, arguments.inputs)
+    reads.report_matches(sequences, index.contigs, tiles, arguments.output, arguments.min_len, seeds)
 
 
 def _merge_pairs(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -132,6 +137,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--alt", help="SAM text that places the ALT contigs")
     command.add_argument("--seed-len", type=int, default=SEED_LEN)
     command.add_argument("--max-occurrences", type=int, default=MAX_OCCURRENCES, help="of a seed that is followed")
+    command.add_argument("--piece-keys", action="store_true", help="also store what the legacy preset looks up")
+
+    command = add("add-contigs", _add_contigs, with_inputs=False)
+    command.add_argument("fasta")
+    command.add_argument("--alt", help="SAM text that places the ALT contigs")
 
     command = add("align", _align)
     _add_mapping_arguments(command)

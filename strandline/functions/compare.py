@@ -59,6 +59,12 @@ def band_hits(
     return function(query, target, *band, *clip_penalties, may_shift)
 
 
+def first_best(query: ColumnOrName, target: ColumnOrName, scoring: Scoring) -> Column:
+    """(score, t_start, t_end, runner_up) of the best local alignment that ends first, and then starts last."""
+    returns = "score int, t_start int, t_end int, runner_up int"
+    return arrow_function(banded.first_best, returns, scoring=scoring)(query, target)
+
+
 def best_shifted(query: str, target: str, cigar: str, span: tuple[Column, Column], scoring: Scoring) -> Column:
     """The best local score that puts no base where the clip-free cigar over this span of the target does."""
     function = arrow_function(local_hits.shifted_scores, "int", scoring=scoring)

@@ -11,6 +11,7 @@ from strandline.operators import batching, merging, seeding
 from strandline.operators import reads as read_ops
 from strandline.operators.matches import ExactMatches
 from strandline.operators.reads import READ
+from strandline.operators.seeds import StoredSeeds
 from strandline.plans.ordering import scan_earlier
 from strandline.plans.workspace import concurrently, materialize, parallelism
 from strandline.sources import fastq
@@ -142,9 +143,16 @@ def merge_pairs(reads: DataFrame, runs: DataFrame, output: str, write: str = "bo
     return pairs
 
 
-def report_matches(reads: DataFrame, contigs: DataFrame, tiles: DataFrame, output: str, min_len: int = 17) -> DataFrame:
+def report_matches(
+    reads: DataFrame,
+    contigs: DataFrame,
+    tiles: DataFrame,
+    output: str,
+    min_len: int = 17,
+    stored: StoredSeeds | None = None,
+) -> DataFrame:
     """Write every read's name, length and super-maximal exact matches as text, and return the matches."""
-    report = materialize(seeding.match_report(ExactMatches.search(reads, tiles, min_len), contigs))
+    report = materialize(seeding.match_report(ExactMatches.search(reads, tiles, min_len, stored=stored), contigs))
     write_parts(seeding.match_report_text(report, reads), f"{output}/report", [], READ)
     return report
 

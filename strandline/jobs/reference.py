@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strandline.align.index import Index
 from strandline.operators.reference import REFERENCE_SETS, compose_sets, with_alt_flag
 from strandline.operators.seeds import MAX_OCCURRENCES, SEED_LEN
-from strandline.plans.ordering import number_rows
+from strandline.plans.ordering import first_rows, number_rows
 from strandline.plans.workspace import concurrently, materialize
 from strandline.sources.fasta import Fasta, fasta_text
 from strandline.sources.sam import placement_line, read_placements
@@ -23,6 +23,7 @@ def index_files(
     alt_path: str | None = None,
     seed_len: int = SEED_LEN,
     max_occurrences: int = MAX_OCCURRENCES,
+    piece_keys: bool = False,
 ) -> Index:
     """Index one reference given as FASTA files. `alt_path` names the ALT contigs and their placements."""
     fasta = Fasta.read(spark, fasta_path)
@@ -30,7 +31,19 @@ def index_files(
     contigs = records.selectExpr("contig_id", "name AS contig", "remark AS anno", "seq_len AS contig_len")
     flagged = with_alt_flag(contigs, read_placements(spark, alt_path) if alt_path else None)
     tiles = materialize(fasta.tiles().join(records, fasta.key).select("contig_id", "tile_start", "bases"))
-    return Index.build(flagged, tiles, index_path, seed_len, max_occurrences=max_occurrences).verify()
+    choices = {"max_occurrences": max_occurrences, "piece_keys": piece_keys}
+    return Index.build(flagged, tiles, index_path, seed_len, **choices).verify()
+
+
+def add_files(spark: SparkSession, fasta_path: str, index_path: str, alt_path: str | None = None) -> Index:
+    """Add the first FASTA record of each name that an index lacks, such as decoys or ALT contigs, after its own."""
+    index, fasta = Index.load(spark, index_path, verify=False), Fasta.read(spark, fasta_path)
+    named = fasta.records().withColumnsRenamed({"name": "contig", "remark": "anno", "seq_len": "contig_len"})
+    new = first_rows(named, ["contig"], fasta.key).join(index.contigs, "contig", "anti")
+    first_id = index.contigs.selectExpr("nvl(max(contig_id) + 1, 0)").first()[0]
+    records = number_rows(new, [], fasta.key, "contig_id").withColumn("contig_id", F.col("contig_id") + first_id)
+    tiles = materialize(fasta.tiles().join(records, fasta.key).select("contig", "tile_start", "bases"))
+    return index.with_contigs(records, tiles, read_placements(spark, alt_path) if alt_path else None).verify()
 
 
 def index_assemblies(fasta: Fasta, path: str, seed_len: int = SEED_LEN) -> Index:

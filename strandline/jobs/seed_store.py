@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.align.index import Index
+from strandline.align.segments import finished_segments
 from strandline.operators.seeds import tile_seeds
 from strandline.plans.ordering import first_rows
 from strandline.plans.workspace import materialize, shuffled
@@ -28,8 +29,13 @@ class SeedStore:
         return self._rows("position").select("seed", "contig_id", "pos", "flipped", "flanks")
 
     def publish(self, contigs: DataFrame, tiles: DataFrame, placements: DataFrame | None, path: str) -> Index:
-        """An index at `path` with which the mappers search the contigs merged so far. No seed is cut again."""
-        merged = contigs.join(self._rows("contig"), "contig_id", "semi")
+        """An index at `path` with which the mappers search the contigs merged so far.
+
+        No seed is cut again, and an index that was published there before only receives the seeds that it lacks.
+        """
+        spark, merged = contigs.sparkSession, contigs.join(self._rows("contig"), "contig_id", "semi")
+        if finished_segments(spark, path):
+            return Index.load(spark, path, verify=False).with_contigs(merged, tiles, placements, self.positions())
         return Index.of_reference(merged, tiles, placements, path, stored_seeds=self.positions())
 
     def totals(self, version: int | None = None) -> DataFrame:

@@ -20,6 +20,10 @@ class Texts(NamedTuple):
     def one(self, row: int) -> np.ndarray:
         return self.codes[self.starts[row] : self.starts[row] + self.lengths[row]]
 
+    def backwards(self, lengths: np.ndarray) -> "Texts":
+        """The first `lengths` characters of each string, last first."""
+        return Texts(self.codes[::-1].copy(), len(self.codes) - self.starts - lengths, lengths)
+
     def matrix(self, rows: np.ndarray, height: int, fill: int, first: np.ndarray | int = 0) -> np.ndarray:
         """Characters first..first+height of the chosen strings, one string per column."""
         offset = np.arange(height)[:, None]

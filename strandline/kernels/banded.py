@@ -213,6 +213,27 @@ def _rival_ends(ends: np.ndarray, scores: np.ndarray, own_end: np.ndarray, dista
     return np.where(abs(ends - own_end) > distance, scores, 0).max(axis=0), tie_reach
 
 
+def _first_best_ends(queries: Texts, targets: Texts, scoring: Scoring) -> np.ndarray:
+    """Each row's best local score, the lowest end on the target that reaches it, and the runner-up to that."""
+    found, free = np.zeros((3, len(queries.lengths)), np.int64), np.zeros_like(queries.lengths)
+    for rows, band in filled_bands(queries, targets, -queries.lengths, targets.lengths, free, scoring):
+        ends, scores = band.best_by_target_end()
+        best, end = scores.max(axis=0), np.take_along_axis(ends, scores.argmax(axis=0)[None], 0)[0].clip(0)
+        found[:, rows] = best, end, _rival_ends(ends, scores, end, -(-best // scoring.match))[0]
+    return found
+
+
+def first_best(query: pa.Array, target: pa.Array, *, scoring: Scoring) -> pa.Array:
+    """Of the best local alignments, the one that ends first on the target, and of those the one that starts last.
+
+    Its start is where the first best alignment ends when both are read backwards from there.
+    """
+    queries, targets = texts(query), texts(target)
+    score, end, runner_up = _first_best_ends(queries, targets, scoring)
+    _, length, _ = _first_best_ends(queries.backwards(queries.lengths), targets.backwards(end), scoring)
+    return struct(score=score, t_start=end - length, t_end=end, runner_up=runner_up)
+
+
 def best_avoiding(query, target, low: np.ndarray, high: np.ndarray, barred: Texts, scoring: Scoring) -> pa.Array:
     """The best local score that aligns no query base with the target position that `barred` gives for it."""
     found = np.zeros(len(low), np.int32)

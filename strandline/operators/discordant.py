@@ -1,13 +1,15 @@
 """Pairs that lie apart: how likely that is to be true, and whether a mate belongs near its partner instead."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions import cigar, compare, pairs, sam
+from strandline.functions import cigar, compare, pairs
 from strandline.functions.bases import count_ambiguous, normalise, on_strand
 from strandline.functions.common import rounded
 from strandline.operators.inserts import confident_sizes, size_moments
-from strandline.operators.records import TEMPLATE, both_ways, lead_pairs, with_contig
+from strandline.operators.records import TEMPLATE, both_ways, comparable_pairs
 from strandline.operators.reference import SPAN, WINDOW, normalised_tiles, with_bases
 from strandline.options import BoundedOptions, Scoring
 from strandline.plans.workspace import lookup_table, materialize
@@ -22,27 +24,36 @@ FLAW_COSTS = {"mismatch": 9, "gap": 11, "gap_base": 2, "clipped_base": 3}
 PHRED_PER_COST = 8 / 3
 
 
-def anomaly_priors(records: DataFrame, contigs: DataFrame) -> DataFrame:
-    """Per run: the `max_size` beyond which a chimera is likelier than a long insert, and the `prior` of an anomaly."""
-    histogram = materialize(confident_sizes(records))
+def anomaly_prior() -> Column:
+    """How likely a pair is to be truly anomalous, where `n_anomalous` of `n_pairs` lie too far apart."""
+    return F.greatest(F.lit(CHIMERA_RATE), REAL_SHARE * (F.col("n_anomalous") + 0.01) / F.col("n_pairs"))
+
+
+def priors_of(histogram: DataFrame, contigs: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group of a size histogram with enough pairs: the `max_size` of a credible insert, and the `prior`."""
     by_chance = F.log(2 * CHIMERA_RATE * F.expr("(mean + spreads * std) / ref_len"))
     limits = (
-        size_moments(histogram, BoundedOptions.min_model_pairs, 0.5)
+        size_moments(histogram, BoundedOptions.min_model_pairs, 0.5, group)
         .where("mean IS NOT NULL")
         .withColumn("ref_len", contigs.agg(F.sum("contig_len")).scalar())
         .withColumn("spreads", F.explode(F.expr("transform(sequence(100, 1000), percent -> percent / 100D)")))
         .where((pairs.log_tail("spreads") < by_chance) | (F.col("spreads") == 10))
-        .groupBy("run_id", "n_pairs", "mean", "std", "ref_len")
+        .groupBy(*group, "n_pairs", "mean", "std", "ref_len")
         .agg(F.min(rounded(F.expr("mean + spreads * std"))).alias("max_size"))
     )
-    counted = histogram.join(limits, "run_id").groupBy(limits.columns)
-    prior = F.greatest(F.lit(CHIMERA_RATE), REAL_SHARE * (F.col("n_anomalous") + 0.01) / F.col("n_pairs"))
-    return counted.agg(F.expr("sum(if(size > max_size, count, 0)) AS n_anomalous")).withColumn("prior", prior)
+    counted = histogram.join(limits, list(group)).groupBy(limits.columns)
+    return counted.agg(F.expr("sum(if(size > max_size, count, 0)) AS n_anomalous")).withColumn("prior", anomaly_prior())
 
 
-def _cost(alignment: Column, bases: Column, span: Column) -> Column:
+def anomaly_priors(records: DataFrame, contigs: DataFrame) -> DataFrame:
+    """Per run: the `max_size` beyond which a chimera is likelier than a long insert, and the `prior` of an anomaly."""
+    return priors_of(materialize(confident_sizes(records)), contigs, ["run_id"])
+
+
+def flaw_cost(alignment: Column, mismatches: Column) -> Column:
+    """How unlikely the flaws of a cigar with these mismatches are, in Phred points."""
     flaws = {
-        "mismatch": compare.count_differences(alignment, bases, span).mismatches,
+        "mismatch": mismatches,
         "gap": cigar.count_gaps(alignment),
         "gap_base": cigar.total(alignment, "ID"),
         "clipped_base": cigar.total(alignment, "S"),
@@ -50,14 +61,20 @@ def _cost(alignment: Column, bases: Column, span: Column) -> Column:
     return F.round(PHRED_PER_COST * sum(FLAW_COSTS[name] * count for name, count in flaws.items()))
 
 
+def acceptance_margin() -> Column:
+    """By how much a mate at `new_cost` beside its partner is likelier than at `old_cost` in an anomalous pair."""
+    return F.expr("int(floor(old_cost - new_cost - 2 - 4.343D * ln(prior / ref_len)))")
+
+
+def _cost(alignment: Column, bases: Column, span: Column) -> Column:
+    return flaw_cost(alignment, compare.count_differences(alignment, bases, span).mismatches)
+
+
 def _searches(records: DataFrame, contigs: DataFrame) -> DataFrame:
     """Both records of each discordant pair, with the window in which the partner expects the `query`."""
     first, second = F.col("first"), F.col("second")
-    inside = F.col("ref_end") <= F.col("contig_len")
-    comparable = (F.col("mapped") & sam.seq_fits_cigar() & inside).alias("comparable")
     apart = (
-        lead_pairs(with_contig(records, contigs, "contig_len"), comparable, "mapq", "cigar", "seq")
-        .where("first.comparable AND second.comparable")
+        comparable_pairs(records, contigs, "mapq", "cigar", "seq")
         .where(F.greatest(first.mapq, second.mapq) >= BoundedOptions.rescue_quality)
         .join(lookup_table(anomaly_priors(records, contigs)), "run_id")
         .where(~pairs.face(first, second) | (pairs.outer_size(first, second) > F.col("max_size")))
@@ -67,7 +84,7 @@ def _searches(records: DataFrame, contigs: DataFrame) -> DataFrame:
     end = f"{start} + floor(6 * std + 2 * length(bases))"
     return (
         both_ways(apart, "mean", "std", "prior", "ref_len")
-        .select(*TEMPLATE, "own.*", "other", "mean", "std", F.expr("-4.343D * ln(prior / ref_len) AS anomaly_cost"))
+        .select(*TEMPLATE, "own.*", "other", "mean", "std", "prior", "ref_len")
         .withColumn("bases", normalise("seq"))
         .withColumn("query", on_strand("bases", F.expr("is_rev = other.is_rev")))
         .selectExpr(
@@ -101,7 +118,7 @@ def judge_pairs(records: DataFrame, contigs: DataFrame, tiles: DataFrame) -> Dat
             "found.score",
             F.when(counts, F.expr("window_start + found.t_start + 1")).alias("new_pos"),
             F.when(counts, clipped).alias("new_cigar"),
-            F.when(counts, F.expr("int(floor(old_cost - new_cost - 2 + anomaly_cost))")).alias("margin"),
+            F.when(counts, acceptance_margin()).alias("margin"),
         )
         .withColumn("accepted", F.expr("nvl(margin >= 0, false)"))
     )

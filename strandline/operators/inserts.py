@@ -1,6 +1,7 @@
 """Learning how far apart, and in which orientation, the mates of each run lie."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from strandline.operators.records import CONFIDENT_QUALITY, TEMPLATE, lead_pairs
 from strandline.operators.seeds import SEED_LEN
 from strandline.options import MappingOptions
 from strandline.plans.quartiles import QUARTILES, central_moment, with_mean, with_quartiles
-from strandline.plans.workspace import lookup_table, materialize
+from strandline.plans.workspace import broadcast_if_few, lookup_table, materialize
 
 MODEL = ["run_id", "orientation"]
 # An orientation counts if it has at least one in this many of the commonest one's pairs.
@@ -22,7 +23,21 @@ RAREST_ORIENTATION = 20
 OUTLIER_RANGES = 2
 PROPER_RANGES = 3
 PROPER_SPREADS = 4
-_TOGETHER = "first.mapped AND second.mapped AND first.contig = second.contig"
+MAX_OUTER_SIZE = 100_000
+TOGETHER = "first.mapped AND second.mapped AND first.contig = second.contig"
+
+
+class InsertModel(NamedTuple):
+    """Stored `rows` of usable orientations, ready for joins, and the `widest` of their ranges of distances."""
+
+    rows: DataFrame
+    widest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "InsertModel":
+        stored = materialize(rows)
+        n_rows, widest = stored.selectExpr("count(*)", "nvl(max(high - low + 1), 0)").first()
+        return cls(broadcast_if_few(stored, n_rows), widest)
 
 
 def _fences(ranges: int) -> tuple[Column, Column]:
@@ -94,7 +109,7 @@ def stated_model(
 
 def classify_pairs(records: DataFrame, options: MappingOptions = MappingOptions()) -> DataFrame:
     """Judge every pair against the orientations and distances of its run's confident pairs."""
-    together = F.expr(_TOGETHER)
+    together = F.expr(TOGETHER)
     measured = materialize(
         lead_pairs(records, "mapq").select(
             *TEMPLATE,
@@ -127,28 +142,28 @@ def size_histogram(mates: DataFrame, a: Column, b: Column, max_size: int) -> Dat
     return sized.groupBy("run_id", "size").agg(F.count("*").alias("count"), longest.alias("seq_len"))
 
 
-def confident_sizes(records: DataFrame, max_size: int = 100_000) -> DataFrame:
+def confident_sizes(records: DataFrame, max_size: int = MAX_OUTER_SIZE) -> DataFrame:
     """The `size_histogram` of the pairs that are confidently mapped to one contig."""
     mates = lead_pairs(records, "mapq", F.length("seq").alias("seq_len"))
-    confident = mates.where(f"{_TOGETHER} AND least(first.mapq, second.mapq) >= {CONFIDENT_QUALITY}")
+    confident = mates.where(f"{TOGETHER} AND least(first.mapq, second.mapq) >= {CONFIDENT_QUALITY}")
     return size_histogram(confident, F.col("first"), F.col("second"), max_size)
 
 
-def outer_size_moments(records: DataFrame, max_size: int = 100_000, min_pairs: int = 20) -> DataFrame:
+def outer_size_moments(records: DataFrame, max_size: int = MAX_OUTER_SIZE, min_pairs: int = 20) -> DataFrame:
     """The `size_moments` of each run's confident pairs."""
     return size_moments(confident_sizes(records, max_size), min_pairs, 0.5)
 
 
-def size_moments(histogram: DataFrame, min_pairs: int, nudge: float) -> DataFrame:
-    """Per run of a `size_histogram`: its quartiles, and four moments of the sizes that are no outliers."""
+def size_moments(histogram: DataFrame, min_pairs: int, nudge: float, group: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Per group of a `size_histogram`: its quartiles, and four moments of the sizes that are no outliers."""
     low, high = _fences(OUTLIER_RANGES)
-    fences = {"low": F.greatest(low, F.max("seq_len").over(Window.partitionBy("run_id"))), "high": high}
-    fenced = with_quartiles(histogram, ["run_id"], "size", nudge).withColumns(fences)
+    fences = {"low": F.greatest(low, F.max("seq_len").over(Window.partitionBy(*group))), "high": high}
+    fenced = with_quartiles(histogram, group, "size", nudge).withColumns(fences)
     variance = central_moment("size", 2)
     bounds = [F.col(name).cast("int") for name in [*QUARTILES, *fences]]
     moments = (
-        with_mean(fenced, ["run_id"], "size", F.expr("size BETWEEN low AND high"))
-        .groupBy("run_id", F.col("total").alias("n_pairs"), *bounds)
+        with_mean(fenced, group, "size", F.expr("size BETWEEN low AND high"))
+        .groupBy(*group, F.col("total").alias("n_pairs"), *bounds)
         .agg(
             F.sum("weight").alias("n_used"),
             F.first("mean").alias("mean"),
@@ -158,7 +173,7 @@ def size_moments(histogram: DataFrame, min_pairs: int, nudge: float) -> DataFram
         )
     )
     enough = F.col("n_pairs") >= min_pairs
-    return moments.withColumns({name: F.when(enough, F.col(name)) for name in moments.columns[2:]})
+    return moments.withColumns({name: F.when(enough, F.col(name)) for name in moments.columns[len(group) + 1 :]})
 
 
 def approximate_quantiles(

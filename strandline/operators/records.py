@@ -60,6 +60,13 @@ def with_contig(records: DataFrame, contigs: DataFrame, *columns: str) -> DataFr
     return records.join(contigs.select(F.col("contig").alias("rname"), *columns), "rname", "left")
 
 
+def comparable_pairs(records: DataFrame, contigs: DataFrame, *fields: str | Column) -> DataFrame:
+    """The `lead_pairs` whose records both hold their bases and lie within a contig."""
+    comparable = F.col("mapped") & sam.seq_fits_cigar() & (F.col("ref_end") <= F.col("contig_len"))
+    pairs = lead_pairs(with_contig(records, contigs, "contig_len"), comparable.alias("comparable"), *fields)
+    return pairs.where("first.comparable AND second.comparable")
+
+
 def coordinate_order(tie: str = "rec_id") -> list[Column]:
     """Sort keys for records with `contig_id`: by contig and position, those on no known contig last."""
     keys = ["contig_id IS NULL", "contig_id", "if(contig_id IS NULL, 0, pos)", tie]

@@ -1,11 +1,11 @@
 """The reference genome as a contig dictionary and tiles of bases. No contig is ever one row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.functions.bases import count_ambiguous, normalise, reverse_complement_iupac
+from strandline.functions.bases import chunks, count_ambiguous, normalise, reverse_complement_iupac
 from strandline.functions.common import in_order
 from strandline.plans.intervals import Bounds, overlap_join
 from strandline.plans.ordering import scan_earlier
@@ -42,6 +42,12 @@ def normalised_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.withColumn("bases", normalise("bases"))
 
 
+def as_tiles(sequences: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Cut whole `bases` into tiles, so that intervals of a long sequence can be fetched like those of a contig."""
+    cut = sequences.select(*key, F.posexplode(chunks("bases", TILE)).alias("nth", "bases"))
+    return cut.selectExpr(*key, f"nth * {TILE}L AS tile_start", "bases")
+
+
 def with_bases(
     rows: DataFrame,
     tiles: DataFrame,
@@ -50,14 +56,31 @@ def with_bases(
     name: str = "ref",
     contig: Sequence[str] = ("contig",),
 ) -> DataFrame:
-    """Add the bases of an interval, as far as the contig has them. `row_key` must be unique.
+    """Add the bases of an interval, as far as the contig has them. `row_key` must be unique."""
+
+    def with_tile(requests: DataFrame) -> DataFrame:
+        return requests.join(tiles.select(*contig, "tile_start", "bases"), [*contig, "tile_start"], "left")
+
+    return with_gathered_bases(rows, with_tile, TILE, row_key, bounds, name, contig)
+
+
+def with_gathered_bases(
+    rows: DataFrame,
+    with_tile: Callable[[DataFrame], DataFrame],
+    size: int,
+    row_key: Sequence[str],
+    bounds: Bounds,
+    name: str,
+    contig: Sequence[str],
+) -> DataFrame:
+    """`with_bases` for tiles of any `size`, whose `bases` are added by `with_tile`.
 
     A row asks for each tile it touches, and only its first request carries its other columns. The
     result is spread evenly by `row_key`, so a deeply covered tile does not slow what follows.
     """
     start, end = bounds
-    first = f"greatest({start}, 0L) DIV {TILE}"
-    touched = F.expr(f"sequence({first} * {TILE}, greatest({first}, ({end} - 1) DIV {TILE}) * {TILE}, {TILE}L)")
+    first = f"greatest({start}, 0L) DIV {size}"
+    touched = F.expr(f"sequence({first} * {size}, greatest({first}, ({end} - 1) DIV {size}) * {size}, {size}L)")
     requests = rows.select(
         F.struct(*row_key).alias("_key"),
         F.struct("*").alias("_row"),
@@ -65,19 +88,18 @@ def with_bases(
         F.posexplode(touched).alias("_nth", "tile_start"),
     ).withColumn("_row", F.expr("if(_nth = 0, _row, NULL)"))
     piece = f"substr(bases, int(greatest({start} - tile_start, 0)) + 1, int({end} - greatest({start}, tile_start)))"
-    pieces = requests.join(tiles.select(*contig, "tile_start", "bases"), [*contig, "tile_start"], "left")
     return (
-        spread(pieces.selectExpr("_key", "_row", "tile_start", f"{piece} AS piece"), "_key")
+        spread(with_tile(requests).selectExpr("_key", "_row", "tile_start", f"string({piece}) AS piece"), "_key")
         .groupBy("_key")
         .agg(F.first("_row", ignorenulls=True).alias("_row"), in_order("piece", "tile_start").alias(name))
         .select("_row.*", name)
     )
 
 
-def padded_bases(bounds: Bounds, name: str = "ref") -> Column:
-    """What `with_bases` found, with N for the positions that lie outside the contig."""
+def padded_bases(bounds: Bounds, name: str = "ref", outside: str = "N") -> Column:
+    """What `with_bases` found, with a letter for the positions that lie `outside` the contig."""
     start, end = bounds
-    return F.expr(f"rpad(repeat('N', int(-least({start}, 0))) || {name}, int({end} - {start}), 'N')")
+    return F.expr(f"rpad(repeat('{outside}', int(-least({start}, 0))) || {name}, int({end} - {start}), '{outside}')")
 
 
 def overlapping_tiles(tiles: DataFrame, contig: Sequence[str], after: int, before: int = 0) -> DataFrame:

@@ -6,6 +6,7 @@ it is the reverse complement. Equal seeds with unequal `flipped` match on opposi
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,18 +19,32 @@ from strandline.sources.fasta import TILE
 
 SEED_LEN = 19
 MAX_OCCURRENCES = 500
-_WORD = 31
+WORD = 31
 _NO_BASE = 4
 _PROBED_ONE_IN = 16
 
 
+class StoredSeeds(NamedTuple):
+    """A reference's seeds of length `k`: the `ordinary` ones, and the `copies` of the `frequent` ones."""
+
+    k: int
+    ordinary: DataFrame
+    copies: DataFrame
+    frequent: DataFrame
+
+
+def seeds_per_word(k: int) -> int:
+    """How many seeds lie in a word together with both their flanks."""
+    return WORD - k - 1
+
+
 def _words(pieces: DataFrame, keep: Sequence[str], step: int, min_len: int) -> DataFrame:
     """Every `step` bases, the next 31 as numbers: `forward`, `backward` on the other strand, and `unclear` bits."""
     last = f"least(length(digits) - 1 - {min_len}, {TILE - 1})"
     return (
         pieces.selectExpr(*keep, "start", "translate(text, 'ACGT', '0123') AS digits")
         .selectExpr("*", f"explode(sequence(0, greatest({last}, 0), {step})) AS at")
-        .selectExpr(*keep, "start", "at", f"rpad(substr(digits, at + 1, {_WORD}), {_WORD}, 'N') AS word")
+        .selectExpr(*keep, "start", "at", f"rpad(substr(digits, at + 1, {WORD}), {WORD}, 'N') AS word")
         .selectExpr(
             *keep,
             "start",
@@ -41,14 +56,22 @@ def _words(pieces: DataFrame, keep: Sequence[str], step: int, min_len: int) -> D
     )
 
 
-def _cut(pieces: DataFrame, keep: Sequence[str], lengths: Sequence[int], palindromes_twice: bool = False) -> DataFrame:
+def _cut(pieces: DataFrame, keep: Sequence[str], lengths: Sequence[int]) -> DataFrame:
     """The seeds at the TILE positions from `start`. The normalised `text` begins one base earlier.
 
     Text is parsed once per word. The seeds within a word are shifts and masks, so everything stays
     in generated code.
     """
-    step = _WORD - max(lengths) - 1
-    rest, mask = f"({_WORD - 1} - seed_len - shift)", "(shiftleft(1L, 2 * seed_len) - 1)"
+    step = seeds_per_word(max(lengths))
+    words = _words(pieces, keep, step, min(lengths))
+    return seeds_at_shifts(words.selectExpr("*", f"explode(sequence(0, {step - 1})) AS shift"), keep, lengths)
+
+
+def seeds_at_shifts(
+    words: DataFrame, keep: Sequence[str], lengths: Sequence[int], palindromes_twice: bool = False
+) -> DataFrame:
+    """The seeds that start `shift` bases after the first base of each row's word."""
+    rest, mask = f"({WORD - 1} - seed_len - shift)", "(shiftleft(1L, 2 * seed_len) - 1)"
 
     def base(from_end: str) -> str:
         code = f"(shiftright(forward, 2 * ({from_end})) & 3) ^ if(flipped, 3, 0)"
@@ -58,9 +81,7 @@ def _cut(pieces: DataFrame, keep: Sequence[str], lengths: Sequence[int], palindr
     before, after = base(f"{rest} + seed_len"), base(f"{rest} - 1")
     flipped = "explode(array_distinct(array(other < own, other <= own)))" if palindromes_twice else "other < own"
     return (
-        _words(pieces, keep, step, min(lengths))
-        .selectExpr("*", f"explode(sequence(0, {step - 1})) AS shift")
-        .withColumn("seed_len", F.lit(lengths[0]) if len(lengths) == 1 else F.explode(F.lit(list(lengths))))
+        words.withColumn("seed_len", F.lit(lengths[0]) if len(lengths) == 1 else F.explode(F.lit(list(lengths))))
         .where(f"at + shift < {TILE} AND shiftright(unclear, {rest}) & (shiftleft(1L, seed_len) - 1) = 0")
         .selectExpr(
             "*",
@@ -93,11 +114,8 @@ def tile_seeds(tiles: DataFrame, k: int = SEED_LEN, contig: Sequence[str] = ("co
     return detailed_tile_seeds(tiles, [k], contig).drop("seed_len", "palindrome", "word_start")
 
 
-def read_seeds(reads: DataFrame, keep: Sequence[str], k: int = SEED_LEN) -> DataFrame:
-    """(kept columns, offset, seed, read_flipped, read_flanks) for the normalised `bases` of reads of any length.
-
-    A seed that is its own reverse complement comes twice, so that it matches on both strands.
-    """
+def read_words(reads: DataFrame, keep: Sequence[str], k: int) -> DataFrame:
+    """Overlapping words that hold every seed of the normalised `bases` of reads of any length once."""
     padded = f"right(nvl(get(parts, i - 1), 'N'), 1) || part || left(nvl(get(parts, i + 1), ''), {k})"
     parts = F.when(F.octet_length("bases") <= TILE, F.array("bases")).otherwise(chunks("bases", TILE))
     pieces = (
@@ -105,10 +123,22 @@ def read_seeds(reads: DataFrame, keep: Sequence[str], k: int = SEED_LEN) -> Data
         .selectExpr(*keep, f"posexplode(transform(parts, (part, i) -> {padded})) AS (nth, text)")
         .withColumn("start", F.col("nth") * TILE)
     )
-    seeds = _cut(pieces, keep, [k], palindromes_twice=k % 2 == 0)
+    return _words(pieces, keep, seeds_per_word(k), k)
+
+
+def as_read_seeds(seeds: DataFrame, keep: Sequence[str]) -> DataFrame:
     return seeds.selectExpr(*keep, "pos AS offset", "seed", "flipped AS read_flipped", "flanks AS read_flanks")
 
 
+def read_seeds(reads: DataFrame, keep: Sequence[str], k: int = SEED_LEN) -> DataFrame:
+    """(kept columns, offset, seed, read_flipped, read_flanks) for the normalised `bases` of reads of any length.
+
+    A seed that is its own reverse complement comes twice, so that it matches on both strands.
+    """
+    words = read_words(reads, keep, k).selectExpr("*", f"explode(sequence(0, {seeds_per_word(k) - 1})) AS shift")
+    return as_read_seeds(seeds_at_shifts(words, keep, [k], palindromes_twice=k % 2 == 0), keep)
+
+
 def seed_text(seed: str = "seed", k: int = SEED_LEN) -> Column:
     return F.expr(f"translate(lpad(conv({seed}, 10, 4), {k}, '0'), '0123', 'ACGT')")
 

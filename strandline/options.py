@@ -1,6 +1,7 @@
 """Options of the three mapping algorithms. Invalid values are refused on construction."""
 
 from dataclasses import dataclass, fields, replace
+from math import inf
 
 MIN_SEED_LEN = 8
 MAX_SEED_LEN = 29
@@ -92,6 +93,8 @@ class MappingOptions:
     max_insert: int = 10_000
     """Pairs further apart than this say nothing about the library."""
     min_model_pairs: int = 10
+    model_batch: int = 0
+    """Learn insert sizes for each so many consecutive fragments, to follow a drift; 0 learns them per run."""
     fallback_insert: int = 0
     """The longest proper pair in a run with too few pairs to learn from; 0 leaves such runs unpaired."""
     rescue_mates: bool = True
@@ -128,6 +131,10 @@ class SeededOptions(MappingOptions):
     chain_drop_ratio: float = 0.5
     max_score_drop: int = 100
     """A chain is split where its score falls by more than this."""
+    repeat_copies: int = 2
+    """How many evenly spaced copies of a frequent seed are followed, beside those near an anchor."""
+    anchor_reach: int = 1000
+    """Every copy of a frequent seed is followed that puts its read this near to an unrivalled match of its mate."""
     max_alt_alternatives: int = 200
     alternative_ratio: float = 0.8
     scored_alternatives: bool = False
@@ -138,6 +145,7 @@ class SeededOptions(MappingOptions):
         super().__post_init__()
         _require(MIN_SEED_LEN <= self.seed_len <= MAX_SEED_LEN, f"seed_len must be {MIN_SEED_LEN} to {MAX_SEED_LEN}")
         _require(self.min_score > 0, "min_score must be positive")
+        _require(self.repeat_copies > 1, "repeat_copies must be at least 2, or a repeat would look unique")
 
     def scaled(self, match: int) -> "SeededOptions":
         """The same options with every score and penalty multiplied for a higher match score."""
@@ -205,6 +213,11 @@ class BoundedOptions(MappingOptions):
         """A hit, the alternatives that its record can list, and one more to tell that there are too many."""
         return max(self.max_alternatives, self.max_discordant_alternatives) + 2
 
+    @property
+    def listed_places(self) -> float:
+        """A read with more places has them counted, and only those found that it is drawn to or can pair at."""
+        return inf if self.all_hits else self.telling_hits
+
 
 _ERROR_RICH = SeededOptions(scoring=Scoring.of(1, 1, 1), clip_5prime=0, clip_3prime=0, piecewise=True, band_margin=40)
 
@@ -221,4 +234,6 @@ PRESETS = {
 def preset(name: str, **changes) -> MappingOptions:
     """The algorithm and options for a kind of read, with any changes applied."""
     _require(name in PRESETS, f"unknown preset {name!r}; choose from {', '.join(PRESETS)}")
-    return _changed(PRESETS[name], changes)
+    options = _changed(PRESETS[name], changes)
+    _require("max_score_drop" not in changes or options.piecewise, "max_score_drop needs piecewise alignment")
+    return options

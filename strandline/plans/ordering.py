@@ -13,7 +13,7 @@ from strandline.plans.workspace import materialize
 
 BLOCK_BITS = 18
 # monotonically_increasing_id keeps the partition number above this many bits.
-_SERIAL_BITS = 33
+SERIAL_BITS = 33
 
 
 def earlier(window: WindowSpec) -> WindowSpec:
@@ -60,7 +60,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Col
     """Number each group's rows from 0 in the given order, with a single range shuffle."""
     ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     serial = materialize(ordered.withColumn("_serial", F.monotonically_increasing_id()))
-    blocked = serial.withColumn("_block", F.shiftright("_serial", _SERIAL_BITS))
+    blocked = serial.withColumn("_block", F.shiftright("_serial", SERIAL_BITS))
     keys = [*group, "_block"]
     across = earlier(Window.partitionBy(*group).orderBy("_block"))
     shifts = (

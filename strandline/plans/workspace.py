@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,13 +37,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame, label: str) -> DataFrame:
+def materialize_table(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, but as Parquet: better for many narrow rows that are filtered later."""
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, label: str, settings: dict[str, str]) -> DataFrame:
+    """Like `materialize_table`, but planned under SQL settings that the session's other queries must not see."""
+    spark, view, path = rows.sparkSession, f"strandline_{uuid.uuid4().hex}", new_folder(rows.sparkSession, label)
+    apart = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - apart.conf.getAll.items():
+        apart.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        apart.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").write.parquet(path)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for a compute-heavy stage: all cores, or more if the session asks for it."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -81,3 +96,10 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable) -> Iterator[Callable]:
+    """Run a Spark action beside the block, which gets a function that waits for its result."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action)).result

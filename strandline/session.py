@@ -20,7 +20,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CLUSTER_SETTINGS = {
-    # A stream keeps one row of state per read, far more than fits the heap.
+    # The keyed state of streams grows with the runs and hours seen, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

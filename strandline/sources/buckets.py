@@ -4,15 +4,22 @@ Spark knows buckets only through its catalog. A folder is entered there as an ex
 just as long as it takes to write or open it; that leaves its files alone.
 """
 
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strandline.sources.files import Folder
 
 
+class Layout(NamedTuple):
+    keys: Sequence[str]
+    order: Sequence[str]
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     name = f"strandline_{uuid.uuid4().hex}"
@@ -22,16 +29,20 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, n_buckets: int) -> None:
+def write_bucketed(rows: DataFrame, path: str, layout: Layout, n_buckets: int) -> None:
     """Replace `path` by one sorted file per bucket."""
-    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    writer = rows.repartition(n_buckets, *layout.keys).write.bucketBy(n_buckets, *layout.keys).sortBy(*layout.order)
     with _passing_table(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", "overwrite", path=Folder(rows.sparkSession, path).path)
 
 
-def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, n_buckets: int) -> DataFrame:
-    location = Folder(spark, path).path.replace("\\", "\\\\").replace("'", "\\'")
-    layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {n_buckets} BUCKETS"
+def read_bucketed(spark: SparkSession, paths: Sequence[str], schema: str, layout: Layout, n_buckets: int) -> DataFrame:
+    """Folders of one file system and one layout as a single table. A task reads its bucket's file in each."""
+    first, *others = [Folder(spark, path).path for path in paths]
+    root = os.path.commonprefix([first, *others]).rpartition("/")[0]
+    choices = ",".join(path[len(root) + 1 :] for path in [first, *others])
+    location = (f"{root}/{{{choices}}}" if others else first).replace("\\", "\\\\").replace("'", "\\'")
+    buckets = f"CLUSTERED BY ({', '.join(layout.keys)}) SORTED BY ({', '.join(layout.order)}) INTO {n_buckets} BUCKETS"
     with _passing_table(spark) as name:
-        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {buckets} LOCATION '{location}'")
         return spark.table(name).select("*")

@@ -10,6 +10,7 @@ from strandline.plans import skew
 from strandline.queries import catalog
 from strandline.session import create_session
 from strandline.sources.tables import table
+from tests import planted
 from tests.models.common import Data, rows_of
 from tests.sample_data import Sample
 
@@ -60,6 +61,12 @@ def index(spark, index_path):
     return Index.load(spark, index_path)
 
 
+@pytest.fixture(scope="session")
+def planted_index(spark, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("planted") / "an index")
+    return Index.of_reference(*planted.reference_tables(spark, planted.GENOME), None, path)
+
+
 @pytest.fixture(scope="session")
 def run(request, spark, sample, tmp_path_factory):
     """Runs a query, by default on the sample tables, at most once per session.

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, namedtuple
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 
 import numpy as np
 
@@ -238,18 +238,47 @@ def end_to_end_placements(data, seq):
     return found
 
 
+def _fitting_starts(read, strand, gap, limit):
+    """(start, mismatches) of the allowed placements with one size of gap: positive if inserted, negative if deleted."""
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(strand.encode(), np.uint8), len(read) - gap)
+    inserted, starts = max(gap, 0), np.arange(len(windows))
+    if len(read) - inserted >= 10:
+        ends = np.r_[0:5, -5:0]
+        starts = starts[(windows[:, ends] != read[ends]).sum(axis=1) + abs(gap) <= limit]
+    for at in range(5, len(read) - 4 - inserted) if gap else [len(read)]:
+        on_read, on_ref = np.r_[:at, at + inserted : len(read)], np.r_[:at, at + inserted - gap : len(read) - gap]
+        wrong = windows[starts[:, None], on_ref] != read[on_read]
+        early = wrong[:, on_read < 32].sum(axis=1) + (at < 32) * (min(gap, 32 - at) if gap > 0 else -gap)
+        fits = (wrong.sum(axis=1) + abs(gap) <= limit) & (early <= 2)
+        yield from zip(starts[fits].tolist(), wrong[fits].sum(axis=1).tolist())
+
+
+def every_placement(data, seq, limit):
+    """{(contig, is_rev, pos): penalty}, from laying the read on every position in every allowed way."""
+    read, found = np.frombuffer(normalise(seq).replace("N", "?").encode(), np.uint8), {}
+    for (name, bases), is_rev, gap in product(data.genome.items(), (False, True), range(-limit, limit + 1)):
+        if seq and 0 < (length := len(seq) - gap) <= len(bases):
+            for start, mismatches in _fitting_starts(read, revcomp(bases) if is_rev else bases, gap, limit):
+                place = name, is_rev, (len(bases) - start - length if is_rev else start) + 1
+                found[place] = min(found.get(place, math.inf), 3 * mismatches + (7 + 4 * abs(gap) if gap else 0))
+    return found
+
+
 def _legacy_placements(data, seq, is_mate):
-    """Reads under 20 bases are placed without gaps."""
     if len(seq) >= 20:
         return end_to_end_placements(data, seq)
-    limit, found = 2 if is_mate else max_differences(len(seq)), {}
-    for name, bases in data.genome.items() if seq else []:
-        windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(f"{bases:<19}".encode(), np.uint8), len(seq))
-        for is_rev, read in enumerate([normalise(seq), revcomp(normalise(seq))]):
-            wrong = (windows != np.frombuffer(read.replace("N", "?").encode(), np.uint8)).sum(axis=1)
-            starts = np.flatnonzero(wrong[: max(len(bases) - len(seq) + 1, 0)] <= limit)
-            found |= {(name, is_rev, at + 1): 3 * n for at, n in zip(starts.tolist(), wrong[starts].tolist())}
-    return found
+    return every_placement(data, seq, 2 if is_mate else max_differences(len(seq)))
+
+
+def check_count_read_places(data, rows):
+    reads = {r[:2]: r.seq for r in data.seq_reads if len(r.seq) < 70 or data.runs[r.run_id].platform == "legacy"}
+    assert sorted(row[:2] for row in rows) == sorted(reads)
+    for row in rows:
+        places = every_placement(data, reads[row[:2]], max_differences(len(reads[row[:2]])))
+        assert row.penalty == min(places.values(), default=None), row
+        behind = Counter(cost - row.penalty for cost in places.values())
+        assert (row.n_best, row.n_other) == (behind[0], behind[1] + behind[2] + behind[3]), row
+        assert places[row.contig, row.is_rev, row.ref_start + 1] == row.penalty if places else row[5:] == (None,) * 3
 
 
 def check_align_legacy_single_end(data, rows):

@@ -6,7 +6,6 @@ import pytest
 
 from strandline.align import chaining, report
 from strandline.align.index import Index
-from strandline.align.mapper import align
 from strandline.jobs.mapping import Output, map_files
 from strandline.jobs.seed_store import SeedStore
 from strandline.operators import assembly, genes, hits, regions
@@ -17,44 +16,9 @@ from strandline.queries.mapping import find_candidate_hits
 from strandline.sources.tables import SCHEMAS
 from tests.helpers import collect, sam_in
 from tests.models.alignments import tag
-from tests.models.common import group, revcomp
+from tests.models.common import revcomp
+from tests.planted import FAMILY, FLANKS, GENOME, TWIN, UNIQUE, UNIT, mapped, reference_tables, spoil
 from tests.sample_data import Sample
-from tests.test_mapper import spoil
-
-SOURCE = Sample(11)
-UNIQUE, UNIT, FAMILY, TWIN = (SOURCE.bases(size) for size in (20_000, 100, 100, 300))
-FLANKS = [SOURCE.bases(400) for _ in range(70)]
-GENOME = {
-    "unique": UNIQUE + TWIN + SOURCE.bases(2000) + TWIN,
-    "tandem": SOURCE.bases(500) + SOURCE.bases(7) * 16 + SOURCE.bases(500),
-    "copies": "".join(UNIT + SOURCE.bases(60) for _ in range(600)),
-    "family": "".join(FAMILY + flank for flank in FLANKS),
-    "diverged": spoil(UNIQUE[15_000:16_000], *range(300, 1000, 18)),
-}
-
-
-def reference_tables(spark, genome):
-    contigs = [(number, name, None, len(bases)) for number, (name, bases) in enumerate(genome.items())]
-    tiles = [(name, at, bases[at : at + 1000]) for name, bases in genome.items() for at in range(0, len(bases), 1000)]
-    return spark.createDataFrame(contigs, SCHEMAS["ref_contigs"]), spark.createDataFrame(tiles, SCHEMAS["ref_tiles"])
-
-
-@pytest.fixture(scope="module")
-def planted_index(spark, tmp_path_factory):
-    path = str(tmp_path_factory.mktemp("planted") / "an index")
-    return Index.of_reference(*reference_tables(spark, GENOME), None, path)
-
-
-def mapped(index, options, fragments):
-    rows = [
-        (1, name, mate * (len(mates) - 1), name, seq)
-        for name, mates in fragments.items()
-        for mate, seq in enumerate(mates, 1)
-    ]
-    schema = "run_id long, frag_id string, mate int, qname string, seq string"
-    reads = index.contigs.sparkSession.createDataFrame(rows, schema)
-    records = collect(align(reads, index, options, paired=len(rows) > len(fragments)))
-    return group(sorted(records, key=lambda record: (record.mate, record.line_no)), lambda record: record.qname)
 
 
 def test_short_reads_in_repeats(planted_index):
@@ -180,7 +144,8 @@ def test_a_contig_merged_into_the_seed_store_receives_reads(spark, tmp_path):
     store = SeedStore(spark, str(tmp_path / "store"))
     for name in ("first", "added"):
         store.merge(contigs.where(contigs.contig == name), tiles)
-    index = store.publish(contigs, tiles, None, str(tmp_path / "index"))
+        index = store.publish(contigs, tiles, None, str(tmp_path / "index"))
+    assert [segment.n_bases for segment in index.segments] == [2000, 2000]
     found = mapped(index, preset("short"), {"a": [UNIQUE[:100]], "b": [UNIQUE[2950:3050]], "c": [TWIN[:100]]})
     assert [(found[name][0].rname, found[name][0].pos) for name in "abc"] == [("first", 1), ("added", 951), ("*", 0)]
 

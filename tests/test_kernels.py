@@ -11,7 +11,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strandline.align.bounded import layouts
+from strandline.align.pieces import layouts
 from strandline.kernels import banded, chains, prefixes, ungapped
 from strandline.options import Scoring
 from tests.models.common import ops

@@ -9,14 +9,11 @@ from strandline.options import InsertSize, Scoring, SeededOptions, preset
 from tests.helpers import collect
 from tests.models.alignments import tag
 from tests.models.common import group, revcomp
+from tests.planted import spoil
 
 SCHEMA = "run_id long, frag_id string, mate int, qname string, seq string, qual string, remark string"
 
 
-def spoil(seq, *positions):
-    return "".join("ACGT"["ACGT".index(base) - 1] if i in positions else base for i, base in enumerate(seq))
-
-
 @pytest.fixture(scope="module")
 def planted(sample):
     chr3, chr1 = sample.genome["chr3"], sample.genome["chr1"]
@@ -131,6 +128,8 @@ def test_an_index_of_another_seed_length_is_refused(mapped):
         lambda: preset("short", seed_len=40),
         lambda: preset("short", max_alternatives=-1),
         lambda: preset("legacy", miss_rate=2),
+        lambda: preset("long", max_score_drop=50),
+        lambda: preset("short", repeat_copies=1),
         lambda: Scoring(match=0),
         lambda: InsertSize(0),
     ],
