@@ -1,10 +1,11 @@
 import math
 from bisect import bisect_left
+from collections import deque, namedtuple
 from functools import cache
 
 import numpy as np
 
-from tests.models.common import best_local, clips, group, normalise, ops, rescore, revcomp, rounded, total
+from tests.models.common import best_local, clips, group, normalise, ops, rescore, revcomp, rounded, score_rows, total
 
 
 def _reads(data):
@@ -222,3 +223,61 @@ def ungapped_best_hit(data):
                 placements.append((-score, data.contigs[name].contig_id, at, is_rev, (name, is_rev, at, score, nm)))
         ranked = [placement[-1] for placement in sorted(placements)] + [(None,) * 5] * 2
         yield *key, *ranked[0], ranked[1][3], len(placements)
+
+
+def anchor_repeat_seeds(data):
+    seeds = [(*key, *seed) for key, seq in _reads(data) for seed in super_maximal(data, seq)]
+    for fragment in group(seeds, lambda seed: seed[0]).values():
+        anchors = [places[0] for *_, places in fragment if len(places) == 1]
+        for *key, places in (seed for seed in fragment if len(seed[-1]) > 1):
+            near = []
+            for name, at, is_rev in places:
+                distance = min((abs(at - start) for contig, start, _ in anchors if contig == name), default=math.inf)
+                near += [(name, is_rev, at, distance)] * (distance <= 10_000)
+            yield *key, len(places), len(near), *min(near, key=lambda place: place[3], default=[None] * 4)
+
+
+Hit = namedtuple("Hit", "r_end q_start q_end r_start score n_seeds")
+
+
+@cache
+def end_to_end_score(query, target):
+    return int(deque(score_rows(query, target, (9, 16, 1)), maxlen=1)[0][-1])
+
+
+def _absorbed(earlier, hit, seq, contig, is_rev):
+    """The merged hit, or None."""
+    g, h = hit.r_start - earlier.r_end, hit.q_start - earlier.q_end
+    on_contig, on_record, leeway = hit.r_end - earlier.r_start, hit.q_end - earlier.q_start, 2 if max(g, h) <= 0 else 1
+    if any(a >= b for a, b in zip(earlier[:4], hit[:4])) or g >= 10_000 or abs(g - h) > 200 * leeway:
+        return None
+    if abs(g / on_contig - h / on_record) >= 0.05 * leeway:
+        return None
+    target = revcomp(contig[-hit.r_end : -earlier.r_start]) if is_rev else contig[earlier.r_start : hit.r_end]
+    score, summed = end_to_end_score(seq[earlier.q_start : hit.q_end], target), earlier.score + hit.score
+    if any(10 * score < 9 * rounded(summed * whole / (whole - gap)) for whole, gap in [(on_contig, g), (on_record, h)]):
+        return None
+    return Hit(hit.r_end, earlier.q_start, hit.q_end, earlier.r_start, score, earlier.n_seeds + hit.n_seeds)
+
+
+def merged_hits(data, seq):
+    seeds = [
+        (name, is_rev, Hit(r_end, start, end, r_end - (end - start), end - start, 1))
+        for start, end, places in super_maximal(data, seq)
+        for name, at, is_rev in (places if len(places) <= 500 else [])
+        for r_end in [-at if is_rev else at + end - start]
+    ]
+    for (name, is_rev), own in group(sorted(seeds), lambda seed: seed[:2]).items():
+        standing = []
+        for *_, hit in own:
+            for earlier in standing[::-1]:
+                if grown := _absorbed(earlier, hit, seq, data.genome[name], is_rev):
+                    hit = grown
+                    standing.remove(earlier)
+            standing.append(hit)
+        for r_end, q_start, q_end, r_start, *measures in standing:
+            yield name, is_rev, q_start, q_end, *((-r_end, -r_start) if is_rev else (r_start, r_end)), *measures
+
+
+def merge_colinear_hits(data):
+    return [(*record[:2], *hit) for record in data.fasta() for hit in merged_hits(data, normalise(record.seq))]
