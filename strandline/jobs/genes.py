@@ -1,4 +1,4 @@
-"""Jobs around typed genes: their reads as FASTQ, and genotype calls as text."""
+"""Jobs around typed genes: their reads as FASTQ, their unitigs as FASTA, and genotype calls as text."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,12 @@ def write_gene_reads(reads: DataFrame, output: str) -> None:
     write_parts(reads.where("seq != '*'"), f"{output}/genes", ["run_id", "gene"], ["qname", "mate"], text)
 
 
+def write_unitigs(unitigs: DataFrame, output: str) -> None:
+    """Write unitigs as FASTA per sample and gene, each with its support in the header."""
+    text = F.format_string(">utg%d support=%d\n%s", "unitig_no", "support", "bases")
+    write_parts(unitigs, f"{output}/unitigs", ["sample_name", "gene"], ["unitig_no"], text)
+
+
 def write_genotypes(genotypes: DataFrame, output: str) -> None:
     """Write tab-separated calls: the best per donor and gene under list=top, and all under list=all."""
     listed = genotypes.withColumn("list", F.explode(F.expr("if(rank_no = 1, array('top', 'all'), array('all'))")))

@@ -9,8 +9,9 @@ from strandline.functions.common import in_order
 from strandline.operators.genes import ALLELE_PATTERN, EXON
 from strandline.operators.genotyping import TYPING
 from strandline.operators.reference import interval_sequences
-from strandline.operators.seeds import SEED_LEN, read_seeds, seed_hits, seed_text
+from strandline.operators.seeds import SEED_LEN, WORD, read_seeds, seed_code, seed_hits, seed_text
 from strandline.options import SeededOptions
+from strandline.plans.ordering import number_rows
 from strandline.plans.workspace import materialize, materialize_table
 
 GRAPH_K = 27
@@ -20,22 +21,23 @@ ERROR_DEPTH_RATIO = 3
 SPELLED_BLOCK = 4096
 
 
-def _graph(reads: DataFrame, k: int) -> DataFrame:
-    """Both strands of each typing's distinct k-mers; one `is_weak` if it branches off a much deeper path.
+def _on_both_strands(seeds: DataFrame, k: int) -> DataFrame:
+    """Each seed as two rows with a `kmer` and its `node`: the seed, with all bits inverted on the other strand."""
+    both = seeds.withColumn("kmer", seed_text(k=k)).withColumn("node", F.expr("explode(array(seed, ~seed))"))
+    return both.withColumn("kmer", on_strand("kmer", F.col("node") < 0))
 
-    A k-mer's `node` is its seed, with all bits inverted on the other strand.
-    """
+
+def _graph(reads: DataFrame, k: int) -> DataFrame:
+    """Both strands of each typing's distinct k-mers; one `is_weak` if it branches off a much deeper path."""
     deepest = F.max("count").over(Window.partitionBy(*TYPING, F.left("kmer", F.lit(k - 1))))
     return materialize(
         read_seeds(reads.withColumn("bases", normalise("seq")), TYPING, k)
         .groupBy(*TYPING, "seed")
         .count()
-        .withColumn("kmer", seed_text(k=k))
-        .withColumn("turned", F.explode(F.lit([False, True])))
-        .withColumn("kmer", on_strand("kmer", F.col("turned")))
+        .transform(_on_both_strands, k)
         .withColumn("is_weak", F.col("count") * ERROR_DEPTH_RATIO <= deepest)
         .withColumn("is_weak", F.bool_or("is_weak").over(Window.partitionBy(*TYPING, "seed")))
-        .select(*TYPING, F.expr("if(turned, ~seed, seed) AS node"), "kmer", "is_weak")
+        .select(*TYPING, "node", "kmer", "count", "is_weak")
     )
 
 
@@ -50,7 +52,7 @@ def _solid_steps(graph: DataFrame, k: int) -> DataFrame:
         .join(followers, [*TYPING, "overlap"], "left")
         .withColumn("n_in", F.count("*").over(Window.partitionBy(*TYPING, "overlap")))
         .withColumn("next", F.expr("if(n_in = 1 AND n_out = 1 AND follower NOT IN (node, ~node), follower, NULL)"))
-        .selectExpr(*TYPING, "node", "next", "n_out <=> 0 AS meets_error")
+        .selectExpr(*TYPING, "node", "next", "count", "n_out <=> 0 AS meets_error")
     )
 
 
@@ -71,20 +73,24 @@ def _ranked(steps: DataFrame) -> DataFrame:
         nodes, stride = materialize_table(nodes, "ranks"), 2 * stride
         settled = settled.unionByName(nodes.where("next IS NULL"))
     return settled.selectExpr(
-        *TYPING, "node", "meets_error", "goal.node AS last", "goal.distance", "goal.goes_on AS is_cycle"
+        *TYPING, "node", "count", "meets_error", "goal.node AS last", "goal.distance", "goal.goes_on AS is_cycle"
     )
 
 
-def _spelled_blocks(ranked: DataFrame, k: int) -> DataFrame:
-    """The `bases` that each `block` adds to its path. Of a cycle, only the strand with its least k-mer is spelled."""
+def _spelled_blocks(ranked: DataFrame, k: int, from_least: bool = False) -> DataFrame:
+    """The `bases` that each `block` adds to its path, and the `support` of its k-mers.
+
+    Of a cycle, only one strand is spelled: that which ends with its least k-mer or, `from_least`, the other one.
+    """
+    totals = F.bool_or("meets_error").alias("is_error"), F.sum("count").alias("support")
     return (
-        ranked.where("NOT is_cycle OR last >= 0")
+        ranked.where(~F.col("is_cycle") | ((F.col("last") < 0) == from_least))
         .withColumns({"seed": F.expr("greatest(node, ~node)"), "nth": -F.col("distance")})
         .withColumn("kmer", seed_text(k=k))
         .withColumn("kmer", on_strand("kmer", F.col("node") < 0))
         .withColumn("bases", F.expr("if(distance = 0, kmer, left(kmer, 1))"))
         .groupBy(*TYPING, "last", F.expr(f"nth DIV {SPELLED_BLOCK}").alias("block"))
-        .agg(in_order("bases", "nth", separator="").alias("bases"), F.bool_or("meets_error").alias("is_error"))
+        .agg(in_order("bases", "nth", separator="").alias("bases"), *totals)
     )
 
 
@@ -106,6 +112,37 @@ def assemble(reads: DataFrame, k: int = GRAPH_K) -> DataFrame:
     )
 
 
+def solid_unitigs(reads: DataFrame, k: int = WORD, min_count: int = 2) -> DataFrame:
+    """(typing, unitig_no, bases, support): the unbranched paths of the k-mers that are seen `min_count` times.
+
+    Unlike in `assemble`, every such k-mer lies in exactly one unitig. Unitigs are numbered from the longest.
+    """
+    if k % 2 == 0 or not 1 < k <= WORD:
+        raise ValueError(f"k must be odd and from 3 to {WORD}")
+    kmer = F.col("kmer")
+    graph = materialize(
+        reads.select(*TYPING, F.explode(F.split(normalise("seq"), "N+")).alias("clear"))
+        .where(F.length("clear") >= k)
+        .selectExpr(*TYPING, "binary(clear) AS clear")
+        .selectExpr("*", f"explode(sequence(1, length(clear) - {k - 1})) AS at")
+        .withColumn("kmer", F.expr(f"string(substr(clear, at, {k}))"))
+        .groupBy(*TYPING, seed_code(F.least(kmer, reverse_complement(kmer))).alias("seed"))
+        .count()
+        .where(F.col("count") >= min_count)
+        .transform(_on_both_strands, k)
+        .withColumn("is_weak", F.lit(False))
+    )
+    unitigs = materialize(
+        _spelled_blocks(_ranked(_solid_steps(graph, k)), k, from_least=True)
+        .groupBy(*TYPING, "last")
+        .agg(in_order("bases", "block").alias("bases"), F.sum("support").alias("support"))
+        .select(*TYPING, F.least("bases", reverse_complement("bases")).alias("bases"), "support")
+        .distinct()
+    )
+    numbered = number_rows(unitigs, TYPING, [-F.length("bases"), "bases"], "unitig_no")
+    return numbered.selectExpr(*TYPING, "unitig_no + 1 AS unitig_no", "bases", "support")
+
+
 def allele_exons(exons: DataFrame, contigs: DataFrame, tiles: DataFrame) -> DataFrame:
     """(gene, allele, exon_no, bases) for the exons annotated on the reference's allele contigs."""
     on_alleles = exons.where(F.regexp_extract("contig", ALLELE_PATTERN, 1) == F.col("gene"))

@@ -7,20 +7,16 @@ cheaper of its two alleles.
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions import cigar, sam
-from strandline.functions.compare import arrow_function
-from strandline.plans.blocks import in_blocks
+from strandline.operators.class_pairs import MAX_COST, cheapest_pairs
 from strandline.plans.intervals import newly_covered
-from strandline.plans.ordering import number_rows
-from strandline.plans.workspace import materialize, spread
+from strandline.plans.ordering import earlier, number_rows
+from strandline.plans.workspace import materialize
 
 TYPING = ["donor_id", "gene"]
-MAX_COST = 255
 # A unitig is ignored if no allele comes within this many errors, or if its match is short both in
 # bases and against the exon's longest.
 MAX_UNITIG_ERRORS = 5
@@ -136,35 +132,8 @@ def _cost_vectors(hits: DataFrame, typing: Sequence[str]) -> DataFrame:
     )
 
 
-def _cheapest_in_tile(rows: list[dict], columns: list[dict]) -> list[dict]:
-    """The cheapest ordered pairs of allele classes that hold two different alleles in text order."""
-    total = np.zeros((len(rows), len(columns)), np.int64)
-    for exon in range(len(rows[0]["costs"])):
-        a, b = (np.array([member["costs"][exon] for member in side], np.int16) for side in (rows, columns))
-        cheaper = a[:, None] < b[None]
-        both_used = cheaper.any(axis=2) & ~cheaper.all(axis=2)
-        total += np.where(both_used, np.minimum(a[:, None], b[None]).sum(axis=2), MAX_COST)
-    ordered = np.array([member["first"] for member in rows])[:, None] < np.array([member["last"] for member in columns])
-    total = np.minimum(total, MAX_COST)
-    lowest = total.min(where=ordered, initial=MAX_COST)
-    return [
-        {"class1": rows[i]["first"], "class2": columns[j]["first"], "cost": lowest}
-        for i, j in np.argwhere(ordered & (total == lowest))
-    ]
-
-
-def cheapest_class_pairs(rows: pa.Array, columns: pa.Array) -> pa.Array:
-    pair = pa.struct([("class1", pa.string()), ("class2", pa.string()), ("cost", pa.int32())])
-    return pa.array(map(_cheapest_in_tile, rows.to_pylist(), columns.to_pylist()), pa.list_(pair))
-
-
-def _best_on_primary(vectors: DataFrame, typing: Sequence[str], block_size: int) -> DataFrame:
-    """The genotypes (allele1, allele2, primary_cost) of lowest cost in each typing.
-
-    Pairs of alleles never become rows unless they win. Alleles with equal costs form one class,
-    classes are scored block against block inside tasks, and each such tile returns only its best.
-    """
-    typing = list(typing)
+def _winning_classes(vectors: DataFrame, typing: list[str], block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The `cheapest_pairs` of classes of alleles with equal costs, and the members (typing, first, allele)."""
     alleles = materialize(
         vectors.where("is_primary")
         .groupBy(*typing, "allele", "n_primary")
@@ -174,19 +143,13 @@ def _best_on_primary(vectors: DataFrame, typing: Sequence[str], block_size: int)
     classes = materialize(
         alleles.groupBy(*typing, "costs").agg(F.min("allele").alias("first"), F.max("allele").alias("last"))
     )
-    blocks = in_blocks(classes, typing, F.struct("first", "last", "costs"), F.lit(1), block_size)
-    tiles = blocks.toDF(*typing, "row_block", "rows").join(blocks.toDF(*typing, "column_block", "columns"), typing)
-    cheapest = arrow_function(cheapest_class_pairs, "array<struct<class1: string, class2: string, cost: int>>")
-    mixed = spread(tiles, *typing, "row_block", "column_block").withColumn("pairs", cheapest("rows", "columns"))
-    alone = f"least(aggregate(flatten(costs), 0, (so_far, cost) -> so_far + cost), {MAX_COST})"
-    scored = mixed.selectExpr(*typing, "false AS homozygous", "inline(pairs)").union(
-        classes.selectExpr(*typing, "true", "first", "first", alone)
-    )
-    winners = materialize(
-        scored.withColumn("place", F.rank().over(Window.partitionBy(*typing).orderBy("cost"))).where("place = 1")
-    )
-
     members = alleles.join(classes, [*typing, "costs"]).select(*typing, "first", "allele")
+    return cheapest_pairs(classes, typing, block_size), members
+
+
+def _best_on_primary(vectors: DataFrame, typing: list[str], block_size: int) -> DataFrame:
+    """The genotypes (allele1, allele2, primary_cost) of lowest cost in each typing. No others ever become rows."""
+    winners, members = _winning_classes(vectors, typing, block_size)
     with_first = winners.join(members.toDF(*typing, "class1", "allele1"), [*typing, "class1"])
     different = with_first.where("NOT homozygous").join(members.toDF(*typing, "class2", "allele2"), [*typing, "class2"])
     same = with_first.where("homozygous").withColumn("allele2", F.col("allele1"))
@@ -215,6 +178,25 @@ def genotype_on_primary_exons(measured: DataFrame, block_size: int = ALLELES_PER
     return _ranked(_best_on_primary(vectors, TYPING, block_size)).withColumnRenamed("primary_cost", "total_cost")
 
 
+def tied_classes(measured: DataFrame, block_size: int = ALLELES_PER_BLOCK) -> DataFrame:
+    """The genotypes of `genotype_on_primary_exons` as pairs of classes with their number `n_genotypes`.
+
+    The primary exons cannot tell the alleles of a class apart, which is named by its first. Two classes of
+    a thousand alleles are one row, and are counted in one pass over their sorted names.
+    """
+    vectors = _cost_vectors(measured.where("errors IS NOT NULL AND is_primary"), TYPING)
+    winners, members = _winning_classes(vectors, TYPING, block_size)
+    pair = [*TYPING, "class1", "class2", "homozygous"]
+    partners = F.count_if(F.col("side") == 0).over(earlier(Window.partitionBy(*pair).orderBy("allele", F.desc("side"))))
+    return (
+        winners.selectExpr("*", "posexplode(array(class1, class2)) AS (side, first)")
+        .join(members, [*TYPING, "first"])
+        .withColumn("n_partners", partners)
+        .groupBy(*pair, F.col("cost").alias("total_cost"))
+        .agg(F.expr("sum(side * if(homozygous, 1, n_partners)) AS n_genotypes"))
+    )
+
+
 def _with_other_exons(genotypes: DataFrame, vectors: DataFrame, typing: list[str]) -> DataFrame:
     """Add `total_cost` and `n_exons` over all exons known for both alleles.
 

@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement
 from tests.models.alignments import is_mapped, leads, lift, read_key, span, tag
 from tests.models.common import (
     best_local,
+    canonical_kmers,
     clips,
     group,
     normalise,
@@ -188,6 +189,44 @@ def genotype_primary_exons(data):
             yield *key, *call[3:], call[0], rank
 
 
+def check_genotype_ambiguity(data, rows):
+    genotypes, found = group(genotype_primary_exons(data), lambda row: row[:2]), group(rows, lambda row: row[:2])
+    assert genotypes.keys() == found.keys() and len({row[:5] for row in rows}) == len(rows)
+    for key, own in genotypes.items():
+        counted = Counter()
+        for row in found[key]:
+            counted[row.homozygous, row.total_cost] += row.n_genotypes
+        assert counted == Counter((allele1 == allele2, cost) for _, _, allele1, allele2, cost, _ in own)
+
+
+def solid_unitigs(sequences, k=31, min_count=2):
+    counts = Counter(kmer for seq in sequences for _, kmer in canonical_kmers(seq, k))
+    solid = {strand: kmer for kmer, n in counts.items() if n >= min_count for strand in (kmer, revcomp(kmer))}
+
+    def followers(kmer):
+        return [kmer[1:] + base for base in "ACGT" if kmer[1:] + base in solid]
+
+    def extended(path):
+        while len(ahead := followers(path[-1])) == 1 == len(followers(revcomp(ahead[0]))) and solid[ahead[0]] in left:
+            left.remove(solid[ahead[0]])
+            path += ahead
+        return path
+
+    left, unitigs = set(solid.values()), []
+    for least in sorted(left):
+        if least in left:
+            left.remove(least)
+            path = extended([revcomp(kmer) for kmer in reversed(extended([least]))])
+            bases = path[0] + "".join(kmer[-1] for kmer in path[1:])
+            unitigs.append((min(bases, revcomp(bases)), sum(counts[solid[kmer]] for kmer in path)))
+    return [(number, *own) for number, own in enumerate(sorted(unitigs, key=lambda own: (-len(own[0]), own)), 1)]
+
+
+def assemble_gene_unitigs(data):
+    reads = group(extract_gene_reads(data), lambda read: (data.runs[read[1]].sample_name, read[0]))
+    return [(*key, *unitig) for key in reads if key[0] for unitig in solid_unitigs(read[5] for read in reads[key])]
+
+
 def genotype_genes(data):
     for key, typing in _typings(data):
         mode, calls = "imperfect", typing.genotypes(typing.hits)

@@ -3,6 +3,7 @@
 from strandline.operators import assembly
 from tests.helpers import collect
 from tests.models.common import revcomp
+from tests.models.genes import solid_unitigs
 from tests.sample_data import Sample
 
 K = assembly.GRAPH_K
@@ -33,3 +34,13 @@ def test_paths_and_cycles_are_spelled_in_bounded_blocks(spark, monkeypatch):
     expected = [min(bases, revcomp(bases)) for _, bases in cases]
     assert sorted((row.donor_id, row.bases) for row in unitigs) == list(enumerate(expected))
     assert blocks[0].selectExpr("max(length(bases))").first()[0] == 16 + K - 1
+
+
+def test_every_solid_kmer_lies_in_one_unitig(spark):
+    source = Sample(6)
+    stem, circle = source.bases(50), source.bases(40)
+    sequences = [stem + "A" + circle[:20], revcomp(stem + "C"), stem.lower() + "N" + stem, source.bases(33) * 3]
+    sequences += [stem[:30] + revcomp(stem[:30]), "A" * 30, "ACT" * 20, "*", ""] * 2
+    reads = spark.createDataFrame([(1, "gene", seq) for seq in sequences], "donor_id long, gene string, seq string")
+    found = collect(assembly.solid_unitigs(reads, k=11).drop("donor_id", "gene"))
+    assert sorted(found) == solid_unitigs(sequences, k=11)
