@@ -5,21 +5,24 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from itertools import batched
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strandline.plans.workspace import new_folder
 
 _CAN_CONCAT = "fs.capability.paths.concat"
 _FILE_THREADS = 16
+# One copy reads at most this many parts, so its plan stays small however many a file has.
+PARTS_PER_COPY = 64
 
 
 class Folder:
-    """A path on a Hadoop file system."""
+    """A path on a Hadoop file system. Parts that are joined in it must end with `line_end`."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, line_end: str = "\n"):
+        self._spark, self._line_end = spark, line_end
         self._hadoop = spark._jvm.org.apache.hadoop
         self._path_class = self._hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
@@ -59,7 +62,7 @@ class Folder:
         """Turn the parts that a write has just made into single files; the parts are used up.
 
         A file of one part is only renamed. More are joined by the file system if it `can_concatenate`,
-        and else streamed into the file by an executor.
+        and else streamed into the file by an executor, after many have been joined in groups side by side.
         """
         join = inheritable_thread_target(self._spark)(self._concatenate)
         with ThreadPoolExecutor(_FILE_THREADS) as pool:
@@ -70,8 +73,13 @@ class Folder:
             self._publish(parts[0], name)
         elif self.can_concatenate():
             self._relink(name, parts)
-        else:
+        elif len(parts) <= PARTS_PER_COPY:
             self._stream(name, parts)
+        else:
+            groups = {f"{group[0]}.joined": list(group) for group in batched(parts, PARTS_PER_COPY)}
+            self.concatenate(groups)
+            self._concatenate(name, list(groups))
+            return
         for part in parts:
             self._system.delete(self._child(part), False)
 
@@ -85,9 +93,9 @@ class Folder:
     def _stream(self, name: str, parts: list[str]) -> None:
         """Copy parts of text without a shuffle. Each has its own scan, as a shared one would order them by size."""
         staging = f"_joining-{uuid.uuid4().hex}"
-        scans = [self._spark.read.text(f"{self.path}/{part}", lineSep="\n").select("value") for part in parts]
-        lines = reduce(lambda earlier, later: earlier.union(later), scans).coalesce(1)
-        lines.write.option("maxRecordsPerFile", 0).text(f"{self.path}/{staging}")
+        scans = [self._spark.read.text(f"{self.path}/{part}", lineSep=self._line_end) for part in parts]
+        lines = reduce(DataFrame.union, [scan.select("value") for scan in scans]).coalesce(1)
+        lines.write.option("maxRecordsPerFile", 0).text(f"{self.path}/{staging}", lineSep=self._line_end)
         [whole] = self.glob(f"{staging}/part-*")
         if self._size(whole) != sum(map(self._size, parts)):
             raise OSError(f"the copy for {self.path}/{name} is not as long as its parts")

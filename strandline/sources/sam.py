@@ -144,7 +144,7 @@ def for_each(header: DataFrame, outputs: DataFrame, name: str) -> DataFrame:
     folders are gathered anywhere.
     """
     n_shares = parallelism(header.sparkSession)
-    lines = header.withColumn("share", F.pmod(F.xxhash64("line"), F.lit(n_shares)))
+    lines = header.withColumn("share", F.pmod(F.xxhash64(*header.columns), F.lit(n_shares)))
     folders = outputs.select(name).dropna().distinct().selectExpr("*", f"explode(sequence(0, {n_shares - 1})) AS share")
     return lines.join(shuffled(folders), "share").drop("share")
 

@@ -119,9 +119,14 @@ def write_files(
     The text is sorted and written in parallel parts. The last step only joins these.
     """
     write_parts(rows, path, folders, order, text)
-    output = Folder(rows.sparkSession, path)
+    join_parts(rows.sparkSession, path, name, len(folders))
+
+
+def join_parts(spark: SparkSession, path: str, name: str, depth: int, line_end: str = "\n") -> None:
+    """Turn the parts that a write has just left `depth` folders below `path` into one file per folder."""
+    output = Folder(spark, path, line_end)
     parts = defaultdict(list)
-    for part in output.glob("/".join([*["*=*"] * len(folders), "part-*"])):
+    for part in output.glob("/".join([*["*=*"] * depth, "part-*"])):
         parts["/".join([*part.split("/")[:-1], name])].append(part)
     output.concatenate({file: sorted(found, key=_part_number) for file, found in parts.items()})
 
