@@ -1,7 +1,8 @@
 """From raw documents to a plan of training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 A stage takes (spark, docs, sf_dir), where the folder holds the corpus tables. All but the last return
-documents with the columns they were given.
+documents with the columns they were given, whatever these are named. Every stage takes texts of any length
+whole, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +19,28 @@ from strandline.plans.workspace import at_least_parallel, materialize_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, null and empty texts among them."""
+    """Drop the documents that break a quality rule, null and empty texts among them. Repeated rows fare alike."""
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and a repeated row once.
+
+    Null and empty texts are near no other, and a null id loses against any other.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item. Null and empty texts stay, and repeated rows fare alike."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and correct `n_chars` by the difference in length. Every document stays."""
+    """Mask credentials, and correct `n_chars` by the difference in length.
+
+    Every row stays, also a repeated one. Null and empty texts, and a null `n_chars`, are left as they are.
+    """
     scanner = SecretScanner.fit(starter_findings(spark))
     if "n_chars" not in docs.columns:
         return scanner.redact(docs)
@@ -42,7 +49,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences."""
+    """Tokenize the documents and place their pieces in sequences.
+
+    A null or empty text is its end token alone, a long one is cut, and a repeated row is packed again.
+    """
     return packing_plan(docs)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strandline.functions import sam
 from strandline.jobs.genes import write_gene_reads
-from strandline.operators import alt, discordant, duplicates, validation, variants
+from strandline.operators import alt, discordant, duplicates, rechecking, validation, variants
 from strandline.operators import records as record_ops
 from strandline.operators.genes import typed_gene_reads
 from strandline.operators.reference import with_alt_flag
@@ -16,6 +16,7 @@ from strandline.operators.repairs import apply_repairs, mate_repairs
 from strandline.plans.ordering import number_rows
 from strandline.plans.workspace import concurrently, materialize
 from strandline.sources import sam as sam_files
+from strandline.sources.bam import read_bam, write_bam
 from strandline.sources.fastq import record_text
 from strandline.sources.files import scratch_folder
 from strandline.sources.text import read_lines, through_files, write_files, write_parts
@@ -95,6 +96,13 @@ def export_sorted(records: DataFrame, contigs: DataFrame, output: str, by_name:
     return numbered
 
 
+def deliver_as_bam(records: DataFrame, contigs: DataFrame, output: str) -> DataFrame:
+    """Write one BAM file per run and a `quarantine` of what it cannot hold. Returns the records as read back."""
+    _write_tables(output, quarantine=write_bam(records, contigs, f"{output}/bam"))
+    run_id = F.regexp_extract("file", r"run_id=(-?[0-9]+)/[^/]*$", 1).cast("long").alias("run_id")
+    return read_bam(records.sparkSession, f"{output}/bam").select(run_id, "record_no", *sam.FIELDS, "tags")
+
+
 def export_reads(records: DataFrame, output: str, mates: Sequence[int] = (0, 1, 2)) -> DataFrame:
     """Write the recovered reads per run and `bucket`: read1 and read2 in matching order, and unpaired.
 
@@ -151,6 +159,14 @@ def judge_discordant_pairs(records: DataFrame, contigs: DataFrame, tiles: DataFr
     return judged
 
 
+def recheck_mates(records: DataFrame, contigs: DataFrame, tiles: DataFrame, output: str) -> DataFrame:
+    """Search mapped mates again, and write a `report` of the records checked and fixed in each run."""
+    checked = materialize(rechecking.recheck_mates(records, contigs, tiles))
+    counts = F.count("*").alias("n_checked"), F.expr("count_if(status = 'fixed') AS n_fixed")
+    _write_tables(output, report=checked.groupBy("run_id").agg(*counts))
+    return checked
+
+
 def write_variants(piled: DataFrame, contigs: DataFrame, output: str) -> DataFrame:
     """Write the result of `pile_up` as tab-separated text per sample, in reference order."""
     piled = materialize(piled)

@@ -1,12 +1,14 @@
 """Queries on SAM text and on tables of SAM records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions import sam
 from strandline.jobs import learning
 from strandline.jobs import alignments as jobs
-from strandline.operators import alt, discordant, inserts, realign, records, repairs, validation, variants
+from strandline.operators import alt, batch_models, discordant, inserts, realign, records, repairs, validation, variants
 from strandline.plans.workspace import new_folder
 from strandline.sources.tables import table, tables
 from strandline.sources.text import through_files
@@ -61,6 +63,14 @@ def sam_name_sorted_export(spark: SparkSession, data_dir: str, output: str | Non
     return ordered.select("rec_id", "run_id", "sort_no")
 
 
+def bam_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver each run's records as a BAM file, and load these files again."""
+    inputs = tables(spark, data_dir, "alignments", "ref_contigs")
+    loaded = jobs.deliver_as_bam(*inputs, output or new_folder(spark, "bam"))
+    typed = loaded.withColumn("tags", F.expr("filter(tags, tag -> left(tag, 4) IN ('NM:i', 'pa:f', 'XA:Z'))"))
+    return typed.withColumns({"nm": sam.int_tag("NM"), "pa": sam.float_tag("pa"), "xa": sam.tag("XA")}).drop("tags")
+
+
 def sam_to_fastq(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recover the original reads and write them as first mates, second mates and unpaired reads."""
     reads = jobs.export_reads(table(spark, data_dir, "alignments"), output or new_folder(spark, "fastq"))
@@ -164,6 +174,19 @@ def judge_discordant_pairs(spark: SparkSession, data_dir: str, output: str | Non
     return judged.drop(*records.TEMPLATE)
 
 
+def carry_insert_models(
+    spark: SparkSession, data_dir: str, batch_sizes: Sequence[int] = (batch_models.BATCH_PAIRS, 28)
+) -> DataFrame:
+    """Each run's insert size batch by batch; a batch with too few confident pairs keeps the last good model."""
+    return batch_models.carry_models(*tables(spark, data_dir, "alignments", "ref_contigs"), batch_sizes)
+
+
+def recheck_mapped_mates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Both mates of longer pairs searched again near each other, which corrects hits and runner-up scores."""
+    checked = jobs.recheck_mates(*_with_reference(spark, data_dir), output or new_folder(spark, "rechecked"))
+    return checked.drop("run_id")
+
+
 def pile_up_variants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each sample's substitutions, insertions and deletions with their support and depth, also as text."""
     aligned, runs, contigs, tiles = tables(spark, data_dir, "alignments", "seq_runs", "ref_contigs", "ref_tiles")

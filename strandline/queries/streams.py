@@ -1,17 +1,22 @@
 """Queries that replay a table as arriving files and return the table that the stream has built."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strandline.operators.batch_models import BATCH_PAIRS, batch_summaries
 from strandline.options import preset
 from strandline.plans.workspace import new_folder
 from strandline.queries.shared import as_table, reference_index
-from strandline.sources.tables import table
+from strandline.sources.tables import table, tables
 from strandline.streaming.arrivals import replay
+from strandline.streaming.insert_models import InsertModels
 from strandline.streaming.tables import CurrentAlignments, FastqPairs, MappedReads, RunYield
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str, time: str, output: str) -> DataFrame:
-    return replay(table(spark, data_dir, name), name, time, f"{output}/arrivals")
+    return replay(table(spark, data_dir, name), F.unix_seconds(time), f"{output}/arrivals")
 
 
 def stream_fastq_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,3 +52,13 @@ def stream_alignment_upsert(spark: SparkSession, data_dir: str, output: str | No
     current = CurrentAlignments(spark, output or new_folder(spark, "alignments"))
     current.follow(_replay(spark, data_dir, "alignments", "aligned_at", current.path)).awaitTermination()
     return current.current()
+
+
+def stream_insert_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_sizes: Sequence[int] = (BATCH_PAIRS, 28)
+) -> DataFrame:
+    """Each run's insert model batch by batch, with the last good one carried on, while batches finish out of order."""
+    models = InsertModels(spark, output or new_folder(spark, "insert-models"))
+    summaries = batch_summaries(*tables(spark, data_dir, "alignments", "ref_contigs"), batch_sizes)
+    models.follow(replay(summaries, F.col("batch_no"), f"{models.path}/arrivals")).awaitTermination()
+    return models.current()

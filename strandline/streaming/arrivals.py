@@ -2,31 +2,35 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from strandline.sources.files import Folder
 from strandline.sources.tables import SCHEMAS
 
 
+def _files(spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int) -> DataFrame:
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(schema).parquet(path)
+
+
 def arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the files that appear under `path`; they have the declared schema of `table`."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.schema(SCHEMAS[table]).parquet(path)
+    return _files(spark, path, SCHEMAS[table], files_per_batch)
 
 
-def replay(rows: DataFrame, table: str, time: str, path: str, n_batches: int = 3) -> DataFrame:
-    """Stream a stored table in about `n_batches` batches, for a backfill.
+def replay(rows: DataFrame, number: Column, path: str, n_batches: int = 3) -> DataFrame:
+    """Stream stored rows in about `n_batches` batches, for a backfill.
 
-    Rows are dealt out by the second of their `time`, so every batch holds both early and late ones.
+    Rows are dealt out in turn by a `number`, such as their second, so every batch holds both early and late ones.
     A backfill that was stopped goes on with the files it already has.
     """
     folder = Folder(rows.sparkSession, path)
     if not folder.has("_SUCCESS"):
-        deliveries = rows.withColumn("delivery", F.pmod(F.unix_seconds(time), F.lit(n_batches)))
-        deliveries.write.parquet(path, "overwrite", ["delivery"])
-    return arrivals(rows.sparkSession, path, table, max(-(-len(folder.glob("*/*.parquet")) // n_batches), 1))
+        rows.withColumn("delivery", F.pmod(number, F.lit(n_batches))).write.parquet(path, "overwrite", ["delivery"])
+    return _files(rows.sparkSession, path, rows.schema, max(-(-len(folder.glob("*/*.parquet")) // n_batches), 1))
 
 
 def start(

@@ -1,7 +1,10 @@
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict, namedtuple
+from itertools import batched, product
 from statistics import fmean, pstdev
+from types import SimpleNamespace
 
 import numpy as np
 
@@ -467,6 +470,29 @@ def tandem_scores(data):
         yield record.rec_id, score, tandem, max(0, min(record.mapq, math.floor(6.02 * (score - tandem) + 0.499)))
 
 
+def _is_storable(data, r):
+    names = {r.rname, r.rname if r.rnext == "=" else r.rnext} - {"*"}
+    numbers = [(r.flag, 16), (r.mapq, 8), (r.pos, 31), (r.pnext, 31), (r.tlen + 2**31, 32)]
+    return (
+        re.fullmatch("[!-~]{1,254}", r.qname)
+        and names <= data.contigs.keys()
+        and all(0 <= value < 2**bits for value, bits in numbers)
+        and (r.cigar == "*" or well_formed(r.cigar))
+        and ("*" in (r.seq, r.cigar) or len(r.seq) == total(r.cigar, "MIS"))
+        and (r.qual == "*" or re.fullmatch(f"[!-~]{{{len(r.seq) * (r.seq != '*')}}}", r.qual))
+    )
+
+
+def bam_round_trip(data):
+    storable = [record for record in sorted(data.alignments) if _is_storable(data, record)]
+    for run_id, records in group(storable, lambda record: record.run_id).items():
+        for number, r in enumerate(records):
+            seq = "*" if r.seq in ("", "*") else re.sub("[^=ACMGRSVTWYHKDBN]", "N", r.seq, flags=re.I | re.A).upper()
+            mate = r.rname if r.rnext == "=" else r.rnext
+            r = r._replace(seq=seq, qual=r.qual or "*", rnext="=" if mate == r.rname != "*" else mate)
+            yield run_id, number, *r[2:13], tag(r, "NM", int), tag(r, "pa", float), tag(r, "XA")
+
+
 def _outer_size(a, b):
     return max(span(a).end, span(b).end) - min(a.pos, b.pos) + 1
 
@@ -483,6 +509,53 @@ def anomalous_pair_prior(data):
         yield run_id, n_pairs, mean, std, ref_len, limit, n_anomalous, max(1e-5, 0.01 * (n_anomalous + 0.01) / n_pairs)
 
 
+def _faces_within(pair, max_size):
+    a, b = sorted(pair, key=lambda record: record.flag & 16)
+    together = is_mapped(a) and is_mapped(b) and a.rname == b.rname
+    return bool(together and (a.flag ^ b.flag) & 16 and a.pos <= b.pos and _outer_size(a, b) <= max_size)
+
+
+def carry_insert_models(data, batch_sizes=(262144, 28)):
+    runs = group(sorted(_pairs(data), key=min), lambda pair: pair[0].run_id)
+    for size, (run_id, pairs) in product(batch_sizes, runs.items()):
+        model = None, None, None, 500, None
+        for number, batch in enumerate(batched(pairs, size)):
+            alone = SimpleNamespace(alignments=[record for pair in batch for record in pair], genome=data.genome)
+            for _, _, mean, std, _, max_size, _, prior in anomalous_pair_prior(alone):
+                model = number, mean, std, max_size, prior
+            yield size, run_id, number, len(batch), *model, sum(_faces_within(pair, model[3]) for pair in batch)
+
+
+def _rechecked(data, own, other, mean, std):
+    seq, size = normalise(own.seq if (own.flag ^ other.flag) & 16 else revcomp(own.seq)), len(own.seq)
+    a, b = other.pos - 1, span(other).end
+    if other.flag & 16:
+        start, end = max(rounded(b - mean - 4 * std), 0), max(min(b, rounded(b - mean + 4 * std + size)), 0)
+    else:
+        start, end = max(a, rounded(a + mean - 4 * std - size)), rounded(a + mean + 4 * std)
+    window, stated = data.genome[other.rname][start:end], tag(own, "XS", int) or 0
+    old = rescore(normalise(own.seq), data.genome[own.rname], own.pos, re.sub("[0-9]+H", "", own.cigar), (3, 5, 2))[0]
+    by_end = np.max(list(score_rows(seq, window, (3, 5, 2), 0)), axis=0)
+    score, last = int(by_end.max()), int(by_end.argmax())
+    if score < 30 or len(window) < size:
+        return old, 0, None, 0, "absent", stated
+    pos = start + bisect_left(range(last), True, key=lambda at: best_local(seq, window[at:last], (3, 5, 2)) < score)
+    shifted = max((int(own) for at, own in enumerate(by_end) if abs(at - last) > score and own >= 30), default=0)
+    if score > old:
+        return old, score, pos, shifted, "fixed", max(shifted, old)
+    if (own.rname, own.pos) == (other.rname, pos) and (own.flag ^ other.flag) & 16:
+        return old, score, pos, shifted, "confirmed", max(stated, shifted)
+    return old, score, pos, shifted, "rival", max(stated, score)
+
+
+def recheck_mapped_mates(data):
+    models = {row[0]: row[8:10] for row in insert_size_moments(data) if row[8] is not None}
+    for pair in _pairs(data):
+        if pair[0].run_id in models and all(_is_comparable(data, record) and len(record.seq) >= 70 for record in pair):
+            for own, other in (pair, pair[::-1]):
+                yield own.rec_id, *_rechecked(data, own, other, *models[own.run_id])
+
+
 def _flaw_cost(data, record):
     seq, contig = normalise(record.seq), data.genome[record.rname]
     mismatches = sum("N" != seq[q] != contig[r] != "N" for q, r in _aligned(record).items())

@@ -1,4 +1,4 @@
-from tests.models.alignments import read_key
+from tests.models.alignments import carry_insert_models, read_key
 from tests.models.common import group
 from tests.models.mapping import assert_rare, assert_sound, best_merit, merit
 from tests.models.reads import is_filtered, qualities
@@ -29,3 +29,7 @@ def stream_alignment_upsert(data):
     for key, records in group((record for record in data.alignments if not record.flag & 2304), read_key).items():
         newest = max(records, key=lambda record: (record.aligned_at, record.rec_id))
         yield *key, newest.rec_id, *newest[3:8], newest.aligned_at, len(records)
+
+
+def stream_insert_models(data):
+    return carry_insert_models(data)

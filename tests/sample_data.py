@@ -227,6 +227,18 @@ class Sample(random.Random):
         ids = self.sample(range(10**4), len(records))
         return [(rec_id, *record, self.rarely(self.time(), START, share=0.5)) for rec_id, record in zip(ids, records)]
 
+    def longer_pairs(self):
+        """Records of 100 bases, some of them clipped, shifted or turned by a rough aligner."""
+        for number in range(70):
+            contig, start, _ = self.fragment(720)
+            for mate, (flag, at) in enumerate([(65, start), (145, start + self.randint(520, 620))]):
+                seq = self.rarely(self.mutate(self.genome[contig][at : at + 100], 0.02), self.bases(100))
+                flag, seq = self.rarely((flag, seq), (flag ^ 16, revcomp(seq)))
+                pos = self.rarely(at + 1, at + 4, 1, share=0.1)
+                place = contig, pos, 60 * (number < 60), self.rarely("100M", "70M30S")
+                tags = self.choice([None, ["XS:i:45"]])
+                yield 10**4 + 2 * number + mate, 9, f"l{number}", flag, *place, "=", 0, 0, seq, "*", tags, self.time()
+
     def sam_lines(self):
         headers = ["@SQ\tSN:chr2\tLN:4000", "@SQ\tLN:5\tSN:chr1\tSN:dot", "@SQ\tSN:chr2\tLN:9", "@SQ\tSN:other\tLN:x"]
         headers += ["@SQ\tLN:3", "@SQx\tSN:dot", "@SQ\tSN:dot\tLN:1\r", "@PG\tID:é"]
@@ -294,6 +306,9 @@ class Sample(random.Random):
             ],
             "alt_placements": [(number, *row) for number, row in enumerate(PLACEMENTS)],
         }
+        apart = Sample(0)
+        apart.genome = self.genome
+        appended = {"alignments": list(apart.longer_pairs())}
         for name in SCHEMAS:
             rows = tables.get(name) or list(getattr(self, name)())
-            write_table(path, name, self.sample(rows, len(rows)))
+            write_table(path, name, self.sample(rows, len(rows)) + appended.get(name, []))
