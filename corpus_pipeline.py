@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from strandline.llm.corpus import corpus_table
 from strandline.llm.decontamination import drop_contaminated
 from strandline.llm.near_duplicates import drop_near_duplicates
+from strandline.llm.packing import Capacity, assemble_sequences, pack_pieces
 from strandline.llm.quality import drop_low_quality
-from strandline.llm.queries import packing_plan
+from strandline.llm.queries import default_tokenizer_file, packing_plan
 from strandline.llm.secrets import SecretScanner
 from strandline.llm.starter_findings import starter_findings
+from strandline.llm.tokens import tokenized_pieces
 from strandline.plans.workspace import at_least_parallel, materialize_table
 
 
@@ -65,9 +67,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is stored as Parquet under `spark.checkpoint.dir`."""
+def _through(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize_table(stage(spark, at_least_parallel(docs), sf_dir), name)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the documents. Each result is stored as Parquet under `spark.checkpoint.dir`."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like `run`, but write the sequences themselves, with their token ids, to a new Parquet folder."""
+    docs = at_least_parallel(_through(STAGES[:-1], spark, sf_dir))
+    pieces = tokenized_pieces(docs, default_tokenizer_file(), Capacity().longest_piece)
+    assemble_sequences(pack_pieces(pieces)).write.parquet(output)

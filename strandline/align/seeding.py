@@ -15,7 +15,6 @@ from strandline.operators.hits import FRAGMENT
 from strandline.operators.seed_runs import pack_runs, unpack_runs
 from strandline.operators.seeds import match_ends, read_seeds, seed_hits, with_diagonal
 from strandline.options import SeededOptions
-from strandline.plans import workspace
 from strandline.plans.intervals import newly_covered, overlap_join
 from strandline.plans.lookups import BucketLookup
 from strandline.plans.workspace import broadcast_if_few, concurrently, materialize_table, materialize_with, shuffled
@@ -23,6 +22,7 @@ from strandline.plans.workspace import broadcast_if_few, concurrently, materiali
 STRAND = ["read_id", "contig_id", "is_rev"]
 READ_BLOCK = 1 << 16
 """The seeds of a longer sequence are dealt out to tasks in blocks of this many bases."""
+FEW_BASES = 100_000
 BUCKET_JOIN_SETTINGS = {
     # Rows that meet by lane may be joined by seed as well. Elsewhere, this would undo the salting of joins.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
@@ -44,7 +44,7 @@ def join_at_buckets(reads: DataFrame, index: Index) -> DataFrame:
 def _ordinary_hits(reads: DataFrame, index: Index) -> DataFrame:
     """The ends of the matches of ordinary seeds. The seeds of few reads, as in a stream's batch, are broadcast."""
     k, n_bases, columns = index.seed_len, index.demand.n_bases, [*_SEED_HIT, "offset", "opens", "closes"]
-    if n_bases <= workspace.BROADCAST_ROWS:
+    if n_bases <= FEW_BASES:
         hits = seed_hits(read_seeds(reads, _READ, k), index.ordinary, k, n_bases)
         return materialize_table(match_ends(hits).select(columns), "seed-hits")
     hits = match_ends(join_at_buckets(reads, index))
@@ -89,7 +89,8 @@ def _spaced_copies(seeds: DataFrame, copies: DataFrame, k: int, n_copies: int) -
 def _anchored_ranges(seeds: DataFrame, hits: DataFrame, reads: DataFrame, options: SeededOptions) -> DataFrame:
     """(fragment, mate, stretch, contig_id, is_rev, low, high): the diagonals on which anchors expect a read.
 
-    A read's own anchors speak for the neighbouring stretches of it, and those of its mate for the first stretch.
+    A mate's anchors speak for a read's first stretch. Its own speak for the neighbouring stretches, unless
+    it is aligned in bands, which take in all that lies beside an anchor anyway.
     """
     drift, reach = options.max_drift + 1, options.anchor_reach + 1
     with_repeats = reads.select("read_id", "fragment", "mate").join(seeds, "fragment", "semi")
@@ -104,7 +105,7 @@ def _anchored_ranges(seeds: DataFrame, hits: DataFrame, reads: DataFrame, option
     def around(mate: str, stretch: str, is_rev: str, width: int) -> str:
         return f"{mate}, {stretch}, {is_rev}, (floor(diagonal / {width}) - 1) * {width}, {3 * width}"
 
-    ranges = [around("mate", f"stretch + {step}", "is_rev", drift) for step in (-1, 0, 1)]
+    ranges = [around("mate", f"stretch + {step}", "is_rev", drift) for step in (-1, 0, 1) if options.piecewise]
     ranges += [around("3 - mate", "0L", is_rev, reach) for is_rev in ("false", "true")]
     stacked = f"stack({len(ranges)}, {', '.join(ranges)}) AS (mate, stretch, is_rev, low, width)"
     return anchors.selectExpr("fragment", "contig_id", stacked).where("stretch >= 0 AND mate < 3").distinct()
@@ -140,7 +141,6 @@ def indexed_hits(reads: DataFrame, index: Index, options: SeededOptions) -> Data
     hits, seeds = concurrently(reads.sparkSession, *searches)
     copies, columns = broadcast_if_few(index.copies, index.n_repetitive), [*_SEED_HIT, "repeat_bases", "occurrences"]
     followed = _spaced_copies(seeds, copies, options.seed_len, options.repeat_copies).select(columns)
-    # A read that is aligned in one band needs no seeds beside its own anchor.
     if options.piecewise or index.demand.has_mates:
         ranges = _anchored_ranges(seeds, hits, reads, options)
         followed = followed.union(_anchored_copies(seeds, ranges, copies, options).select(columns))

@@ -4,6 +4,7 @@ import argparse
 import json
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +100,19 @@ def _process_alt(spark: SparkSession, arguments: argparse.Namespace) -> None:
     alignments.postprocess_alt(materialize(records), placements, arguments.output, header)
 
 
+def _to_bam(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Turn SAM files into one BAM file over the contigs of an index."""
+    records, index = sam.read_sam(spark, arguments.inputs), Index.load(spark, arguments.index, verify=False)
+    alignments.export_bam(records, index.contigs, arguments.output)
+
+
+def _remap(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Recover the reads of a BAM file, or a folder of them, and map them afresh."""
+    records, options = alignments.load_bam(spark, arguments.bam), _options(arguments)
+    index = partial(Index.load, spark, arguments.index)
+    mapping.remap(records, _run_sheet(spark, arguments), index, arguments.output, options)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a query over a folder of Parquet tables and store its result."""
     query = catalog.all_queries()[arguments.name]
@@ -106,16 +120,17 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result.write.mode("overwrite").parquet(f"{arguments.output}/result")
 
 
-def _add_mapping_arguments(command: argparse.ArgumentParser) -> None:
+def _add_mapping_arguments(command: argparse.ArgumentParser, from_fastq: bool = True) -> None:
     setting = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     command.add_argument("--index", required=True)
     command.add_argument("--preset", choices=PRESETS, default="short", help="the kind of read; picks the algorithm")
     command.add_argument("--set", help="change an option of the preset, such as all_hits=true", **setting)
     command.add_argument("--score", help="change the scoring, such as mismatch=6", **setting)
     command.add_argument("--insert-size", type=json.loads, nargs="+", metavar="N", help="mean [std [high [low]]]")
-    command.add_argument("--interleaved", action="store_true", help="adjacent reads of equal name are mates")
     command.add_argument("--read-group", help=r"a header line such as '@RG\tID:a\tSM:b'")
-    command.add_argument("--qual-offset", type=int, choices=[33, 64], default=33)
+    if from_fastq:
+        command.add_argument("--interleaved", action="store_true", help="adjacent reads of equal name are mates")
+        command.add_argument("--qual-offset", type=int, choices=[33, 64], default=33)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -169,6 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-sam", _merge_sam)
     add("expand-hits", _expand_hits)
     add("process-alt", _process_alt).add_argument("--alt", required=True)
+    add("to-bam", _to_bam).add_argument("--index", required=True)
+
+    command = add("remap", _remap, with_inputs=False)
+    command.add_argument("bam")
+    _add_mapping_arguments(command, from_fastq=False)
 
     command = add("query", _query, with_inputs=False)
     command.add_argument("name", choices=catalog.all_queries(), metavar="name")

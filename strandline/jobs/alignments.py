@@ -96,11 +96,21 @@ def export_sorted(records: DataFrame, contigs: DataFrame, output: str, by_name:
     return numbered
 
 
-def deliver_as_bam(records: DataFrame, contigs: DataFrame, output: str) -> DataFrame:
-    """Write one BAM file per run and a `quarantine` of what it cannot hold. Returns the records as read back."""
+def export_bam(records: DataFrame, contigs: DataFrame, output: str) -> None:
+    """Write one file per run under `bam`, and a `quarantine` of what BAM cannot hold."""
     _write_tables(output, quarantine=write_bam(records, contigs, f"{output}/bam"))
+
+
+def exported_bam(spark: SparkSession, output: str) -> DataFrame:
+    """What `export_bam` wrote, with each record's `run_id` and `record_no` in its run."""
     run_id = F.regexp_extract("file", r"run_id=(-?[0-9]+)/[^/]*$", 1).cast("long").alias("run_id")
-    return read_bam(records.sparkSession, f"{output}/bam").select(run_id, "record_no", *sam.FIELDS, "tags")
+    return read_bam(spark, f"{output}/bam").select(run_id, "record_no", *sam.FIELDS, "tags")
+
+
+def load_bam(spark: SparkSession, path: str, run_id: int = 0) -> DataFrame:
+    """The records of BAM files as an alignment table; `rec_id` follows file and record order."""
+    numbered = number_rows(materialize(read_bam(spark, path)), [], ["file", "record_no"], "rec_id")
+    return numbered.select("rec_id", F.lit(run_id).cast("long").alias("run_id"), *sam.FIELDS, "tags")
 
 
 def export_reads(records: DataFrame, output: str, mates: Sequence[int] = (0, 1, 2)) -> DataFrame:

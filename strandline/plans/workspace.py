@@ -49,7 +49,8 @@ def materialize_with(rows: DataFrame, label: str, settings: dict[str, str]) -> D
     spark, view, path = rows.sparkSession, f"strandline_{uuid.uuid4().hex}", new_folder(rows.sparkSession, label)
     apart = spark.newSession()
     for name, value in (spark.conf.getAll | settings).items() - apart.conf.getAll.items():
-        apart.conf.set(name, value)
+        if apart.conf.isModifiable(name) or not name.startswith("spark."):
+            apart.conf.set(name, value)
     rows.createGlobalTempView(view)
     try:
         apart.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").write.parquet(path)

@@ -65,8 +65,9 @@ def sam_name_sorted_export(spark: SparkSession, data_dir: str, output: str | Non
 
 def bam_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver each run's records as a BAM file, and load these files again."""
-    inputs = tables(spark, data_dir, "alignments", "ref_contigs")
-    loaded = jobs.deliver_as_bam(*inputs, output or new_folder(spark, "bam"))
+    output = output or new_folder(spark, "bam")
+    jobs.export_bam(*tables(spark, data_dir, "alignments", "ref_contigs"), output)
+    loaded = jobs.exported_bam(spark, output)
     typed = loaded.withColumn("tags", F.expr("filter(tags, tag -> left(tag, 4) IN ('NM:i', 'pa:f', 'XA:Z'))"))
     return typed.withColumns({"nm": sam.int_tag("NM"), "pa": sam.float_tag("pa"), "xa": sam.tag("XA")}).drop("tags")
 

@@ -65,6 +65,12 @@ def test_alternative_hits_become_records(command, aligned):
     assert "chr3,1100,1200,+;" in {tag(record, "lt") for record in processed}
 
 
+def test_reads_that_went_through_bam_map_to_the_same_places(command, aligned):
+    command("to-bam ~aligned/merged --index ~index", "packed")
+    _, remapped = sam_in(command("remap ~packed/bam --index ~index --insert-size 160 20", "remapped") / "sam")
+    assert sorted(record[:4] for record in remapped) == sorted(record[:4] for record in sam_in(aligned / "merged")[1])
+
+
 def test_the_recipe_runs_on_single_reads_without_sorting(command, index_path):
     _, records = sam_in(command(f"recipe ~r1.fq.gz --index {index_path} --no-sort", "recipe") / "sam")
     assert [(record.pos - 1, record.flag) for record in records] == list(zip(STARTS, [0, 0, 0, 1024]))

@@ -135,8 +135,7 @@ def test_a_chain_passes_over_a_stray_match():
 
 
 def test_scoring_runs_part_at_a_deep_drop_only():
-    [runs] = chains.scoring_runs(pa.array([[-3, 200, -40, 90, -150, 30, -2]]), max_drop=100).to_pylist()
-    assert runs == [{"first": 1, "count": 3}, {"first": 5, "count": 1}]
+    assert chains.scoring_runs([-3, 200, -40, 90, -150, 30, -2], max_drop=100) == [(1, 3), (5, 1)]
 
 
 def test_probe_layouts_cover_every_damaged_head():

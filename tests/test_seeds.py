@@ -4,8 +4,10 @@ from collections import Counter
 
 import pytest
 
+from strandline.align import seeding
 from strandline.operators import seeds
 from strandline.operators.reads import READ, search_bases
+from strandline.sources.tables import table
 from tests.helpers import collect
 from tests.models.common import assert_same_rows, canonical_kmers, normalise
 
@@ -41,8 +43,11 @@ def test_the_index_knows_its_repetitive_seeds(index, sample):
     assert index.n_repetitive == len(copies) > 0 and index.seeds.count() == counts.total()
 
 
-def test_only_the_reads_move_in_a_seed_join(index, load, capsys):
-    from_reads = seeds.read_seeds(load("seq_reads").selectExpr("seq AS bases", "length(seq) AS read_len"), ["read_len"])
-    seeds.seed_hits(from_reads, index.ordinary, index.seed_len).explain()
+def test_only_the_reads_move_in_a_seed_join(spark, index, sample, capsys):
+    session = spark.newSession()
+    for name, value in seeding.BUCKET_JOIN_SETTINGS.items():
+        session.conf.set(name, value)
+    reads = search_bases(table(session, sample.path, "seq_reads")).withColumnRenamed("frag_id", "read_id")
+    seeding.join_at_buckets(reads, index).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
