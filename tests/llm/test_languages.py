@@ -1,9 +1,11 @@
 import zlib
+from itertools import product
 
+import numpy as np
 import pytest
 
 from strandline.llm import queries
-from strandline.llm.languages import LanguageProfiles
+from strandline.llm.languages import MAX_LANGUAGES, LanguageProfiles, select_mixtures
 from tests.llm.samples import DOCUMENTS, prose
 
 
@@ -32,3 +34,31 @@ def test_a_second_language_is_accepted_only_if_it_pays(spark, as_documents):
 def test_without_labels_every_text_is_undetermined(spark, as_documents):
     profiles = LanguageProfiles.fit(spark.createDataFrame([("some text", None)], "text string, lang string"))
     assert profiles.identify(as_documents(["some text"])).collect() == [(0, "und", 0, [])]
+
+
+def test_a_tie_goes_to_the_language_with_more_documents(spark, as_documents):
+    training = [("same text", lang) for lang in ("aa", "zz", "zz")]
+    profiles = LanguageProfiles.fit(spark.createDataFrame(training, "text string, lang string"))
+    assert profiles.identify(as_documents(["same text"])).first().lang_pred == "zz"
+
+
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="more than"):
+        LanguageProfiles.fit(spark.range(MAX_LANGUAGES + 1).selectExpr("string(id) AS lang", "'text' AS text"))
+
+
+def test_mixtures_equal_a_search_over_all_sets_of_languages():
+    source, penalty, texts = np.random.default_rng(0), 2.0, []
+    for n_segments in source.integers(1, 40, 30):
+        written_in = source.choice(3, n_segments, p=source.dirichlet([0.5] * 3))
+        texts.append(np.exp(-source.uniform(4, 8, (3, n_segments)) * (np.arange(3)[:, None] != written_in)))
+
+    def fitted(text, chosen):
+        shares = np.array(chosen) / sum(chosen)
+        for _ in range(100):
+            shares = shares * (text / (shares @ text)).mean(axis=1)
+        return np.log(shares @ text).sum() - sum(chosen) * penalty * np.log1p(text.shape[1]), shares.tolist()
+
+    expected = [max(fitted(text, chosen) for chosen in product([0, 1], repeat=3) if any(chosen))[1] for text in texts]
+    found = select_mixtures(np.hstack(texts), np.array([text.shape[1] for text in texts]), penalty)
+    assert found.T == pytest.approx(np.array(expected), abs=1e-4)

@@ -1,9 +1,13 @@
+import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+
 import corpus_pipeline
 from strandline.llm import queries
 from strandline.llm.secrets import MASK
+from strandline.llm.tokens import ID_TYPE
 from strandline.plans.workspace import materialize_table
 from tests.llm.samples import FAKE_TOKEN
 
@@ -41,6 +45,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert Counter(packed.where("piece = 0").select("doc_id").collect()) == Counter(clean.select("doc_id").collect())
 
 
+def test_the_written_sequences_hold_the_pieces_of_the_plan(spark, corpus, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        written = pool.submit(corpus_pipeline.write_sequences, spark, corpus, str(tmp_path / "sequences"))
+        planned = Counter((row.doc_id, row.ids_crc32) for row in corpus_pipeline.run(spark, corpus).collect())
+        written.result()
+    pieces = Counter()
+    for row in spark.read.parquet(str(tmp_path / "sequences")).collect():
+        parts = np.split(np.frombuffer(row.ids, ID_TYPE), np.cumsum(row.lengths))
+        pieces.update(zip(row.doc_ids, map(zlib.crc32, parts)))
+    kept = {doc_id for doc_id, _ in planned}
+    assert pieces == planned and {0, 104} <= kept and not kept & {100, 103, 110}
+
+
 def test_later_stages_also_take_unfiltered_rows(spark, corpus):
     raw = spark.read.parquet(f"{corpus}/documents.parquet")
     copies = [100, 101, 102, 114, 115, 115, None]

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from strandline.llm import queries
+from strandline.llm.batches import mix
 from strandline.llm.sharding import Shard, ShardTree
 from tests.llm.samples import DOCUMENTS, same_rows
 
@@ -56,3 +57,20 @@ def test_awkward_rows_lie_in_the_reported_slots(spark, corpus, tmp_path):
         stored += [(doc_id, shard, slot) for slot, doc_id in enumerate(ids)]
     assert same_rows(found.select("doc_id", "shard", "slot"), stored)
     assert len({row[:2] for row in stored}) == len({row[0] for row in stored})
+
+
+def test_placement_equals_a_race_of_every_regions_first_accepted_draw():
+    tree = ShardTree(UNEVEN)
+
+    def first_accepted(region, ticket):
+        clock = 0
+        while True:
+            clock, node = clock + region.draw(ticket)[0], region
+            while node.children:
+                node = min(node.children, key=lambda child: child.draw(ticket)[0])
+            if node.uniform(mix(ticket))[0] < node.shard.weight / node.shard.capacity:
+                return clock, node.shard.number
+            ticket = mix(ticket + 1)
+
+    expected = [min(first_accepted(region, key) for region in tree._regions)[1] for key in KEYS[:300, None]]
+    assert tree.place(KEYS[:300]).tolist() == expected
