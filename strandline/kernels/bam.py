@@ -106,7 +106,7 @@ def encoded(qname, flag, contig_no, pos, mapq, cigar, mate_contig_no, pnext, tle
         b"\xff" * len(seq) if qual == "*" else qual.encode().translate(_TO_PHRED),
         *map(_encoded_tag, tags),
     ]
-    placed = contig_no, pos - 1, len(parts[0]), mapq, _bin(pos - 1, pos - 1 + max(span, 1)), len(ops)
+    placed = contig_no, pos - 1, len(parts[0]), mapq, _bin(pos - 1, pos and pos - 1 + max(span, 1)), len(ops)
     size = _FIXED_BYTES - 4 + sum(map(len, parts))
     return b"".join([struct.pack(_FIXED, size, *placed, flag, len(seq), mate_contig_no, pnext - 1, tlen), *parts])
 

@@ -45,11 +45,12 @@ def _with_contig_numbers(records: DataFrame, dictionary: DataFrame) -> DataFrame
     return numbered.select(*records.columns, "contig_no", "mate_contig_no")
 
 
-def _obstacle() -> Column:
+def _obstacle(folder: str) -> Column:
     """The first field that BAM cannot hold, or null."""
     seq, qual, starred = F.col("seq"), F.col("qual"), F.col("cigar") == "*"
     n_bases = F.when(seq == "*", 0).otherwise(F.length(seq))
     fits = {
+        folder: F.col(folder).isNotNull(),
         "qname": F.col("qname").rlike(r"^[!-~]{1,254}\z"),
         "flag": F.col("flag").between(0, 2**16 - 1),
         "rname": F.col("contig_no").isNotNull(),
@@ -122,14 +123,14 @@ def write_bam(
     Returns the records that BAM cannot hold, with the `reason`.
     """
     dictionary = number_rows(contigs, [], ["contig_id"], "contig_no")
-    checked = _with_contig_numbers(records, dictionary).withColumn("reason", _obstacle())
+    checked = _with_contig_numbers(records, dictionary).withColumn("reason", _obstacle(folder))
     body = checked.where("reason IS NULL").withColumns({"section": F.lit(4), "record": _stored_fields()})
     body = body.select(folder, "section", F.col(order).alias("place"), "record")
     rows, keys = for_each(_header(dictionary), records, folder).unionByName(body, True), [folder, "section", "place"]
     (
         rows.repartitionByRange(parallelism(records.sparkSession), *keys)
         .sortWithinPartitions(*keys)
-        .selectExpr(f"nvl(string({folder}), '') AS file", "data", "record")
+        .selectExpr(f"string({folder}) AS file", "data", "record")
         .mapInArrow(_blocks, frames.CHUNKS)
         .withColumnRenamed("file", folder)
         .sortWithinPartitions(folder, "chunk")

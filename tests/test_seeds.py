@@ -47,7 +47,8 @@ def test_only_the_reads_move_in_a_seed_join(spark, index, sample, capsys):
     session = spark.newSession()
     for name, value in seeding.BUCKET_JOIN_SETTINGS.items():
         session.conf.set(name, value)
-    reads = search_bases(table(session, sample.path, "seq_reads")).withColumnRenamed("frag_id", "read_id")
+    reads = table(session, sample.path, "seq_reads")
+    reads = reads.selectExpr("frag_id AS read_id", "seq AS bases", "length(seq) AS read_len")
     seeding.join_at_buckets(reads, index).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
