@@ -14,7 +14,7 @@ def anchor_repeated_seeds(matches: ExactMatches, contigs: DataFrame, reach: int
     by bin, and a read only looks into the bins around its anchors, so it never meets the copies elsewhere.
     """
     seeds, places = matches.places(matches.super_maximal())
-    places = materialize_table(places.withColumn("bin", F.expr(f"ref_start DIV {reach}")), "places")
+    places = shuffled(materialize_table(places.withColumn("bin", F.expr(f"ref_start DIV {reach}")), "places"))
     repeated = seeds.where("occurrences > 1")
     anchors = (
         seeds.where("occurrences = 1")
@@ -27,7 +27,7 @@ def anchor_repeated_seeds(matches: ExactMatches, contigs: DataFrame, reach: int
     nearest = F.min(F.struct("distance", "contig_id", "ref_start", "is_rev", "contig"))
     near = (
         repeated.join(anchors, "frag_id")
-        .join(shuffled(places), ["pattern", "contig", "bin"])
+        .join(places, ["pattern", "contig", "bin"])
         .withColumn("distance", F.expr("int(array_min(transform(anchors, anchor -> abs(ref_start - anchor))))"))
         .where(F.col("distance") <= reach)
         .join(contigs.select("contig", "contig_id"), "contig")

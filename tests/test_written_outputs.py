@@ -146,7 +146,25 @@ def test_duplicate_flags_are_stored_and_rated(run):
     rows, output = run("mark_duplicates")
     assert {r.rec_id: r.flag for r in table_in(output / "records")} == {row.rec_id: row.new_flag for row in rows}
     libraries = {(row.library_name, row.run_id) for row in table_in(output / "report")}
-    assert libraries == {("lib1", None), (None, 3), (None, 99)}
+    assert libraries == {("lib1", None), (None, 3), (None, 9), (None, 99)}
+
+
+def test_fixed_mates_are_reported_per_run(run):
+    rows, output = run("recheck_mapped_mates")
+    assert {row.status for row in rows} == {"absent", "fixed", "confirmed", "rival"}
+    assert table_in(output / "report") == [(9, len(rows), sum(row.status == "fixed" for row in rows))]
+
+
+def test_every_record_is_in_a_bam_file_or_in_quarantine(run, sample):
+    rows, output = run("bam_round_trip")
+    assert len(rows) + len(table_in(output / "quarantine")) == len(sample.alignments)
+    assert data_files(output / "bam") == sorted({output / f"bam/run_id={r.run_id}/all.bam" for r in sample.alignments})
+
+
+def test_unitigs_are_written_as_fasta(run):
+    rows, output = run("assemble_gene_unitigs")
+    expected = [(f"utg{row.unitig_no} support={row.support}", row.bases, None) for row in rows]
+    assert sorted(reads_in(output / "unitigs")) == sorted(expected)
 
 
 def test_repaired_records_need_no_further_repair(spark, run, sample):
