@@ -6,52 +6,58 @@ mostly share theirs, so a run of them is shuffled as one packed word and only ta
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.operators.seeds import WORD, as_read_seeds, read_words, seeds_at_shifts, seeds_per_word
+from strandline.operators.seeds import (
+    WORD,
+    as_read_seeds,
+    read_words,
+    seeds_at_shifts,
+    seeds_per_word,
+    with_other_strand,
+)
 from strandline.sources.fasta import TILE
 
 # Shorter minimizers give longer runs, but fewer lanes to fill the buckets evenly.
 MINIMIZER_LEN = 9
 N_LANES = 1 << 16
-# Masks that pick every other group of 2, 4, 8, 16 and 32 bits.
-_ALTERNATE_BITS = {
-    2: 0x3333333333333333,
-    4: 0x0F0F0F0F0F0F0F0F,
-    8: 0x00FF00FF00FF00FF,
-    16: 0x0000FFFF0000FFFF,
-    32: 0x00000000FFFFFFFF,
-}
-
-
-def _with_other_strand(rows: DataFrame, code: str, n_bases: int, name: str) -> DataFrame:
-    """Add the reverse complement of a code of `n_bases`, by swapping ever larger groups of bits."""
-    rows = rows.withColumn(name, F.expr(f"~{code}"))
-    for bits, mask in _ALTERNATE_BITS.items():
-        swapped = f"(shiftrightunsigned({name}, {bits}) & {mask}L) | shiftleft({name} & {mask}L, {bits})"
-        rows = rows.withColumn(name, F.expr(swapped))
-    return rows.withColumn(name, F.shiftrightunsigned(name, 64 - 2 * n_bases))
 
 
 def _ranks(forward: str, backward: str, n_bases: int, starts: range, m: int) -> list[str]:
     """SQL for the columns `rank<start>`: the hash of the m bases from each start of a code of `n_bases`."""
-    own = [f"shiftright({forward}, {2 * (n_bases - start - m)}) & {4**m - 1}" for start in starts]
-    other = [f"shiftright({backward}, {2 * start}) & {4**m - 1}" for start in starts]
-    return [f"hash(int(least({a}, {b}))) AS rank{start}" for start, a, b in zip(starts, own, other)]
+    own = [f"shiftright({forward}, {2 * (n_bases - start - m)}) & {4**m - 1}L" for start in starts]
+    other = [f"shiftright({backward}, {2 * start}) & {4**m - 1}L" for start in starts]
+    return [f"hash(least({a}, {b})) AS rank{start}" for start, a, b in zip(starts, own, other)]
 
 
-def _lane(start: int, k: int, m: int) -> str:
-    ranks = ", ".join(f"rank{at}" for at in range(start, start + k - m + 1))
-    return f"{f'least({ranks})' if k > m else ranks} & {N_LANES - 1}"
+def _least_rank(start: int, k: int, m: int) -> str:
+    """SQL for a seed's minimizer. Minima are nested outwards from fixed ranks, so neighbouring seeds share most."""
+    width = k - m + 1
+    pivot = start + -start % width
+    sides = filter(None, [range(pivot - 1, start - 1, -1), range(pivot, start + width)])
+    least = partial(reduce, "least({}, {})".format)
+    return least(least(f"rank{at}" for at in side) for side in sides)
 
 
 def with_lane(seeds: DataFrame, k: int) -> DataFrame:
     m = min(MINIMIZER_LEN, k)
-    turned = _with_other_strand(seeds, "seed", k, "turned")
+    turned = with_other_strand(seeds, "seed", k, "turned")
     ranked = turned.selectExpr("*", *_ranks("seed", "turned", k, range(k - m + 1), m))
-    return ranked.selectExpr(*seeds.columns, f"{_lane(0, k, m)} AS lane")
+    return ranked.selectExpr(*seeds.columns, f"{_least_rank(0, k, m)} & {N_LANES - 1} AS lane")
+
+
+def _with_barred(words: DataFrame, k: int) -> DataFrame:
+    """Add a bit for each k bases of a word, from its end, that are ambiguous or start in the next tile."""
+    words, covered = words.withColumn("barred", F.col("unclear")), 1
+    while covered < k:
+        step = min(covered, k - covered)
+        words, covered = words.withColumn("barred", F.expr(f"barred | shiftright(barred, {step})")), covered + step
+    beyond_tile = f"shiftleft(1L, greatest(at - {TILE - 1 - seeds_per_word(k)}, 0)) - 1"
+    return words.withColumn("barred", F.expr(f"barred | ({beyond_tile})"))
 
 
 def pack_runs(reads: DataFrame, keep: Sequence[str], k: int) -> DataFrame:
@@ -59,28 +65,27 @@ def pack_runs(reads: DataFrame, keep: Sequence[str], k: int) -> DataFrame:
 
     `word` holds the run's bases with one more on each side. `shape` holds, from the high bits down, its
     offset, its number of seeds, and whether the base before and the base after it are ambiguous.
+    Here a word's seeds are taken from its end: seed `rest` leaves that many bases after its flank.
     """
-    m, shifts = min(MINIMIZER_LEN, k), range(seeds_per_word(k))
-    is_seed = [f"at < {TILE - s} AND shiftright(unclear, {WORD - 1 - k - s}) & {2**k - 1} = 0" for s in shifts]
-    lanes = [f"if({is_seed[shift]}, {_lane(shift + 1, k, m)}, -1) AS lane{shift}" for shift in shifts]
-    changes = [f"if(lane{shift} = lane{shift - 1}, 0, {2**shift})" for shift in shifts[1:]]
-    later = "shiftright(borders, shift + 1)"
-    word = [*keep, "start", "at", "forward", "unclear"]
+    m, n = min(MINIMIZER_LEN, k), seeds_per_word(k)
+    minimizers = [f"minimizer{rest}" for rest in range(n)]
+    changes = [f"if({a} = {b}, 0L, {4 << rest}L)" for rest, (a, b) in enumerate(pairwise(minimizers))]
+    run_ends = " | ".join([f"{2 + (2 << n)}L", "(barred ^ shiftleft(barred, 1))", *changes])
+    earlier, word = "shiftright(run_ends, rest + 2)", [*keep, "start", "at", "forward", "unclear", "barred"]
     return (
-        read_words(reads, keep, k)
+        _with_barred(read_words(reads, keep, k), k)
         .selectExpr(*word, *_ranks("forward", "backward", WORD, range(1, WORD - m), m))
-        .selectExpr(*word, *lanes)
-        .selectExpr("*", f"{' + '.join([str(1 + 2 ** len(shifts)), *changes])} AS borders")
-        .selectExpr("*", f"posexplode(array({', '.join(f'lane{shift}' for shift in shifts)})) AS (shift, lane)")
-        .where("lane >= 0 AND getbit(borders, shift) = 1")
-        .selectExpr("*", f"bit_count({later} ^ ({later} - 1)) AS n_seeds")
-        .selectExpr("*", f"{WORD - 1 - k} - shift - n_seeds AS rest")
+        .selectExpr(*word, *[f"{_least_rank(n - rest, k, m)} AS {name}" for rest, name in enumerate(minimizers)])
+        .selectExpr("*", f"{run_ends} AS run_ends")
+        .selectExpr("*", f"posexplode(array({', '.join(minimizers)})) AS (rest, minimizer)")
+        .where("getbit(run_ends & ~barred, rest + 1) = 1")
+        .selectExpr("*", f"bit_count({earlier} ^ ({earlier} - 1)) AS n_seeds")
         .selectExpr(
             *keep,
-            "lane",
+            f"minimizer & {N_LANES - 1} AS lane",
             f"shiftright(forward, 2 * rest) & (shiftleft(1L, 2 * (n_seeds + {k + 1})) - 1) AS word",
-            f"""shiftleft(bigint(start + at + shift), 7) + 4 * n_seeds
-                + 2 * getbit(unclear, {WORD - 1} - shift) + getbit(unclear, rest) AS shape""",
+            f"""shiftleft(bigint(start + at + {n} - rest - n_seeds), 7) + 4 * n_seeds
+                + 2 * getbit(unclear, rest + n_seeds + {k}) + getbit(unclear, rest) AS shape""",
         )
     )
 
@@ -100,6 +105,6 @@ def unpack_runs(runs: DataFrame, keep: Sequence[str], k: int) -> DataFrame:
             f"shiftleft(shape & 2, {WORD - 2}) | shiftleft(shape & 1, rest) AS unclear",
         )
     )
-    shifted = _with_other_strand(words, "forward", WORD, "backward")
+    shifted = with_other_strand(words, "forward", WORD, "backward")
     shifted = shifted.selectExpr("*", "explode(sequence(0, n_seeds - 1)) AS shift")
     return as_read_seeds(seeds_at_shifts(shifted, [*keep, "lane"], [k], k % 2 == 0), [*keep, "lane"])

@@ -22,6 +22,14 @@ MAX_OCCURRENCES = 500
 WORD = 31
 _NO_BASE = 4
 _PROBED_ONE_IN = 16
+# Masks that pick every other group of 2, 4, 8, 16 and 32 bits.
+_ALTERNATE_BITS = {
+    2: 0x3333333333333333,
+    4: 0x0F0F0F0F0F0F0F0F,
+    8: 0x00FF00FF00FF00FF,
+    16: 0x0000FFFF0000FFFF,
+    32: 0x00000000FFFFFFFF,
+}
 
 
 class StoredSeeds(NamedTuple):
@@ -38,8 +46,20 @@ def seeds_per_word(k: int) -> int:
     return WORD - k - 1
 
 
+def with_other_strand(rows: DataFrame, code: str, n_bases: int, name: str) -> DataFrame:
+    """Add the reverse complement of a code of `n_bases`, by swapping ever larger groups of bits."""
+    rows = rows.withColumn(name, F.expr(f"~{code}"))
+    for bits, mask in _ALTERNATE_BITS.items():
+        swapped = f"(shiftrightunsigned({name}, {bits}) & {mask}L) | shiftleft({name} & {mask}L, {bits})"
+        rows = rows.withColumn(name, F.expr(swapped))
+    return rows.withColumn(name, F.shiftrightunsigned(name, 64 - 2 * n_bases))
+
+
 def _words(pieces: DataFrame, keep: Sequence[str], step: int, min_len: int) -> DataFrame:
-    """Every `step` bases, the next 31 as numbers: `forward`, `backward` on the other strand, and `unclear` bits."""
+    """Every `step` bases, the next 31 as numbers: `forward`, `backward` on the other strand, and `unclear` bits.
+
+    They are declared never null. Checks for nulls would make the code generated from them too long to be compiled.
+    """
     last = f"least(length(digits) - 1 - {min_len}, {TILE - 1})"
     return (
         pieces.selectExpr(*keep, "start", "translate(text, 'ACGT', '0123') AS digits")
@@ -49,10 +69,10 @@ def _words(pieces: DataFrame, keep: Sequence[str], step: int, min_len: int) -> D
             *keep,
             "start",
             "at",
-            "bigint(conv(replace(word, 'N', '0'), 4, 10)) AS forward",
-            "~bigint(conv(reverse(replace(word, 'N', '0')), 4, 10)) AS backward",
-            "if(contains(word, 'N'), bigint(conv(translate(word, '123N', '0001'), 2, 10)), 0L) AS unclear",
+            "nvl(bigint(conv(replace(word, 'N', '0'), 4, 10)), 0) AS forward",
+            "if(contains(word, 'N'), nvl(bigint(conv(translate(word, '123N', '0001'), 2, 10)), 0), 0) AS unclear",
         )
+        .transform(with_other_strand, "forward", WORD, "backward")
     )
 
 
