@@ -103,7 +103,7 @@ def test_ordinary_credentials_are_masked_whole(scanner, as_documents):
     assert [row.text for row in sorted(redacted)] == [template.format(MASK) for template in cases]
 
 
-def test_precision_and_recall_on_lines_that_the_starter_findings_did_not_shape(scanner, as_documents):
+def test_precision_and_recall_on_hand_written_lines(scanner, as_documents):
     secret, harmless = written_findings.SECRET, written_findings.HARMLESS
     texts = [template.replace("<>", value) for template, value in secret] + harmless
     redacted = [row.text for row in sorted(scanner.redact(as_documents(texts)).collect())]
