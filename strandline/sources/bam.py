@@ -15,7 +15,7 @@ from strandline.functions import cigar, sam
 from strandline.functions.compare import arrow_function
 from strandline.kernels import bam
 from strandline.plans.ordering import number_rows, scan_earlier
-from strandline.plans.workspace import at_least_parallel, lookup_table, parallelism
+from strandline.plans.workspace import at_least_parallel, lookup_table
 from strandline.sources import frames
 from strandline.sources.sam import for_each
 from strandline.sources.text import join_parts
@@ -120,7 +120,8 @@ def write_bam(
 ) -> DataFrame:
     """Write `all.bam` for each value of a column, in the given order, replacing `path`.
 
-    Returns the records that BAM cannot hold, with the `reason`.
+    Spark sizes the parts by the data, as each must be joined to its file afterwards. Returns the records
+    that BAM cannot hold, with the `reason`.
     """
     dictionary = number_rows(contigs, [], ["contig_id"], "contig_no")
     checked = _with_contig_numbers(records, dictionary).withColumn("reason", _obstacle(folder))
@@ -128,7 +129,7 @@ def write_bam(
     body = body.select(folder, "section", F.col(order).alias("place"), "record")
     rows, keys = for_each(_header(dictionary), records, folder).unionByName(body, True), [folder, "section", "place"]
     (
-        rows.repartitionByRange(parallelism(records.sparkSession), *keys)
+        rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .selectExpr(f"string({folder}) AS file", "data", "record")
         .mapInArrow(_blocks, frames.CHUNKS)

@@ -65,7 +65,7 @@ class Folder:
         and else streamed into the file by an executor, after many have been joined in groups side by side.
         """
         join = inheritable_thread_target(self._spark)(self._concatenate)
-        with ThreadPoolExecutor(_FILE_THREADS) as pool:
+        with ThreadPoolExecutor(min(_FILE_THREADS, self._spark.sparkContext.defaultParallelism)) as pool:
             list(pool.map(join, parts_by_name, parts_by_name.values()))
 
     def _concatenate(self, name: str, parts: list[str]) -> None:
