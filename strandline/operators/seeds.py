@@ -21,6 +21,8 @@ SEED_LEN = 19
 MAX_OCCURRENCES = 500
 WORD = 31
 _NO_BASE = 4
+# The flanks of a seed that stands alone, so that each of its hits opens and closes a match.
+NO_FLANKS = 8 * _NO_BASE + _NO_BASE
 _PROBED_ONE_IN = 16
 # Masks that pick every other group of 2, 4, 8, 16 and 32 bits.
 _ALTERNATE_BITS = {
