@@ -21,7 +21,7 @@ from strandline.llm.minhash import MINIMUM_TYPE, MinHash
 from strandline.llm.stars import star_components
 from strandline.plans.ordering import first_rows
 from strandline.plans.skew import lookup_join, salted_join
-from strandline.plans.workspace import lookup_table, materialize_table, shuffled, spread
+from strandline.plans.workspace import BROADCAST_ROWS, lookup_table, materialize_table, shuffled, spread
 
 # A bucket with more members is not compared in one task; prefix filtering takes it over, losing no link.
 CROWDED_BUCKET = 1024
@@ -41,10 +41,23 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) ->
 
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The document with the smallest id of each group, once even if its row is repeated."""
-    kept = _keyed_groups(documents, minhash).where("kept").select("key").distinct()
+    """The document with the smallest id of each group, once even if its row is repeated.
+
+    Only the keys of dropped and of repeated rows are looked up. While they are few enough for a broadcast,
+    no texts but those of repeated rows are shuffled; beyond that, all are shuffled once.
+    """
+    verdicts = _keyed_groups(documents, minhash).groupBy("key", "kept").count()
+    notable = materialize_table(verdicts.where("NOT kept OR count > 1").drop("count"), "notable-keys")
+    n_notable, n_repeated = notable.agg(F.count("*"), F.count_if("kept")).first()
     keyed = documents.select(row_key(documents).alias("key"), F.struct("*").alias("document"))
-    return first_rows(keyed, ["key"], ["key"]).join(kept, "key", "left_semi").select("document.*")
+    if n_notable > BROADCAST_ROWS:
+        once = first_rows(keyed, ["key"], ["key"])
+        return once.join(shuffled(notable.where("NOT kept")), "key", "anti").select("document.*")
+    kept = keyed.join(F.broadcast(notable), "key", "anti")
+    if n_repeated:
+        repeated = keyed.join(F.broadcast(notable.where("kept")), "key", "semi")
+        kept = kept.union(first_rows(repeated, ["key"], ["key"]))
+    return kept.select("document.*")
 
 
 def _keyed_groups(documents: DataFrame, minhash: MinHash) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from strandline.llm import near_duplicates, queries
 from strandline.llm.batches import sorted_groups
@@ -81,3 +82,20 @@ def test_stars_salt_a_hub(spark, salting):
     links = [(20, n) for n in range(40)] + [(50, 51)]
     expected = models.components({node for link in links for node in link}, links)
     assert same_rows(star_components(spark.createDataFrame(links, "a long, b long")), expected.items())
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(near_duplicates, "BROADCAST_ROWS", broadcast_rows)
+    first, second = prose("first", 200), prose("second", 200)
+    kept = [(1, first), (5, second), (6, None), (7, ""), (None, prose("third", 50))]
+    rows = [*kept, (1, first), (2, first), (2, first), (3, f"{first} more"), (None, second), (6, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS key", "2 AS kept")
+    assert same_rows(near_duplicates.drop_near_duplicates(documents), [(*row, 1, 2) for row in kept])
+
+
+def test_dropping_a_few_copies_shuffles_no_text(as_documents, capsys):
+    kept = near_duplicates.drop_near_duplicates(as_documents([prose(1, 50), prose(2, 50), prose(1, 50)]))
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
