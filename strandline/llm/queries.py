@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.llm.byte_pairs import Vocabulary, decode_documents, encode_documents
-from strandline.llm.capture_index import capture_histories
+from strandline.llm.capture_index import capture_histories, write_cdxj
 from strandline.llm.corpus import corpus_table, in_fold, text_bytes
 from strandline.llm.decontamination import find_contamination
 from strandline.llm.divergence import TermCounts
@@ -104,10 +104,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def web_archive_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the pages, read the archives back, and list their records with their places in the index."""
-    output = output or new_folder(spark, "archives")
-    write_archives(corpus_table(spark, data_dir, "pages"), output)
-    return capture_histories(read_archives(spark, output)).select(
+    """Archive the pages, read the archives back, and list their records with their places in the index.
+
+    The output holds the folders `archives` and `index`, the latter with the sorted parts of a CDXJ file.
+    """
+    output = output or new_folder(spark, "collection")
+    write_archives(corpus_table(spark, data_dir, "pages"), f"{output}/archives")
+    histories = capture_histories(read_archives(spark, f"{output}/archives"))
+    write_cdxj(histories, f"{output}/index")
+    return histories.select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position", "capture_no"
     )
 

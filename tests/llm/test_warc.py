@@ -28,8 +28,11 @@ def test_awkward_pages_come_back_from_their_archives(spark, corpus, tmp_path):
         largest = max(other for other, _, same in PAGES if same == html and other is not None)
         kind = ("revisit", largest) if len(payload) >= 1000 and page_id != largest else ("response", None)
         expected.append((page_id, len(payload), sha1(payload).hexdigest(), *kind))
-    index = queries.web_archive_index(spark, corpus, str(tmp_path / "archives"))
+    index = queries.web_archive_index(spark, corpus, str(tmp_path))
     assert same_rows(index.select(index.columns[:5]), expected)
+    published = b"".join(part.read_bytes() for part in sorted((tmp_path / "index").glob("part-*"))).splitlines()
+    in_order = index.orderBy("position").collect()
+    assert [line.split(b" ")[0].decode() for line in published] == [row.url_key for row in in_order]
 
     payloads = {page_id: (html or "").encode() for page_id, _, html in PAGES}
     for row in warc.read_archives(spark, str(tmp_path / "archives")).collect():
