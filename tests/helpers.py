@@ -1,6 +1,7 @@
 """Reading back what jobs wrote."""
 
 import json
+import uuid
 from collections import namedtuple
 
 import pyarrow.dataset as ds
@@ -51,3 +52,18 @@ def sam_in(folder):
 
 def collect(frame):
     return rows_of(frame.toArrow())
+
+
+def shuffled_rows(spark, action):
+    """The result of an action, and the number of rows in each of its shuffles."""
+    context, name = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return result, [core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known]
