@@ -27,3 +27,9 @@ def test_exact_matches_are_found_from_runs(spark, tables):
     matches, sizes = shuffled_rows(spark, lambda: collect(ExactMatches.search(reads, tiles, 20).super_maximal()))
     assert sorted(matches) == [(at, 1, *interval, 1) for at in STARTS for interval in [(0, 40), (41, 100)]]
     assert 0 < max(sizes) < FEW_ROWS
+
+
+def test_an_index_is_built_from_runs(spark, tables, tmp_path):
+    index, sizes = shuffled_rows(spark, lambda: Index.of_reference(*tables[1:], None, str(tmp_path)))
+    assert index.seeds.count() == len(BASES) - 18 + 12 and len(data_files(tmp_path / "ordinary")) == index.n_buckets
+    assert 0 < max(sizes) < FEW_ROWS
