@@ -33,3 +33,9 @@ def test_an_index_is_built_from_runs(spark, tables, tmp_path):
     index, sizes = shuffled_rows(spark, lambda: Index.of_reference(*tables[1:], None, str(tmp_path)))
     assert index.seeds.count() == len(BASES) - 18 + 12 and len(data_files(tmp_path / "ordinary")) == index.n_buckets
     assert 0 < max(sizes) < FEW_ROWS
+
+
+def test_reads_are_placed_without_gaps_from_runs(spark, tables):
+    best, sizes = shuffled_rows(spark, lambda: collect(seeding.map_without_gaps(*tables)))
+    assert sorted((row.frag_id, row.ref_start, row.score) for row in best) == [(at, at, 95) for at in STARTS]
+    assert 0 < max(sizes) < FEW_ROWS
