@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from strandline.align.index import Index
 from strandline.align.segments import finished_segments
-from strandline.operators.seeds import tile_seeds
+from strandline.operators.seed_runs import count_bases, tile_seeds_by_lane
+from strandline.operators.seeds import SEED_LEN, tile_seeds
 from strandline.plans.ordering import first_rows
+from strandline.plans.sieve import sieved
 from strandline.plans.workspace import materialize, shuffled
 from strandline.sources.versions import VersionedTable
 
@@ -58,18 +60,18 @@ class SeedStore:
             return
         if version is not None and version < following:
             raise ValueError(f"the store is already at version {following - 1}")
-        positions = tile_seeds(tiles.join(new, "contig"), contig=["contig_id"])
-        touched = self._rows("total").join(shuffled(positions), "seed", "semi")
+        tiles = tiles.join(new, "contig")
+        positions, n_bases, stored = tile_seeds(tiles, contig=["contig_id"]), count_bases(tiles), self._rows("total")
+        touched = sieved(stored, positions, ["seed"], n_bases) if following else stored
+        first = F.min(F.struct("contig_id", "pos"))
+        before = touched.groupBy("seed").agg(F.max("n_after").alias("stored"), first.alias("stored_first"))
         totals = (
-            positions.selectExpr("seed", "contig_id", "pos", "0L AS stored", "1L AS added")
-            .union(touched.selectExpr("seed", "contig_id", "pos", "n_after", "0L"))
-            .groupBy("seed")
-            .agg(
-                F.max("stored").alias("n_before"),
-                F.expr("max(stored) + sum(added) AS n_after"),
-                F.min(F.struct("contig_id", "pos")).alias("first"),
-            )
-            .select("seed", "n_before", "n_after", "first.*")
+            tile_seeds_by_lane(tiles, ["contig_id"], SEED_LEN, n_bases)
+            .groupBy("seed", "lane")
+            .agg(F.count("*").alias("added"), first.alias("first"))
+            .join(shuffled(before), "seed", "left")
+            .withColumns({"n_before": F.zeroifnull("stored"), "first": F.least("first", "stored_first")})
+            .selectExpr("seed", "n_before", "n_before + added AS n_after", "first.*")
         )
         rows = new.selectExpr("contig_id", "'contig' AS kind")
         for kind, part in [("position", positions), ("total", totals)]:

@@ -39,3 +39,11 @@ def test_reads_are_placed_without_gaps_from_runs(spark, tables):
     best, sizes = shuffled_rows(spark, lambda: collect(seeding.map_without_gaps(*tables)))
     assert sorted((row.frag_id, row.ref_start, row.score) for row in best) == [(at, at, 95) for at in STARTS]
     assert 0 < max(sizes) < FEW_ROWS
+
+
+def test_a_merge_moves_only_runs_and_the_stored_seeds_that_it_touches(spark, tables, tmp_path):
+    (_, contigs, tiles), store = tables, SeedStore(spark, str(tmp_path))
+    _, first = shuffled_rows(spark, lambda: store.merge(contigs.where("contig = 'main'"), tiles))
+    _, second = shuffled_rows(spark, lambda: store.merge(contigs, tiles))
+    assert sorted(row[1:] for row in collect(store.totals(version=1))) == [(1, 2, 0, pos) for pos in range(12)]
+    assert 0 < max(first) < FEW_ROWS and 0 < max(second) < 100
